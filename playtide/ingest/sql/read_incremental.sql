@@ -1,0 +1 @@
+SELECT * EXCLUDE (arrival_ts), max(id) OVER () AS next_cursor FROM eventos_juegos

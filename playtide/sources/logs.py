@@ -1,0 +1,40 @@
+"""Rotated log files. A file must be complete when it appears, since Spark never rereads one."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from playtide.sources.tables import file_stream
+
+
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of the files in a folder, in the columns of the log table."""
+    return number_lines(_located(spark.read.text(path)))
+
+
+def stream_log_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream the lines of a folder's present and future files. Pass each batch to `number_lines`."""
+    return _located(file_stream(spark, max_files).text(path))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give freshly read lines their position in the file, from 1.
+
+    A task reads each block of a file in order, so a line's number is its place in the block plus the sizes
+    of the blocks before it. No file has to fit in one task.
+    """
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    blocks = placed.groupBy("archivo", "_block").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy("archivo").orderBy("_block")) - F.col("_size")
+    shifts = blocks.select("archivo", "_block", (before + 1 - F.col("_first")).alias("_shift"))
+    return placed.join(shifts, ["archivo", "_block"]).select(
+        "archivo", (F.col("_place") + F.col("_shift")).alias("num_linea"), "linea", "arrival_ts"
+    )
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_name").alias("archivo"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("linea"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+    )
