@@ -1,8 +1,10 @@
 """Exporting game events with their catalog attributes for bulk loading into a search store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide import storage
+from playtide.operators.frames import empty_frame
 from playtide.operators.joins import lookup
 from playtide.plans.catalog import Catalog
 from playtide.schemas import GAME_EVENTS
@@ -13,18 +15,26 @@ _EVENT_FIELDS = ("id", "appid", "evento", "cantidad", "pais")
 _CATALOG_FIELDS = ("nombre_juego", "genero", "price")
 
 
-def event_documents(game_events: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per event: its daily index, whether its game is `catalogued`, and its document with `n_fields` members."""
-    attributes = catalog.current(*_CATALOG_FIELDS).withColumn("found", F.lit(True))
-    fields = (*_EVENT_FIELDS, *_CATALOG_FIELDS)
-    n_fields = sum(F.isnotnull(name).cast("int") for name in (*fields, "event_ts"))
-    return to_documents(lookup(game_events, attributes, ["appid"]), GAME_EVENTS, *fields).select(
-        "id", "indice", F.isnotnull("found").alias("catalogued"), n_fields.alias("n_fields"), "document"
-    )
+def export_events(game_events: DataFrame, catalog: Catalog, root: str) -> None:
+    """Replace the export under `root`.
+
+    Events whose game is not `catalogued` get files of their own, so that they can be loaded again once it is.
+    """
+    attributes = catalog.current(*_CATALOG_FIELDS).withColumn("catalogued", F.lit(True))
+    enriched = lookup(game_events, attributes, ["appid"]).fillna(False, ["catalogued"])
+    documents = to_documents(enriched, GAME_EVENTS, *_EVENT_FIELDS, *_CATALOG_FIELDS)
+    write_bulk_files(documents, f"{root}/{BULK_EXPORT}", "id", split_by=["catalogued"])
 
 
-def export_events(game_events: DataFrame, catalog: Catalog, root: str) -> DataFrame:
-    """Replace the export under `root` and return the plan of its documents."""
-    documents = event_documents(game_events, catalog)
-    write_bulk_files(documents, f"{root}/{BULK_EXPORT}", "id")
-    return documents
+def exported_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents in the export's files, each with its event's `id` and its number of members."""
+    path, schema = f"{root}/{BULK_EXPORT}", "document string, indice string, catalogued boolean"
+    has_files = storage.partition_values(spark, path, "indice")
+    lines = spark.read.schema(schema).text(path) if has_files else empty_frame(spark, schema)
+    return lines.where(F.col("document").startswith('{"id":')).select(
+        F.regexp_extract("document", r"-?\d+", 0).cast("bigint").alias("id"),
+        "indice",
+        "catalogued",
+        F.size(F.json_object_keys("document")).alias("n_fields"),
+        "document",
+    )

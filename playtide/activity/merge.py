@@ -44,16 +44,17 @@ def top_keys_per_source(counts: DataFrame, k: int | None = 100, within: Sequence
     return top_k(counts, [*within, "dataset"], [F.desc("n_events"), "appid"], k).drop("place")
 
 
-def counters(names: Mapping[str, str]) -> list[Column]:
-    """Aggregates: one sum of `n_events` per dataset, under the given names."""
-    return [sum_where(F.col("dataset") == dataset, "n_events").alias(name) for dataset, name in names.items()]
+def rows_per_feed(names: Mapping[str, str]) -> list[Column]:
+    """Aggregates over stacked events: each dataset's number of rows, under the given names."""
+    return [F.count_if(F.col("dataset") == dataset).alias(name) for dataset, name in names.items()]
 
 
 def merge_source_counts(
     counts: DataFrame, names: Mapping[str, str] = SERVED_COUNTERS, keys: Sequence[str] = ("appid",)
 ) -> DataFrame:
     """The datasets' counts side by side for every key that any of them has, 0 where one has none."""
-    return counts.groupBy(*keys).agg(*counters(names))
+    sums = [sum_where(F.col("dataset") == dataset, "n_events").alias(name) for dataset, name in names.items()]
+    return counts.groupBy(*keys).agg(*sums)
 
 
 def restrict_to_active(catalog: DataFrame, activity: DataFrame, key: str = "appid") -> DataFrame:

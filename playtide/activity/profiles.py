@@ -3,34 +3,30 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.activity.merge import FEED_COUNTERS, recent_events
+from playtide.activity.merge import FEED_COUNTERS, recent_events, rows_per_feed
 from playtide.functions.numbers import sum_where
 from playtide.functions.time import utc_day
 from playtide.kpi.summary import kpi_by_genre
-from playtide.operators.frames import stack
-from playtide.operators.timeline import asof_join
-from playtide.plans.catalog import Catalog
+from playtide.operators.frames import stack, union_sources
+from playtide.operators.timeline import running_max
+from playtide.plans.catalog import Catalog, game_facts
 from playtide.plans.feeds import ONLINE, PURCHASE, QUANTITY_RANGE, server_state, valid_cpu
 from playtide.schemas import FORUM_EVENTS, GAME_EVENTS, SENSOR_READINGS, SERVER_LOGS
-from playtide.warehouse.lookups import loaded_prices
+from playtide.session import materialize
 
 ALL_COUNTERS = FEED_COUNTERS | {SERVER_LOGS: "log_records", SENSOR_READINGS: "sensor_readings"}
 
 
-def _rows_per_feed(names: Mapping[str, str]) -> list[Column]:
-    return [F.count_if(F.col("dataset") == dataset).alias(name) for dataset, name in names.items()]
-
-
 def genre_activity(events: Mapping[str, DataFrame], catalog: Catalog, as_of: datetime, minutes: int = 15) -> DataFrame:
     """Each genre's KPIs beside its recent events and active games, 0 for a quiet genre."""
     recent = recent_events(stack(events, "appid", "event_ts"), as_of, minutes)
     live = [*FEED_COUNTERS.values(), "active_games"]
     activity = (
         recent.groupBy("appid")
-        .agg(*_rows_per_feed(FEED_COUNTERS))
+        .agg(*rows_per_feed(FEED_COUNTERS))
         .join(catalog.current("genero"), "appid")
         .groupBy("genero")
         .agg(*[F.sum(name).alias(name) for name in FEED_COUNTERS.values()], F.count("*").alias("active_games"))
@@ -58,7 +54,7 @@ def game_daily_profile(events: Mapping[str, DataFrame], catalog: Catalog) -> Dat
         .where(F.isnotnull("appid"))
         .groupBy("appid", "day")
         .agg(
-            *_rows_per_feed(ALL_COUNTERS),
+            *rows_per_feed(ALL_COUNTERS),
             F.coalesce(F.sum("units"), F.lit(0)).alias("units_bought"),
             F.count_distinct("usuario_id").alias("forum_users"),
             F.avg("online").alias("log_online_share"),
@@ -82,12 +78,14 @@ def uncatalogued_games(events: Mapping[str, DataFrame], catalog: Catalog) -> Dat
         .agg(F.bool_or("has_genre").alias("has_genre"), F.lit(True).alias("listed"))
     )
     reason = (
-        F.when(F.isnull("listed"), "no_game").when(F.isnull("has_genre"), "no_fact").when(~F.col("has_genre"), "no_genre")
+        F.when(F.isnull("listed"), "no_game")
+        .when(F.isnull("has_genre"), "no_fact")
+        .when(~F.col("has_genre"), "no_genre")
     )
     return (
         stack(events, "appid", "event_ts")
         .groupBy("appid")
-        .agg(*_rows_per_feed(ALL_COUNTERS), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+        .agg(*rows_per_feed(ALL_COUNTERS), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
         .join(listed, "appid", "left")
         .select("appid", reason.alias("reason"), *ALL_COUNTERS.values(), "first_ts", "last_ts")
         .where(F.isnotnull("appid") & F.isnotnull("reason"))
@@ -95,18 +93,28 @@ def uncatalogued_games(events: Mapping[str, DataFrame], catalog: Catalog) -> Dat
 
 
 def purchase_values(game_events: DataFrame, games: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each game's daily purchases, valued at the price of the last load before each of them."""
-    purchases = (
-        game_events.where((F.col("evento") == PURCHASE) & F.col("cantidad").between(*QUANTITY_RANGE))
-        .where(F.isnotnull("appid"))
+    """Each game's daily purchases, valued at the price of the last load at or before each of them.
+
+    Purchases and loads are reduced to one timeline per game, along which the price is carried forward.
+    """
+    bought = (F.col("evento") == PURCHASE) & F.col("cantidad").between(*QUANTITY_RANGE) & F.isnotnull("appid")
+    purchases = game_events.where(bought).select("appid", "event_ts", "cantidad")
+    loads = game_facts(games, facts).select("appid", F.col("load_ts").alias("event_ts"), "fact_id", "price")
+    load = F.when(F.count("fact_id") > 0, F.struct("event_ts", F.max_by("price", "fact_id").alias("price")))
+    timeline = materialize(
+        union_sources([purchases, loads])
         .groupBy("appid", "event_ts")
-        .agg(F.count("*").alias("n_purchases"), F.sum("cantidad").alias("units"))
+        .agg(F.count("cantidad").alias("n_purchases"), F.sum("cantidad").alias("units"), load.alias("load"))
     )
-    priced = asof_join(purchases, loaded_prices(games, facts), ["appid"], "event_ts", "load_ts")
-    value = sum_where(F.isnotnull("price"), F.col("units") * F.col("price"))
-    return priced.groupBy("appid", utc_day("event_ts").alias("day")).agg(
-        F.sum("n_purchases").alias("n_purchases"),
-        F.sum("units").alias("units"),
-        sum_where(F.isnull("price"), "n_purchases").alias("n_unpriced"),
-        value.cast("decimal(28,2)").alias("total_value"),
+    price = F.col("load.price")
+    return (
+        running_max(timeline, ["appid"], "event_ts", ["load"])
+        .where(F.col("n_purchases") > 0)
+        .groupBy("appid", utc_day("event_ts").alias("day"))
+        .agg(
+            F.sum("n_purchases").alias("n_purchases"),
+            F.sum("units").alias("units"),
+            sum_where(price.isNull(), "n_purchases").alias("n_unpriced"),
+            sum_where(price.isNotNull(), F.col("units") * price).cast("decimal(28,2)").alias("total_value"),
+        )
     )

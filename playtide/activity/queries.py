@@ -52,8 +52,9 @@ def serving_view_totals(spark: SparkSession, data_dir: str, today: date = TODAY)
 
 def export_bulk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bulk export of all game events and return its documents."""
-    events = read_feed(spark, data_dir, GAME_EVENTS)
-    return export.export_events(events, read_catalog(spark, data_dir), scratch_folder(spark))
+    root = scratch_folder(spark)
+    export.export_events(read_feed(spark, data_dir, GAME_EVENTS), read_catalog(spark, data_dir), root)
+    return export.exported_documents(spark, root)
 
 
 def genre_activity_with_kpis(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:

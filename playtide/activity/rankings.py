@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playtide.activity.merge import count_by_key
 from playtide.functions.time import HOUR, slot_start, time_slot
 from playtide.operators.frames import stack
+from playtide.operators.joins import join_null_safe
 from playtide.operators.ranking import top_k
 from playtide.plans.catalog import Catalog
 
@@ -16,7 +17,7 @@ from playtide.plans.catalog import Catalog
 def _busiest(counts: DataFrame, groups: list[str], k: int) -> DataFrame:
     """The `k` appids with the most `n_events` per group, with `n_total` over all the group's appids."""
     totals = counts.groupBy(*groups).agg(F.sum("n_events").alias("n_total"))
-    return top_k(counts, groups, [F.desc("n_events"), "appid"], k).join(totals, groups)
+    return join_null_safe(top_k(counts, groups, [F.desc("n_events"), "appid"], k), totals, groups)
 
 
 def top_games_per_feed(events: Mapping[str, DataFrame], k: int = 100) -> DataFrame:
@@ -49,9 +50,11 @@ def trending_games(events: Mapping[str, DataFrame], since: datetime, k: int = 10
     preceding = Window.partitionBy("appid").orderBy("hour").rangeBetween(-hours, -1)
     # Ranking by the excess times `hours`, a whole number, keeps ties exact.
     scaled_excess = F.col("n_events") * hours - F.col("prior_events")
-    rising = hourly.withColumns(
-        {"prior_events": F.coalesce(F.sum("n_events").over(preceding), F.lit(0)), "hour_start": slot_start("hour", HOUR)}
-    ).where((F.col("hour_start") >= since) & (scaled_excess > 0))
+    rising = (
+        hourly.withColumn("prior_events", F.coalesce(F.sum("n_events").over(preceding), F.lit(0)))
+        .withColumn("hour_start", slot_start("hour", HOUR))
+        .where((F.col("hour_start") >= since) & (scaled_excess > 0))
+    )
     return top_k(rising, ["hour_start"], [scaled_excess.desc(), "appid"], k).select(
         "hour_start", "place", "appid", "n_events", "prior_events", (scaled_excess / hours).alias("excess")
     )

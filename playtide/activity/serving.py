@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtide.activity.merge import FEED_COUNTERS
+from playtide.activity.merge import FEED_COUNTERS, rows_per_feed
 from playtide.functions.numbers import sum_where
 from playtide.functions.time import run_clock
 from playtide.operators.frames import stack
@@ -30,14 +30,14 @@ def cutoff_of(view: Table) -> datetime | None:
 
 
 def counts_arrived(events: Mapping[str, DataFrame], since: datetime | None, before: datetime | None) -> DataFrame:
-    """Each feed's count per appid and day over a half-open range of arrivals."""
+    """Rows of the view for a half-open range of arrivals."""
     rows = stack(events, "appid", "day", "arrival_ts").where(F.isnotnull("appid"))
     if since is not None:
         rows = rows.where(F.col("arrival_ts") >= since)
     if before is not None:
         rows = rows.where(F.col("arrival_ts") < before)
-    per_feed = [F.count_if(F.col("dataset") == dataset).alias(name) for dataset, name in FEED_COUNTERS.items()]
-    return rows.groupBy("appid", "day").agg(*per_feed)
+    never_revised = F.lit(None).cast("timestamp").alias("revised_at")
+    return rows.groupBy("appid", "day").agg(*rows_per_feed(FEED_COUNTERS), never_revised)
 
 
 def advance_view(view: Table, events: Mapping[str, DataFrame], cutoff: datetime) -> None:
@@ -52,8 +52,7 @@ def advance_view(view: Table, events: Mapping[str, DataFrame], cutoff: datetime)
     def added(stored: DataFrame, new: DataFrame) -> DataFrame:
         revised_at = F.when(F.count("*") > 1, F.lit(cutoff)).otherwise(F.max("revised_at"))
         sums = [F.sum(name).alias(name) for name in FEED_COUNTERS.values()]
-        both = stored.unionByName(new, allowMissingColumns=True)
-        return both.groupBy("appid", "day").agg(*sums, revised_at.alias("revised_at"))
+        return stored.unionByName(new).groupBy("appid", "day").agg(*sums, revised_at.alias("revised_at"))
 
     view.merge(counts_arrived(events, reached, cutoff), added, version=cutoff.isoformat())
 

@@ -1,6 +1,6 @@
 WITH ${player_events}, ${catalog},
 runs AS (
-    SELECT unnest(generate_series(TIMESTAMP '2026-09-01 00:05', TIMESTAMP '2026-09-10 12:00', INTERVAL 5 MINUTE)) AS run_ts
+    FROM generate_series(TIMESTAMP '2026-09-01 00:05', TIMESTAMP '2026-09-10 12:00', INTERVAL 5 MINUTE) AS t (run_ts)
 ),
 busiest AS (
     SELECT run_ts, dataset, appid, count(*) AS n_events

@@ -10,6 +10,7 @@ compared AS (
     GROUP BY ALL
 )
 SELECT hour_start,
-       (row_number() OVER (PARTITION BY hour_start ORDER BY 24 * n_events - prior_events DESC, appid))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY hour_start
+                           ORDER BY 24 * n_events - prior_events DESC, appid))::INTEGER AS place,
        appid, n_events, prior_events, n_events - prior_events / 24 AS excess
 FROM compared WHERE hour_start >= DATE '2026-09-02' AND 24 * n_events > prior_events QUALIFY place <= 10

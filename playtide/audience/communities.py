@@ -29,12 +29,15 @@ def game_communities(forum_events: DataFrame, catalog: Catalog, k: int = COMMUNI
     A community is named after one appid. A game that shares no users with any is a community of its own.
     Genres are weighted by their games' users, and games without a genre do not enter the share.
     """
-    games = (
-        bipartite_communities(interactions(forum_events), "usuario_id", "appid", k)
-        .items.select("appid", F.col("degree").alias("n_users"), F.coalesce("community", "appid").alias("community"))
+    linked = bipartite_communities(interactions(forum_events), "usuario_id", "appid", k).items
+    games = materialize(
+        forum_events.select("appid")
+        .dropna()
+        .distinct()
+        .join(linked, "appid", "left")
+        .select("appid", F.zeroifnull("degree").alias("n_users"), F.coalesce("community", "appid").alias("community"))
         .join(catalog.current("genero"), "appid", "left")
     )
-    games = materialize(games)
     weight = F.when(F.isnotnull("genero"), F.col("n_users"))
     main = F.min(F.when(F.isnotnull("genero"), F.struct(-F.col("n_users"), "genero")))
     summary = (
@@ -44,7 +47,7 @@ def game_communities(forum_events: DataFrame, catalog: Catalog, k: int = COMMUNI
         .agg(
             F.sum("n_games").alias("community_games"),
             main["genero"].alias("main_genre"),
-            (F.max(weight) / F.sum(weight)).alias("main_genre_share"),
+            F.try_divide(F.max(weight), F.sum(weight)).alias("main_genre_share"),
         )
     )
     return lookup(games, summary, ["community"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.functions import computed_once
 from playtide.functions.time import seconds_between
 from playtide.operators.frames import union_sources
 from playtide.operators.graph import page_rank
@@ -23,7 +24,8 @@ def purchase_funnel(game_events: DataFrame) -> DataFrame:
     """
     player = ["appid", "ip_origen"]
     events = game_events.where(F.isnotnull("appid") & (F.col("ip_origen") != ""))
-    first, *later = (events.where(F.col("evento") == action).select(*player, "event_ts") for action in FUNNEL)
+    time = computed_once("event_ts").alias("event_ts")
+    first, *later = (events.where(F.col("evento") == action).select(*player, time) for action in FUNNEL)
     reached = [first.groupBy(*player).agg(F.min("event_ts").alias("bought_ts"), F.min("event_ts").alias("step_ts"))]
     for step in later:
         candidates = lookup(step, reached[-1], player, "inner").where(F.col("event_ts") > F.col("step_ts"))
@@ -53,7 +55,8 @@ def retention(forum_events: DataFrame) -> DataFrame:
 def attention_rank(forum_events: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the games over users' moves from one game to the next. Needs the raw feed's `object_id`."""
     deliveries = forum_events.select("object_id", "arrival_ts", "usuario_id", "appid", "event_ts")
-    visits = one_row_per_key(deliveries, ["object_id"], "arrival_ts", lowest=True).dropna(subset=["usuario_id", "appid"])
+    documents = one_row_per_key(deliveries, ["object_id"], "arrival_ts", lowest=True)
+    visits = documents.dropna(subset=["usuario_id", "appid"])
     steps = materialize(
         with_previous(visits, ["usuario_id"], ["event_ts", "object_id"], ["appid"])
         .groupBy(F.nullif("previous.appid", "appid").alias("source"), F.col("appid").alias("target"))

@@ -21,6 +21,7 @@ def store_user_sketches(forum_events: DataFrame, root: str) -> Table:
         forum_events.where(F.isnotnull("appid") & F.isnotnull("usuario_id"))
         .groupBy("appid", "day")
         .agg(F.count("*").alias("n_events"), F.hll_sketch_agg("usuario_id", SKETCH_BITS).alias("users"))
+        .hint("rebalance", "day")
     )
     return table
 

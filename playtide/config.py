@@ -21,6 +21,7 @@ class Config:
         warehouse: folder or database that holds the star schema.
         output: folder of the daily datasets and served tables.
         state: folder of cursors, stream checkpoints and saved counts.
+        game_database: where the game events are polled, if not in `source`.
         zone: time zone of the feeds that write local times.
         window_minutes: look-back of the activity merge.
         top_k: games that the merge keeps per feed; None keeps all.
@@ -33,6 +34,7 @@ class Config:
     warehouse: Source
     output: str
     state: str
+    game_database: Database | None = None
     zone: str = LOCAL_ZONE
     window_minutes: int = 5
     top_k: int | None = 100
@@ -42,13 +44,15 @@ class Config:
 
 
 def load_config(path: str) -> Config:
-    """Read a TOML file. In a `[warehouse]` section, `$NAME` in a property comes from the environment."""
+    """Read a TOML file. A section describes a `Database`; `$NAME` in its properties comes from the environment."""
     with open(path, "rb") as file:
         values = tomllib.load(file)
-    if isinstance(section := values["warehouse"], dict):
-        properties = {key: os.path.expandvars(text) for key, text in section.pop("properties", {}).items()}
-        values["warehouse"] = Database(**section, properties=properties)
-    return Config(**values)
+    return Config(**{name: _database(value) if isinstance(value, dict) else value for name, value in values.items()})
+
+
+def _database(section: dict) -> Database:
+    properties = {key: os.path.expandvars(text) for key, text in section.get("properties", {}).items()}
+    return Database(**section | {"properties": properties})
 
 
 def scratch_config(spark: SparkSession, data_dir: str, **settings) -> Config:

@@ -18,7 +18,8 @@ sizes AS (
 ),
 checked AS (
     SELECT *, n_rows > lag(n_rows, 1, 0) OVER by_run OR lag(n_rows, 1, 0) OVER by_run = 0 AS growth_ok,
-           (latest_ts >= run_ts - INTERVAL 30 MINUTE) IS TRUE AS fresh_ok, (SELECT count(*) FROM stored_kpis) AS filas_hoy
+           (latest_ts >= run_ts - INTERVAL 30 MINUTE) IS TRUE AS fresh_ok,
+           (SELECT count(*) FROM stored_kpis) AS filas_hoy
     FROM sizes WINDOW by_run AS (PARTITION BY dataset ORDER BY run_ts)
 )
 SELECT *, (sum(if(growth_ok, 0, 1) + if(fresh_ok, 0, 1)) OVER (PARTITION BY run_ts)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtide.operators.joins import join_null_safe
 from playtide.plans.feeds import GAME_ACTIONS
 
-# HyperLogLog sketches of 2^14 registers: at most about 8 KB each, with a standard error under 1%.
+# HyperLogLog sketches of 2^14 registers: at most about 16 KB each, with a standard error under 1%.
 SKETCH_BITS = 14
 
 

@@ -8,3 +8,12 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: ColumnOrName) -> Column:
+    """A costly value as a column that later filters test instead of recomputing. Use one per `select`.
+
+    Catalyst copies a projected expression into every filter that it pushes down, including the null checks
+    that it infers from joins, but it pushes none through a generator. Filters on other columns still pass.
+    """
+    return F.explode(F.array(value))

@@ -32,17 +32,18 @@ def csv_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether the text is one whole JSON object and nothing else.
+def parse_json_object(text: ColumnOrName, *fields: str) -> Column:
+    """A struct of the given fields (such as `"name string"`) if the text is one whole JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the head of a
     list that must go on with the text's own hash, which only a single complete value allows.
     """
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    follower = F.get(F.from_json(sealed, "array<struct<seal:string>>", _STRICT_JSON), 1)
-    return follower["seal"].eqNullSafe(seal) & text.rlike(r"^\s*+\{")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<struct<{', '.join([*fields, '_seal string'])}>>", _STRICT_JSON)
+    # Binding the list to a lambda's argument parses it once for both of its uses.
+    return F.transform(F.array(parsed), lambda items: F.when(F.get(items, 1)["_seal"] == seal, F.get(items, 0)))[0]
 
 
 def json_document(*members: ColumnOrName) -> Column:

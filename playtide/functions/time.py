@@ -36,10 +36,15 @@ def parse_date(text: ColumnOrName) -> Column:
 def parse_local_time(text: ColumnOrName, zone: str = LOCAL_ZONE, fmt: str = LOCAL_FORMAT) -> Column:
     """The instant of a wall-clock time in `zone` written exactly as `fmt`, else null."""
     text = as_column(text)
-    as_utc = F.concat(text, F.lit("Z"))
     if fmt != LOCAL_FORMAT:
-        return F.to_utc_timestamp(F.try_to_timestamp(as_utc, F.lit(f"{fmt}X")), zone)
-    return F.when(text.rlike(_LOCAL_TIME), F.to_utc_timestamp(as_utc.try_cast("timestamp"), zone))
+        return F.to_utc_timestamp(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{fmt}X")), zone)
+    return F.when(text.rlike(_LOCAL_TIME), wall_clock_instant(text.try_cast("timestamp_ntz"), zone))
+
+
+def wall_clock_instant(wall_clock: Column, zone: str) -> Column:
+    """The instant, to the second, of a zoneless timestamp in `zone`; a cast would use the session's zone."""
+    since_epoch = (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+    return F.to_utc_timestamp(F.timestamp_seconds(since_epoch), zone)
 
 
 def parse_iso_time(text: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ write to the dataset while a run is under way, nor have a failed batch waiting f
 
 import math
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -83,12 +84,12 @@ class Compaction:
         for batch_id in set(self._batches(day)).difference(absorbed, self._batches(day, staging)):
             late = self._read(self.root, [day]).where(F.col("batch_id") == batch_id)
             write_daily(late, staging, self.dataset, batch_id)
-        replace_day(self._read(staging, [day]), self.root, self.dataset, day)
+        replace_day(self.spark, staging, self.root, self.dataset, day, self.schema)
 
     def _file_counts(self) -> DataFrame:
         return file_counts(read_daily(self.spark, self.root, self.dataset, schema=self.schema))
 
-    def _read(self, root: str, days) -> DataFrame:
+    def _read(self, root: str, days: Iterable[date | str]) -> DataFrame:
         return read_days(self.spark, root, self.dataset, days, self.schema)
 
     def _batches(self, day: date | str, root: str | None = None) -> list[str]:

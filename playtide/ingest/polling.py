@@ -21,7 +21,7 @@ from playtide.plans.feeds import FEEDS
 from playtide.schemas import FORUM_EVENTS, GAME_EVENTS
 from playtide.sinks.tables import Table
 from playtide.sources.documents import read_documents
-from playtide.sources.tables import Increment, Source, ordered_increment, read_incremental, read_table, rows_above
+from playtide.sources.tables import Increment, ordered_increment, read_incremental, read_table, rows_above
 
 POLL_PERIOD = 10 * SECOND
 
@@ -58,13 +58,13 @@ def _poll_feed(spark: SparkSession, config: Config, feed: str, by: str, read: Re
     return poll(spark, f"{config.state}/cursors/{feed}-{by}.json", read, store)
 
 
-def poll_game_events(spark: SparkSession, config: Config, source: Source | DataFrame | None = None) -> bool:
-    """One poll of the game events by their rising `id`, in `source` or else in the configured folder."""
+def poll_game_events(spark: SparkSession, config: Config, table: DataFrame | None = None) -> bool:
+    """One poll of the game events by their rising `id`, in `table` or else where the configuration says."""
 
     def read(last: int | None) -> Increment:
-        if isinstance(source, DataFrame):
-            return rows_above(source, "id", last)
-        return read_incremental(spark, source or config.source, GAME_EVENTS, "id", last)
+        if table is not None:
+            return rows_above(table, "id", last)
+        return read_incremental(spark, config.game_database or config.source, GAME_EVENTS, "id", last)
 
     return _poll_feed(spark, config, GAME_EVENTS, "id", lambda last: ordered_increment(read(last), "id"))
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,4 +91,4 @@ def _replace_days(spark: SparkSession, events: DataFrame, root: str, dataset: st
     """Stage the events by day, so that the source is read once however many days are replaced."""
     with storage.staging_folder(spark, f"{root}/{dataset}.rebuild") as staging:
         days = write_daily(events, staging, dataset, f"rebuilt-{uuid.uuid4().hex}").days
-        concurrently(spark, lambda day: replace_day(read_days(spark, staging, dataset, [day]), root, dataset, day), days)
+        concurrently(spark, partial(replace_day, spark, staging, root, dataset), days)

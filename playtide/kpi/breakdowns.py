@@ -60,11 +60,11 @@ def kpi_subtotals(facts: DataFrame, genres: DataFrame, dates: DataFrame) -> Data
 
 def _at_every_level(cells: DataFrame) -> DataFrame:
     """Each row once per level, with null for the attributes that the level totals over."""
-    kept = {
-        attribute: F.when(F.col("level").isin([level for level in LEVELS if attribute in LEVELS[level]]), F.col(attribute))
-        for attribute in LEVELS["both"]
-    }
-    return cells.withColumn("level", F.explode(F.lit(list(LEVELS)))).withColumns(kept)
+    rows = cells.withColumn("level", F.explode(F.lit(list(LEVELS))))
+    for attribute in LEVELS["both"]:
+        keeping = [level for level, attributes in LEVELS.items() if attribute in attributes]
+        rows = rows.withColumn(attribute, F.when(F.col("level").isin(keeping), F.col(attribute)))
+    return rows
 
 
 def kpi_history(facts: DataFrame, genres: DataFrame, first: date, last: date) -> DataFrame:
@@ -91,5 +91,6 @@ def backfill_history(spark: SparkSession, config: Config, first: date, last: dat
         raise ValueError(f"the first date {first} is after the last, {last}")
     table = Table(spark, f"{config.output}/{HISTORY}", HISTORY_SCHEMA, "fecha_calculo")
     dates = [first + n * DAY for n in range((last - first).days + 1)]
-    table.overwrite(kpi_history(*read_tables(spark, config.warehouse, FACTS, GENRES), first, last), dates)
+    history = kpi_history(*read_tables(spark, config.warehouse, FACTS, GENRES), first, last)
+    table.overwrite(history.hint("rebalance", "fecha_calculo"), dates)
     return table

@@ -47,5 +47,6 @@ def segment_games(facts: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     if not scaled:
         return games.select("juego_key", "fact_id", F.lit(0).alias("segment"))
     points = games.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=k, seed=seed, tol=0.02, maxIter=50, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer than k distinct points.
+    model = KMeans(k=k, seed=seed, tol=0.02, maxIter=50, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).select("juego_key", "fact_id", "segment")

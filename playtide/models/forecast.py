@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtide.functions import computed_once
 from playtide.functions.time import DAY, EPOCH, HOUR, midnight, slot_start, time_slot
 from playtide.operators.frames import union_sources
 from playtide.session import materialize_with
@@ -24,7 +25,7 @@ def forecast_activity(game_events: DataFrame, first_day: date, day: date) -> Dat
     in_training = hour < target_hour
     counts, total = materialize_with(
         game_events.where(F.isnotnull("appid"))
-        .select("appid", F.explode(F.array(time_slot("event_ts", HOUR))).alias("hour"))
+        .select("appid", computed_once(time_slot("event_ts", HOUR)).alias("hour"))
         .where((hour >= first_hour) & (hour < target_hour + _HOURS_PER_DAY))
         .groupBy("appid", "hour")
         .agg(F.count("*").alias("actual")),

@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     labels = mergers.pop()
     for merger in reversed(mergers):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = lookup(merger, later, ["component"]).select("node", F.coalesce("final", "component").alias("component"))
+        component = F.coalesce("final", "component").alias("component")
+        labels = lookup(merger, later, ["component"]).select("node", component)
     return labels
 
 

@@ -1,15 +1,23 @@
 """The steps that turn raw records into events. All are row-wise, so they serve batches and streams alike."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.functions import ColumnOrName
+from playtide.functions import computed_once
 from playtide.functions.numbers import plain_number
 from playtide.functions.text import csv_fields, csv_value
-from playtide.functions.time import LOCAL_FORMAT, LOCAL_ZONE, parse_iso_time, parse_local_time, utc_day
-from playtide.operators.frames import union_sources, with_computed_once
+from playtide.functions.time import (
+    LOCAL_FORMAT,
+    LOCAL_ZONE,
+    parse_iso_time,
+    parse_local_time,
+    utc_day,
+    wall_clock_instant,
+)
+from playtide.operators.frames import union_sources
 
 
 def tag_source(df: DataFrame, type: str, fuente: str) -> DataFrame:
@@ -37,42 +45,55 @@ def parse_csv_lines(df: DataFrame, columns: Sequence[str], sep: str = ",", line:
 
     A line with a stray quote or another number of fields has `corrupt` true and null in all of them.
     """
-    fields = F.col("_fields")
-    corrupt = ~F.array_size(fields).eqNullSafe(len(columns))
-    values = {name: F.when(~corrupt, csv_value(F.get(fields, place))) for place, name in enumerate(columns)}
-    split = with_computed_once(df, "_fields", csv_fields(line, sep))
-    return split.withColumns({"corrupt": corrupt, **values}).drop("_fields")
+    fields, values = _csv_expressions(tuple(columns), sep, line)
+    return df.withColumn("_fields", fields).withColumns(values).drop("_fields")
 
 
 def convert_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Read text columns as plain numbers. An unreadable value becomes null and its row stays."""
-    return df.withColumns({name: plain_number(name, data_type) for name, data_type in types.items()})
+    return df.withColumns({name: _number_expression(name, data_type) for name, data_type in types.items()})
 
 
 def event_time_local(
-    df: DataFrame,
-    column: str,
-    fmt: str = LOCAL_FORMAT,
-    zone: str = LOCAL_ZONE,
-    fallback: ColumnOrName = "arrival_ts",
+    df: DataFrame, column: str, fmt: str = LOCAL_FORMAT, zone: str = LOCAL_ZONE, fallback: str = "arrival_ts"
 ) -> DataFrame:
-    """Set `event_ts`, `ts_parse_failed` and `day` from local time, given as text or as a timestamp column."""
+    """Set `event_ts`, `ts_parse_failed` and `day` from local time, given as text or as a timestamp column.
+
+    If the time is unreadable, the row is flagged and the `fallback` column stands in for it.
+    """
     match dict(df.dtypes)[column]:
         case "timestamp":
             stated = F.col(column)
         case "timestamp_ntz":
-            stated = F.concat(F.col(column).cast("string"), F.lit(f" {zone}")).cast("timestamp")
+            stated = wall_clock_instant(F.col(column), zone)
         case _:
-            stated = parse_local_time(column, zone, fmt)
+            stated = _local_time_expression(column, zone, fmt)
     return _with_event_time(df, stated, fallback)
 
 
-def event_time_iso(df: DataFrame, column: str, fallback: ColumnOrName = "arrival_ts") -> DataFrame:
-    """Set `event_ts`, `ts_parse_failed` and `day` from ISO-8601 text."""
-    return _with_event_time(df, parse_iso_time(column), fallback)
+def event_time_iso(df: DataFrame, column: str, fallback: str = "arrival_ts") -> DataFrame:
+    """Set `event_ts`, `ts_parse_failed` and `day` from ISO-8601 text, with the same fallback."""
+    return _with_event_time(df, _iso_time_expression(column), fallback)
+
+
+def _with_event_time(df: DataFrame, stated: Column, fallback: str) -> DataFrame:
+    return df.withColumn("_stated", stated).withColumns(_envelope_expressions(fallback)).drop("_stated")
+
+
+# Building these expressions takes thousands of calls into the JVM, and a stream needs them for every batch.
+_number_expression = cache(plain_number)
+_local_time_expression = cache(parse_local_time)
+_iso_time_expression = cache(parse_iso_time)
+
+
+@cache
+def _csv_expressions(columns: tuple[str, ...], sep: str, line: str) -> tuple[Column, dict[str, Column]]:
+    sound = F.array_size("_fields").eqNullSafe(len(columns))
+    values = {name: F.when(sound, csv_value(F.get("_fields", place))) for place, name in enumerate(columns)}
+    return computed_once(csv_fields(line, sep)), {"corrupt": ~sound, **values}
 
 
-def _with_event_time(df: DataFrame, stated: Column, fallback: ColumnOrName) -> DataFrame:
+@cache
+def _envelope_expressions(fallback: str) -> dict[str, Column]:
     event_ts = F.coalesce("_stated", fallback)
-    derived = {"event_ts": event_ts, "ts_parse_failed": F.isnull("_stated"), "day": utc_day(event_ts)}
-    return df.withColumn("_stated", stated).withColumns(derived).drop("_stated")
+    return {"event_ts": event_ts, "ts_parse_failed": F.isnull("_stated"), "day": utc_day(event_ts)}

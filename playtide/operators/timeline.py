@@ -4,12 +4,13 @@ A plain window by key sorts a hot key's whole history in one task. Here each key
 are processed in parallel, and only a fixed amount per slice crosses between them. Keys must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.functions import computed_once
 from playtide.functions.time import HOUR, micros, micros_between, time_slot
 from playtide.operators.frames import union_sources
 from playtide.operators.joins import lookup
@@ -43,17 +44,14 @@ def running_max(
     inclusive: bool = True,
 ) -> DataFrame:
     """Replace each of `values` by its maximum over the key's rows so far; `time` is unique within a key."""
-    sliced = df.withColumn("_slice", time_slot(time, width))
+    sliced = df.withColumn("_slice", computed_once(time_slot(time, width)))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[F.max(name).alias(name) for name in values])
-        .select(*keys, "_slice", F.struct(*[F.max(name).over(earlier).alias(name) for name in values]).alias("_in"))
-    )
+    carried_in = F.struct(*[F.max(name).over(earlier).alias(name) for name in values]).alias("_in")
+    slices = sliced.groupBy(*keys, "_slice").agg(*[F.max(name).alias(name) for name in values])
     within = Window.partitionBy(*keys, "_slice").orderBy(time)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     return (
-        sliced.join(carried, [*keys, "_slice"])
+        sliced.join(slices.select(*keys, "_slice", carried_in), [*keys, "_slice"])
         .withColumns({name: F.greatest(F.col("_in")[name], F.max(name).over(so_far)) for name in values})
         .select(*df.columns)
     )
@@ -120,7 +118,7 @@ def rolling(
     block = Window.partitionBy(*keys, "_block")
     head, tail = block.orderBy("_at"), block.orderBy(F.desc("_at"))
 
-    def parts(aggregate, name: str) -> list[Column]:
+    def parts(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
         value = F.col(name)
         return [aggregate(F.when(~echo, value)).over(head), aggregate(F.when(echo, value)).over(tail)]
 

@@ -1,6 +1,6 @@
 ${all_events},
 runs AS (
-    SELECT unnest(generate_series(TIMESTAMP '2026-09-01 00:10', TIMESTAMP '2026-09-10 12:00', INTERVAL 10 MINUTE)) AS run_ts
+    FROM generate_series(TIMESTAMP '2026-09-01 00:10', TIMESTAMP '2026-09-10 12:00', INTERVAL 10 MINUTE) AS t (run_ts)
 ),
 arrived AS (
     SELECT DISTINCT dataset, arrival_ts, count(*) OVER so_far AS n_rows, max(event_ts) OVER so_far AS latest_ts

@@ -6,9 +6,11 @@ daily_kpis AS (
     FROM fact_juego_metricas JOIN dim_fecha USING (fecha_key) GROUP BY decada
 ),
 stored_kpis AS (
-    SELECT * REPLACE (total_juegos::INTEGER AS total_juegos, try_cast(pct_pos_promedio AS DECIMAL(5, 2)) AS pct_pos_promedio)
+    SELECT * REPLACE (total_juegos::INTEGER AS total_juegos,
+                      try_cast(pct_pos_promedio AS DECIMAL(5, 2)) AS pct_pos_promedio)
     FROM daily_kpis
     WHERE dimension NOT IN (
-        SELECT dimension FROM daily_kpis WHERE categoria IS NULL OR length(categoria) > 150 OR abs(pct_pos_promedio) >= 1000
+        SELECT dimension FROM daily_kpis
+        WHERE categoria IS NULL OR length(categoria) > 150 OR abs(pct_pos_promedio) >= 1000
     )
 )

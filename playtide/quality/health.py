@@ -53,13 +53,15 @@ def track_counts(current: DataFrame, state_path: str, clock: RunClock) -> DataFr
     unreachable dataset passes its old count on.
     """
     compared = checks.join_previous_counts(current, _previous_counts(current.sparkSession, state_path, clock))
-    return _save(compared.withColumn("saved_count", F.coalesce("conteo_actual", "conteo_anterior")), state_path, COUNTS, clock)
+    passed_on = F.coalesce("conteo_actual", "conteo_anterior")
+    return _save(compared.withColumn("saved_count", passed_on), state_path, COUNTS, clock)
 
 
 def _previous_counts(spark: SparkSession, state_path: str, clock: RunClock) -> DataFrame:
     folder = f"{state_path}/{COUNTS}"
     for day in reversed(storage.partition_values(spark, folder, "day")):
-        earlier = [run for run in storage.partition_values(spark, f"{folder}/day={day}", "batch_id") if run < clock.label]
+        runs = storage.partition_values(spark, f"{folder}/day={day}", "batch_id")
+        earlier = [run for run in runs if run < clock.label]
         if earlier:
             return read_batch(spark, state_path, COUNTS, day, earlier[-1], _SAVED_SCHEMA)
     return empty_frame(spark, _SAVED_SCHEMA)

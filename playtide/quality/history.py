@@ -21,7 +21,8 @@ REPORT_SCHEMA = "run_ts timestamp, n_problems int, report string, failed boolean
 
 
 def _arrivals(events: Mapping[str, DataFrame]) -> DataFrame:
-    return stack({name: df.select("event_ts", F.col(FEEDS[name].arrival).alias("arrived")) for name, df in events.items()})
+    timed = {name: df.withColumn("arrived", F.col(FEEDS[name].arrival)) for name, df in events.items()}
+    return stack(timed, "event_ts", "arrived")
 
 
 def _every_slot(events: Mapping[str, DataFrame], schedule: Schedule) -> DataFrame:
@@ -93,7 +94,8 @@ def volume_anomalies(
     """
     arrivals = _arrivals(events).withColumn("slot", time_slot("arrived", hours.every))
     counts = (
-        union_sources([arrivals.where(F.col("slot").between(hours.first_slot, hours.last_slot)), _every_slot(events, hours)])
+        union_sources([arrivals, _every_slot(events, hours)])
+        .where(F.col("slot").between(hours.first_slot, hours.last_slot))
         .groupBy("dataset", "slot")
         .agg(F.count("arrived").alias("n_events"))
     )

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.functions import computed_once
 from playtide.functions.numbers import sum_where
 from playtide.functions.time import HOUR, MINUTE, SECOND, floor_time, seconds_between, time_slot, utc_day
 from playtide.operators.frames import stack
@@ -116,7 +117,7 @@ def arrival_lags(events: Mapping[str, DataFrame], late_after: timedelta = 5 * MI
     group = ["dataset", "hour_start"]
     lag = F.when(~F.col("ts_parse_failed"), seconds_between("event_ts", "arrival_ts"))
     histogram = (
-        stack(events, floor_time("arrival_ts", HOUR).alias("hour_start"), F.explode(F.array(lag)).alias("lag"))
+        stack(events, floor_time("arrival_ts", HOUR).alias("hour_start"), computed_once(lag).alias("lag"))
         .where(F.isnotnull("lag") & F.isnotnull("hour_start"))
         .groupBy(*group, "lag")
         .count()

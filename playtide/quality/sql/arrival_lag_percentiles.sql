@@ -1,6 +1,7 @@
 WITH ${all_events},
 lags AS (
-    SELECT dataset, date_trunc('hour', arrival_ts) AS hour_start, (epoch_us(arrival_ts) - epoch_us(event_ts)) / 1e6 AS lag
+    SELECT dataset, date_trunc('hour', arrival_ts) AS hour_start,
+           (epoch_us(arrival_ts) - epoch_us(event_ts)) / 1e6 AS lag
     FROM all_events WHERE type IS NOT NULL AND NOT ts_parse_failed
 ),
 ranked AS (

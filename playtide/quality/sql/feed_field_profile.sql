@@ -6,8 +6,10 @@ cells AS (
     FROM game_events
     UNION ALL
     SELECT 'eventos_foro', arrival_ts::DATE,
-           unnest(['appid', 'usuario_id', 'object_id', 'tipo_interaccion', 'nombre_usuario', 'fecha_evento', 'comentario']),
-           unnest([appid::VARCHAR, usuario_id::VARCHAR, object_id, tipo_interaccion, nombre_usuario, fecha_evento, comentario])
+           unnest(['appid', 'usuario_id',
+                   'object_id', 'tipo_interaccion', 'nombre_usuario', 'fecha_evento', 'comentario']),
+           unnest([appid::VARCHAR, usuario_id::VARCHAR,
+                   object_id, tipo_interaccion, nombre_usuario, fecha_evento, comentario])
     FROM forum_events
     UNION ALL
     SELECT 'sensores_servidores', day,
@@ -18,7 +20,8 @@ cells AS (
     FROM readings
 ),
 typed AS (
-    SELECT *, field NOT IN ('id', 'appid', 'cantidad', 'usuario_id', 'jugadores_activos', 'uso_cpu_pct', 'latencia_ms') AS is_text
+    SELECT *, field NOT IN ('id', 'appid', 'cantidad', 'usuario_id', 'jugadores_activos', 'uso_cpu_pct', 'latencia_ms')
+              AS is_text
     FROM cells
 )
 SELECT dataset, day, field, count(*) AS n_rows, count(*) - count(value) AS n_null, count(DISTINCT value) AS n_distinct,

@@ -5,7 +5,8 @@ sent AS (
     SELECT 'logs_servidor', host, event_ts FROM log_records WHERE host IS NOT NULL
 ),
 gaps AS (
-    SELECT *, (epoch_us(event_ts) - epoch_us(lag(event_ts) OVER (PARTITION BY dataset, sender ORDER BY event_ts))) / 1e6 AS gap
+    SELECT *, (epoch_us(event_ts)
+               - epoch_us(lag(event_ts) OVER (PARTITION BY dataset, sender ORDER BY event_ts))) / 1e6 AS gap
     FROM sent
 )
 SELECT dataset, sender, count(*) AS n_events, max(event_ts) AS latest_ts,

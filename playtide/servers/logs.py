@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtide.functions import computed_once
 from playtide.functions.time import DAY, MINUTE, shifted, time_slot
 from playtide.operators.frames import stack
 from playtide.operators.sessions import session_pieces, sessionize
@@ -86,7 +87,7 @@ def incident_impact(
         "appid", "start_ts", F.inline(F.array(*[period(measure, *source) for measure, source in IMPACTS.items()]))
     ).withColumn("slot", F.explode(F.sequence(time_slot("since", gap), time_slot("until", gap))))
     events = {GAME_EVENTS: game_events, FORUM_EVENTS: forum_events.where(F.col("tipo_interaccion") == REPORT)}
-    timed = stack(events, "appid", F.explode(F.array("event_ts")).alias("at"))
+    timed = stack(events, "appid", computed_once("event_ts").alias("at"))
     impacts = (
         timed.withColumn("slot", time_slot("at", gap))
         .join(slots, ["dataset", "appid", "slot"])

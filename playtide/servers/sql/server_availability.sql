@@ -6,7 +6,8 @@ held AS (
           FROM distinct_readings)
 ),
 covered AS (
-    SELECT *, epoch_us(least(until, on_day + INTERVAL 1 DAY)) - epoch_us(greatest(event_ts, on_day::TIMESTAMP)) AS micros
+    SELECT *, epoch_us(least(until, on_day + INTERVAL 1 DAY))
+              - epoch_us(greatest(event_ts, on_day::TIMESTAMP)) AS micros
     FROM held
 )
 SELECT servidor_id, on_day AS day,

@@ -10,14 +10,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playtide import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these; they keep storage tidy and let time filters skip Parquet row groups.
+# Results never depend on these; they let time filters skip Parquet row groups, clear checkpoints that are no
+# longer needed and make plans quicker to build.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -59,6 +62,15 @@ def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     return stored, observation.get["value"]
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy is removed after the block, so an endless stream leaves nothing behind."""
+    spark = df.sparkSession
+    with storage.staging_folder(spark, shared_folder(spark)) as folder:
+        df.write.parquet(folder, mode="append")
+        yield spark.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for the block. Lineage stays, so lost blocks are recomputed."""

@@ -10,14 +10,14 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import storage
 from playtide.functions.time import run_clock, utc_day
 from playtide.operators.frames import project_fields
 from playtide.schemas import DATASETS, column_names
-from playtide.sources.daily import read_daily
+from playtide.sources.daily import read_daily, read_days
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +104,10 @@ def append_missing(df: DataFrame, root: str, dataset: str, keys: Sequence[str],
     return write_daily(missing, root, dataset, f"backfill-{uuid.uuid4().hex}").rows
 
 
-def replace_day(rows: DataFrame, root: str, dataset: str, day: date | str) -> None:
-    """Replace all batches of one day with `rows`, which carry their `batch_id` and are stored elsewhere."""
-    writer = rows.drop("day").write.partitionBy("batch_id").option("partitionOverwriteMode", "static")
+def replace_day(
+    spark: SparkSession, staging: str, root: str, dataset: str, day: date | str, schema: str | None = None
+) -> None:
+    """Replace all batches of one day with that day of the copy under `staging`."""
+    rows = read_days(spark, staging, dataset, [day], schema).drop("day")
+    writer = rows.write.partitionBy("batch_id").option("partitionOverwriteMode", "static")
     writer.parquet(f"{root}/{dataset}/day={day}", mode="overwrite")

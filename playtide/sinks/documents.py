@@ -1,5 +1,7 @@
 """JSON documents for search stores and for monitoring."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,14 +16,15 @@ def to_documents(df: DataFrame, prefix: str, *fields: str) -> DataFrame:
     return df.withColumns({"indice": daily_name(prefix, "event_ts"), "document": document})
 
 
-def write_bulk_files(documents: DataFrame, path: str, id_column: str) -> None:
+def write_bulk_files(documents: DataFrame, path: str, id_column: str, split_by: Sequence[str] = ()) -> None:
     """Replace an export: text files per index, each document after an action line that names index and id.
 
-    With the id, loading the same export twice overwrites the documents instead of doubling them.
+    With the id, loading the same export twice overwrites the documents instead of doubling them. The
+    `split_by` columns become subfolders of each index.
     """
     target = F.struct(F.col("indice").alias("_index"), F.col(id_column).cast("string").alias("_id"))
     lines = F.concat(json_document(target.alias("index")), F.lit("\n"), "document")
-    writer = documents.select("indice", lines.alias("value")).write.partitionBy("indice")
+    writer = documents.select("indice", *split_by, lines.alias("value")).write.partitionBy("indice", *split_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
 
 

@@ -1,6 +1,5 @@
 """Served Parquet tables: replacing partitions and merging rows into them. A table has one writer at a time."""
 
-import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -10,11 +9,9 @@ from pyspark.sql import functions as F
 from playtide import storage
 from playtide.operators.frames import empty_frame
 from playtide.schemas import column_names
-from playtide.session import cached
+from playtide.session import staged
 from playtide.sources.daily import read_partitions
 
-log = logging.getLogger(__name__)
-
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write a derived table in place of its earlier version, and return it as stored."""
@@ -24,7 +21,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a declared schema, optionally partitioned by one non-null date or number column."""
+    """A Parquet table with a declared schema, optionally partitioned by one non-null column of path-safe values."""
 
     spark: SparkSession
     path: str
@@ -44,76 +41,81 @@ class Table:
     def partitions(self) -> list[str]:
         return storage.partition_values(self.spark, self.path, self.partition_by)
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
-        return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
+        return sorted(str(value) for (value,) in rows.select(self.partition_by).distinct().collect())
 
-    def overwrite(self, rows: DataFrame, partitions: Iterable = ()) -> None:
-        """Replace the partitions that occur in `rows`, and empty those of `partitions` that do not.
+    def overwrite(self, rows: DataFrame, partitions: Iterable = ()) -> list[str]:
+        """Replace the partitions that occur in `rows`, empty those of `partitions` that do not, and list both.
 
         This is for rows that a retry can compute again. For rows made from the table itself, use `rewrite`.
+        Every task writes one file per partition that it holds, so rebalance rows that span many partitions.
         """
         rows = rows.select(*column_names(self.schema))
         if self.partition_by is None:
             rows.write.parquet(self.path, mode="overwrite")
-            return
-        replaced = {str(value) for value in partitions}.intersection(self.partitions())
+            return []
         seen = Observation()
-        # Rebalancing splits a large partition over many tasks and packs small ones together.
-        (
-            rows.hint("rebalance", self.partition_by)
-            .observe(seen, F.collect_set(self.partition_by).alias("written"))
-            .write.partitionBy(self.partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
-        for value in replaced.difference(map(str, seen.get["written"])):
+        writer = rows.observe(seen, F.collect_set(self.partition_by).alias("written")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partition_by)
+        written = {str(value) for value in seen.get["written"]}
+        emptied = {str(value) for value in partitions}.difference(written).intersection(self.partitions())
+        for value in emptied:
             nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
             nothing.write.parquet(f"{self.path}/{self.partition_by}={value}", mode="overwrite")
+        return sorted(written | emptied)
 
     def rewrite(self, rows: DataFrame, partitions: Iterable = (), version: str | None = None) -> None:
         """Replace `partitions` (or an unpartitioned table) with rows made from their present content.
 
-        Spark's overwrite is not atomic, so the rows are staged and the intent is noted first. If the job dies
-        in between, the next `ensure_table` finishes the change.
+        `rows` may also open new partitions. Spark's overwrite is not atomic, so the rows are staged and the
+        intent is noted first. If the job dies in between, the next `ensure_table` finishes the change.
         """
-        partitions = [str(value) for value in partitions]
-        if self.partition_by and not set(partitions).intersection(self.partitions()):
+        stored = self.partitions()
+        replaced = sorted({str(value) for value in partitions}.intersection(stored))
+        if self.partition_by and not replaced:
             # New partitions have nothing to lose: they are written directly, and recovery empties them again.
-            self._note({"version": self.version(), "unfinished": partitions})
-            self.overwrite(rows)
-            self._note({"version": version})
+            self._note(self._noted() | {"sound": stored})
+            self._note({"version": version, "changed": self.overwrite(rows)})
             return
         with storage.staging_folder(self.spark, self._journal) as staging:
             rows.select(*column_names(self.schema)).write.parquet(staging, mode="append")
-            self._note({"version": version, "unfinished": partitions, "staged": staging})
+            self._note({"version": version, "replaced": replaced, "staged": staging})
             self.recover()
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: str | None = None
-    ) -> list:
-        """Rewrite the partitions that `updates` touch as `combine(stored, updates)`, and return them.
+    ) -> None:
+        """Rewrite the partitions that `updates` touch as `combine(stored, updates)`. An empty table just takes them.
 
         Repeating the latest `version` changes nothing, so even additive merges are applied exactly once.
         """
-        with cached(updates):
-            touched = self.partitions_of(updates)
-            if version is None or version != self.version():
-                self.rewrite(combine(self.read(touched), updates), touched, version)
-        return touched
+        if version is not None and version == self.version():
+            return
+        if not self.partitions():
+            self.rewrite(updates, version=version)
+            return
+        with staged(updates) as new:
+            touched = self.partitions_of(new)
+            self.rewrite(combine(self.read(touched), new), touched, version)
 
     def version(self) -> str | None:
         """The label of the latest rewrite."""
         return self._noted().get("version")
 
+    def last_changed(self) -> list[str]:
+        """The partitions that the latest rewrite changed, for updating what is derived from them."""
+        return self._noted().get("changed", [])
+
     def recover(self) -> None:
-        """Finish a noted rewrite, if there is one."""
+        """Finish a staged rewrite, or undo a direct one that was interrupted."""
         noted = self._noted()
-        if "unfinished" in noted:
-            staged = noted.get("staged")
-            rows = self.spark.read.schema(self.schema).parquet(staged) if staged else self.read([])
-            self.overwrite(rows, noted["unfinished"])
-            self._note({"version": noted["version"]})
+        if "staged" in noted:
+            rows = self.spark.read.schema(self.schema).parquet(noted["staged"])
+            self._note({"version": noted["version"], "changed": self.overwrite(rows, noted["replaced"])})
+        elif "sound" in noted:
+            self.overwrite(self.read([]), set(self.partitions()).difference(noted.pop("sound")))
+            self._note(noted)
 
     @property
     def _journal(self) -> str:

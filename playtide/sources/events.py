@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.time import LOCAL_ZONE
 from playtide.operators.frames import empty_frame
-from playtide.plans.feeds import FEEDS
+from playtide.plans.feeds import FEEDS, PLAYER_FEEDS
 from playtide.schemas import FEED_NAMES
 from playtide.sources.daily import daily_schema, read_daily
 from playtide.sources.tables import read_table, stream_table
@@ -101,3 +101,10 @@ def stream_feed(
 ) -> DataFrame:
     """One raw feed table as a stream of parsed events."""
     return FEEDS[name].events(stream_table(spark, root, name, max_files), zone)
+
+
+def stream_feeds(
+    spark: SparkSession, root: str, names: Sequence[str] = PLAYER_FEEDS, zone: str = LOCAL_ZONE
+) -> dict[str, DataFrame]:
+    """Several feeds for one query. Every batch takes all waiting files, so no feed runs ahead of another."""
+    return {name: stream_feed(spark, root, name, zone) for name in names}

@@ -8,9 +8,9 @@ cannot close other events' windows early.
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,13 +18,11 @@ from playtide import storage
 from playtide.activity.merge import enrich_activity
 from playtide.functions.numbers import decimal_to_double
 from playtide.functions.time import EPOCH, MINUTE, floor_time, shifted, time_slot
-from playtide.operators.frames import stack, union_sources
-from playtide.operators.parsing import tag_source
+from playtide.operators.frames import stack
 from playtide.plans.catalog import Catalog
-from playtide.plans.feeds import FEEDS, PLAYER_FEEDS
-from playtide.session import cached, concurrently
-from playtide.sinks.daily import stored_columns, write_daily
-from playtide.sources.daily import read_daily, read_days
+from playtide.session import staged
+from playtide.sinks.daily import write_daily
+from playtide.sources.daily import read_daily
 from playtide.streaming.runner import StreamRun
 from playtide.streaming.windows import (
     COUNT_COLUMNS,
@@ -38,8 +36,10 @@ from playtide.streaming.windows import (
 
 log = logging.getLogger(__name__)
 
+ALL_EVENTS = "player_events"
 PUBLISHED = "published_activity"
 CLOSED_ENRICHED = "closed_enriched_windows"
+_COMMON_COLUMNS = "dataset string, appid bigint, event_ts timestamp, arrival_ts timestamp"
 
 
 def activity_with_lateness(streams: Mapping[str, DataFrame], delay: timedelta, length: timedelta = WINDOW) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_enrich(
     storage.make_folder(windows.sparkSession, f"{root}/{CLOSED_ENRICHED}")
 
     def enrich(batch: DataFrame, batch_id: str) -> None:
-        with cached(busiest_per_window(batch, k)) as activity:
+        with staged(busiest_per_window(batch, k)) as activity:
             enriched = enrich_activity(activity, load_catalog()).withColumn("price", decimal_to_double("price"))
             write_daily(enriched, root, CLOSED_ENRICHED, batch_id)
 
@@ -87,11 +87,9 @@ class DeadlinePublisher:
     grace: timedelta = MINUTE
 
     def start(self, streams: Mapping[str, DataFrame]) -> StreamingQuery:
-        """Start or resume on the parsed game and forum streams."""
-        for dataset in (*PLAYER_FEEDS, PUBLISHED):
-            storage.make_folder(self.spark, f"{self.root}/{dataset}")
-        tagged = {name: tag_source(streams[name], FEEDS[name].type, FEEDS[name].fuente) for name in PLAYER_FEEDS}
-        return self.run.for_each_batch(stack(tagged), self._process)
+        """Start or resume on streams of parsed events."""
+        storage.make_folder(self.spark, f"{self.root}/{PUBLISHED}")
+        return self.run.for_each_batch(stack(streams), self._process)
 
     def flush(self) -> None:
         """Publish the windows that are still open. Call this when the input has ended, not at a mere stop."""
@@ -105,41 +103,41 @@ class DeadlinePublisher:
     def published(self) -> DataFrame:
         return read_daily(self.spark, self.root, PUBLISHED, schema=COUNT_COLUMNS)
 
+    def stored_events(self, since: date | None = None) -> DataFrame:
+        """The columns that the stored events of all feeds have in common."""
+        return read_daily(self.spark, self.root, ALL_EVENTS, since, _COMMON_COLUMNS)
+
     def _on_time(self) -> Column:
         return F.col("arrival_ts") < shifted(floor_time("event_ts", self.length), self.length + self.grace)
 
     def _process(self, batch: DataFrame, batch_id: str) -> None:
         progress = self._progress()
         if progress.get("batch_id") != batch_id:
-            window = time_slot("event_ts", self.length)
-            seen = self._store(batch, batch_id).agg(
-                F.min(window).alias("first"),
-                F.max(window).alias("last"),
-                time_slot(shifted(F.max("arrival_ts"), -self.grace), self.length).alias("due"),
-                F.count_if(~self._on_time()).alias("late"),
-            )
-            first, last, due, late = seen.first()
-            if first is None:
+            seen = self._store(batch, batch_id)
+            if seen["first"] is None:
                 return
             progress = {
                 "batch_id": batch_id,
-                "next": progress.get("next", min(first, due)),
-                "due": max(due, progress.get("due", due)),
-                "last": max(last, progress.get("last", last)),
-                "late": progress.get("late", 0) + late,
+                "next": progress.get("next", min(seen["first"], seen["due"])),
+                "due": max(seen["due"], progress.get("due", seen["due"])),
+                "last": max(seen["last"], progress.get("last", seen["last"])),
+                "late": progress.get("late", 0) + seen["late"],
             }
-            log.info("batch %s: %d late rows, %d in total", batch_id, late, progress["late"])
+            log.info("batch %s: %d late rows, %d in total", batch_id, seen["late"], progress["late"])
         self._publish(progress)
 
-    def _store(self, batch: DataFrame, batch_id: str) -> DataFrame:
-        """Append the batch to its feeds' datasets and return its times as stored."""
-
-        def store(feed: str) -> DataFrame:
-            events = batch.where(F.col("dataset") == feed).select(*stored_columns(feed))
-            days = write_daily(events, self.root, feed, batch_id).days
-            return read_days(self.spark, self.root, feed, days).where(F.col("batch_id") == batch_id)
-
-        return union_sources(concurrently(self.spark, store, PLAYER_FEEDS))
+    def _store(self, batch: DataFrame, batch_id: str) -> dict:
+        """Store whole events, noting their `first` and `last` window, the first not yet `due`, and the `late` rows."""
+        window, seen = time_slot("event_ts", self.length), Observation()
+        observed = batch.observe(
+            seen,
+            F.min(window).alias("first"),
+            F.max(window).alias("last"),
+            time_slot(shifted(F.max("arrival_ts"), -self.grace), self.length).alias("due"),
+            F.count(F.when(~self._on_time(), 1)).alias("late"),
+        )
+        write_daily(observed, self.root, ALL_EVENTS, batch_id)
+        return seen.get
 
     def _publish(self, progress: dict) -> None:
         """Publish the windows from `next` up to `due`. The range is saved first, so a retry repeats all of it."""
@@ -148,9 +146,8 @@ class DeadlinePublisher:
             return
         since, until = (EPOCH + progress[bound] * self.length for bound in ("next", "due"))
         counted = (F.col("event_ts") >= since) & (F.col("event_ts") < until) & self._on_time()
-        events = {feed: read_daily(self.spark, self.root, feed, since.date()).where(counted) for feed in PLAYER_FEEDS}
-        counts = windowed_activity(game_mentions(events), self.length)
-        write_daily(counts.hint("rebalance", "day"), self.root, PUBLISHED, f"from-{progress['next']}")
+        events = self.stored_events(since.date()).where(counted & F.isnotnull("appid"))
+        write_daily(windowed_activity(events, self.length), self.root, PUBLISHED, f"from-{progress['next']}")
         self._save(progress | {"next": progress["due"]})
 
     def _progress(self) -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtide import storage
-from playtide.functions.time import DAY, MINUTE, shifted, utc_day
+from playtide.functions.time import MINUTE, midnight, shifted, utc_day
 from playtide.operators.frames import union_sources
 from playtide.operators.joins import lookup
 from playtide.operators.ranking import one_row_per_key
@@ -15,7 +15,7 @@ from playtide.operators.sessions import session_pieces, sessionize
 from playtide.operators.timeline import rolling
 from playtide.plans.feeds import FAILURE_STATES, REPORT, WRITTEN_ACTIONS, logs_in_states
 from playtide.schemas import column_names
-from playtide.session import cached
+from playtide.session import staged
 from playtide.sinks.daily import write_daily
 from playtide.sinks.tables import Table, ensure_table
 from playtide.sources.daily import read_daily, read_days
@@ -53,11 +53,11 @@ def start_dedup(forum: DataFrame, root: str, run: StreamRun) -> StreamingQuery:
     storage.make_folder(forum.sparkSession, f"{root}/{DOCUMENTS}")
 
     def append_new(batch: DataFrame, batch_id: str) -> None:
-        with cached(one_row_per_key(batch, ["object_id"], "arrival_ts", lowest=True)) as firsts:
+        with staged(one_row_per_key(batch, ["object_id"], "arrival_ts", lowest=True)) as firsts:
             lowest, highest = firsts.agg(F.min("object_id"), F.max("object_id")).first()
             in_range = F.col("object_id").between(F.lit(lowest), F.lit(highest))
             known = stored_documents(batch.sparkSession, root).where(in_range & (F.col("batch_id") != batch_id))
-            write_daily(firsts.join(known, "object_id", "left_anti").hint("rebalance", "day"), root, DOCUMENTS, batch_id)
+            write_daily(firsts.join(known, "object_id", "left_anti"), root, DOCUMENTS, batch_id)
 
     return run.for_each_batch(forum.select(*column_names(_DOCUMENT_SCHEMA), "day"), append_new)
 
@@ -77,14 +77,18 @@ def start_sessions(forum: DataFrame, table: Table, run: StreamRun, gap: timedelt
     counts = F.count("*").alias("n_events"), written.alias("n_written")
     sums = [F.sum(name).alias(name) for name in ("n_events", "n_written")]
 
-    def update(batch: DataFrame, batch_id: str) -> None:
+    def absorb(batch: DataFrame, batch_id: str) -> None:
         new = session_pieces(batch, ["usuario_id", "appid"], "event_ts", gap, *counts)
-        with cached(new.withColumn("day", utc_day("end_ts"))) as pieces:
-            days = _days_within_reach(state, state.partitions_of(pieces), gap)
-            if state.version() != batch_id:
-                joined = sessionize(state.read(days).unionByName(pieces), ["usuario_id"], gap)
-                per_game = joined.groupBy("usuario_id", "appid", "start_ts", "end_ts").agg(*sums)
-                state.rewrite(per_game.withColumn("day", utc_day("end_ts")), days, batch_id)
+        with staged(new.withColumn("day", utc_day("end_ts"))) as pieces:
+            days = _days_within_reach(state, pieces, gap)
+            joined = sessionize(state.read(days).unionByName(pieces), ["usuario_id"], gap)
+            per_game = joined.groupBy("usuario_id", "appid", "start_ts", "end_ts").agg(*sums)
+            state.rewrite(per_game.withColumn("day", utc_day("end_ts")), days, batch_id)
+
+    def update(batch: DataFrame, batch_id: str) -> None:
+        if state.version() != batch_id:
+            absorb(batch, batch_id)
+        days = state.last_changed()
         bounds = F.col("start_ts").alias("session_start"), F.col("end_ts").alias("session_end")
         sessions = state.read(days).groupBy("usuario_id", *bounds, "day").agg(*sums, F.count("appid").alias("n_games"))
         table.overwrite(sessions, days)
@@ -93,12 +97,20 @@ def start_sessions(forum: DataFrame, table: Table, run: StreamRun, gap: timedelt
     return run.for_each_batch(events, update)
 
 
-def _days_within_reach(state: Table, batch_days: list[date], gap: timedelta) -> set[str]:
-    """The days of a batch, and all stored days on which a session that it could join may end."""
-    if not batch_days:
+def _days_within_reach(state: Table, pieces: DataFrame, gap: timedelta) -> set[str]:
+    """The stored days that a batch changes: its own, and those of the sessions near its users' events."""
+    stored = state.partitions()
+    own = state.partitions_of(pieces) if stored else []
+    if not own:
         return set()
-    earliest = batch_days[0] + (-gap // DAY) * DAY
-    return {str(day) for day in batch_days} | {day for day in state.partitions() if day >= str(earliest)}
+    # A piece starts less than a gap before its end, and reaches another gap back.
+    earliest = (midnight(date.fromisoformat(own[0])) - 2 * gap).date().isoformat()
+    reach = pieces.groupBy("usuario_id").agg(
+        shifted(F.min("start_ts"), -gap).alias("since"), shifted(F.max("end_ts"), gap).alias("until")
+    )
+    others = lookup(state.read(day for day in stored if day >= earliest and day not in own), reach, ["usuario_id"])
+    near = others.where((F.col("end_ts") >= F.col("since")) & (F.col("start_ts") <= F.col("until")))
+    return {*own, *state.partitions_of(near)}
 
 
 def matches_table(spark: SparkSession, root: str) -> Table:
@@ -130,7 +142,7 @@ def start_report_matching(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         signals = batch.groupBy(*batch.columns).agg(F.count_if(F.isnull("object_id")).alias("n_failures"))
-        days = write_daily(signals.hint("rebalance", "day"), run.state, _SIGNALS, batch_id).days
+        days = write_daily(signals, run.state, _SIGNALS, batch_id).days
         table.overwrite(match_reports(read_days(table.spark, run.state, _SIGNALS, days, _SIGNAL_SCHEMA), within))
 
     return run.for_each_batch(union_sources([reports, failures]).where(F.isnotnull("appid")), update)

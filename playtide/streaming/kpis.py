@@ -11,7 +11,7 @@ from playtide.operators.joins import join_dimension
 from playtide.plans.catalog import current_facts
 from playtide.plans.measures import SUM_COLUMNS, fact_sums, kpi_measures
 from playtide.schemas import column_names
-from playtide.session import cached
+from playtide.session import staged
 from playtide.sinks.tables import Table, ensure_table
 from playtide.streaming.runner import StreamRun
 
@@ -36,7 +36,8 @@ def kpi_table(spark: SparkSession, root: str) -> Table:
 def replacements(facts: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per game that `facts` moves forward: its `new` fact, and the `old` one among the accepted, if any."""
     earlier = current_facts(accepted.join(facts, "juego_key", "left_semi"))
-    new, old = (df.select("juego_key", F.struct(*facts.columns).alias(name)) for name, df in (("new", facts), ("old", earlier)))
+    new = facts.select("juego_key", F.struct(*facts.columns).alias("new"))
+    old = earlier.select("juego_key", F.struct(*facts.columns).alias("old"))
     return new.join(old, "juego_key", "left").where(F.isnull("old") | (F.col("new.fact_id") > F.col("old.fact_id")))
 
 
@@ -62,7 +63,7 @@ def start_current_kpis(
     def update(batch: DataFrame, batch_id: str) -> None:
         if totals.version() != batch_id:
             before = accepted.read(set(accepted.partitions()) - {batch_id})
-            with cached(replacements(current_facts(batch), before)) as changes:
+            with staged(replacements(current_facts(batch), before)) as changes:
                 accepted.overwrite(changes.select("new.*", F.lit(batch_id).alias("batch_id")))
                 totals.rewrite(apply_replacements(totals.read(), changes), version=batch_id)
         named = join_dimension(totals.read(), load_genres().where(F.isnotnull("nombre_genero")), "genero_key")

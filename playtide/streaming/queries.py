@@ -3,27 +3,17 @@
 Each streams its tables to their end into a scratch folder and returns the table that the job maintains.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.plans.catalog import read_catalog
-from playtide.plans.feeds import PLAYER_FEEDS
 from playtide.schemas import FACTS, FORUM_EVENTS, GENRES, SENSOR_READINGS, SERVER_LOGS
 from playtide.session import scratch_folder
-from playtide.sources.events import stream_feed
+from playtide.sources.events import stream_feed, stream_feeds
 from playtide.sources.tables import read_table, stream_table
 from playtide.streaming import final_windows, forum, kpis, servers, windows
-from playtide.streaming.runner import StreamRun, wait_for
-
-
-def scratch_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_folder(spark))
-
-
-def stream_feeds(spark: SparkSession, data_dir: str, names: Sequence[str] = PLAYER_FEEDS) -> dict[str, DataFrame]:
-    return {name: stream_feed(spark, data_dir, name) for name in names}
+from playtide.streaming.runner import scratch_run, wait_for
 
 
 def stream_windowed_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playtide.session import scratch_folder
+
 _QUERY_ID = "sql.streaming.queryId"
 
 
@@ -43,6 +45,11 @@ class StreamRun:
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(identified))
 
 
+def scratch_run(spark: SparkSession) -> StreamRun:
+    """A one-off run from the start of the input."""
+    return StreamRun(scratch_folder(spark))
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries end. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -53,7 +53,11 @@ def start_server_status(readings: DataFrame, table: Table, run: StreamRun, bucke
     `buckets` is the number of the table's partitions and must stay the same for its life.
     """
     status = server_status(readings).withColumn("bucket", F.pmod(F.hash("servidor_id"), F.lit(buckets)))
-    return run.for_each_batch(status, lambda changed, _: upsert(changed, table, ["servidor_id"]), "update")
+
+    def update(changed: DataFrame, batch_id: str) -> None:
+        upsert(changed.repartition(buckets, "bucket"), table, ["servidor_id"])
+
+    return run.for_each_batch(status, update, output_mode="update")
 
 
 def alerts_table(spark: SparkSession, root: str) -> Table:
@@ -91,8 +95,9 @@ def start_degradation_alerts(readings: DataFrame, table: Table, run: StreamRun,
         logged = read_days(table.spark, run.state, _READINGS, touched, _READING_SCHEMA)
         daily_runs.overwrite(within_day.find(distinct_readings(logged, "degraded", "day"), "event_ts").where(may_alert))
         days = _days_with_changed_alerts(daily_runs, across_days, touched)
-        alerts = alerts_of(across_days.stitch(daily_runs.read().where(F.col("edge") | F.col("day").isin(days))), threshold)
-        table.overwrite(alerts.where(F.col("day").isin(days)), days)
+        changed = F.col("day").isin(days)
+        runs = across_days.stitch(daily_runs.read().where(F.col("edge") | changed))
+        table.overwrite(alerts_of(runs, threshold).where(changed), days)
 
     states = readings.select("servidor_id", "event_ts", server_state().eqNullSafe(DEGRADED).alias("degraded"), "day")
     return run.for_each_batch(states, update)
@@ -104,5 +109,5 @@ def _days_with_changed_alerts(daily_runs: Table, across_days: Runs, touched: lis
     if set(daily_runs.partitions()).difference(map(str, days)):
         runs = across_days.stitch(daily_runs.read().where("edge")).withColumn("day", utc_day("start_ts"))
         reaches = (F.col("day") <= touched[-1]) & (utc_day(F.coalesce("next_ts", "end_ts")) >= touched[0])
-        days.update(daily_runs.partitions_of(runs.where(F.col("degraded") & reaches)))
+        days.update(map(date.fromisoformat, daily_runs.partitions_of(runs.where(F.col("degraded") & reaches))))
     return sorted(days)

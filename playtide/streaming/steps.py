@@ -9,10 +9,9 @@ from playtide.functions.time import MINUTE
 from playtide.plans.catalog import read_catalog
 from playtide.plans.feeds import PLAYER_FEEDS
 from playtide.session import scratch_folder
-from playtide.sources.events import read_feeds
+from playtide.sources.events import read_feeds, stream_feeds
 from playtide.streaming import final_windows, windows
-from playtide.streaming.queries import scratch_run, stream_feeds
-from playtide.streaming.runner import wait_for
+from playtide.streaming.runner import scratch_run, wait_for
 
 
 def windowed_activity(spark: SparkSession, data_dir: str) -> DataFrame:

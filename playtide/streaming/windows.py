@@ -1,7 +1,8 @@
 """Activity per game in time windows that late events correct."""
 
 from collections.abc import Callable, Mapping
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from playtide.activity.merge import (
     FEED_COUNTERS,
     SERVED_ATTRIBUTES,
-    counters,
     merge_source_counts,
     restrict_to_active,
+    rows_per_feed,
     top_keys_per_source,
 )
+from playtide.functions import computed_once
 from playtide.functions.numbers import decimal_to_double
 from playtide.functions.time import MINUTE, SECOND, ceil_time, utc_day
-from playtide.operators.frames import stack, with_computed_once
+from playtide.operators.frames import stack
 from playtide.plans.catalog import Catalog, build_catalog
-from playtide.session import cached
+from playtide.session import staged
 from playtide.sinks.tables import Table, ensure_table
 from playtide.streaming.runner import StreamRun
 
@@ -50,16 +52,15 @@ def enriched_table(spark: SparkSession, root: str) -> Table:
 
 def game_mentions(events: Mapping[str, DataFrame]) -> DataFrame:
     """`dataset`, `appid` and `event_ts` of the events that name a game."""
-    mentions = stack(events, "appid", F.col("event_ts").alias("stated")).where(F.isnotnull("appid"))
-    return with_computed_once(mentions, "event_ts", F.col("stated")).drop("stated")
+    return stack(events, "appid", computed_once("event_ts").alias("event_ts")).where(F.isnotnull("appid"))
 
 
 def interval(length: timedelta) -> str:
     return f"{length // SECOND} seconds"
 
 
-def _windows(time: str, length: timedelta, slide: timedelta | None = None) -> Column:
-    return F.window(time, interval(length), interval(slide or length))
+def _windows(length: timedelta, slide: timedelta | None = None) -> Column:
+    return F.window("event_ts", interval(length), interval(slide or length))
 
 
 def _with_bounds(df: DataFrame) -> DataFrame:
@@ -69,39 +70,31 @@ def _with_bounds(df: DataFrame) -> DataFrame:
 
 def windowed_activity(mentions: DataFrame, length: timedelta = WINDOW, slide: timedelta | None = None) -> DataFrame:
     """`n_events` per window, dataset and appid. Windows are aligned to the epoch and exclude their end."""
-    by_window = mentions.groupBy(_windows("event_ts", length, slide), "dataset", "appid")
+    by_window = mentions.groupBy(_windows(length, slide), "dataset", "appid")
     return _with_bounds(by_window.agg(F.count("*").alias("n_events")))
 
 
 def sliding_activity(mentions: DataFrame, length: timedelta = 3 * WINDOW, slide: timedelta = WINDOW) -> DataFrame:
-    """Both feeds' counts and the last event time per sliding window and appid; `slide` must divide `length`.
-
-    Events are counted per slide first, so that counts and not events are copied into the overlapping windows.
-    """
-    if length % slide:
-        raise ValueError(f"a slide of {slide} does not divide a length of {length}")
-    panes = mentions.groupBy(_windows("event_ts", slide).alias("pane"), "dataset", "appid").agg(
-        F.count("*").alias("n_events"), F.max("event_ts").alias("last_ts")
-    )
-    by_window = panes.groupBy(_windows("last_ts", length, slide), "appid")
-    return _with_bounds(by_window.agg(*counters(FEED_COUNTERS), F.max("last_ts").alias("last_ts")))
+    """Both feeds' counts and the last event time per sliding window and appid."""
+    by_window = mentions.groupBy(_windows(length, slide), "appid")
+    return _with_bounds(by_window.agg(*rows_per_feed(FEED_COUNTERS), F.max("event_ts").alias("last_ts")))
 
 
-def add_counts(table: Table, mentions: DataFrame, batch_id: str, length: timedelta) -> list[date]:
-    """Add one batch to a table of window counts, exactly once, and return the days that it touches."""
+def add_counts(table: Table, mentions: DataFrame, batch_id: str, length: timedelta) -> None:
+    """Add one batch to a table of window counts, exactly once."""
 
     def added(stored: DataFrame, new: DataFrame) -> DataFrame:
         keys = stored.drop("n_events").columns
         return stored.unionByName(new).groupBy(*keys).agg(F.sum("n_events").alias("n_events"))
 
-    return table.merge(windowed_activity(mentions, length), added, batch_id)
+    table.merge(windowed_activity(mentions, length), added, batch_id)
 
 
 def start_windowed_activity(
     streams: Mapping[str, DataFrame], table: Table, run: StreamRun, length: timedelta = WINDOW
 ) -> StreamingQuery:
     """Keep `counts_table` up to date."""
-    return run.for_each_batch(game_mentions(streams), lambda batch, batch_id: add_counts(table, batch, batch_id, length))
+    return run.for_each_batch(game_mentions(streams), partial(add_counts, table, length=length))
 
 
 def start_sliding_activity(
@@ -165,8 +158,8 @@ def start_enriched_activity(
     counts = counts_table(table.spark, run.state)
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        days = add_counts(counts, batch, batch_id, length)
-        with cached(busiest_per_window(counts.read(days), k)) as activity:
+        add_counts(counts, batch, batch_id, length)
+        with staged(busiest_per_window(counts.read(counts.last_changed()), k)) as activity:
             table.overwrite(enrich_as_of_window_end(activity, load_catalog(), length))
 
     return run.for_each_batch(game_mentions(streams), update)

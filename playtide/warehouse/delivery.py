@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from playtide.config import Config
 from playtide.functions.numbers import plain_number
-from playtide.functions.text import is_json_object
+from playtide.functions.text import parse_json_object
 from playtide.functions.time import parse_date
-from playtide.operators.frames import stack, with_computed_once
+from playtide.operators.frames import stack
 from playtide.operators.ranking import one_row_per_key
 from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS
 from playtide.sinks.tables import replace_table
@@ -27,7 +27,7 @@ MEASURE_CELLS = {
 }
 
 # Tags are taken as raw JSON and parsed one by one, so that a stray entry does not void the whole list.
-_METADATA_SCHEMA = "genres array<string>, developers array<string>, publishers array<string>, tags array<string>"
+_METADATA_FIELDS = [f"{name} array<string>" for name in ("genres", "developers", "publishers", "tags")]
 
 
 def typed_cells() -> dict[str, Column]:
@@ -47,9 +47,10 @@ def latest_metadata(metadata: DataFrame) -> DataFrame:
     An invalid document gives nulls. Documents are parsed before the shuffle, which leaves the long
     descriptions behind.
     """
-    parsed = F.when(is_json_object("documento"), F.from_json("documento", _METADATA_SCHEMA))
+    parsed = parse_json_object("documento", *_METADATA_FIELDS).alias("parsed")
     names = F.transform("parsed.tags", lambda tag: F.from_json(tag, "name string")["name"])
-    extracted = with_computed_once(metadata.where(F.isnotnull("appid")), "parsed", parsed).select(
+    documents = metadata.where(F.isnotnull("appid")).select("appid", "fila", parsed)
+    extracted = documents.select(
         "appid",
         "fila",
         F.get("parsed.genres", 0).alias("genero"),
@@ -64,7 +65,7 @@ def audit_delivery(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """The whole rows of both files that have `problems`, with their `source`."""
     bad_cells = [F.when((F.col(name) != "") & value.isNull(), f"bad_{name}") for name, value in typed_cells().items()]
     no_name = F.when(F.isnull("name") | (F.col("name") == ""), "no_name")
-    invalid = F.when(~is_json_object("documento"), "invalid_json")
+    invalid = F.when(parse_json_object("documento").isNull(), "invalid_json")
     delivered = stack(
         {
             DELIVERY_ROWS: rows.withColumn("problems", F.array(no_name, *bad_cells)),

@@ -41,7 +41,8 @@ def game_catalog(catalog: Catalog, dates: DataFrame, developers: DataFrame, publ
 def refresh_game_catalog(spark: SparkSession, config: Config) -> DataFrame:
     """Replace the stored lookup table and return it."""
     others = read_tables(spark, config.warehouse, DATES, DEVELOPERS, PUBLISHERS)
-    return replace_table(game_catalog(read_catalog(spark, config.warehouse), *others), f"{config.output}/{GAME_CATALOG}")
+    flattened = game_catalog(read_catalog(spark, config.warehouse), *others)
+    return replace_table(flattened, f"{config.output}/{GAME_CATALOG}")
 
 
 def loaded_prices(games: DataFrame, facts: DataFrame) -> DataFrame:

@@ -9,19 +9,7 @@ from pyspark.sql import functions as F
 from playtide.functions.numbers import sum_where
 from playtide.functions.time import run_clock
 from playtide.operators.frames import stack, union_sources
-from playtide.schemas import (
-    DATES,
-    DELIVERY_METADATA,
-    DELIVERY_ROWS,
-    DEVELOPERS,
-    DIMENSION_KEYS,
-    FACTS,
-    GAMES,
-    GENRES,
-    PUBLISHERS,
-    TABLES,
-    column_names,
-)
+from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS, DIMENSION_KEYS, FACTS, GAMES, TABLES, column_names
 from playtide.session import concurrently, materialize
 from playtide.sinks.tables import replace_table
 from playtide.sources.tables import Source, read_table, read_tables, table_path

@@ -19,13 +19,14 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(expand_fragments(sql)).to_arrow_table()
+        return connection.sql(expand_fragments(sql)).to_arrow_table()
 
 
-def without_zones(table: pa.Table) -> pa.Table:
-    """The table with its instants as plain UTC times."""
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+def plain(result: DataFrame | pa.Table) -> pa.Table:
+    """A result as an Arrow table whose instants are zoneless UTC times."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -42,8 +43,31 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order."""
-    got, wanted = (without_zones(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    got, wanted = plain(actual), plain(expected)
     assert got.schema == wanted.schema, f"got\n{got.schema}\nexpected\n{wanted.schema}"
     assert got.num_rows == wanted.num_rows, f"got {got.num_rows} rows, expected {wanted.num_rows}"
     for row, expected_row in zip(_sorted_rows(got), _sorted_rows(wanted), strict=True):
         assert row == expected_row or all(map(_same, row, expected_row)), f"got {row}, expected {expected_row}"
+
+
+def rows(result: DataFrame | pa.Table, *columns) -> list[tuple]:
+    """A result's rows, or some columns of a DataFrame's, in ascending order with nulls last."""
+    table = result.select(*(columns or ["*"])).toArrow() if isinstance(result, DataFrame) else result
+    found = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
+def values(result: DataFrame | pa.Table) -> list:
+    """A result's first column, in the result's own order."""
+    return (result.toArrow() if isinstance(result, DataFrame) else result).column(0).to_pylist()
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The data files under a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
