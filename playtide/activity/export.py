@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtide import storage
 from playtide.operators.frames import empty_frame
-from playtide.operators.joins import lookup
+from playtide.operators.joins import lookup, salt_hot_keys
 from playtide.plans.catalog import Catalog
 from playtide.schemas import GAME_EVENTS
 from playtide.sinks.documents import to_documents, write_bulk_files
@@ -21,7 +21,8 @@ def export_events(game_events: DataFrame, catalog: Catalog, root: str) -> None:
     Events whose game is not `catalogued` get files of their own, so that they can be loaded again once it is.
     """
     attributes = catalog.current(*_CATALOG_FIELDS).withColumn("catalogued", F.lit(True))
-    enriched = lookup(game_events, attributes, ["appid"]).fillna(False, ["catalogued"])
+    salt = salt_hot_keys(game_events, ["appid"], by=["id"])
+    enriched = lookup(game_events, attributes, ["appid"], salt=salt).fillna(False, ["catalogued"])
     documents = to_documents(enriched, GAME_EVENTS, *_EVENT_FIELDS, *_CATALOG_FIELDS)
     write_bulk_files(documents, f"{root}/{BULK_EXPORT}", "id", split_by=["catalogued"])
 

@@ -10,7 +10,8 @@ from playtide.config import Config
 from playtide.functions import ColumnOrName
 from playtide.functions.numbers import decimal_to_double, sum_where
 from playtide.functions.time import run_clock
-from playtide.operators.frames import stack
+from playtide.operators.frames import stack, union_sources
+from playtide.operators.joins import broadcast_if_small
 from playtide.operators.ranking import top_k
 from playtide.plans.catalog import Catalog, read_catalog
 from playtide.plans.feeds import PLAYER_FEEDS
@@ -57,18 +58,19 @@ def merge_source_counts(
     return counts.groupBy(*keys).agg(*sums)
 
 
-def restrict_to_active(catalog: DataFrame, activity: DataFrame, key: str = "appid") -> DataFrame:
-    """The catalog rows whose key has activity."""
-    return catalog.join(activity, key, "left_semi")
+def restrict_to_active(catalog: Catalog, activity: DataFrame) -> Catalog:
+    """The games and facts of the appids in `activity`. If those are few, the rest is dropped at the scan.
 
+    `activity` is read more than once, so materialize it if it is costly.
+    """
+    games = catalog.games.join(broadcast_if_small(activity.select("appid")), "appid", "left_semi")
+    facts = catalog.facts.join(broadcast_if_small(games.select("juego_key")), "juego_key", "left_semi")
+    return Catalog(games, facts, catalog.genres)
 
-def enrich_activity(activity: DataFrame, catalog: Catalog, attributes: Sequence[str] = SERVED_ATTRIBUTES) -> DataFrame:
-    """Add catalog attributes to activity counts; a game that the catalog lacks keeps its row, with nulls.
 
-    Only the active games' facts are reduced. `activity` is read twice, so materialize it if it is costly.
-    """
-    active = catalog._replace(games=restrict_to_active(catalog.games, activity))
-    return activity.join(active.current(*attributes), "appid", "left")
+def enrich_activity(activity: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the served attributes to activity counts; a game that the catalog lacks keeps its row, with nulls."""
+    return activity.join(restrict_to_active(catalog, activity).current(*SERVED_ATTRIBUTES), "appid", "left")
 
 
 def activity_documents(enriched: DataFrame, as_of: datetime, minutes: int = 5) -> DataFrame:
@@ -91,7 +93,7 @@ def run_activity_merge(
 ) -> AppendCounts:
     """Run the merge once and append its rows to the served dataset. A retry with the same `as_of` adds nothing.
 
-    A feed that cannot be opened counts as empty and is named in `feeds_down`, to tell an outage from silence.
+    A feed that cannot be read counts as empty and is named in `feeds_down`, to tell an outage from silence.
 
     Args:
         events: where the feeds are read; by default the datasets that ingest stored.
@@ -99,9 +101,13 @@ def run_activity_merge(
     """
     clock = run_clock(as_of, config.window_minutes)
     source = events or StoredEvents(config.output)
-    feeds, down = read_available(spark, source, PLAYER_FEEDS, since=clock.window_start.date())
-    recent = {name: recent_events(df, clock.as_of, config.window_minutes) for name, df in feeds.items()}
-    activity = materialize(merge_source_counts(top_keys_per_source(count_by_key(recent), config.top_k)))
+
+    def busiest(feed: str) -> DataFrame:
+        recent = recent_events(source.read(spark, feed, clock.window_start.date()), clock.as_of, config.window_minutes)
+        return materialize(top_keys_per_source(count_by_key({feed: recent}), config.top_k))
+
+    counts, down = read_available(spark, PLAYER_FEEDS, busiest, "dataset string, appid bigint, n_events bigint")
+    activity = merge_source_counts(union_sources(counts.values()))
     enriched = enrich_activity(activity, read_catalog(spark, config.warehouse))
     documents = activity_documents(enriched, clock.as_of, config.window_minutes)
     served = materialize(documents.withColumn("feeds_down", F.lit(",".join(down) or None).cast("string")))

@@ -63,7 +63,8 @@ def one_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restrict_to_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rows of the games with recent events."""
-    return merge.restrict_to_active(build_catalog(spark, data_dir), recent_events(spark, data_dir))
+    active = merge.restrict_to_active(read_catalog(spark, data_dir), materialize(recent_events(spark, data_dir)))
+    return catalog.build_catalog(*active).select("appid", "fact_id", *merge.SERVED_ATTRIBUTES)
 
 
 def enrich_activity(spark: SparkSession, data_dir: str) -> DataFrame:

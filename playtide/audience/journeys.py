@@ -7,7 +7,7 @@ from playtide.functions import computed_once
 from playtide.functions.time import seconds_between
 from playtide.operators.frames import union_sources
 from playtide.operators.graph import page_rank
-from playtide.operators.joins import lookup
+from playtide.operators.joins import lookup, salt_hot_keys
 from playtide.operators.ranking import one_row_per_key
 from playtide.operators.timeline import with_previous
 from playtide.session import materialize
@@ -19,16 +19,17 @@ FUNNEL = {"compra": "n_bought", "descarga": "n_downloaded", "jugada": "n_played"
 def purchase_funnel(game_events: DataFrame) -> DataFrame:
     """Per game, how many buyers go on to download, play and review it, each step strictly after the last.
 
-    A player is an address. Each step is a minimum over the events after the previous step, so one very busy
-    address is reduced where it is read and never sorted.
+    A player is an address. Each step is a minimum over the events after the previous step, so a very busy
+    address is spread over many tasks and its history is never put in order.
     """
     player = ["appid", "ip_origen"]
     events = game_events.where(F.isnotnull("appid") & (F.col("ip_origen") != ""))
     time = computed_once("event_ts").alias("event_ts")
-    first, *later = (events.where(F.col("evento") == action).select(*player, time) for action in FUNNEL)
+    first, *later = (events.where(F.col("evento") == action).select(*player, "id", time) for action in FUNNEL)
     reached = [first.groupBy(*player).agg(F.min("event_ts").alias("bought_ts"), F.min("event_ts").alias("step_ts"))]
+    salt = salt_hot_keys(events, player, by=["id"])
     for step in later:
-        candidates = lookup(step, reached[-1], player, "inner").where(F.col("event_ts") > F.col("step_ts"))
+        candidates = lookup(step, reached[-1], player, "inner", salt).where(F.col("event_ts") > F.col("step_ts"))
         reached.append(candidates.groupBy(*player, "bought_ts").agg(F.min("event_ts").alias("step_ts")))
     steps = union_sources(df.withColumn("step", F.lit(action)) for action, df in zip(FUNNEL, reached))
     to_play = F.when(F.col("step") == "jugada", seconds_between("bought_ts", "step_ts"))

@@ -29,7 +29,7 @@ from playtide.sources.daily import read_daily
 from playtide.sources.tables import read_table
 from playtide.streaming.launch import STREAMS, start_stream
 from playtide.streaming.runner import wait_for
-from playtide.warehouse.delivery import quarantine_delivery
+from playtide.warehouse.delivery import quarantine_delivery, stage_delivery
 from playtide.warehouse.lookups import refresh_game_catalog
 from playtide.warehouse.merge import merge_delivery
 from playtide.warehouse.star import build_star_schema
@@ -59,6 +59,9 @@ def build_parser() -> ArgumentParser:
     command("batch-view", "advance the daily counts per game to the last midnight")
     command("export", "write the game events as bulk files for a search store")
     command("catalog", "refresh the lookup table of games")
+    stage = command("stage-delivery", "read a catalog delivery's CSV and JSON files into the source folder")
+    stage.add_argument("csv")
+    stage.add_argument("json")
     command("audit-delivery", "quarantine the catalog delivery's rows with problems")
     command("build-star", "build a star schema from the catalog delivery").add_argument("path")
     command("merge-delivery", "merge the catalog delivery into a warehouse folder").add_argument("path")
@@ -110,6 +113,8 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
             export_events(game_events, read_catalog(spark, config.warehouse), config.output)
         case "catalog":
             refresh_game_catalog(spark, config)
+        case "stage-delivery":
+            stage_delivery(spark, args.csv, args.json, config.source)
         case "audit-delivery":
             quarantine_delivery(spark, config)
         case "build-star":

@@ -12,24 +12,23 @@ JSON_OUTPUT = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat":
 
 
 def csv_fields(line: ColumnOrName, sep: str = ",") -> Column:
-    """A line's fields, still quoted; null if a quote does anything but enclose a whole field.
+    """A line's fields, without enclosing quotes; null if a quote does anything but enclose a whole field.
 
     `from_csv` repairs stray quotes and pads short lines, which would hide damage. Lines without quotes take a
     plain split, and the patterns are possessive so that very long lines need neither backtracking nor stack.
     """
     line = as_column(line)
     mark = re.escape(sep)
-    field = rf'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
-    return F.when(~line.contains('"'), F.split(line, mark)).when(
-        line.rlike(rf"^{field}(?:{mark}{field})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(f"({field}){mark}")),
-    )
+    quoted, bare = r'(?:[^"]++|"")*+', rf'[^"{mark}]*+'
+    terminated = F.concat(line, F.lit(sep))
+    well_quoted = terminated.rlike(rf'^(?:(?:"{quoted}"|{bare}){mark})++\z')
+    contents = F.regexp_extract_all(terminated, F.lit(f'"?+((?<="){quoted}|{bare})"?{mark}'))
+    return F.when(~line.contains('"'), F.split(line, mark)).when(well_quoted, contents)
 
 
 def csv_value(field: Column) -> Column:
-    """The text of one field without its enclosing quotes; null if empty."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+    """The text that one of `csv_fields` stands for; null if it is empty."""
+    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
 
 
 def parse_json_object(text: ColumnOrName, *fields: str) -> Column:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from playtide import storage
 from playtide.ingest.repair import compare_days
+from playtide.operators.frames import empty_frame
 from playtide.schemas import DATASETS, column_names
 from playtide.session import concurrently, materialize
 from playtide.sinks.daily import replace_day, write_daily
-from playtide.sources.daily import read_daily, read_days
+from playtide.sources.daily import read_days
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
@@ -28,10 +29,11 @@ class VerificationError(RuntimeError):
     """A compacted copy does not hold the same rows as the original."""
 
 
-def file_counts(stored: DataFrame) -> DataFrame:
-    """Per day, the number of data `files` and their `bytes`. No column of the data is read."""
-    files = stored.select("day", "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy("day").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+def file_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per day of a dataset, the number of data `files` and their `bytes`. No file is opened."""
+    has_days = storage.partition_values(spark, path, "day")
+    listed = spark.read.format("binaryFile").load(path) if has_days else empty_frame(spark, "day date, length bigint")
+    return materialize(listed.groupBy("day").agg(F.count("*").alias("files"), F.sum("length").alias("bytes")))
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ class Compaction:
     def run(self, open_from: date) -> DataFrame:
         """Compact the days before `open_from`. Returns per day: `compacted`, `files_before`, `files_after`."""
         self._finish_noted()
-        before = materialize(self._file_counts())
+        path = f"{self.root}/{self.dataset}"
+        before = file_counts(self.spark, path)
         closed = F.col("day") < open_from
         crowded = before.where(closed & (F.col("files") > F.ceil(F.col("bytes") / self.target_bytes)))
         wanted = {row.day: math.ceil(row.bytes / self.target_bytes) for row in crowded.collect()}
@@ -55,7 +58,7 @@ class Compaction:
             with storage.staging_folder(self.spark, self._journal) as staging:
                 self._stage(wanted, staging)
                 self._finish_noted()
-        after = materialize(self._file_counts()).select("day", F.col("files").alias("files_after"))
+        after = file_counts(self.spark, path).select("day", F.col("files").alias("files_after"))
         return before.select("day", closed.alias("compacted"), F.col("files").alias("files_before")).join(after, "day")
 
     def _stage(self, wanted: dict[date, int], staging: str) -> None:
@@ -86,9 +89,6 @@ class Compaction:
             write_daily(late, staging, self.dataset, batch_id)
         replace_day(self.spark, staging, self.root, self.dataset, day, self.schema)
 
-    def _file_counts(self) -> DataFrame:
-        return file_counts(read_daily(self.spark, self.root, self.dataset, schema=self.schema))
-
     def _read(self, root: str, days: Iterable[date | str]) -> DataFrame:
         return read_days(self.spark, root, self.dataset, days, self.schema)
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from playtide import storage
 from playtide.config import Config
 from playtide.functions.time import DAY, SECOND, ceil_time, micros, parse_iso_time
-from playtide.ingest.store import store_feed
-from playtide.operators.joins import lookup
+from playtide.ingest.store import open_datasets, store_feed
+from playtide.operators.joins import broadcast_if_small
 from playtide.operators.timeline import running_max
 from playtide.plans.feeds import FEEDS
 from playtide.schemas import FORUM_EVENTS, GAME_EVENTS
+from playtide.session import materialize
 from playtide.sinks.tables import Table
 from playtide.sources.documents import read_documents
 from playtide.sources.tables import Increment, ordered_increment, read_incremental, read_table, rows_above
@@ -54,7 +55,7 @@ def _poll_feed(spark: SparkSession, config: Config, feed: str, by: str, read: Re
     def store(rows: DataFrame, number: int) -> None:
         store_feed(rows, FEEDS[feed], config.output, f"{by}-poll-{number:08d}", config.zone)
 
-    storage.make_folder(spark, f"{config.output}/{feed}")
+    open_datasets(spark, config.output, feed)
     return poll(spark, f"{config.state}/cursors/{feed}-{by}.json", read, store)
 
 
@@ -89,7 +90,11 @@ def unwrap_forum_export(spark: SparkSession, config: Config, path: str, run_numb
 
 
 def poll_arrivals(spark: SparkSession, config: Config, feed: str, as_of: datetime) -> bool:
-    """Store the rows of a feed table that arrived after the previous poll and by `as_of`."""
+    """Store the rows of a feed table that arrived after the previous poll and by `as_of`.
+
+    Rows must be in the table by their time of arrival, which for a sensor reading is its own time. Where they
+    can turn up later, ingest the feed as a stream.
+    """
     arrival = F.col(FEEDS[feed].arrival)
 
     def read(last: int | None) -> Increment:
@@ -107,6 +112,8 @@ def cursor_missed_rows(rows: DataFrame, period: timedelta = POLL_PERIOD) -> Data
     Adds `poll_ts`, the first poll at which the row is visible, and `cursor_id`, the cursor at its start.
     """
     polled = rows.select("id", "appid", "arrival_ts", ceil_time("arrival_ts", period).alias("poll_ts"))
-    highest = polled.groupBy("poll_ts").agg(F.max("id").alias("cursor_id"))
-    cursors = running_max(highest, [], "poll_ts", ["cursor_id"], width=DAY, inclusive=False)
-    return lookup(polled, cursors, ["poll_ts"], "inner").where(F.col("cursor_id") > F.col("id"))
+    polls = polled.groupBy("poll_ts").agg(F.min("id").alias("lowest"), F.max("id").alias("cursor_id"))
+    cursors = running_max(materialize(polls), [], "poll_ts", ["cursor_id"], width=DAY, inclusive=False)
+    skipping = broadcast_if_small(cursors.where(F.col("cursor_id") > F.col("lowest")).drop("lowest"))
+    missed = polled.join(skipping, "poll_ts").where(F.col("cursor_id") > F.col("id"))
+    return missed.select(*polled.columns, "cursor_id")

@@ -15,7 +15,7 @@ from playtide.plans.feeds import ROUTED_FEEDS
 from playtide.schemas import GAME_EVENTS, LOG_QUARANTINE, SENSOR_READINGS, SERVER_LOGS
 from playtide.session import scratch_folder
 from playtide.sources.daily import read_daily
-from playtide.sources.events import StoredEvents, read_available, stream_feed
+from playtide.sources.events import stream_feed
 from playtide.sources.tables import read_table
 from playtide.streaming.runner import StreamRun, wait_for
 
@@ -45,10 +45,9 @@ def ingest_server_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log lines and return every line but the headers, stored or quarantined (`corrupt`)."""
     config = scratch_config(spark, data_dir)
     streams.run_ingest(spark, config, [SERVER_LOGS])
-    stored = read_available(spark, StoredEvents(config.output), [SERVER_LOGS, LOG_QUARANTINE]).events
-    records = stored[SERVER_LOGS].withColumn("corrupt", F.lit(False))
-    quarantined = stored[LOG_QUARANTINE].select("archivo", "num_linea", F.lit(True).alias("corrupt"))
-    lines = union_sources([records, quarantined])
+    records = read_daily(spark, config.output, SERVER_LOGS).withColumn("corrupt", F.lit(False))
+    quarantined = read_daily(spark, config.output, LOG_QUARANTINE).select("archivo", "num_linea")
+    lines = union_sources([records, quarantined.withColumn("corrupt", F.lit(True))])
     return lines.select("archivo", "num_linea", "corrupt", *_LOG_RECORD, "ts_parse_failed", "day")
 
 

@@ -128,8 +128,9 @@ def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the monitored datasets the folder can supply, and their sizes."""
-    available = events.read_available(spark, events.RawEvents(data_dir), MONITORED)
-    return dataset_counts(available.events).withColumn("reachable", ~F.col("dataset").isin(available.unreachable))
+    census = partial(events.RawEvents(data_dir).census, spark)
+    found, unreachable = events.read_available(spark, MONITORED, census, "event_ts timestamp")
+    return dataset_counts(found).withColumn("reachable", ~F.col("dataset").isin(unreachable))
 
 
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

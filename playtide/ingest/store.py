@@ -3,16 +3,23 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide import storage
 from playtide.functions.time import LOCAL_ZONE
 from playtide.operators.parsing import normalize_events, tag_source
 from playtide.plans.feeds import Feed, well_formed
-from playtide.schemas import LOG_QUARANTINE
+from playtide.schemas import LOG_QUARANTINE, SERVER_LOGS
 from playtide.sinks.daily import append_strict, route_by_type, stored_columns, write_daily
 
 
+def open_datasets(spark: SparkSession, root: str, feed: str) -> None:
+    """Create a feed's folders, so that a feed that has sent nothing yet reads as empty and not as lost."""
+    for dataset in (feed, LOG_QUARANTINE) if feed == SERVER_LOGS else (feed,):
+        storage.make_folder(spark, f"{root}/{dataset}")
+
+
 def store_tagged(
     tagged: DataFrame, feeds: Sequence[Feed], root: str, batch_id: str, zone: str = LOCAL_ZONE
 ) -> dict[str, int]:

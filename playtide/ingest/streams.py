@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from playtide import storage
 from playtide.config import Config
 from playtide.functions.time import LOCAL_ZONE
-from playtide.ingest.store import store_feed
+from playtide.ingest.store import open_datasets, store_feed
 from playtide.plans.feeds import FEEDS, ROUTED_FEEDS
 from playtide.schemas import FORUM_EVENTS, SERVER_LOGS
 from playtide.sources.documents import stream_documents
-from playtide.sources.logs import number_lines, stream_log_files
+from playtide.sources.files import number_lines, stream_log_files
 from playtide.sources.tables import stream_table
 from playtide.streaming.runner import StreamRun, wait_for
 
@@ -31,7 +31,7 @@ def resume_ingest(
 ) -> StreamingQuery:
     """Store a stream of one feed's raw rows under `root`, from where the last run with this state stopped."""
     spark = raw.sparkSession
-    storage.make_folder(spark, f"{root}/{feed}")
+    open_datasets(spark, root, feed)
 
     def store(batch: DataFrame, batch_id: str) -> None:
         stored = store_feed(prepare(batch), FEEDS[feed], root, batch_id, zone)

@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,6 @@ def fit_linear(
         # One extra case of each class keeps the odds finite.
         return LinearModel(math.log((mean * size + 1) / ((1 - mean) * size + 1)) if logistic else mean, logistic)
     vector = array_to_vector(F.array(*[_centred(F.col(name), mean) for name, mean in means.items()]))
-    estimator = GeneralizedLinearRegression(family="binomial" if logistic else "gaussian", regParam=_RIDGE, tol=1e-4)
+    estimator = (LogisticRegression if logistic else LinearRegression)(regParam=_RIDGE, tol=1e-4)
     fitted = estimator.fit(examples.select(vector.alias("features"), "label"))
     return LinearModel(fitted.intercept, logistic, dict(zip(means, fitted.coefficients.tolist(), strict=True)), means)

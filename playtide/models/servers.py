@@ -5,7 +5,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import lookup
+from playtide.operators.joins import lookup, salt_hot_keys
 from playtide.plans.feeds import DEGRADED, ONLINE, server_state, valid_cpu, valid_latency, valid_players
 from playtide.servers.sensors import distinct_readings
 from playtide.session import materialize
@@ -49,10 +49,11 @@ def detect_anomalies(readings: DataFrame, threshold: float = ANOMALY_THRESHOLD,
     valid = [value.alias(name) for name, value in zip(MEASURES, (valid_players(), valid_cpu(), valid_latency()))]
     in_service = readings.where(server_state().isin(ONLINE, DEGRADED))
     points = materialize(distinct_readings(in_service, server_state().alias("state"), *valid).dropna())
+    salt = salt_hot_keys(points, group, by=["event_ts"])
 
     def scored_against(sample: DataFrame) -> DataFrame:
         normal = sample.groupBy(*group).agg(F.count("*").alias("n"), *_moments()).where(F.col("n") >= min_readings)
-        return lookup(points, normal, group).select(*points.columns, _squared_distance().alias("score"))
+        return lookup(points, normal, group, salt=salt).select(*points.columns, _squared_distance().alias("score"))
 
     scored = scored_against(scored_against(points).where(F.col("score") <= threshold))
     return scored.withColumn("anomalous", F.coalesce(F.col("score") > threshold, F.lit(False)))

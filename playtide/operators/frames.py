@@ -14,6 +14,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
+def labels(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """One row per name, for reports that must list a name even if no data mentions it."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias(column))
+
+
 def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

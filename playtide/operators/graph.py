@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import lookup
+from playtide.operators.joins import lookup, salt_hot_keys
 from playtide.session import cached, materialize, materialize_with
 
 
@@ -100,19 +100,19 @@ def bipartite_communities(edges: DataFrame, member: str, item: str, k: int, iter
     """
     degrees, n_edges = materialize_with(edges.groupBy(item).agg(F.count("*").alias("degree")), F.sum("degree"))
     items = degrees.orderBy(F.desc("degree"), item).limit(k).withColumn("community", F.col(item))
+    hot_items, hot_members = salt_hot_keys(edges, [item], by=[member]), salt_hot_keys(edges, [member], by=[item])
     members = None
     for _ in range(iterations):
-        members = _best_community(edges, member, items, item, n_edges or 1)
-        items = _best_community(edges, item, members, member, n_edges or 1)
+        members = _best_community(lookup(edges, items, [item], salt=hot_items), member, items, n_edges or 1)
+        items = _best_community(lookup(edges, members, [member], salt=hot_members), item, members, n_edges or 1)
     return Communities(members, items)
 
 
-def _best_community(edges: DataFrame, node: str, others: DataFrame, other: str, n_edges: int) -> DataFrame:
-    volumes = others.groupBy("community").agg(F.sum("degree").alias("volume"))
+def _best_community(labelled_edges: DataFrame, node: str, other_side: DataFrame, n_edges: int) -> DataFrame:
+    volumes = other_side.groupBy("community").agg(F.sum("degree").alias("volume"))
     gain = F.col("count") - F.col("degree") * (F.col("volume") / n_edges)
     return materialize(
-        lookup(edges, others.drop("degree"), [other])
-        .groupBy(node, "community")
+        labelled_edges.groupBy(node, "community")
         .count()
         .withColumn("degree", F.sum("count").over(Window.partitionBy(node)))
         # There are at most k volumes.

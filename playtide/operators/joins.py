@@ -1,28 +1,72 @@
-"""Equi-joins that hold up under hot keys. Broadcasting is left to Spark, which checks the size first."""
+"""Equi-joins that hold up under hot keys."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# At a few numbers per row, this is some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+# A key is hot if it holds more than this share of the rows, so there are at most 100 hot keys.
+_HOT_SHARE = 0.01
+
 
 def join_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Attach a dimension's attributes. Facts with a null or unknown key drop out."""
+    """Attach a dimension's attributes. Facts with a null or unknown key drop out.
+
+    Spark broadcasts the dimension if its files are small, and otherwise splits skewed partitions.
+    """
     return fact.join(dimension, key)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many `rows` to a `table` with one row per key, in a form that adaptive execution can split.
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Count a cheap frame of a few fixed-width columns, and mark it for broadcast only if it is small.
+
+    Spark would find that out by itself, but only after it had shuffled the large side of the join.
+    """
+    allowed = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(df) if allowed and df.count() <= MAX_BROADCAST_ROWS else df
+
+
+class Salt(NamedTuple):
+    """Into how many `ways` a row's key is split, and the columns `by` which a row picks one of them."""
+
+    ways: Column
+    by: Sequence[str]
+
+
+def salt_hot_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Salt:
+    """Find the hot keys in one pass without a shuffle, to spread each over all partitions in a `lookup`.
+
+    `by` should tell a key's rows apart. Unlike a random salt, it sends a recomputed row to the same place.
+    """
+    key_hash = F.xxhash64(*keys)
+    hot = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return Salt(F.when(key_hash.isin(hot), partitions).otherwise(1).cast("bigint"), by)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt: Salt | None = None
+) -> DataFrame:
+    """Join many `rows` to a `table` with one row per key, without sending a hot key to one task.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies
-    on the join's partitioning. Next to an aggregate on the same keys neither holds, and a hot key lands in
-    one task. Joining on the keys as one struct gives the join shuffles of its own.
+    on the join's partitioning. Next to an aggregate on the same keys neither holds. Joining on the keys as one
+    struct gives the join shuffles of its own. A `salt` spreads hot keys whatever Spark's thresholds are.
     """
-    present = F.lit(True)
-    for key in keys:
-        present &= F.col(key).isNotNull()
-    packed = table.where(present).withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.withColumn("_key", F.struct(*keys)).join(packed, "_key", how).drop("_key")
+    key = [*keys, "_salt"] if salt else keys
+    if salt:
+        if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+            raise TypeError(f"{keys} must have the same types on both sides, or their hashes would differ")
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt.by), salt.ways))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt.ways - 1)))
+    for name in keys:
+        table = table.where(F.isnotnull(name))
+    packed = table.withColumn("_key", F.struct(*key)).drop(*key)
+    return rows.withColumn("_key", F.struct(*key)).join(packed, "_key", how).drop("_key", "_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -45,8 +45,8 @@ def parse_csv_lines(df: DataFrame, columns: Sequence[str], sep: str = ",", line:
 
     A line with a stray quote or another number of fields has `corrupt` true and null in all of them.
     """
-    fields, values = _csv_expressions(tuple(columns), sep, line)
-    return df.withColumn("_fields", fields).withColumns(values).drop("_fields")
+    fields, record, values = _csv_expressions(tuple(columns), sep, line)
+    return df.withColumn("_fields", fields).withColumn("_fields", record).withColumns(values).drop("_fields")
 
 
 def convert_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -87,10 +87,10 @@ _iso_time_expression = cache(parse_iso_time)
 
 
 @cache
-def _csv_expressions(columns: tuple[str, ...], sep: str, line: str) -> tuple[Column, dict[str, Column]]:
-    sound = F.array_size("_fields").eqNullSafe(len(columns))
-    values = {name: F.when(sound, csv_value(F.get("_fields", place))) for place, name in enumerate(columns)}
-    return computed_once(csv_fields(line, sep)), {"corrupt": ~sound, **values}
+def _csv_expressions(columns: tuple[str, ...], sep: str, line: str) -> tuple[Column, Column, dict[str, Column]]:
+    record = F.when(F.array_size("_fields") == len(columns), F.col("_fields"))
+    values = {name: csv_value(F.get("_fields", place)) for place, name in enumerate(columns)}
+    return computed_once(csv_fields(line, sep)), record, {"corrupt": F.isnull("_fields"), **values}
 
 
 @cache

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playtide.functions import computed_once
 from playtide.functions.time import HOUR, micros, micros_between, time_slot
 from playtide.operators.frames import union_sources
-from playtide.operators.joins import lookup
+from playtide.operators.joins import lookup, salt_hot_keys
 
 
 def with_previous(
@@ -70,6 +70,7 @@ def asof_join(
 
     Right rows tied on time are ordered by their other columns and the lowest wins. Both sides are reduced to
     distinct instants on one timeline, so the cost is a sort and never left rows times right rows.
+    `left` is read three times, so materialize it if it is costly.
     """
     payload = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
     asked = left.select(*keys, left_time, F.col(left_time).alias("_asked"))
@@ -83,7 +84,8 @@ def asof_join(
     matches = filled.where(F.col("_asked") == F.col(left_time)).select(*keys, left_time, "_match.*")
     if tolerance is not None:
         matches = matches.where(micros_between(right_time, left_time) <= micros(tolerance))
-    return lookup(left, matches, [*keys, left_time])
+    instant = [*keys, left_time]
+    return lookup(left, matches, instant, salt=salt_hot_keys(left, instant, by=left.columns))
 
 
 def rolling(

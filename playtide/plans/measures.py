@@ -4,6 +4,8 @@ Facts are first reduced to sums and counts per surrogate key. Joins and regroupi
 instead of the facts, and a hot key has shrunk to one row before it meets a dimension.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,14 @@ def fact_sums(facts: DataFrame, *by: ColumnOrName) -> DataFrame:
     return facts.groupBy(*by).agg(*parts)
 
 
-def kpi_measures() -> list[Column]:
+@cache
+def kpi_measures() -> tuple[Column, ...]:
     """Aggregates over `fact_sums` rows: the number of facts and the three exact, rounded means."""
     means = [
         rounded_ratio(F.sum(f"sum_{column}"), F.sum(f"n_{column}"), places).cast(data_type).alias(name)
         for name, (column, places, data_type) in MEANS.items()
     ]
-    return [F.sum("n_facts").alias("total_juegos"), *means]
+    return (F.sum("n_facts").alias("total_juegos"), *means)
 
 
 def kpi_by(facts: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The health check job: growth and freshness of five datasets and today's KPI run, in one saved report."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,11 +12,12 @@ from playtide import storage
 from playtide.config import Config
 from playtide.functions.time import MINUTE, RunClock, run_clock
 from playtide.kpi.summary import summary_table
-from playtide.operators.frames import empty_frame, union_sources
+from playtide.operators.frames import empty_frame, labels, union_sources
 from playtide.quality import checks
+from playtide.session import materialize
 from playtide.sinks.daily import write_daily
 from playtide.sources.daily import read_batch
-from playtide.sources.events import Available, EventSource, StoredEvents, read_available
+from playtide.sources.events import EventSource, StoredEvents, read_available
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,7 @@ CHECK_PERIOD = 10 * MINUTE
 COUNTS = "quality_counts"
 VERDICTS = "quality_verdicts"
 REPORTS = "quality_reports"
+_STATS_SCHEMA = "dataset string, conteo_actual bigint, latest_ts timestamp"
 _SAVED_SCHEMA = "dataset string, saved_count bigint"
 
 
@@ -40,10 +43,15 @@ class Health(NamedTuple):
     failed: bool
 
 
-def observed_stats(available: Available, clock: RunClock) -> DataFrame:
-    """Each dataset's figures at this run, with a null count for the unreachable ones."""
-    count = F.when(~F.col("dataset").isin(available.unreachable), F.col("conteo_actual"))
-    return checks.dataset_stats(available.events).withColumns({"conteo_actual": count, "run_ts": F.lit(clock.as_of)})
+def observed_stats(spark: SparkSession, source: EventSource, datasets: Sequence[str], clock: RunClock) -> DataFrame:
+    """Each dataset's figures at this run, which are null for the unreachable ones."""
+
+    def measure(dataset: str) -> DataFrame:
+        return materialize(checks.dataset_stats({dataset: source.census(spark, dataset)}))
+
+    stats, unreachable = read_available(spark, datasets, measure, _STATS_SCHEMA)
+    everything = union_sources([*stats.values(), labels(spark, "dataset", unreachable)])
+    return everything.withColumn("run_ts", F.lit(clock.as_of))
 
 
 def track_counts(current: DataFrame, state_path: str, clock: RunClock) -> DataFrame:
@@ -82,8 +90,8 @@ def check_health(
         events: where the datasets are read; by default where the other jobs stored them.
     """
     clock = run_clock(as_of)
-    available = read_available(spark, events or StoredEvents(config.output), checks.MONITORED)
-    stats = track_counts(observed_stats(available, clock), config.state, clock)
+    observed = observed_stats(spark, events or StoredEvents(config.output), checks.MONITORED, clock)
+    stats = track_counts(observed, config.state, clock)
     batch = checks.check_batch_ran(summary_table(spark, config.output).read([clock.today]), clock.today)
     parts = [checks.check_growth(stats), checks.check_freshness(stats, config.max_age_minutes), batch]
     verdicts = _save(union_sources(parts).withColumn("run_ts", F.lit(clock.as_of)), config.output, VERDICTS, clock)

@@ -12,14 +12,13 @@ from playtide.quality import checks, health, history
 from playtide.quality.queries import CHECK_RUNS
 from playtide.schemas import FEED_NAMES
 from playtide.session import scratch_folder
-from playtide.sources.events import RawEvents, read_available, read_feeds
+from playtide.sources.events import RawEvents, read_feeds
 
 _PREVIOUS_RUN = NOW - health.CHECK_PERIOD
 
 
 def _stats_at(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
-    available = read_available(spark, RawEvents(data_dir, arrived_by=moment), FEED_NAMES)
-    return health.observed_stats(available, time.run_clock(moment))
+    return health.observed_stats(spark, RawEvents(data_dir, arrived_by=moment), FEED_NAMES, time.run_clock(moment))
 
 
 def _all_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtide.functions import computed_once
 from playtide.functions.time import DAY, MINUTE, shifted, time_slot
 from playtide.operators.frames import stack
+from playtide.operators.joins import broadcast_if_small
 from playtide.operators.sessions import session_pieces, sessionize
 from playtide.operators.timeline import asof_join
 from playtide.plans.feeds import FAILURE_STATES, REPORT, logs_in_states
@@ -53,7 +54,7 @@ def with_sensor_state(logs: DataFrame, readings: DataFrame, tolerance: timedelta
         "uso_cpu_pct",
         "jugadores_activos",
     )
-    matched = asof_join(unhealthy, states, ["appid"], "log_ts", "sensor_ts", tolerance)
+    matched = asof_join(materialize(unhealthy), states, ["appid"], "log_ts", "sensor_ts", tolerance)
     return matched.select(*unhealthy.columns, *states.drop("appid").columns)
 
 
@@ -90,7 +91,7 @@ def incident_impact(
     timed = stack(events, "appid", computed_once("event_ts").alias("at"))
     impacts = (
         timed.withColumn("slot", time_slot("at", gap))
-        .join(slots, ["dataset", "appid", "slot"])
+        .join(broadcast_if_small(slots), ["dataset", "appid", "slot"])
         .where(F.col("at").between(F.col("since"), F.col("until")))
         .groupBy("appid", "start_ts")
         .agg(*[F.count_if(F.col("measure") == measure).alias(measure) for measure in IMPACTS])

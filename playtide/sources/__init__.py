@@ -1 +1 @@
-"""Readers. Every input has a declared schema; nothing is inferred from the data."""
+"""Readers. No type is ever inferred from the data."""

@@ -1,7 +1,7 @@
 """Parsed events by dataset name, from the stored datasets or straight from the raw feeds."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple, Protocol
@@ -11,11 +11,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide import storage
 from playtide.functions.time import LOCAL_ZONE
-from playtide.operators.frames import empty_frame
+from playtide.operators.frames import empty_frame, union_sources
 from playtide.plans.feeds import FEEDS, PLAYER_FEEDS
 from playtide.schemas import FEED_NAMES
-from playtide.sources.daily import daily_schema, read_daily
+from playtide.session import concurrently
+from playtide.sources.daily import read_daily
 from playtide.sources.tables import read_table, stream_table
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,9 @@ class EventSource(Protocol):
     def read(self, spark: SparkSession, dataset: str, since: date | None = None) -> DataFrame:
         """A dataset's events. Days before `since` are not needed and may be left out."""
 
+    def census(self, spark: SparkSession, dataset: str) -> DataFrame:
+        """One row per event with its `event_ts`, which may be null where it cannot be the dataset's newest."""
+
 
 @dataclass(frozen=True)
 class StoredEvents:
@@ -35,6 +40,13 @@ class StoredEvents:
     def read(self, spark: SparkSession, dataset: str, since: date | None = None) -> DataFrame:
         return read_daily(spark, self.root, dataset, since)
 
+    def census(self, spark: SparkSession, dataset: str) -> DataFrame:
+        """Times are read for the last two stored days only. Earlier days are counted from their files' footers."""
+        events = self.read(spark, dataset)
+        days = storage.partition_values(spark, f"{self.root}/{dataset}", "day")
+        recent = F.col("day").cast("string").isin(days[-2:])
+        return union_sources([events.where(recent).select("event_ts"), events.where(~recent).select()])
+
 
 @dataclass(frozen=True)
 class RawEvents:
@@ -53,29 +65,37 @@ class RawEvents:
             raw = raw.where(F.col(feed.arrival) <= self.arrived_by)
         return feed.events(raw, self.zone)
 
+    def census(self, spark: SparkSession, dataset: str) -> DataFrame:
+        return self.read(spark, dataset).select("event_ts")
+
 
 class Available(NamedTuple):
-    """Events by dataset, where the unreachable datasets are empty, and the names of those."""
+    """A frame per dataset, where those of the unreachable datasets are empty, and the names of those."""
 
-    events: dict[str, DataFrame]
+    frames: dict[str, DataFrame]
     unreachable: list[str]
 
 
 def read_available(
-    spark: SparkSession, source: EventSource, datasets: Sequence[str], since: date | None = None
+    spark: SparkSession, datasets: Sequence[str], read: Callable[[str], DataFrame], schema: str
 ) -> Available:
-    """Open several datasets, warning about those that cannot be opened instead of failing."""
-    available = Available({}, [])
-    for dataset in datasets:
+    """Call `read` for all datasets side by side. One that storage cannot supply is warned about and left empty.
+
+    A lazy `read` notices a missing or forbidden location; one that materializes also notices damaged files.
+    """
+
+    def attempt(dataset: str) -> DataFrame | None:
         try:
-            available.events[dataset] = source.read(spark, dataset, since)
+            return read(dataset)
         except (FileNotFoundError, AnalysisException, Py4JJavaError) as error:
             if not _is_outage(spark, error):
                 raise
-            log.warning("dataset %s is unreachable and counts as empty: %s", dataset, error)
-            available.events[dataset] = empty_frame(spark, daily_schema(dataset))
-            available.unreachable.append(dataset)
-    return available
+            log.warning("dataset %s is unreachable and counts as empty: %.400s", dataset, error)
+            return None
+
+    found = dict(zip(datasets, concurrently(spark, attempt, datasets), strict=True))
+    unreachable = [dataset for dataset, df in found.items() if df is None]
+    return Available(found | {dataset: empty_frame(spark, schema) for dataset in unreachable}, unreachable)
 
 
 def _is_outage(spark: SparkSession, error: Exception) -> bool:
@@ -83,7 +103,8 @@ def _is_outage(spark: SparkSession, error: Exception) -> bool:
     if isinstance(error, AnalysisException):
         return error.getCondition() == "PATH_NOT_FOUND"
     if isinstance(error, Py4JJavaError):
-        return spark._jvm.java.lang.Class.forName("java.io.IOException").isInstance(error.java_exception)
+        io_error = spark._jvm.java.lang.Class.forName("java.io.IOException")
+        return io_error.isInstance(error.java_exception) or "[FAILED_READ_FILE" in str(error)
     return True
 
 

@@ -128,7 +128,7 @@ def enrich_as_of_window_end(activity: DataFrame, catalog: Catalog, length: timed
 
     A game's facts shrink to one version per window with a load, each valid until the next.
     """
-    entries = build_catalog(*catalog._replace(games=restrict_to_active(catalog.games, activity)))
+    entries = build_catalog(*restrict_to_active(catalog, activity))
     by_load = Window.partitionBy("game").orderBy("since")
     versions = (
         entries.groupBy(F.col("appid").alias("game"), ceil_time("load_ts", length).alias("since"))

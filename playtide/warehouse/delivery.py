@@ -14,7 +14,8 @@ from playtide.operators.frames import stack
 from playtide.operators.ranking import one_row_per_key
 from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS
 from playtide.sinks.tables import replace_table
-from playtide.sources.tables import read_tables
+from playtide.sources.files import read_delivery_metadata, read_delivery_rows
+from playtide.sources.tables import read_tables, table_path
 
 QUARANTINE = "catalogo_quarantine"
 
@@ -30,6 +31,12 @@ MEASURE_CELLS = {
 _METADATA_FIELDS = [f"{name} array<string>" for name in ("genres", "developers", "publishers", "tags")]
 
 
+def stage_delivery(spark: SparkSession, csv_path: str, metadata_path: str, target: str) -> None:
+    """Turn a delivery's files into its two tables in the folder `target`, in place of the previous delivery's."""
+    replace_table(read_delivery_rows(spark, csv_path), table_path(target, DELIVERY_ROWS))
+    replace_table(read_delivery_metadata(spark, metadata_path), table_path(target, DELIVERY_METADATA))
+
+
 def typed_cells() -> dict[str, Column]:
     """The value of each date or number cell, null if it is unreadable."""
     numbers = {name: plain_number(name, data_type) for name, data_type in MEASURE_CELLS.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.numbers import sum_where
 from playtide.functions.time import run_clock
-from playtide.operators.frames import stack, union_sources
+from playtide.operators.frames import labels, stack, union_sources
 from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS, DIMENSION_KEYS, FACTS, GAMES, TABLES, column_names
 from playtide.session import concurrently, materialize
 from playtide.sinks.tables import replace_table
@@ -92,10 +92,9 @@ def key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
 
 def check_star_integrity(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per dimension, how the facts connect to it. `ok` means that there are facts and that all of them match."""
-    every_dimension = facts.sparkSession.range(1).select(F.explode(F.lit(list(dimensions))).alias("dimension"))
     orphan = F.isnotnull("key") & (F.col("n_rows") == 0)
     return (
-        union_sources([key_usage(facts, dimensions), every_dimension])
+        union_sources([key_usage(facts, dimensions), labels(facts.sparkSession, "dimension", dimensions)])
         .groupBy("dimension")
         .agg(
             F.coalesce(F.sum("n_facts"), F.lit(0)).alias("n_facts"),

@@ -12,9 +12,12 @@ from tests.tables import Awkward, arrow_table, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with a half-hour offset and daylight saving, which no result may depend on."""
+    """A session in a zone with a half-hour offset and daylight saving, which no result may depend on.
+
+    A failed task gets a second attempt, as it would on a cluster.
+    """
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.maxMetadataStringLength": "1000",

@@ -115,13 +115,15 @@ class Awkward:
     def tables(self) -> dict[str, list]:
         forum_events = [self._forum_event() for _ in range(500)]
         readings = [self._reading() for _ in range(900)]
+        measures = {"pct_pos_total": 7, "average_playtime_forever": 7, "num_reviews_total": 7}
+        fully_known = [fact(key, key, 1, price, **measures) for key, price in enumerate(["1.00", "1.00", "2.00"], 100)]
         genre, decade = self.pick(None, "Cartas"), self.pick(None, "2010s")
         return {
             schemas.GAME_EVENTS: [self._game_event(3 * number) for number in range(600)],
             schemas.FORUM_EVENTS: self._with_copies(forum_events, "object_id", "arrival_ts"),
             schemas.SERVER_LOGS: [self._log_line(number) for number in range(600)],
             schemas.SENSOR_READINGS: self._with_copies(readings, "servidor_id", "event_ts"),
-            schemas.FACTS: [self._fact(number) for number in range(80)],
+            schemas.FACTS: [self._fact(number) for number in range(80)] + fully_known,
             schemas.GAMES: [(key, self.pick(*self.APPIDS[:-3]), self.pick(*self.NAMES)) for key in range(14)],
             schemas.GENRES: [(1, "Rol"), (2, "Rol"), (3, "rol"), (4, "箱庭"), (5, genre), (9, "Nadie")],
             schemas.DATES: [(1, None, 1999, "1990s"), (2, None, 2015, "2010s"), (3, None, None, decade)],

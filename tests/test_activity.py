@@ -62,6 +62,13 @@ def test_the_merge_carries_on_without_a_feed_and_skips_old_days(spark, config, f
     assert f"{FORUM_EVENTS} is unreachable" in caplog.text
 
 
+def test_a_damaged_file_takes_down_only_its_feed(spark, config, feeds, served):
+    for file in data_files(f"{config.source}/{GAME_EVENTS}.parquet"):
+        file.write_text("made unreadable on purpose")
+    run_activity_merge(spark, config, NOON, feeds)
+    assert served("appid", "feeds_down") == [(730, GAME_EVENTS), (1172470, GAME_EVENTS)]
+
+
 def test_the_merge_carries_on_past_rejected_rows(spark, config, feeds, served):
     assert run_activity_merge(spark, config, NOON, feeds, F.when(F.isnull("genero"), "unknown_game")) == (1, 2)
     assert served("appid") == [(730,)]

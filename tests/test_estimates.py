@@ -277,7 +277,7 @@ def test_critic_scores_ignore_the_held_out_games(spark, data_root):
     assert_same_rows(*(catalog.estimate_critic_scores(df).drop("role", "known_score") for df in (facts, altered)))
 
 
-def test_segments_are_compact(spark, sample_dir):
+def test_segments(spark, data_dir, sample_dir):
     sql = """
         SELECT juego_key, fact_id, pct_pos_total AS a, ln(1 + price) AS b, ln(1 + average_playtime_forever) AS c,
                ln(1 + num_reviews_total) AS d
@@ -285,9 +285,13 @@ def test_segments_are_compact(spark, sample_dir):
         WHERE juego_key IS NOT NULL AND price >= 0 AND pct_pos_total >= 0 AND average_playtime_forever >= 0
           AND num_reviews_total >= 0
     """
-    expected, found = table(run_sql(sample_dir, sql)), table(models.segment_games(spark, sample_dir))
+    expected, found = table(run_sql(data_dir, sql)), table(models.segment_games(spark, data_dir))
     games = found.merge(expected, validate="1:1")
-    assert len(found) == len(games) == len(expected) and set(games.segment) == set(range(8))
+    assert len(found) == len(games) == len(expected)
+    assert (games.groupby(list("abcd")).segment.nunique() == 1).all()
+    if data_dir != sample_dir:
+        return
+    assert set(games.segment) == set(range(8))
     points = (games[list("abcd")] - games[list("abcd")].mean()) / games[list("abcd")].std(ddof=0)
     distances = ((points.to_numpy()[:, None] - points.groupby(games.segment).mean().to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == games.segment).mean() > 0.97

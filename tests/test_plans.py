@@ -6,17 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtide.definitions import ready_made_queries
-from playtide.operators.joins import lookup
+from playtide.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, salt_hot_keys
 from playtide.plans.catalog import read_catalog
 from playtide.schemas import GAME_EVENTS
 from playtide.sources.tables import read_incremental
-from tests.comparing import final_plan
+from tests.comparing import assert_same_rows, final_plan, rows
 
-# How often each query may scan a table. All further uses must share a shuffle.
+# How many table scans each query's final plan may hold. All further uses must share a shuffle.
 SCANS = {
     "kpi_by_genre": 2,
     "check_star_integrity": 6,
-    "cursor_missed_rows": 2,
+    "cursor_missed_rows": 1,
     "approx_top_games": 2,
     # The games are read with their names for the leaders, and without for the totals.
     "top_games_per_genre": 6,
@@ -28,7 +28,7 @@ SCANS = {
     "approx_unique_visitors": 1,
     "server_state_episodes": 1,
     "rolling_cpu_gauge": 1,
-    "logs_with_sensor_state": 3,
+    "logs_with_sensor_state": 1,
     "purchase_funnel": 4,
 }
 
@@ -79,6 +79,28 @@ def test_log_lines_are_split_once(plan_of, name):
     assert plan_of(name).count("regexp_extract_all") == 1
 
 
+def test_log_parsing_stays_small_enough_for_the_jit_compiler(spark, data_root, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    ready_made_queries()["approx_ping_quantiles"](spark, str(data_root / "sf0.001")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_only_a_small_frame_is_broadcast(spark):
+    events = spark.range(10**9)
+    for size, expected in ((10, True), (MAX_BROADCAST_ROWS + 1, False)):
+        joined = events.join(broadcast_if_small(spark.range(size)), "id")
+        assert ("broadcast" in joined._jdf.queryExecution().optimizedPlan().toString()) == expected
+
+
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark, large_tables, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    events = spark.range(30_000).select("id", F.expr("if(id % 3 = 0, 0, nullif(id % 1000, 7))").alias("key"))
+    totals = events.where("key < 900").groupBy("key").count()
+    salted = lookup(events, totals, ["key"], salt=salt_hot_keys(events, ["key"], by=["id"]))
+    assert_same_rows(salted, events.join(totals, "key", "left").select(*salted.columns))
+    assert max(size for _, size in rows(salted.groupBy(F.spark_partition_id()).agg(F.count("count")))) < 3000
+
+
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, large_tables):
     events = spark.range(100_000).select("id", F.expr("if(id % 2 = 0, 0, id % 1000)").alias("key"))
     totals = events.groupBy("key").count()

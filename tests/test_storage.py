@@ -3,16 +3,18 @@
 import json
 import shutil
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playtide import storage
-from playtide.schemas import FACTS, GAME_EVENTS, TABLES
-from playtide.session import materialize, shared_folder, staged
+from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS, FACTS, GAME_EVENTS, TABLES
+from playtide.session import materialize, materialize_with, shared_folder, staged
 from playtide.sinks.constraints import ConstraintError, Constraints, enforce_constraints
 from playtide.sinks.daily import append_strict, append_tolerant, write_daily
 from playtide.sinks.tables import Table, ensure_table, upsert
@@ -20,8 +22,9 @@ from playtide.sources.daily import read_daily
 from playtide.sources.database import Database
 from playtide.sources.documents import read_documents
 from playtide.sources.events import RawEvents, StoredEvents, read_available
-from playtide.sources.logs import read_log_lines
-from playtide.sources.tables import read_incremental, read_table
+from playtide.sources.files import read_log_lines
+from playtide.sources.tables import read_incremental, read_table, read_tables
+from playtide.warehouse.delivery import stage_delivery
 from tests.comparing import assert_same_rows, data_files, final_plan, rows
 from tests.failures import dying_at
 from tests.tables import at
@@ -30,20 +33,21 @@ EVENTS = "x int, event_ts timestamp"
 COUNTS = "key string, n bigint, part int"
 
 
-def session_on(master: str, folder: str | None) -> Mock:
-    session = Mock()
-    session.sparkContext.master = master
+def cluster_session(spark, folder: str | None) -> Mock:
+    session = Mock(_jvm=spark._jvm, _jsc=spark._jsc)
+    session.sparkContext.master = "yarn"
     session.sparkContext.getCheckpointDir.return_value = None
     session.conf.get.return_value = folder
     return session
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", None))
-    session = session_on("yarn", "hdfs:///shared")
+        shared_folder(cluster_session(spark, None))
+    session = cluster_session(spark, "/mnt/shared")
     shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("/mnt/shared")
+    assert shared_folder(spark) == shared_folder(spark)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -77,6 +81,19 @@ def test_a_repeated_batch_replaces_only_itself(spark, frame, tmp_path):
     assert rows(recent, "x") == [(3,)] and len(recent.inputFiles()) == 1
 
 
+def test_a_task_that_fails_midway_adds_no_rows_and_no_counts(spark, tmp_path):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of a task")
+
+    events = spark.range(0, 1000, numPartitions=2).select(F.col("id").cast("int").alias("x"))
+    flaky = events.mapInArrow(fail_on_first_attempt, events.schema).withColumn("event_ts", F.lit(at("10:00")))
+    assert write_daily(flaky, str(tmp_path), "events", "first").rows == 1000
+    assert rows(read_daily(spark, str(tmp_path), "events", schema=EVENTS), "x") == [(x,) for x in range(1000)]
+    assert materialize_with(flaky, F.sum("x"))[1] == sum(range(1000))
+
+
 @pytest.mark.parametrize("bad", [-1, None])
 def test_a_strict_append_stores_all_or_nothing(frame, tmp_path, bad):
     events = frame(EVENTS, [(1, at("00:00")), (bad, at("00:00"))])
@@ -152,15 +169,40 @@ def test_a_partition_without_rows_is_emptied(spark, frame, tmp_path):
 
 @pytest.mark.parametrize("make_source", [StoredEvents, RawEvents, lambda root: StoredEvents(f"nowhere:{root}")])
 def test_an_unreachable_dataset_reads_as_empty(spark, tmp_path, caplog, make_source):
-    events, unreachable = read_available(spark, make_source(str(tmp_path)), [GAME_EVENTS])
-    assert unreachable == [GAME_EVENTS] and events[GAME_EVENTS].count() == 0
+    read = partial(make_source(str(tmp_path)).read, spark)
+    frames, unreachable = read_available(spark, [GAME_EVENTS], read, EVENTS)
+    assert unreachable == [GAME_EVENTS] and frames[GAME_EVENTS].count() == 0
     assert "unreachable" in caplog.text
 
 
 def test_a_faulty_query_is_not_an_outage(spark):
-    source = Mock(read=lambda *args: spark.range(1).select("no_such_column"))
     with pytest.raises(Exception, match="no_such_column"):
-        read_available(spark, source, [GAME_EVENTS])
+        read_available(spark, [GAME_EVENTS], lambda _: spark.range(1).select("no_such_column"), EVENTS)
+
+
+def test_a_census_reads_the_times_of_recent_days_only(spark, frame, tmp_path):
+    events = frame(EVENTS, [(1, at(f"0{day} 10:00")) for day in (1, 2, 5, 9)])
+    write_daily(events, str(tmp_path), GAME_EVENTS, "all")
+    census = StoredEvents(str(tmp_path)).census(spark, GAME_EVENTS)
+    assert rows(census) == [(at("05 10:00"),), (at("09 10:00"),), (None,), (None,)]
+    assert "ReadSchema: struct<>" in final_plan(census)
+
+
+def test_a_delivery_is_read_in_the_order_of_its_files(spark, tmp_path):
+    (tmp_path / "games").mkdir()
+    header = "name,appid,price,required_age\n"
+    (tmp_path / "games/1.csv").write_text(f'{header}"Uno, ""Dos""",7,"9,99",0\nTres,x,,0\n')
+    (tmp_path / "games/2.csv").write_text(f"{header}Uno,7,9.99,18\n")
+    documents = ['{"appid": 7, "genres": ["Rol"]}', '{"genres": ']
+    (tmp_path / "metadata.json").write_text("\n".join(documents))
+    stage_delivery(spark, f"{tmp_path}/games", f"{tmp_path}/metadata.json", f"{tmp_path}/source")
+    cells, metadata = read_tables(spark, f"{tmp_path}/source", DELIVERY_ROWS, DELIVERY_METADATA)
+    assert rows(cells, "fila", "appid", "name", "price", "release_date") == [
+        (1, 7, 'Uno, "Dos"', "9,99", None),
+        (2, None, "Tres", None, None),
+        (3, 7, "Uno", "9.99", None),
+    ]
+    assert rows(metadata) == [(1, 7, documents[0]), (2, None, documents[1])]
 
 
 def test_log_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, settings):
