@@ -7,11 +7,12 @@ write to the dataset while a run is under way, nor have a failed batch waiting f
 
 import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import storage
@@ -36,6 +37,19 @@ def file_counts(spark: SparkSession, path: str) -> DataFrame:
     return materialize(listed.groupBy("day").agg(F.count("*").alias("files"), F.sum("length").alias("bytes")))
 
 
+def one_task_per_file(stored: DataFrame, wanted: Mapping[date, int]) -> DataFrame:
+    """Spread each day's stored rows evenly over as many tasks as it is to have files.
+
+    A row's position picks its task: copies of one row spread out, and a recomputed row picks the same task.
+    """
+
+    def of_day(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(wanted)), F.lit(list(numbers)))[F.col("day")]
+
+    file = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), of_day(wanted.values()))
+    return stored.repartitionById(sum(wanted.values()), of_day(accumulate(wanted.values())) - file - 1)
+
+
 @dataclass(frozen=True)
 class Compaction:
     """Compaction of the dataset `root/dataset`; `schema` is needed only if it is not a standard one."""
@@ -67,10 +81,7 @@ class Compaction:
         absorbed = {str(day): [*self._batches(day), batch_id] for day in wanted}
         columns = column_names(self.schema or DATASETS[self.dataset])
         original = self._read(self.root, wanted)
-        n_files = F.create_map(*[F.lit(item) for pair in wanted.items() for item in pair])[F.col("day")]
-        # A row's position picks its file: copies of one row spread out, and a recomputed task picks the same.
-        file = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), n_files)
-        write_daily(original.repartition(sum(wanted.values()), "day", file), staging, self.dataset, batch_id)
+        write_daily(one_task_per_file(original, wanted), staging, self.dataset, batch_id)
         differing = compare_days(original, self._read(staging, wanted), columns).where("differ").collect()
         if differing:
             raise VerificationError(f"{self.dataset}: copies differ for {[str(row.day) for row in differing]}")

@@ -15,7 +15,7 @@ from playtide import storage
 from playtide.config import Config
 from playtide.functions.time import DAY, SECOND, ceil_time, micros, parse_iso_time
 from playtide.ingest.store import open_datasets, store_feed
-from playtide.operators.joins import broadcast_if_small
+from playtide.operators.joins import broadcast_or_salt
 from playtide.operators.timeline import running_max
 from playtide.plans.feeds import FEEDS
 from playtide.schemas import FORUM_EVENTS, GAME_EVENTS
@@ -114,6 +114,5 @@ def cursor_missed_rows(rows: DataFrame, period: timedelta = POLL_PERIOD) -> Data
     polled = rows.select("id", "appid", "arrival_ts", ceil_time("arrival_ts", period).alias("poll_ts"))
     polls = polled.groupBy("poll_ts").agg(F.min("id").alias("lowest"), F.max("id").alias("cursor_id"))
     cursors = running_max(materialize(polls), [], "poll_ts", ["cursor_id"], width=DAY, inclusive=False)
-    skipping = broadcast_if_small(cursors.where(F.col("cursor_id") > F.col("lowest")).drop("lowest"))
-    missed = polled.join(skipping, "poll_ts").where(F.col("cursor_id") > F.col("id"))
-    return missed.select(*polled.columns, "cursor_id")
+    skipping = materialize(cursors.where(F.col("cursor_id") > F.col("lowest")).drop("lowest"))
+    return broadcast_or_salt(polled, skipping, ["poll_ts"], by=["id"]).where(F.col("cursor_id") > F.col("id"))

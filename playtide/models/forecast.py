@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions import computed_once
+from playtide.functions.numbers import sum_where
 from playtide.functions.time import DAY, EPOCH, HOUR, midnight, slot_start, time_slot
 from playtide.operators.frames import union_sources
-from playtide.session import materialize_with
+from playtide.session import materialize, materialize_with
 
 _HOURS_PER_DAY = DAY // HOUR
 
@@ -17,41 +18,50 @@ def forecast_activity(game_events: DataFrame, first_day: date, day: date) -> Dat
     """Forecast each hour of `day` for the games active from `first_day` until then, beside the `actual` count.
 
     Most games are too quiet to have a daily rhythm of their own, so a forecast is the game's share of all
-    events times the store's typical volume at that hour. Typical is the median over the days, which an outage
-    or a busy weekend does not move.
+    events times the store's typical volume at that hour of the day. Flooded hours do not enter the shares.
     """
     first_hour, target_hour = ((midnight(bound) - EPOCH) // HOUR for bound in (first_day, day))
     hour = F.col("hour")
-    in_training = hour < target_hour
-    counts, total = materialize_with(
+    counts = materialize(
         game_events.where(F.isnotnull("appid"))
         .select("appid", computed_once(time_slot("event_ts", HOUR)).alias("hour"))
         .where((hour >= first_hour) & (hour < target_hour + _HOURS_PER_DAY))
         .groupBy("appid", "hour")
-        .agg(F.count("*").alias("actual")),
-        F.sum(F.when(in_training, F.col("actual"))),
-    )
-    training = counts.where(in_training)
-    silent_hours = game_events.sparkSession.range(first_hour, target_hour).toDF("hour").withColumn("actual", F.lit(0))
-    typical = (
-        union_sources([training, silent_hours])
-        .groupBy("hour")
-        .agg(F.sum("actual").alias("volume"))
-        .groupBy((F.pmod(hour, F.lit(_HOURS_PER_DAY)) + target_hour).alias("hour"))
-        .agg(F.median("volume").alias("volume"))
+        .agg(F.count("*").alias("actual"))
     )
+    training = counts.where(hour < target_hour)
+    volumes = _hourly_volumes(training, first_hour, target_hour)
+    hours, total = materialize_with(volumes, sum_where(~F.col("flood"), "volume"))
+    # Both broadcast frames have at most one row per hour of the training period.
+    shares = training.join(F.broadcast(hours), "hour").groupBy("appid")
+    profile = hours.where(hour >= target_hour - _HOURS_PER_DAY).withColumn("hour", hour + _HOURS_PER_DAY)
     target_hours = F.sequence(F.lit(target_hour).cast("bigint"), F.lit(target_hour + _HOURS_PER_DAY - 1))
     return (
-        training.groupBy("appid")
-        .agg((F.sum("actual") / (total or 1)).alias("share"))
+        shares.agg((sum_where(~F.col("flood"), "actual") / (total or 1)).alias("share"))
         .withColumn("hour", F.explode(target_hours))
-        # One row per hour of the day.
-        .join(F.broadcast(typical), "hour")
-        .join(counts.where(~in_training), ["appid", "hour"], "left")
+        .join(F.broadcast(profile), "hour")
+        .join(counts.where(hour >= target_hour), ["appid", "hour"], "left")
         .select(
             "appid",
             slot_start("hour", HOUR).alias("hour_start"),
-            F.coalesce("actual", F.lit(0)).alias("actual"),
-            (F.col("share") * F.col("volume")).alias("forecast"),
+            F.zeroifnull("actual").alias("actual"),
+            (F.col("share") * F.col("typical")).alias("forecast"),
         )
     )
+
+
+def _hourly_volumes(counts: DataFrame, first_hour: int, end_hour: int) -> DataFrame:
+    """Every hour's `volume`, the `typical` one at its time of day, and whether it is a `flood`.
+
+    Typical is the median over the days, which an outage or a busy weekend does not move. A flood is more than
+    twice that, with an allowance for chance in quiet hours.
+    """
+    silent_hours = counts.sparkSession.range(first_hour, end_hour).toDF("hour").withColumn("actual", F.lit(0))
+    same_time_of_day = Window.partitionBy(F.pmod("hour", F.lit(_HOURS_PER_DAY)))
+    return (
+        union_sources([counts, silent_hours])
+        .groupBy("hour")
+        .agg(F.sum("actual").alias("volume"))
+        .withColumn("typical", F.median("volume").over(same_time_of_day))
+        .withColumn("flood", F.col("volume") > 2 * F.col("typical") + 10)
+    )

@@ -21,13 +21,17 @@ def join_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame
     return fact.join(dimension, key)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Count a cheap frame of a few fixed-width columns, and mark it for broadcast only if it is small.
+def is_small(df: DataFrame) -> bool:
+    """Count a cheap frame of a few short columns and tell whether it may be broadcast.
 
     Spark would find that out by itself, but only after it had shuffled the large side of the join.
     """
     allowed = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(df) if allowed and df.count() <= MAX_BROADCAST_ROWS else df
+    return allowed and df.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if is_small(df) else df
 
 
 class Salt(NamedTuple):
@@ -51,7 +55,7 @@ def salt_hot_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Sa
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt: Salt | None = None
 ) -> DataFrame:
-    """Join many `rows` to a `table` with one row per key, without sending a hot key to one task.
+    """Join many `rows` to a `table` with few rows per key, without sending a hot key to one task.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies
     on the join's partitioning. Next to an aggregate on the same keys neither holds. Joining on the keys as one
@@ -69,6 +73,13 @@ def lookup(
     return rows.withColumn("_key", F.struct(*key)).join(packed, "_key", how).drop("_key", "_salt")
 
 
+def broadcast_or_salt(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """An inner `lookup` that broadcasts the table if it is small, and salts the rows' hot keys if not."""
+    if is_small(table):
+        return lookup(rows, F.broadcast(table), keys, "inner")
+    return lookup(rows, table, keys, "inner", salt_hot_keys(rows, keys, by))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

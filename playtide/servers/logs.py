@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.functions import computed_once
+from playtide.functions.numbers import sum_where
 from playtide.functions.time import DAY, MINUTE, shifted, time_slot
 from playtide.operators.frames import stack
-from playtide.operators.joins import broadcast_if_small
+from playtide.operators.joins import broadcast_or_salt
 from playtide.operators.sessions import session_pieces, sessionize
 from playtide.operators.timeline import asof_join
 from playtide.plans.feeds import FAILURE_STATES, REPORT, logs_in_states
@@ -87,13 +88,14 @@ def incident_impact(
     slots = found.select(
         "appid", "start_ts", F.inline(F.array(*[period(measure, *source) for measure, source in IMPACTS.items()]))
     ).withColumn("slot", F.explode(F.sequence(time_slot("since", gap), time_slot("until", gap))))
-    events = {GAME_EVENTS: game_events, FORUM_EVENTS: forum_events.where(F.col("tipo_interaccion") == REPORT)}
-    timed = stack(events, "appid", computed_once("event_ts").alias("at"))
+    # Game events are told apart by their ids. Forum rows can be exact copies, so those are counted beforehand.
+    reports = forum_events.where(F.col("tipo_interaccion") == REPORT).groupBy("appid", "event_ts").count()
+    events = {GAME_EVENTS: game_events.withColumn("count", F.lit(1)), FORUM_EVENTS: reports}
+    timed = stack(events).withColumn("at", computed_once("event_ts")).withColumn("slot", time_slot("at", gap))
     impacts = (
-        timed.withColumn("slot", time_slot("at", gap))
-        .join(broadcast_if_small(slots), ["dataset", "appid", "slot"])
+        broadcast_or_salt(timed, slots, ["dataset", "appid", "slot"], by=["id", "at"])
         .where(F.col("at").between(F.col("since"), F.col("until")))
         .groupBy("appid", "start_ts")
-        .agg(*[F.count_if(F.col("measure") == measure).alias(measure) for measure in IMPACTS])
+        .agg(*[sum_where(F.col("measure") == measure, "count").alias(measure) for measure in IMPACTS])
     )
     return found.join(impacts, ["appid", "start_ts"], "left").fillna(0, list(IMPACTS))

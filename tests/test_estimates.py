@@ -254,6 +254,14 @@ def test_forecasts_ignore_the_day_that_they_predict(spark, data_root):
     assert_same_rows(*(forecast.forecast_activity(df, date(2026, 9, 1), day).drop("actual") for df in inputs))
 
 
+def test_a_flood_of_copies_does_not_move_the_forecasts(spark, data_root):
+    events = read_feed(spark, str(data_root / "sf0.01"), GAME_EVENTS).select("appid", "event_ts")
+    flood = spark.range(20_000).select(F.lit(7).alias("appid"), F.lit(at("05 10:00")).alias("event_ts"))
+    found = forecast.forecast_activity(events.union(flood), date(2026, 9, 1), date(2026, 9, 9))
+    totals = rows(found.groupBy(F.col("appid") == 7).sum("forecast", "actual"))
+    assert totals[0][1] == pytest.approx(totals[0][2], rel=0.1) and totals[1] == (True, 0, 0)
+
+
 def test_critic_scores(spark, data_dir, sample_dir):
     sql = """
         SELECT juego_key, CASE WHEN metacritic_score BETWEEN 1 AND 100 THEN metacritic_score END AS known_score,

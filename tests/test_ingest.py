@@ -175,6 +175,15 @@ def test_compaction_merges_closed_days_only(fragmented, config, stored):
     assert data_files(config.output) == files and len(files) == 5
 
 
+def test_compaction_splits_a_large_day_even_if_its_rows_are_copies(spark, config, store_games):
+    for number in range(6):
+        store_games([game_event(1, 1, "09 10:00")] * 200, f"append-{number}")
+    half = sum(file.stat().st_size for file in data_files(config.output)) // 2 + 1
+    assert rows(Compaction(spark, config.output, GAME_EVENTS, target_bytes=half).run(TODAY), "files_after") == [(2,)]
+    sizes = rows(read_daily(spark, config.output, GAME_EVENTS).groupBy("_metadata.file_path").count(), "count")
+    assert all(500 < size < 700 for (size,) in sizes)
+
+
 def test_a_faulty_copy_never_replaces_a_day(fragmented, config):
     def lossy_write(df, *target):
         return write_daily(df.dropDuplicates(["id"]), *target)

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playtide.definitions import ready_made_queries
+from playtide.definitions import ready_made_queries, sql_definition
 from playtide.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, salt_hot_keys
 from playtide.plans.catalog import read_catalog
 from playtide.schemas import GAME_EVENTS
 from playtide.sources.tables import read_incremental
-from tests.comparing import assert_same_rows, final_plan, rows
+from tests.comparing import assert_same_rows, final_plan, rows, run_sql
 
 # How many table scans each query's final plan may hold. All further uses must share a shuffle.
 SCANS = {
@@ -58,6 +58,12 @@ def test_plans_stay_in_the_jvm_and_share_their_scans(plan_of, large_tables, name
     assert plan.count("FileScan") <= SCANS[name]
 
 
+@pytest.mark.parametrize("name", ["cursor_missed_rows", "log_incident_impact", "run_activity_merge"])
+def test_results_are_the_same_without_broadcasts(spark, awkward_dir, large_tables, name):
+    query = ready_made_queries()[name]
+    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql_definition(query)))
+
+
 def test_unused_columns_are_not_read(plan_of):
     assert "fecha_evento" not in plan_of("growth_check_history")
     assert "comentario" not in plan_of("forum_retention")
