@@ -27,7 +27,7 @@ from playtide.schemas import DATASETS, DELIVERY_ROWS, FEED_NAMES, GAME_EVENTS, L
 from playtide.session import build_session
 from playtide.sources.daily import read_daily
 from playtide.sources.tables import read_table
-from playtide.streaming.launch import STREAMS, start_stream
+from playtide.streaming.launch import STREAMS, publisher, start_stream
 from playtide.streaming.runner import wait_for
 from playtide.warehouse.delivery import quarantine_delivery, stage_delivery
 from playtide.warehouse.lookups import refresh_game_catalog
@@ -71,6 +71,7 @@ def build_parser() -> ArgumentParser:
     command("rebuild", "rewrite the days that differ from the raw feed").add_argument("dataset", choices=FEED_NAMES)
     command("compact", "merge the small files of closed days").add_argument("dataset", choices=DATASETS)
     command("stream", "run a streaming job").add_argument("name", choices=STREAMS)
+    command("flush", "publish the open windows of the stream `published`, once its input has ended for good")
     query = command("query", "run a ready-made query over the source folder")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     query.add_argument("--to", help="a new folder for the result as Parquet (default: show the first rows)")
@@ -134,6 +135,8 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
             Compaction(spark, config.output, args.dataset).run(open_from=clock.today)
         case "stream":
             wait_for(start_stream(spark, config, args.name, args.every))
+        case "flush":
+            publisher(spark, config).flush()
         case "query" if args.to:
             ready_made_queries()[args.name](spark, config.source).write.parquet(args.to)
         case "query":

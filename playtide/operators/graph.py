@@ -1,13 +1,15 @@
 """Graph algorithms as joins and aggregates over edge tables. No node's neighbours are ever gathered."""
 
-from itertools import count
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import lookup, salt_hot_keys
-from playtide.session import cached, materialize, materialize_with
+from playtide.operators.joins import is_small, lookup, salt_hot_keys
+from playtide.session import cached, materialize, materialize_with, staged
+
+_LINKS_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -19,12 +21,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     edges = edges.select(F.col(left).alias("node"), F.col(right).alias("other"))
     mergers = []
-    for seed in count():
-        merger = materialize(_lowest_within_two_hops(edges, seed))
-        mergers.append(merger)
-        edges, remaining = materialize_with(_contract(edges, merger), F.count("*"))
-        if not remaining:
-            break
+    with ExitStack() as passes:
+        while not mergers or not edges.isEmpty():
+            mergers.append(materialize(_lowest_within_two_hops(edges, seed=len(mergers))))
+            # A checkpoint would keep the size estimate, whose digits multiply with each pass until planning stalls.
+            edges = passes.enter_context(staged(_contract(edges, mergers[-1])))
     labels = mergers.pop()
     for merger in reversed(mergers):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
@@ -61,18 +62,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     `edges` has one row per `source` and `target` with a positive `weight`. A node without outgoing edges
     spreads its score evenly over all nodes.
     """
+    received, size = materialize_with(nodes.select("node", F.lit(0.0).alias("received")), F.count("*"))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = lookup(edges, outgoing, ["source"], "inner").select(
         "source", F.col("target").alias("node"), (F.col("weight") / F.col("total")).alias("share")
     )
     # An empty edge from each node to itself keeps the nodes that nobody points to.
-    loops = nodes.select(F.col("node").alias("source"), "node", F.lit(0.0).alias("share"))
-    received, size = materialize_with(nodes.select("node", F.lit(0.0).alias("received")), F.count("*"))
+    loops = received.select(F.col("node").alias("source"), "node", F.lit(0.0).alias("share"))
+    all_links, n_links = materialize_with(shares.unionByName(loops), F.count("*"))
+    # The links stay in place: by target if the scores can be broadcast to them, and otherwise by source.
+    small = is_small(received)
     passed_on = 0.0
-    with cached(shares.unionByName(loops).repartition("source")) as links:
+    with cached(all_links.repartition(n_links // _LINKS_PER_TASK + 1, "node" if small else "source")) as links:
         for _ in range(iterations if size else 0):
             scores = received.select(F.col("node").alias("source"), _score(passed_on, size, damping))
-            flow = links.join(scores, "source").groupBy("node")
+            flow = links.join(F.broadcast(scores) if small else scores, "source").groupBy("node")
             sums = flow.agg(F.sum(F.col("share") * F.col("score")).alias("received"))
             received, passed_on = materialize_with(sums, F.sum("received"))
     return received.select("node", _score(passed_on, size or 1, damping))
@@ -109,14 +113,14 @@ def bipartite_communities(edges: DataFrame, member: str, item: str, k: int, iter
 
 
 def _best_community(labelled_edges: DataFrame, node: str, other_side: DataFrame, n_edges: int) -> DataFrame:
-    volumes = other_side.groupBy("community").agg(F.sum("degree").alias("volume"))
-    gain = F.col("count") - F.col("degree") * (F.col("volume") / n_edges)
+    # There are at most k communities.
+    volumes = other_side.where(F.isnotnull("community")).groupBy("community").sum("degree").collect()
+    volume = F.coalesce(*[F.when(F.col("community") == name, total) for name, total in volumes], F.lit(None))
+    gain = F.col("count") - F.col("degree") * (volume / n_edges)
     return materialize(
         labelled_edges.groupBy(node, "community")
         .count()
         .withColumn("degree", F.sum("count").over(Window.partitionBy(node)))
-        # There are at most k volumes.
-        .join(F.broadcast(volumes), "community", "left")
         .groupBy(node, "degree")
         .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
     )

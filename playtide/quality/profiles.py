@@ -32,35 +32,35 @@ def field_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Counting each value once serves all fields in two shuffles, where one distinct count per column would not.
     """
-    cells = stack({name: _cells(df, FEEDS[name].arrival) for name, df in tables.items()})
-    text = F.when(F.col("is_text"), F.col("value"))
+    return stack({name: _profile(df, FEEDS[name].arrival) for name, df in tables.items()})
+
+
+def _profile(df: DataFrame, arrival: str) -> DataFrame:
+    types = {name: data_type for name, data_type in df.dtypes if name != arrival}
+    # Adding zero turns -0.0 into 0.0, the one case in which equal numbers print differently.
+    values = [(F.col(name) + 0.0 if types[name] == "double" else F.col(name)).cast("string") for name in types]
+    is_text = F.lit([data_type == "string" for data_type in types.values()])[F.col("place")]
+    text = F.when(is_text, F.col("value"))
+    figures = {
+        "field": F.lit(list(types))[F.col("place")],
+        "n_rows": F.sum("count"),
+        "n_null": sum_where(F.isnull("value"), "count"),
+        "n_distinct": F.count("value"),
+        "n_blank": F.when(is_text, sum_where(F.trim(text) == "", "count")),
+        "min_length": F.min(F.length(text)),
+        "max_length": F.max(F.length(text)),
+    }
     return (
-        cells.groupBy("dataset", "day", "field", "is_text", "value")
+        df.withColumn("day", utc_day(arrival))
+        .select("day", F.posexplode(F.array(*values)).alias("place", "value"))
+        .groupBy("day", "place", "value")
         .count()
-        .groupBy("dataset", "day", "field", "is_text")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            sum_where(F.isnull("value"), "count").alias("n_null"),
-            F.count("value").alias("n_distinct"),
-            F.when(F.col("is_text"), sum_where(F.trim(text) == "", "count")).alias("n_blank"),
-            F.min(F.length(text)).alias("min_length"),
-            F.max(F.length(text)).alias("max_length"),
-        )
-        .drop("is_text")
+        .groupBy("day", "place")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .drop("place")
     )
 
 
-def _cells(df: DataFrame, arrival: str) -> DataFrame:
-    def cell(name: str, data_type: str) -> Column:
-        # Adding zero turns -0.0 into 0.0, the one case in which equal numbers print differently.
-        value = F.col(name) + 0.0 if data_type == "double" else F.col(name)
-        is_text = F.lit(data_type == "string")
-        return F.struct(F.lit(name).alias("field"), is_text.alias("is_text"), value.cast("string").alias("value"))
-
-    cells = [cell(name, data_type) for name, data_type in df.dtypes if name != arrival]
-    return df.withColumn("day", utc_day(arrival)).select("day", F.inline(F.array(*cells)))
-
-
 def _value_rule(dataset: str) -> Column:
     return {
         GAME_EVENTS: F.col("cantidad").between(*QUANTITY_RANGE),

@@ -66,9 +66,12 @@ def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
 
 
 @contextmanager
-def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy is removed after the block, so an endless stream leaves nothing behind."""
-    spark = df.sparkSession
+def staged(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy is removed after the block, so an endless stream leaves nothing behind.
+
+    A stateful stream's batches lack adaptive execution; pass the main session to have it for the copy.
+    """
+    spark = spark or df.sparkSession
     with storage.staging_folder(spark, shared_folder(spark)) as folder:
         df.write.parquet(folder, mode="append")
         yield spark.read.schema(df.schema).parquet(folder)

@@ -71,11 +71,11 @@ class Table:
         `rows` may also open new partitions. Spark's overwrite is not atomic, so the rows are staged and the
         intent is noted first. If the job dies in between, the next `ensure_table` finishes the change.
         """
-        stored = self.partitions()
+        latest, stored = self._settled(), self.partitions()
         replaced = sorted({str(value) for value in partitions}.intersection(stored))
         if self.partition_by and not replaced:
             # New partitions have nothing to lose: they are written directly, and recovery empties them again.
-            self._note(self._noted() | {"sound": stored})
+            self._note(latest | {"sound": stored})
             self._note({"version": version, "changed": self.overwrite(rows)})
             return
         with storage.staging_folder(self.spark, self._journal) as staging:
@@ -92,20 +92,20 @@ class Table:
         """
         if version is not None and version == self.version():
             return
-        if not self.partitions():
+        if self.partition_by and not self.partitions():
             self.rewrite(updates, version=version)
             return
-        with staged(updates) as new:
-            touched = self.partitions_of(new)
-            self.rewrite(combine(self.read(touched), new), touched, version)
+        with staged(updates, self.spark) as new:
+            touched = self.partitions_of(new) if self.partition_by else None
+            self.rewrite(combine(self.read(touched), new), touched or (), version)
 
     def version(self) -> str | None:
         """The label of the latest rewrite."""
-        return self._noted().get("version")
+        return self._settled().get("version")
 
     def last_changed(self) -> list[str]:
         """The partitions that the latest rewrite changed, for updating what is derived from them."""
-        return self._noted().get("changed", [])
+        return self._settled().get("changed", [])
 
     def recover(self) -> None:
         """Finish a staged rewrite, or undo a direct one that was interrupted."""
@@ -124,6 +124,12 @@ class Table:
     def _noted(self) -> dict:
         return storage.read_state(self.spark, f"{self._journal}/state.json")
 
+    def _settled(self) -> dict:
+        noted = self._noted()
+        if "staged" in noted or "sound" in noted:
+            raise RuntimeError(f"a change to {self.path} was interrupted; open it again with ensure_table")
+        return noted
+
     def _note(self, state: dict) -> None:
         storage.write_state(self.spark, f"{self._journal}/state.json", state)
 
@@ -137,5 +143,8 @@ def ensure_table(spark: SparkSession, target: str, schema: str, partition_by: st
 
 
 def upsert(updates: DataFrame, target: Table, keys: Sequence[str]) -> None:
-    """Insert rows, replacing stored ones with the same non-null key. All other stored rows survive."""
+    """Insert rows, replacing stored ones with the same key. All other stored rows survive.
+
+    Keys are not null, occur once in `updates` and determine the partition.
+    """
     target.merge(updates, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))

@@ -60,9 +60,9 @@ def stream_enrich(
     storage.make_folder(windows.sparkSession, f"{root}/{CLOSED_ENRICHED}")
 
     def enrich(batch: DataFrame, batch_id: str) -> None:
-        with staged(busiest_per_window(batch, k)) as activity:
+        with staged(busiest_per_window(batch, k), windows.sparkSession) as activity:
             enriched = enrich_activity(activity, load_catalog()).withColumn("price", decimal_to_double("price"))
-            write_daily(enriched, root, CLOSED_ENRICHED, batch_id)
+            write_daily(enriched.hint("rebalance", "day"), root, CLOSED_ENRICHED, batch_id)
 
     return run.for_each_batch(windows, enrich)
 

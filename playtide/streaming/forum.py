@@ -53,7 +53,11 @@ def start_dedup(forum: DataFrame, root: str, run: StreamRun) -> StreamingQuery:
     storage.make_folder(forum.sparkSession, f"{root}/{DOCUMENTS}")
 
     def append_new(batch: DataFrame, batch_id: str) -> None:
-        with staged(one_row_per_key(batch, ["object_id"], "arrival_ts", lowest=True)) as firsts:
+        earliest = one_row_per_key(batch, ["object_id"], "arrival_ts", lowest=True)
+        if not storage.partition_values(batch.sparkSession, f"{root}/{DOCUMENTS}", "day"):
+            write_daily(earliest, root, DOCUMENTS, batch_id)
+            return
+        with staged(earliest) as firsts:
             lowest, highest = firsts.agg(F.min("object_id"), F.max("object_id")).first()
             in_range = F.col("object_id").between(F.lit(lowest), F.lit(highest))
             known = stored_documents(batch.sparkSession, root).where(in_range & (F.col("batch_id") != batch_id))

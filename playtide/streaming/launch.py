@@ -32,6 +32,11 @@ def stream_run(config: Config, name: str, every: timedelta | None = None) -> Str
     return StreamRun(f"{config.state}/streams/{name}", every)
 
 
+def publisher(spark: SparkSession, config: Config, every: timedelta | None = None) -> final_windows.DeadlinePublisher:
+    """The job behind the stream `published`."""
+    return final_windows.DeadlinePublisher(spark, config.output, stream_run(config, "published", every))
+
+
 def start_stream(spark: SparkSession, config: Config, name: str, every: timedelta | None = None) -> StreamingQuery:
     """Start or resume one of `STREAMS`. Its table goes under the output folder."""
     run, root = stream_run(config, name, every), config.output
@@ -43,7 +48,7 @@ def start_stream(spark: SparkSession, config: Config, name: str, every: timedelt
         case "sliding":
             return windows.start_sliding_activity(players(), windows.sliding_table(spark, root), run)
         case "published":
-            return final_windows.DeadlinePublisher(spark, root, run).start(players())
+            return publisher(spark, config, every).start(players())
         case "enriched":
             catalog, table = partial(read_catalog, spark, config.warehouse), windows.enriched_table(spark, root)
             return windows.start_enriched_activity(players(), catalog, table, run, config.top_k)

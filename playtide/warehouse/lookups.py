@@ -45,19 +45,14 @@ def refresh_game_catalog(spark: SparkSession, config: Config) -> DataFrame:
     return replace_table(flattened, f"{config.output}/{GAME_CATALOG}")
 
 
-def loaded_prices(games: DataFrame, facts: DataFrame) -> DataFrame:
-    """The `price` that each load left an appid with: that of its highest `fact_id` in the load."""
-    prices = game_facts(games, facts).select("appid", "load_ts", "fact_id", "price")
-    return one_row_per_key(prices, ["appid", "load_ts"], "fact_id").drop("fact_id")
-
-
 def price_history(games: DataFrame, facts: DataFrame) -> DataFrame:
     """Each appid's periods of one price, where null is a price like any other.
 
-    The window sees one row per warehouse load, however many facts a game has.
+    Only a load's highest fact counts, so the window sees one row per warehouse load, however many facts a game has.
     """
     by_load = Window.partitionBy("appid").orderBy("load_ts")
-    loads = loaded_prices(games, facts).withColumns(
+    prices = game_facts(games, facts).select("appid", "load_ts", "fact_id", "price")
+    loads = one_row_per_key(prices, ["appid", "load_ts"], "fact_id").withColumns(
         {
             "place": F.row_number().over(by_load),
             "all_loads": F.count("*").over(Window.partitionBy("appid")),

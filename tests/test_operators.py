@@ -161,6 +161,11 @@ def test_components_of_a_long_chain_a_hub_and_loners(frame):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(50_000).withColumn("next", F.col("id") + 1)
+    assert rows(connected_components(chain, "id", "next").groupBy("component").count(), "count") == [(50_001,)]
+
+
 def brute_force_page_rank(nodes: list, moves: Counter, iterations: int) -> np.ndarray:
     weights = np.array([[moves[source, target] for target in nodes] for source in nodes], dtype=float)
     weights[weights.sum(axis=1) == 0] = 1
@@ -170,8 +175,9 @@ def brute_force_page_rank(nodes: list, moves: Counter, iterations: int) -> np.nd
     return scores
 
 
-@pytest.mark.parametrize("iterations", [1, 7])
-def test_page_rank_with_dead_ends_and_loners(frame, iterations):
+@pytest.mark.parametrize(("iterations", "broadcast_limit"), [(1, "10m"), (7, "10m"), (7, "-1")])
+def test_page_rank_with_dead_ends_and_loners(frame, settings, iterations, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     draw, nodes = random.Random(12), list(range(12))
     moves = Counter((draw.randrange(7), draw.randrange(1, 10)) for _ in range(40))
     edges = frame("source bigint, target bigint, weight bigint", [(*pair, weight) for pair, weight in moves.items()])

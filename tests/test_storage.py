@@ -160,6 +160,16 @@ def test_an_interrupted_merge_is_applied_exactly_once(spark, frame, tmp_path, pa
         assert table.last_changed() == [str(part)]
 
 
+def test_an_unpartitioned_table_must_be_reopened_after_a_failed_upsert(spark, frame, tmp_path):
+    table = ensure_table(spark, f"{tmp_path}/counts", COUNTS)
+    upsert(frame(COUNTS, [("a", 1, 0), ("b", 2, 0)]), table, ["key"])
+    with dying_at(Table, "overwrite"):
+        upsert(frame(COUNTS, [("a", 5, 1)]), table, ["key"])
+    with pytest.raises(RuntimeError, match="interrupted"):
+        upsert(frame(COUNTS, [("c", 3, 0)]), table, ["key"])
+    assert rows(ensure_table(spark, table.path, COUNTS).read()) == [("a", 5, 1), ("b", 2, 0)]
+
+
 def test_a_partition_without_rows_is_emptied(spark, frame, tmp_path):
     table = ensure_table(spark, f"{tmp_path}/counts", COUNTS, "part")
     table.overwrite(frame(COUNTS, [("a", 1, 0), ("b", 2, 1), ("c", 3, 2)]))

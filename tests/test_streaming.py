@@ -17,17 +17,13 @@ from playtide.schemas import FACTS, FORUM_EVENTS, GAME_EVENTS, GAMES, GENRES, SE
 from playtide.sinks.tables import Table
 from playtide.sources.events import stream_feeds
 from playtide.streaming import final_windows, forum, kpis, queries, servers, windows
-from playtide.streaming.launch import STREAMS, start_stream, stream_run
+from playtide.streaming.launch import STREAMS, publisher, start_stream, stream_run
 from playtide.streaming.runner import StreamRun, wait_for
 from tests.comparing import assert_same_rows, data_files, rows, run_sql
 from tests.failures import dying_at
 from tests.tables import arrow_table, at, deliver, fact, forum_event, game_event, local, log_line, reading, write_tables
 
 
-def publisher(spark, config: Config) -> final_windows.DeadlinePublisher:
-    return final_windows.DeadlinePublisher(spark, config.output, stream_run(config, "published"))
-
-
 def table_of(open_table):
     return lambda spark, config: open_table(spark, config.output).read()
 
