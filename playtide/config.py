@@ -22,6 +22,7 @@ class Config:
         output: folder of the daily datasets and served tables.
         state: folder of cursors, stream checkpoints and saved counts.
         game_database: where the game events are polled, if not in `source`.
+        summary_database: where a copy of the KPI summary is kept for tools that read SQL.
         zone: time zone of the feeds that write local times.
         window_minutes: look-back of the activity merge.
         top_k: games that the merge keeps per feed; None keeps all.
@@ -35,6 +36,7 @@ class Config:
     output: str
     state: str
     game_database: Database | None = None
+    summary_database: Database | None = None
     zone: str = LOCAL_ZONE
     window_minutes: int = 5
     top_k: int | None = 100

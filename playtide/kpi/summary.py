@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from playtide.config import Config
 from playtide.operators.frames import stack
-from playtide.plans.measures import kpi_by
+from playtide.plans.measures import MEASURED, fact_sums, kpi_by, kpi_measures
 from playtide.schemas import DATES, DEVELOPERS, DIMENSION_KEYS, FACTS, GENRES, KPI_SUMMARY, PUBLISHERS
 from playtide.session import materialize
 from playtide.sinks.constraints import Constraints
+from playtide.sinks.database import upsert_into_database
 from playtide.sinks.tables import Table, ensure_table, upsert
 from playtide.sources.tables import Source, read_table
 
@@ -69,9 +70,22 @@ def kpi_by_decade(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def kpi_summary(facts: DataFrame, dimensions: Mapping[str, Dimension], run_date: date) -> DataFrame:
-    """All breakdowns in one dated table. A fact that misses one dimension still counts in the others."""
-    breakdowns = {label: kpi_by(facts, *dimension) for label, dimension in dimensions.items()}
-    return stack(breakdowns, label="dimension").withColumn("fecha_calculo", F.lit(run_date))
+    """All breakdowns in one dated table, from one scan of the facts.
+
+    A fact that misses one dimension still counts in the others.
+    """
+    keys = [F.col(dimension.key).alias(label) for label, dimension in dimensions.items()]
+    keyed = facts.select(*MEASURED, *keys).unpivot(MEASURED, list(dimensions), "dimension", "key")
+    categories = {
+        label: rows.select(F.col(key).alias("key"), F.col(attribute).cast("string").alias("categoria"))
+        for label, (rows, key, attribute) in dimensions.items()
+    }
+    return (
+        fact_sums(keyed, "dimension", "key")
+        .join(stack(categories, label="dimension"), ["dimension", "key"])
+        .groupBy("dimension", "categoria")
+        .agg(*kpi_measures(), F.lit(run_date).alias("fecha_calculo"))
+    )
 
 
 def rows_for_date(summary: DataFrame, run_date: date) -> DataFrame:
@@ -116,6 +130,9 @@ def run_kpi_batch(
     facts = read_table(spark, config.warehouse, FACTS)
     dimensions = read_dimensions(spark, config.warehouse, breakdowns)
     rejected = load_summary(kpi_summary(facts, dimensions, run_date), config.output)
-    rows = dict(kpi_run_summary(summary_table(spark, config.output).read([run_date]), run_date).collect())
+    stored = summary_table(spark, config.output).read([run_date])
+    if config.summary_database:
+        upsert_into_database(stored, config.summary_database, KPI_SUMMARY, SUMMARY_CONSTRAINTS)
+    rows = dict(kpi_run_summary(stored, run_date).collect())
     log.info("summary rows of %s: %s", run_date, rows)
     return KpiRun(rows, rejected)

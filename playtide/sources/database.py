@@ -16,7 +16,7 @@ class Database:
         url: JDBC URL.
         properties: connection options such as `user` and `password`. They stay out of logs and messages.
         namespace: SQL schema that holds the tables, if not the connection's default.
-        connections: number of key ranges that are scanned at once.
+        connections: number of tasks that read or write a table at once.
     """
 
     url: str = field(repr=False)
@@ -25,10 +25,16 @@ class Database:
     connections: int = 8
     fetch_size: int = 10_000
 
+    def qualified(self, table: str) -> str:
+        return f"{self.namespace}.{table}" if self.namespace else table
+
+    def quoted(self, column: str) -> str:
+        return f"`{column}`" if self.url.startswith(_BACKTICK_DIALECTS) else f'"{column}"'
+
     def key_range(self, spark: SparkSession, table: str, key: str, above: int | None = None) -> range:
         """The span of an integer key's values, computed by the database; empty if there are no rows."""
-        column = f"`{key}`" if self.url.startswith(_BACKTICK_DIALECTS) else f'"{key}"'
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self._qualified(table)}"
+        column = self.quoted(key)
+        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.qualified(table)}"
         if above is not None:
             query += f" WHERE {column} > {int(above)}"
         lowest, highest = self._reader(spark).option("query", query).load().first()
@@ -36,13 +42,10 @@ class Database:
 
     def scan(self, spark: SparkSession, table: str, schema: str, key: str, span: range) -> DataFrame:
         """The whole table in parallel key ranges. `span` places the cuts and filters nothing."""
-        reader = self._reader(spark).options(dbtable=self._qualified(table), customSchema=schema)
+        reader = self._reader(spark).options(dbtable=self.qualified(table), customSchema=schema)
         if span:
             reader.options(partitionColumn=key, lowerBound=span[0], upperBound=span[-1], numPartitions=self.connections)
         return reader.load()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=self.fetch_size, **self.properties)
-
-    def _qualified(self, table: str) -> str:
-        return f"{self.namespace}.{table}" if self.namespace else table

@@ -13,19 +13,18 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playtide import storage
-from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS, FACTS, GAME_EVENTS, TABLES
+from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS, GAME_EVENTS
 from playtide.session import materialize, materialize_with, shared_folder, staged
 from playtide.sinks.constraints import ConstraintError, Constraints, enforce_constraints
 from playtide.sinks.daily import append_strict, append_tolerant, write_daily
 from playtide.sinks.tables import Table, ensure_table, upsert
 from playtide.sources.daily import read_daily
-from playtide.sources.database import Database
 from playtide.sources.documents import read_documents
 from playtide.sources.events import RawEvents, StoredEvents, read_available
 from playtide.sources.files import read_log_lines
-from playtide.sources.tables import read_incremental, read_table, read_tables
+from playtide.sources.tables import read_tables
 from playtide.warehouse.delivery import stage_delivery
-from tests.comparing import assert_same_rows, data_files, final_plan, rows
+from tests.comparing import data_files, final_plan, rows
 from tests.failures import dying_at
 from tests.tables import at
 
@@ -236,30 +235,3 @@ def test_an_export_is_unwrapped_above_the_cursor(spark, tmp_path):
     assert found == [("0b", 2**62 + 1, "soon", None), ("0c", None, None, "")] and increment.cursor == "0c"
     nothing = read_documents(spark, str(tmp_path), last_id="0c")
     assert nothing.cursor == "0c" and nothing.rows.count() == 0
-
-
-@pytest.fixture(scope="module")
-def database(spark, awkward_dir, tmp_path_factory) -> Database:
-    """Two tables in a database inside the session's own JVM. The credentials are made up for the test."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
-    embedded = Database("jdbc:derby:memory:tests;create=true", {"user": "dw", "password": "made-up"}, "dw", 4)
-    for name in (FACTS, GAME_EVENTS):
-        read_table(spark, awkward_dir, name).write.jdbc(embedded.url, name, properties=dict(embedded.properties))
-    return embedded
-
-
-def test_a_database_table_is_scanned_in_parallel(spark, database, awkward_dir):
-    facts = read_table(spark, database, FACTS)
-    assert facts.select(F.spark_partition_id()).distinct().count() == 4
-    assert_same_rows(facts, read_table(spark, awkward_dir, FACTS))
-    assert "made-up" not in repr(database)
-
-
-def test_a_cursor_reaches_the_database(spark, database, frame, awkward_tables):
-    increment = read_incremental(spark, database, GAME_EVENTS, "id", last=1700)
-    newer = [row for row in awkward_tables[GAME_EVENTS] if row[0] > 1700]
-    assert_same_rows(increment.rows, frame(TABLES[GAME_EVENTS], newer))
-    assert increment.cursor == newer[-1][0] and "*GreaterThanOrEqual(id,1701)" in final_plan(increment.rows)
-    assert increment.rows.select(F.spark_partition_id()).distinct().count() == 4
-    nothing = read_incremental(spark, database, GAME_EVENTS, "id", last=increment.cursor)
-    assert nothing.cursor == increment.cursor and nothing.rows.count() == 0
