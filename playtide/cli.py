@@ -55,7 +55,8 @@ def build_parser() -> ArgumentParser:
     command("merge", "merge recent activity with the catalog")
     command("check", "check the datasets' health; fails at the configured number of problems")
     command("cycle", "ingest what has arrived, then run kpis, merge and check")
-    command("dashboard", "refresh the dashboard's series")
+    dashboard = command("dashboard", "refresh the dashboard's series")
+    dashboard.add_argument("--since", type=date.fromisoformat, help="leave earlier days as they are")
     command("batch-view", "advance the daily counts per game to the last midnight")
     command("export", "write the game events as bulk files for a search store")
     command("catalog", "refresh the lookup table of games")
@@ -105,7 +106,7 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
         case "cycle":
             return not run_cycle(spark, config, clock.as_of).failed
         case "dashboard":
-            refresh_dashboard(spark, config)
+            refresh_dashboard(spark, config, args.since)
         case "batch-view":
             events = {name: read_daily(spark, config.output, name) for name in PLAYER_FEEDS}
             advance_view(open_view(spark, config.output), events, midnight(clock.today))

@@ -1,22 +1,23 @@
 """The main dashboard as time series: one panel per source, the system's health and the average CPU load."""
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.config import Config
 from playtide.functions.numbers import sum_where
-from playtide.functions.time import HOUR, floor_time
+from playtide.functions.time import HOUR, floor_time, utc_day
 from playtide.operators.frames import stack, union_sources
 from playtide.plans.feeds import FEEDS, ONLINE, valid_cpu
 from playtide.schemas import FEED_NAMES, SENSOR_READINGS, SERVER_LOGS
 from playtide.session import materialize
-from playtide.sinks.tables import replace_table
+from playtide.sinks.tables import Table
 from playtide.sources.events import EventSource, StoredEvents
 
 DASHBOARD = "dashboard_series"
+SERIES_SCHEMA = "panel string, hour_start timestamp, category string, n_events bigint, value double, day date"
 
 
 def category_counts(events: Mapping[str, DataFrame], bucket: timedelta = HOUR) -> DataFrame:
@@ -66,13 +67,22 @@ def _series(df: DataFrame, panel: Column, category: Column, value: Column) -> Da
     return df.select(panel.alias("panel"), "hour_start", category.alias("category"), "n_events", value.alias("value"))
 
 
-def refresh_dashboard(spark: SparkSession, config: Config, events: EventSource | None = None) -> DataFrame:
-    """Replace the table that the dashboard reads, and return it.
+def refresh_dashboard(
+    spark: SparkSession, config: Config, since: date | None = None, events: EventSource | None = None
+) -> Table:
+    """Replace the figures in the table that the dashboard reads.
 
     Args:
+        since: the first day to compute again (default: all); earlier days keep their figures and are not read.
         events: where the feeds are read; by default the datasets that ingest stored.
     """
     source = events or StoredEvents(config.output)
-    counts = materialize(category_counts({name: source.read(spark, name) for name in FEED_NAMES}))
+    counts = materialize(category_counts({name: source.read(spark, name, since) for name in FEED_NAMES}))
     series = union_sources([source_panels(counts), system_health(counts), average_cpu(counts)])
-    return replace_table(series, f"{config.output}/{DASHBOARD}")
+    series = series.withColumn("day", utc_day("hour_start"))
+    if since:
+        series = series.where(F.col("day") >= since)
+    table = Table(spark, f"{config.output}/{DASHBOARD}", SERIES_SCHEMA, "day")
+    outdated = [day for day in table.partitions() if not since or day >= since.isoformat()]
+    table.overwrite(series.hint("rebalance", "day"), outdated)
+    return table

@@ -11,7 +11,8 @@ from playtide.sources.events import RawEvents, read_feed, read_feeds
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all hourly series of the main dashboard in a scratch folder and return them."""
-    return panels.refresh_dashboard(spark, scratch_config(spark, data_dir), RawEvents(data_dir))
+    table = panels.refresh_dashboard(spark, scratch_config(spark, data_dir), events=RawEvents(data_dir))
+    return table.read().drop("day")
 
 
 def source_panels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Closed days are copied into few files, the copy is verified, and only then does it replace the originals. The
 verified copy is noted in a journal, so a run that stops midway is finished by the next one. Ingest must not
-write to the dataset while a run is under way, nor have a failed batch waiting for its retry.
+write to the dataset while a run is under way.
 """
 
-import math
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playtide import storage
 from playtide.ingest.repair import compare_days
-from playtide.operators.frames import empty_frame
+from playtide.operators.frames import empty_frame, stack
 from playtide.schemas import DATASETS, column_names
 from playtide.session import concurrently, materialize
 from playtide.sinks.daily import replace_day, write_daily
@@ -30,11 +29,18 @@ class VerificationError(RuntimeError):
     """A compacted copy does not hold the same rows as the original."""
 
 
-def file_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Per day of a dataset, the number of data `files` and their `bytes`. No file is opened."""
-    has_days = storage.partition_values(spark, path, "day")
-    listed = spark.read.format("binaryFile").load(path) if has_days else empty_frame(spark, "day date, length bigint")
-    return materialize(listed.groupBy("day").agg(F.count("*").alias("files"), F.sum("length").alias("bytes")))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `day`, `batch_id` and `length` of each data file of a dataset, as of now. No file is opened."""
+    if not storage.partition_values(spark, path, "day"):
+        return empty_frame(spark, "day date, batch_id string, length bigint")
+    batch_id = F.regexp_extract("path", "/batch_id=([^/]+)/[^/]+$", 1).alias("batch_id")
+    return materialize(spark.read.format("binaryFile").load(path).select("day", batch_id, "length"))
+
+
+def open_batches(files: DataFrame) -> list[str]:
+    """The newest batch of each stream or poller. Only that one can still be retried, so it keeps its folder."""
+    writer = F.regexp_extract("batch_id", r"^(.+)-\d{8}$", 1)
+    return [newest for _, newest in files.where(writer != "").groupBy(writer).agg(F.max("batch_id")).collect()]
 
 
 def one_task_per_file(stored: DataFrame, wanted: Mapping[date, int]) -> DataFrame:
@@ -64,23 +70,29 @@ class Compaction:
         """Compact the days before `open_from`. Returns per day: `compacted`, `files_before`, `files_after`."""
         self._finish_noted()
         path = f"{self.root}/{self.dataset}"
-        before = file_counts(self.spark, path)
-        closed = F.col("day") < open_from
-        crowded = before.where(closed & (F.col("files") > F.ceil(F.col("bytes") / self.target_bytes)))
-        wanted = {row.day: math.ceil(row.bytes / self.target_bytes) for row in crowded.collect()}
+        before = list_files(self.spark, path)
+        spared, closed = open_batches(before), F.col("day") < open_from
+        crowded = (
+            before.where(closed & ~F.col("batch_id").isin(spared))
+            .groupBy("day")
+            .agg(F.count("*").alias("files"), F.ceil(F.sum("length") / self.target_bytes).alias("wanted"))
+            .where(F.col("files") > F.col("wanted"))
+        )
+        wanted = {row.day: row.wanted for row in crowded.collect()}
         if wanted:
             with storage.staging_folder(self.spark, self._journal) as staging:
-                self._stage(wanted, staging)
+                self._stage(wanted, spared, staging)
                 self._finish_noted()
-        after = file_counts(self.spark, path).select("day", F.col("files").alias("files_after"))
-        return before.select("day", closed.alias("compacted"), F.col("files").alias("files_before")).join(after, "day")
+        listings = {"files_before": before, "files_after": list_files(self.spark, path)}
+        counts = [F.count_if(F.col("listing") == name).alias(name) for name in listings]
+        return stack(listings, label="listing").groupBy("day").agg(closed.alias("compacted"), *counts)
 
-    def _stage(self, wanted: dict[date, int], staging: str) -> None:
+    def _stage(self, wanted: dict[date, int], spared: list[str], staging: str) -> None:
         """Write each day into its wanted number of files, verify the copy and note it."""
         batch_id = f"compacted-{uuid.uuid4().hex}"
-        absorbed = {str(day): [*self._batches(day), batch_id] for day in wanted}
+        absorbed = {str(day): sorted({*self._batches(day), batch_id}.difference(spared)) for day in wanted}
         columns = column_names(self.schema or DATASETS[self.dataset])
-        original = self._read(self.root, wanted)
+        original = self._read(self.root, wanted).where(~F.col("batch_id").isin(spared))
         write_daily(one_task_per_file(original, wanted), staging, self.dataset, batch_id)
         differing = compare_days(original, self._read(staging, wanted), columns).where("differ").collect()
         if differing:
@@ -94,17 +106,20 @@ class Compaction:
             storage.write_state(self.spark, self._note_path, {})
 
     def _publish(self, staging: str, day: str, absorbed: list[str]) -> None:
-        # Batches that were appended between an interrupted run and this one join the copy as they are.
-        for batch_id in set(self._batches(day)).difference(absorbed, self._batches(day, staging)):
-            late = self._read(self.root, [day]).where(F.col("batch_id") == batch_id)
-            write_daily(late, staging, self.dataset, batch_id)
+        # Open batches, and those appended since an interrupted run, join the copy as they are.
+        # Where the copy already has one, the larger wins: a retry only adds rows and an interruption only loses some.
+        for batch_id in set(self._batches(day)).difference(absorbed):
+            in_batch = F.col("batch_id") == batch_id
+            live, copied = (self._read(root, [day]).where(in_batch) for root in (self.root, staging))
+            if live.count() > copied.count():
+                write_daily(live, staging, self.dataset, batch_id)
         replace_day(self.spark, staging, self.root, self.dataset, day, self.schema)
 
     def _read(self, root: str, days: Iterable[date | str]) -> DataFrame:
         return read_days(self.spark, root, self.dataset, days, self.schema)
 
-    def _batches(self, day: date | str, root: str | None = None) -> list[str]:
-        return storage.partition_values(self.spark, f"{root or self.root}/{self.dataset}/day={day}", "batch_id")
+    def _batches(self, day: date | str) -> list[str]:
+        return storage.partition_values(self.spark, f"{self.root}/{self.dataset}/day={day}", "batch_id")
 
     @property
     def _journal(self) -> str:

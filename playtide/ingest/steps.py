@@ -119,13 +119,6 @@ def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_day(daily.read_daily(spark, root, GAME_EVENTS))
 
 
-def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the forum events by day in a scratch folder and read all days back as one table."""
-    root = scratch_folder(spark)
-    store_feed(read_table(spark, data_dir, FORUM_EVENTS), FEEDS[FORUM_EVENTS], root, "all")
-    return daily.read_daily(spark, root, FORUM_EVENTS).select("appid", "usuario_id", "tipo_interaccion", *_EVENT_TIME)
-
-
 def read_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the monitored datasets the folder can supply, and their sizes."""
     census = partial(events.RawEvents(data_dir).census, spark)

@@ -1,17 +1,12 @@
 """The single steps of the KPI job, each run over whole tables, to see what one does to the data."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playtide.functions import numbers
-from playtide.functions.time import utc_day
 from playtide.kpi import breakdowns, summary
 from playtide.operators import joins
 from playtide.period import FIRST_DAY, TODAY
-from playtide.plans.catalog import current_facts
-from playtide.schemas import DATES, FACTS, GENRES, TABLES
-from playtide.session import scratch_folder
-from playtide.sinks import tables as sinks
+from playtide.schemas import DATES, FACTS, GENRES
 from playtide.sources import tables
 
 
@@ -68,21 +63,3 @@ def kpi_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of today's summary rows."""
     return summary.count_for_date(kpi_summary(spark, data_dir), TODAY)
-
-
-def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the summary into a scratch folder, open it for writing again, and return the rows that it kept."""
-    root = scratch_folder(spark)
-    summary.load_summary(kpi_summary(spark, data_dir), root)
-    table = summary.summary_table(spark, root)
-    return sinks.ensure_table(spark, table.path, table.schema, table.partition_by).read()
-
-
-def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one fact per game in a scratch table: upsert the loads before today, then today's and later ones."""
-    table = sinks.ensure_table(spark, f"{scratch_folder(spark)}/facts", f"{TABLES[FACTS]}, bucket int", "bucket")
-    facts = read_table(spark, data_dir).withColumn("bucket", F.pmod(F.hash("juego_key"), F.lit(4)))
-    earlier = utc_day("load_ts") < TODAY
-    for load in (earlier, ~earlier):
-        sinks.upsert(current_facts(facts.where(load)), table, ["juego_key"])
-    return table.read().select("juego_key", "fact_id", "price")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import is_small, lookup, salt_hot_keys
+from playtide.operators.joins import broadcast_or_salt, is_small, lookup
 from playtide.session import cached, materialize, materialize_with, staged
 
 _LINKS_PER_TASK = 200_000
@@ -103,24 +103,24 @@ def bipartite_communities(edges: DataFrame, member: str, item: str, k: int, iter
     `edges` must be distinct and is read in every turn, so materialize it.
     """
     degrees, n_edges = materialize_with(edges.groupBy(item).agg(F.count("*").alias("degree")), F.sum("degree"))
-    items = degrees.orderBy(F.desc("degree"), item).limit(k).withColumn("community", F.col(item))
-    hot_items, hot_members = salt_hot_keys(edges, [item], by=[member]), salt_hot_keys(edges, [member], by=[item])
-    members = None
+
+    def choose(node: str, other: str, other_side: DataFrame) -> DataFrame:
+        labelled = other_side.where(F.isnotnull("community"))
+        # There are at most k communities; saying so bounds the broadcast and Spark's estimate of its size.
+        volumes = labelled.groupBy("community").agg(F.sum("degree").alias("volume")).limit(k)
+        gain = F.col("count") - F.col("degree") * (F.col("volume") / (n_edges or 1))
+        return materialize(
+            broadcast_or_salt(edges, labelled.drop("degree"), [other], by=[node], how="left")
+            .groupBy(node, "community")
+            .count()
+            .withColumn("degree", F.sum("count").over(Window.partitionBy(node)))
+            .join(F.broadcast(volumes), "community", "left")
+            .groupBy(node, "degree")
+            .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
+        )
+
+    members, items = None, degrees.orderBy(F.desc("degree"), item).limit(k).withColumn("community", F.col(item))
     for _ in range(iterations):
-        members = _best_community(lookup(edges, items, [item], salt=hot_items), member, items, n_edges or 1)
-        items = _best_community(lookup(edges, members, [member], salt=hot_members), item, members, n_edges or 1)
+        members = choose(member, item, items)
+        items = choose(item, member, members)
     return Communities(members, items)
-
-
-def _best_community(labelled_edges: DataFrame, node: str, other_side: DataFrame, n_edges: int) -> DataFrame:
-    # There are at most k communities.
-    volumes = other_side.where(F.isnotnull("community")).groupBy("community").sum("degree").collect()
-    volume = F.coalesce(*[F.when(F.col("community") == name, total) for name, total in volumes], F.lit(None))
-    gain = F.col("count") - F.col("degree") * (volume / n_edges)
-    return materialize(
-        labelled_edges.groupBy(node, "community")
-        .count()
-        .withColumn("degree", F.sum("count").over(Window.partitionBy(node)))
-        .groupBy(node, "degree")
-        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
-    )

@@ -73,11 +73,13 @@ def lookup(
     return rows.withColumn("_key", F.struct(*key)).join(packed, "_key", how).drop("_key", "_salt")
 
 
-def broadcast_or_salt(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """An inner `lookup` that broadcasts the table if it is small, and salts the rows' hot keys if not."""
+def broadcast_or_salt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup` that broadcasts the table if it is small, and salts the rows' hot keys if not."""
     if is_small(table):
-        return lookup(rows, F.broadcast(table), keys, "inner")
-    return lookup(rows, table, keys, "inner", salt_hot_keys(rows, keys, by))
+        return lookup(rows, F.broadcast(table), keys, how)
+    return lookup(rows, table, keys, how, salt_hot_keys(rows, keys, by))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

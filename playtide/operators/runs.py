@@ -12,7 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playtide.functions.time import HOUR, micros, micros_between, time_slot
+from playtide.functions.time import micros, micros_between, time_slot
+from playtide.operators.timeline import SLICE
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Runs:
     maxima: Sequence[str] = ()
     head: int = 0
 
-    def find(self, readings: DataFrame, time: str, width: timedelta = HOUR) -> DataFrame:
+    def find(self, readings: DataFrame, time: str, width: timedelta = SLICE) -> DataFrame:
         """The runs of `readings`, which hold one row per key and time."""
         return self.stitch(self._fragments(readings, time, width))
 

@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtide.functions import computed_once
-from playtide.functions.time import HOUR, micros, micros_between, time_slot
+from playtide.functions.time import MINUTE, micros, micros_between, time_slot
 from playtide.operators.frames import union_sources
 from playtide.operators.joins import lookup, salt_hot_keys
 
+# A week of one key's history makes about a thousand slices.
+SLICE = 10 * MINUTE
+
 
 def with_previous(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], width: timedelta = HOUR
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], width: timedelta = SLICE
 ) -> DataFrame:
     """Add `previous`, a struct of the `values` of the key's preceding row; null for its first row.
 
@@ -40,7 +43,7 @@ def running_max(
     keys: Sequence[str],
     time: str,
     values: Sequence[str],
-    width: timedelta = HOUR,
+    width: timedelta = SLICE,
     inclusive: bool = True,
 ) -> DataFrame:
     """Replace each of `values` by its maximum over the key's rows so far; `time` is unique within a key."""
@@ -64,7 +67,7 @@ def asof_join(
     left_time: str,
     right_time: str,
     tolerance: timedelta | None = None,
-    width: timedelta = HOUR,
+    width: timedelta = SLICE,
 ) -> DataFrame:
     """Give each left row its key's latest right row at or before it, no older than `tolerance`, or nulls.
 

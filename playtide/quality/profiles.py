@@ -11,6 +11,7 @@ from playtide.functions.numbers import sum_where
 from playtide.functions.time import HOUR, MINUTE, SECOND, floor_time, seconds_between, time_slot, utc_day
 from playtide.operators.frames import stack
 from playtide.operators.quantiles import percentile_rank, values_at_ranks
+from playtide.operators.timeline import SLICE
 from playtide.plans.feeds import CPU_RANGE, FEEDS, PING_RANGE, QUANTITY_RANGE, WRITTEN_ACTIONS
 from playtide.quality.checks import is_recent
 from playtide.schemas import FORUM_EVENTS, GAME_EVENTS, SENSOR_READINGS, SERVER_LOGS
@@ -136,7 +137,7 @@ def arrival_lags(events: Mapping[str, DataFrame], late_after: timedelta = 5 * MI
 def sender_freshness(events: Mapping[str, DataFrame], as_of: datetime, max_minutes: int = 30) -> DataFrame:
     """The freshness rule per sensor server and log host, with each one's silences longer than that limit.
 
-    Times are sorted within slices as long as the limit, so a silence can only lie between two slices. The
+    Times are sorted within slices no longer than the limit, so a silence can only lie between two slices. The
     window across a sender's slices then sees one row for each.
     """
     sender, limit = ["dataset", "sender"], max_minutes * MINUTE
@@ -145,7 +146,7 @@ def sender_freshness(events: Mapping[str, DataFrame], as_of: datetime, max_minut
         .where(F.isnotnull("sender"))
         .groupBy(*sender, "event_ts")
         .count()
-        .withColumn("slice", time_slot("event_ts", limit))
+        .withColumn("slice", time_slot("event_ts", min(limit, SLICE)))
     )
     within = Window.partitionBy(*sender, "slice").orderBy("event_ts")
     slices = (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playtide.functions import ColumnOrName
 from playtide.functions.numbers import sum_where
 from playtide.functions.time import (
-    HOUR,
     MINUTE,
     SECOND,
     floor_time,
@@ -22,7 +21,7 @@ from playtide.functions.time import (
 )
 from playtide.operators.ranking import one_row_per_key
 from playtide.operators.runs import Runs
-from playtide.operators.timeline import rolling
+from playtide.operators.timeline import SLICE, rolling
 from playtide.plans.feeds import DEGRADED, MAINTENANCE, ONLINE, SENSOR_STATES, server_state, valid_cpu
 
 # A server that sends nothing for longer than this has gone silent.
@@ -51,14 +50,14 @@ def state_episodes(readings: DataFrame, silence: timedelta = SILENCE) -> DataFra
 def availability(readings: DataFrame, holds_for: timedelta = 30 * SECOND) -> DataFrame:
     """Per server and day, the seconds in each state and the share online of the time in service.
 
-    A state holds until the next reading, at most for `holds_for`. Each reading is placed in every hour that it
-    can reach and clipped to that hour, so hours are independent of each other and midnight needs no care.
+    A state holds until the next reading, at most for `holds_for`. Each reading is placed in every time slice that
+    it can reach and clipped to it, so slices are independent of each other and midnight needs no care.
     """
     expires = shifted("event_ts", holds_for)
-    hours = F.sequence(time_slot("event_ts", HOUR), next_slot(expires, HOUR) - 1)
-    following = F.lead("event_ts").over(Window.partitionBy("servidor_id", "hour").orderBy("event_ts"))
-    start = F.greatest("event_ts", slot_start("hour", HOUR))
-    end = F.least(following, expires, slot_start(F.col("hour") + 1, HOUR))
+    slices = F.sequence(time_slot("event_ts", SLICE), next_slot(expires, SLICE) - 1)
+    following = F.lead("event_ts").over(Window.partitionBy("servidor_id", "slice").orderBy("event_ts"))
+    start = F.greatest("event_ts", slot_start("slice", SLICE))
+    end = F.least(following, expires, slot_start(F.col("slice") + 1, SLICE))
     state = F.col("state")
     states = {
         "online_s": state == ONLINE,
@@ -68,10 +67,10 @@ def availability(readings: DataFrame, holds_for: timedelta = 30 * SECOND) -> Dat
     }
     return (
         distinct_readings(readings, server_state().alias("state"))
-        .withColumn("hour", F.explode(hours))
+        .withColumn("slice", F.explode(slices))
         .withColumn("held", micros_between(start, end))
         .where(F.col("held") > 0)
-        .groupBy("servidor_id", utc_day(slot_start("hour", HOUR)).alias("day"))
+        .groupBy("servidor_id", utc_day(slot_start("slice", SLICE)).alias("day"))
         .agg(*[(sum_where(test, "held") / micros(SECOND)).alias(name) for name, test in states.items()])
         .withColumn("availability", F.try_divide("online_s", F.col("online_s") + F.col("degraded_s")))
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from playtide.activity import export, queries, replay, serving, steps
 from playtide.activity.merge import SERVED_COUNTERS, run_activity_merge
+from playtide.dashboard.panels import refresh_dashboard
+from playtide.definitions import read_sql
 from playtide.functions.time import MINUTE, Schedule
 from playtide.ingest.polling import poll_arrivals
 from playtide.plans.catalog import read_catalog
@@ -102,12 +104,19 @@ def test_the_batch_view_counts_late_rows_once(spark, config):
     assert data_files(f"{view.path}/day=2026-09-07") == settled
 
 
+def test_a_dashboard_refresh_replaces_the_days_that_it_is_asked_to(spark, config, feeds):
+    def daily_game_events(since: date | None) -> list[tuple]:
+        series = refresh_dashboard(spark, config, since, feeds).read().where(F.col("panel") == GAME_EVENTS)
+        return rows(series.groupBy(F.day("day")).sum("n_events"))
+
+    assert daily_game_events(None) == [(8, 1), (10, 5)]
+    deliver(config.source, GAME_EVENTS, [game_event(10, 1, "08 10:00"), game_event(11, 1, "10:00")])
+    assert daily_game_events(date(2026, 9, 10)) == [(8, 1), (10, 6)]
+    assert daily_game_events(None) == [(8, 2), (10, 6)]
+
+
 def test_exported_documents_parse_back_to_their_events(spark, awkward_dir):
-    sql = """
-        WITH ${game_events}, ${catalog}
-        SELECT id, appid, evento, cantidad, pais, nombre_juego, genero, price, event_ts, fact_id
-        FROM game_events LEFT JOIN catalog USING (appid) ORDER BY id
-    """
+    sql = read_sql("playtide.activity", "exported_event_fields")
     exported = rows(queries.export_bulk_documents(spark, awkward_dir))
     for event, (*described, text) in zip(run_sql(awkward_dir, sql).to_pylist(), exported, strict=True):
         event_ts, fact_id = event.pop("event_ts").replace(tzinfo=UTC), event.pop("fact_id")
@@ -127,6 +136,10 @@ def test_a_new_export_replaces_the_old_one(spark, config, feeds):
 
 
 def test_served_rows_become_documents_without_their_nulls(spark, config, feeds):
-    (_, index, unknown), (_, _, known), _ = rows(steps.to_documents(spark, config.source))
-    assert index == "actividad_enriquecida-2026.09.10"
-    assert "genero" not in json.loads(unknown) and json.loads(known)["genero"] == "Action"
+    served = steps.activity_documents(spark, config.source).withColumnRenamed("event_ts", "@timestamp")
+    for row, (appid, index, text) in zip(rows(served), rows(steps.to_documents(spark, config.source)), strict=True):
+        document = json.loads(text)
+        document["@timestamp"] = datetime.fromisoformat(document["@timestamp"])
+        assert (appid, index) == (row[0], "actividad_enriquecida-2026.09.10")
+        assert document == {name: value for name, value in zip(served.columns, row, strict=True) if value is not None}
+    assert served.count() == 3

@@ -15,6 +15,7 @@ from playtide.audience import communities, reach
 from playtide.audience import queries as audience
 from playtide.dashboard import queries as dashboard
 from playtide.dashboard.visitors import unique_visitors
+from playtide.definitions import read_sql
 from playtide.functions.time import SECOND
 from playtide.models import catalog, degradation, forecast
 from playtide.models import queries as models
@@ -53,36 +54,17 @@ def assert_estimates(found: list[tuple], exact: list[tuple], estimated: int) ->
 
 
 def test_unique_visitors(spark, data_dir):
-    sql = """
-        WITH ${game_events}
-        SELECT ['game_day', 'game', 'day'][grouping(appid, day) + 1], appid, day, count(*), count(DISTINCT ip_origen)
-        FROM game_events WHERE appid IS NOT NULL AND ip_origen <> '' GROUP BY GROUPING SETS ((appid, day), appid, day)
-    """
+    sql = read_sql("playtide.dashboard", "exact_unique_visitors")
     assert_estimates(rows(dashboard.approx_unique_visitors(spark, data_dir)), rows(run_sql(data_dir, sql)), 1)
 
 
 def test_rolling_forum_users(spark, data_dir):
-    sql = """
-        WITH ${forum_events},
-        visits AS (SELECT * FROM forum_events WHERE usuario_id IS NOT NULL)
-        SELECT d.appid, d.day, count(*) FILTER (v.day = d.day), count(DISTINCT usuario_id) FILTER (v.day = d.day),
-               count(DISTINCT usuario_id)
-        FROM (SELECT DISTINCT appid, day FROM visits) d
-        JOIN visits v ON v.appid = d.appid AND v.day BETWEEN d.day - 6 AND d.day GROUP BY ALL
-    """
+    sql = read_sql("playtide.audience", "exact_rolling_forum_users")
     assert_estimates(rows(audience.approx_rolling_forum_users(spark, data_dir)), rows(run_sql(data_dir, sql)), 2)
 
 
 def test_genre_overlap(spark, data_dir):
-    sql = """
-        WITH ${catalog},
-        audiences AS (
-            SELECT genero, list(DISTINCT usuario_id) AS users FROM eventos_foro JOIN catalog USING (appid)
-            WHERE usuario_id IS NOT NULL GROUP BY genero
-        )
-        SELECT a.genero, b.genero AS other, list_unique(a.users || b.users), len(list_intersect(a.users, b.users))
-        FROM audiences a JOIN audiences b ON a.genero < b.genero
-    """
+    sql = read_sql("playtide.audience", "exact_genre_overlap")
     assert_estimates(rows(audience.approx_genre_audience_overlap(spark, data_dir)), rows(run_sql(data_dir, sql)), 2)
 
 
@@ -100,11 +82,7 @@ def test_sketches_stay_small_and_close_for_large_audiences(spark, config):
 
 
 def test_ping_quantiles(spark, data_dir):
-    sql = """
-        WITH ${log_records}
-        SELECT appid, day, list(ping_ms ORDER BY ping_ms) FROM log_records
-        WHERE appid IS NOT NULL AND ping_ms >= 0 GROUP BY ALL
-    """
+    sql = read_sql("playtide.servers", "sorted_daily_pings")
     found = rows(servers.approx_ping_quantiles(spark, data_dir))
     for row, (appid, day, pings) in zip(found, rows(run_sql(data_dir, sql)), strict=True):
         assert row[:5] == (appid, day, len(pings), pings[0], pings[-1])
@@ -114,11 +92,7 @@ def test_ping_quantiles(spark, data_dir):
 
 
 def test_attention_rank(spark, awkward_dir):
-    sql = """
-        WITH ${forum_events},
-        documents AS (FROM forum_events QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY arrival_ts) = 1)
-        SELECT usuario_id, event_ts, object_id, appid FROM documents WHERE usuario_id IS NOT NULL AND appid IS NOT NULL
-    """
+    sql = read_sql("playtide.audience", "first_delivered_visits")
     visits = [(user, appid) for user, _, _, appid in rows(run_sql(awkward_dir, sql))]
     games = sorted({appid for _, appid in visits})
     moves = Counter((old, new) for (user, old), (same, new) in pairwise(visits) if user == same and old != new)
@@ -128,23 +102,20 @@ def test_attention_rank(spark, awkward_dir):
     assert [row[3] for row in found] == pytest.approx(brute_force_page_rank(games, moves, 20), abs=1e-12)
 
 
-def test_communities_follow_genres_far_beyond_chance(spark, sample_dir):
-    games = table(audience.game_communities(spark, sample_dir))
-    assert sorted(games.appid) == sorted(set(values(run_sql(sample_dir, "SELECT appid FROM eventos_foro"))) - {None})
+def test_communities(spark, data_dir, sample_dir):
+    games = table(audience.game_communities(spark, data_dir))
+    assert sorted(games.appid) == sorted(set(values(run_sql(data_dir, "SELECT appid FROM eventos_foro"))) - {None})
     assert (games.groupby("community").appid.transform("size") == games.community_games).all()
     known = games[games.n_users > 0].dropna(subset="genero")
     agreement = np.average(known.genero == known.main_genre, weights=known.n_users)
     assert agreement == pytest.approx(np.average(known.main_genre_share, weights=known.n_users))
-    assert agreement > 2 * known.groupby("genero").n_users.sum().max() / known.n_users.sum()
-    assert (games.community_games > 10).mean() > 0.9
+    if data_dir == sample_dir:
+        assert agreement > 2 * known.groupby("genero").n_users.sum().max() / known.n_users.sum()
+        assert (games.community_games > 10).mean() > 0.9
 
 
 def test_recommendations_beat_popularity(spark, sample_dir):
-    sql = """
-        WITH ${forum_events}
-        SELECT DISTINCT usuario_id, appid, event_ts < DATE '2026-09-08' AS known FROM forum_events
-        WHERE usuario_id IS NOT NULL AND appid IS NOT NULL AND tipo_interaccion IS DISTINCT FROM 'reporte'
-    """
+    sql = read_sql("playtide.audience", "interactions_by_period")
     pairs = rows(run_sql(sample_dir, sql))
     known, later = ({(user, appid) for user, appid, early in pairs if early == side} for side in (True, False))
     users, popularity = {user for user, _ in known}, Counter(appid for _, appid in known)
@@ -187,14 +158,7 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 def test_degradation_warnings(spark, data_dir, sample_dir):
-    sql = """
-        WITH ${distinct_readings}
-        SELECT servidor_id, event_ts, cpu, event_ts >= DATE '2026-09-08' AS scored,
-               coalesce(bool_or(state = 'degradado') OVER (
-                   PARTITION BY servidor_id ORDER BY event_ts RANGE BETWEEN CURRENT ROW AND INTERVAL 60 SECOND FOLLOWING
-               ), false) AS truth
-        FROM distinct_readings QUALIFY state = 'online' AND cpu IS NOT NULL
-    """
+    sql = read_sql("playtide.models", "labelled_degradation_cases")
     cases, found = table(run_sql(data_dir, sql)), table(models.predict_server_degradation(spark, data_dir))
     scored = found.merge(cases[cases.scored], validate="1:1")
     assert len(found) == len(scored) == cases.scored.sum()
@@ -226,19 +190,7 @@ def test_degenerate_training_data_still_gives_probabilities(frame, examples):
 
 
 def test_forecasts(spark, data_dir, sample_dir):
-    sql = """
-        WITH ${game_events},
-        hourly AS (
-            SELECT appid, date_trunc('hour', event_ts) AS hour_start, count(*) AS n FROM game_events GROUP BY ALL
-        ),
-        games AS (
-            SELECT appid, count(*) / 192 AS flat, TIMESTAMP '2026-09-09' + to_hours(unnest(range(24))) AS hour_start
-            FROM game_events WHERE appid IS NOT NULL AND day BETWEEN '2026-09-01' AND '2026-09-08' GROUP BY appid
-        )
-        SELECT g.*, coalesce(a.n, 0) AS truth, coalesce(y.n, 0) AS yesterday
-        FROM games g LEFT JOIN hourly a USING (appid, hour_start)
-        LEFT JOIN hourly y ON y.appid = g.appid AND y.hour_start = g.hour_start - INTERVAL 1 DAY
-    """
+    sql = read_sql("playtide.models", "simple_forecasts")
     expected, found = table(run_sql(data_dir, sql)), table(models.forecast_game_activity(spark, data_dir))
     hours = found.merge(expected, validate="1:1")
     assert len(found) == len(hours) == len(expected)
@@ -263,12 +215,7 @@ def test_a_flood_of_copies_does_not_move_the_forecasts(spark, data_root):
 
 
 def test_critic_scores(spark, data_dir, sample_dir):
-    sql = """
-        SELECT juego_key, CASE WHEN metacritic_score BETWEEN 1 AND 100 THEN metacritic_score END AS known_score,
-               CASE WHEN known_score IS NULL THEN 'unrated' WHEN juego_key % 5 = 0 THEN 'holdout' ELSE 'train' END
-        FROM fact_juego_metricas WHERE juego_key IS NOT NULL
-        QUALIFY fact_id = max(fact_id) OVER (PARTITION BY juego_key)
-    """
+    sql = read_sql("playtide.models", "critic_score_roles")
     found = models.estimate_critic_score(spark, data_dir)
     assert rows(found, "juego_key", "known_score", "role") == rows(run_sql(data_dir, sql))
     games = table(found)
@@ -286,21 +233,15 @@ def test_critic_scores_ignore_the_held_out_games(spark, data_root):
 
 
 def test_segments(spark, data_dir, sample_dir):
-    sql = """
-        SELECT juego_key, fact_id, pct_pos_total AS a, ln(1 + price) AS b, ln(1 + average_playtime_forever) AS c,
-               ln(1 + num_reviews_total) AS d
-        FROM (FROM fact_juego_metricas QUALIFY fact_id = max(fact_id) OVER (PARTITION BY juego_key))
-        WHERE juego_key IS NOT NULL AND price >= 0 AND pct_pos_total >= 0 AND average_playtime_forever >= 0
-          AND num_reviews_total >= 0
-    """
+    sql, features = read_sql("playtide.models", "segment_features"), ["reception", "cost", "playtime", "reach"]
     expected, found = table(run_sql(data_dir, sql)), table(models.segment_games(spark, data_dir))
     games = found.merge(expected, validate="1:1")
     assert len(found) == len(games) == len(expected)
-    assert (games.groupby(list("abcd")).segment.nunique() == 1).all()
+    assert (games.groupby(features).segment.nunique() == 1).all()
     if data_dir != sample_dir:
         return
     assert set(games.segment) == set(range(8))
-    points = (games[list("abcd")] - games[list("abcd")].mean()) / games[list("abcd")].std(ddof=0)
+    points = (games[features] - games[features].mean()) / games[features].std(ddof=0)
     distances = ((points.to_numpy()[:, None] - points.groupby(games.segment).mean().to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == games.segment).mean() > 0.97
     assert distances[np.arange(len(games)), games.segment].sum() < 0.4 * (points**2).to_numpy().sum()

@@ -1,3 +1,5 @@
+"""Column functions and parsing steps. The malformed texts are made up for the tests."""
+
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
 

@@ -184,6 +184,27 @@ def test_compaction_splits_a_large_day_even_if_its_rows_are_copies(spark, config
     assert all(500 < size < 700 for (size,) in sizes)
 
 
+def test_a_poll_that_is_retried_after_compaction_repeats_nothing(spark, fragmented, config, stored):
+    deliver(config.source, GAME_EVENTS, [game_event(3, 1, "09 11:00")])
+    with dying_at(storage, "write_state"):
+        polling.poll_game_events(spark, config)
+    assert rows(fragmented.run(TODAY))[0] == (date(2026, 9, 9), True, 5, 2)
+    polling.poll_game_events(spark, config)
+    assert stored(GAME_EVENTS, "id") == [(1,)] * 4 + [(2,)] * 4 + [(3,)]
+
+
+def test_a_poll_that_grows_during_an_interrupted_compaction_loses_nothing(spark, fragmented, config, stored):
+    deliver(config.source, GAME_EVENTS, [game_event(3, 1, "09 11:00")])
+    with dying_at(storage, "write_state"):
+        polling.poll_game_events(spark, config)
+    with dying_at(compaction, "replace_day"):
+        fragmented.run(TODAY)
+    deliver(config.source, GAME_EVENTS, [game_event(4, 1, "09 11:00")])
+    polling.poll_game_events(spark, config)
+    fragmented.run(TODAY)
+    assert stored(GAME_EVENTS, "id") == [(1,)] * 4 + [(2,)] * 4 + [(3,), (4,)]
+
+
 def test_a_faulty_copy_never_replaces_a_day(fragmented, config):
     def lossy_write(df, *target):
         return write_daily(df.dropDuplicates(["id"]), *target)
@@ -224,10 +245,19 @@ def test_the_tap_shows_each_event_with_its_own_fields(spark, awkward_dir):
     assert found == expected
 
 
-def test_the_console_tap_takes_every_event(spark, config, awkward_dir):
+def test_the_console_tap_takes_every_event(spark, config):
     deliver(config.source, GAME_EVENTS, [game_event(id, 1, "10:00") for id in range(3)])
     query = StreamRun(config.state).start(debug_tap(stream_feed(spark, config.source, GAME_EVENTS), n=1))
     wait_for(query)
     assert sum(progress.numInputRows for progress in query.recentProgress) == 3
-    shown = Counter(json.loads(text).get("type") for text in values(steps.debug_tap(spark, awkward_dir)))
-    assert shown == Counter(values(run_sql(awkward_dir, "WITH ${all_events} SELECT type FROM all_events")))
+
+
+def test_console_documents_parse_back_to_their_events(spark, awkward_dir):
+    def identity(event: dict, event_ts: datetime) -> tuple:
+        names = ("type", "appid", "id", "object_id", "comentario", "num_linea", "ping_ms", "servidor_id")
+        return event_ts.replace(tzinfo=None), *(event.get(name) for name in names)
+
+    documents = map(json.loads, values(steps.debug_tap(spark, awkward_dir)))
+    shown = Counter(identity(document, datetime.fromisoformat(document["event_ts"])) for document in documents)
+    events = run_sql(awkward_dir, "WITH ${all_events} FROM all_events").to_pylist()
+    assert shown == Counter(identity(event, event["event_ts"]) for event in events)
