@@ -1,7 +1,7 @@
 """The command line: one command per job, for cron or any other scheduler to call."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -73,8 +73,11 @@ def build_parser() -> ArgumentParser:
     command("compact", "merge the small files of closed days").add_argument("dataset", choices=DATASETS)
     command("stream", "run a streaming job").add_argument("name", choices=STREAMS)
     command("flush", "publish the open windows of the stream `published`, once its input has ended for good")
-    query = command("query", "run a ready-made query over the source folder")
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
+    queries = ready_made_queries()
+    query = command("query", "run a ready-made query over the source folder; `query --help` lists them")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:32}{function.__doc__.splitlines()[0]}" for name, function in queries.items())
+    query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--to", help="a new folder for the result as Parquet (default: show the first rows)")
     return parser
 

@@ -25,10 +25,10 @@ class Config:
         summary_database: where a copy of the KPI summary is kept for tools that read SQL.
         zone: time zone of the feeds that write local times.
         window_minutes: look-back of the activity merge.
-        top_k: games that the merge keeps per feed; None keeps all.
+        top_k: games that the merge keeps per feed; None (`false` in a file) keeps all.
         max_age_minutes: age at which a dataset stops being fresh.
         fail_at: number of problems that fails the health check.
-        max_files_per_batch: bound on a streaming batch; None takes all waiting files.
+        max_files_per_batch: bound on a streaming batch; None (`false`) takes all waiting files.
     """
 
     source: str
@@ -49,12 +49,14 @@ def load_config(path: str) -> Config:
     """Read a TOML file. A section describes a `Database`; `$NAME` in its properties comes from the environment."""
     with open(path, "rb") as file:
         values = tomllib.load(file)
-    return Config(**{name: _database(value) if isinstance(value, dict) else value for name, value in values.items()})
+    return Config(**{name: _setting(value) for name, value in values.items()})
 
 
-def _database(section: dict) -> Database:
-    properties = {key: os.path.expandvars(text) for key, text in section.get("properties", {}).items()}
-    return Database(**section | {"properties": properties})
+def _setting(value: object) -> object:
+    if isinstance(value, dict):
+        properties = {key: os.path.expandvars(text) for key, text in value.get("properties", {}).items()}
+        return Database(**value | {"properties": properties})
+    return None if value is False else value
 
 
 def scratch_config(spark: SparkSession, data_dir: str, **settings) -> Config:

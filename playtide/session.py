@@ -15,13 +15,16 @@ from playtide import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these; they let time filters skip Parquet row groups, clear checkpoints that are no
-# longer needed and make plans quicker to build and to run again.
+# longer needed, make plans quicker to build and to run again, and keep streaming state off the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

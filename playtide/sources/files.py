@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playtide.functions.numbers import plain_number
 from playtide.schemas import DELIVERY_ROWS, SERVER_LOGS, TABLES, column_names
+from playtide.session import materialize
 from playtide.sources.tables import file_stream
 
 
@@ -63,11 +64,13 @@ def _in_file_order(located: DataFrame, name: str, restart_at: Sequence[str] = ()
     """Number records by file name and position.
 
     A task reads each block of a file in order, so a record's number is its place in the block plus the sizes
-    of the blocks before it. No file has to fit in one task.
+    of the blocks before it. No file has to fit in one task. The places are stored, since a second scan could
+    cut the files differently.
     """
     block = ["archivo", "_block"]
-    placed = located.withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(located.withColumn("_place", F.monotonically_increasing_id()))
     blocks = placed.groupBy(*block).agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
     before = F.sum("_size").over(Window.partitionBy(*restart_at).orderBy(*block)) - F.col("_size")
     shifts = blocks.select(*block, (before + 1 - F.col("_first")).alias("_shift"))
-    return placed.join(shifts, block).withColumn(name, F.col("_place") + F.col("_shift"))
+    # One row per block is no more than the list of blocks that Spark has already planned the scan with.
+    return placed.join(F.broadcast(shifts), block).withColumn(name, F.col("_place") + F.col("_shift"))

@@ -45,6 +45,12 @@ class StreamRun:
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(identified))
 
 
+def require_same_stream(earlier_batch: str | None, batch_id: str) -> None:
+    """Refuse to add to a table that a stream with another checkpoint has filled, which would count its input twice."""
+    if earlier_batch and earlier_batch.rpartition("-")[0] != batch_id.rpartition("-")[0]:
+        raise RuntimeError("the table was filled by another stream; restore that stream's state or use a new table")
+
+
 def scratch_run(spark: SparkSession) -> StreamRun:
     """A one-off run from the start of the input."""
     return StreamRun(scratch_folder(spark))

@@ -23,7 +23,7 @@ from playtide.operators.frames import stack
 from playtide.plans.catalog import Catalog, build_catalog
 from playtide.session import staged
 from playtide.sinks.tables import Table, ensure_table
-from playtide.streaming.runner import StreamRun
+from playtide.streaming.runner import StreamRun, require_same_stream
 
 WINDOW = 5 * MINUTE
 
@@ -87,6 +87,7 @@ def add_counts(table: Table, mentions: DataFrame, batch_id: str, length: timedel
         keys = stored.drop("n_events").columns
         return stored.unionByName(new).groupBy(*keys).agg(F.sum("n_events").alias("n_events"))
 
+    require_same_stream(table.version(), batch_id)
     table.merge(windowed_activity(mentions, length), added, batch_id)
 
 
@@ -112,6 +113,7 @@ def start_sliding_activity(
         return both.agg(*sums, F.max("last_ts").alias("last_ts"))
 
     def update(batch: DataFrame, batch_id: str) -> None:
+        require_same_stream(table.version(), batch_id)
         table.merge(sliding_activity(batch, length, slide), added, batch_id)
 
     return run.for_each_batch(game_mentions(streams), update)

@@ -4,9 +4,11 @@ import pytest
 
 from playtide.cli import main
 from playtide.config import load_config
+from playtide.definitions import ready_made_queries
+from playtide.plans.catalog import read_catalog
 from playtide.schemas import GAME_EVENTS, SERVER_LOGS
 from playtide.sources.daily import read_daily
-from tests.comparing import data_files
+from tests.comparing import data_files, rows
 from tests.tables import deliver, game_event, log_line, stock_warehouse
 
 
@@ -43,6 +45,24 @@ def test_a_day_of_commands(spark, config, run, tmp_path):
     assert run("check") == 1 and data_files(Path(config.output) / "quality_reports")
 
 
+def test_two_deliveries_from_files_to_the_warehouse(spark, config, run, tmp_path):
+    csv, metadata, warehouse = tmp_path / "games.csv", tmp_path / "games.json", str(tmp_path / "star")
+    metadata.write_text('{"appid": 7, "genres": ["Rol"]}')
+    for load, lines in (("build-star", "7,Uno,1.00"), ("merge-delivery", "7,Uno,2.00\n8,Dos,gratis")):
+        csv.write_text(f"appid,name,price\n{lines}\n")
+        assert [run("stage-delivery", str(csv), str(metadata)), run("audit-delivery"), run(load, warehouse)] == [0] * 3
+    assert rows(read_catalog(spark, warehouse).current("nombre_juego", "genero", "price")) == [(7, "Uno", "Rol", 2)]
+    assert rows(read_catalog(spark, warehouse).games, "appid") == [(7,), (8,)]
+    assert rows(spark.read.parquet(f"{config.output}/catalogo_quarantine"), "appid") == [(8,)]
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__.splitlines()[0] in shown for query in ready_made_queries().values())
+
+
 def test_database_credentials_come_from_the_environment(tmp_path, monkeypatch):
     # The address and the credentials are made up for the test.
     monkeypatch.setenv("WAREHOUSE_PASSWORD", "made-up")
@@ -52,6 +72,7 @@ def test_database_credentials_come_from_the_environment(tmp_path, monkeypatch):
         source = "in"
         output = "out"
         state = "state"
+        top_k = false
         [warehouse]
         url = "jdbc:postgresql://db.example/store"
         properties = { user = "reader", password = "$WAREHOUSE_PASSWORD" }
@@ -59,4 +80,4 @@ def test_database_credentials_come_from_the_environment(tmp_path, monkeypatch):
     )
     config = load_config(str(path))
     assert config.warehouse.properties == {"user": "reader", "password": "made-up"}
-    assert "made-up" not in repr(config)
+    assert "made-up" not in repr(config) and config.top_k is None

@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +147,15 @@ def test_csv_quoting(frame):
     assert {line: tuple(fields) for line, *fields in rows(parsed)} == cases
 
 
+def test_every_short_line_is_read_back_or_is_not_valid_csv(frame):
+    texts = ["".join(letters) for length in range(8) for letters in product('a,"', repeat=length)]
+    spellings = {'"' + text.replace('"', '""') + '"': text for text in texts if len(text) < 5}
+    spellings |= {text: text for text in texts if set(text) <= {"a"}}
+    written = {f"{a},{b}": (False, spellings[a] or None, spellings[b] or None) for a, b in product(spellings, repeat=2)}
+    parsed = parse_csv_lines(frame("linea string", [(text,) for text in texts]), ["first", "second"])
+    assert rows(parsed) == [(text, *written.get(text, (True, None, None))) for text in sorted(texts)]
+
+
 def test_csv_with_another_separator(frame):
     parsed = parse_csv_lines(frame("linea string", [('a,b|"c|d"',), ("e|f",)]), ["first", "second"], sep="|")
     assert rows(parsed, "first", "second") == [("a,b", "c|d"), ("e", "f")]

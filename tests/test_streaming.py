@@ -115,6 +115,13 @@ def test_a_late_event_corrects_its_window_and_no_other_day(step, config):
     assert data_files(f"{config.output}/windowed_activity/day=2026-09-10") == today
 
 
+def test_a_stream_that_lost_its_state_does_not_count_again(spark, step, config):
+    step("windows", GAME_EVENTS, [game_event(1, 1, "10:00")])
+    with pytest.raises(Exception, match="another stream"):
+        wait_for(start_stream(spark, replace(config, state=f"{config.state}-new"), "windows"))
+    assert step("windows", GAME_EVENTS, [], "n_events") == [(1,)]
+
+
 def test_a_running_stream_picks_up_the_catalog_and_replaces_a_corrected_window(spark, config):
     deliver(config.source, GENRES, [(1, "Action")])
     deliver(config.source, GAME_EVENTS, [game_event(1, 1, "10:00")])
