@@ -1,5 +1,9 @@
 """Column expressions. All run inside the JVM and ignore the session's time zone and ANSI mode."""
 
+from collections.abc import Callable
+from functools import cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +14,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once[R](build: Callable[..., R]) -> Callable[..., R]:
+    """Remember the expressions that `build` returns for plain arguments, as long as their Spark context lasts.
+
+    Building a long expression takes thousands of calls into the JVM, and a stream needs it for every batch.
+    """
+    for_context = cache(lambda context, *args: build(*args))
+    return wraps(build)(lambda *args: for_context(SparkContext.getOrCreate(), *args))
+
+
 def computed_once(value: ColumnOrName) -> Column:
     """A costly value as a column that later filters test instead of recomputing. Use one per `select`.
 

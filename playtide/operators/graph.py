@@ -1,12 +1,13 @@
 """Graph algorithms as joins and aggregates over edge tables. No node's neighbours are ever gathered."""
 
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import broadcast_or_salt, is_small, lookup
+from playtide.operators.joins import broadcast_or_salt, is_small, lookup, salt_hot_keys
 from playtide.session import cached, materialize, materialize_with, staged
 
 _LINKS_PER_TASK = 200_000
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         while not mergers or not edges.isEmpty():
             mergers.append(materialize(_lowest_within_two_hops(edges, seed=len(mergers))))
             # A checkpoint would keep the size estimate, whose digits multiply with each pass until planning stalls.
-            edges = passes.enter_context(staged(_contract(edges, mergers[-1])))
+            edges = passes.enter_context(staged(_merged_edges(edges, mergers[-1])))
     labels = mergers.pop()
     for merger in reversed(mergers):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
@@ -47,7 +48,7 @@ def _lowest_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
     return lookup(both_ways, within_one_hop, ["other"], "inner").groupBy("node").agg(lowest("component"))
 
 
-def _contract(edges: DataFrame, merger: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merger: DataFrame) -> DataFrame:
     """The distinct edges between different merged nodes."""
     for _ in ("node", "other"):
         relabelled = lookup(edges, merger, ["node"], "inner")
@@ -59,8 +60,8 @@ def _contract(edges: DataFrame, merger: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of every `node` after a fixed number of iterations; the scores add up to 1.
 
-    `edges` has one row per `source` and `target` with a positive `weight`. A node without outgoing edges
-    spreads its score evenly over all nodes.
+    `edges` has one row per `source` and `target`, typed like `node`, with a positive `weight`. A node
+    without outgoing edges spreads its score evenly over all nodes.
     """
     received, size = materialize_with(nodes.select("node", F.lit(0.0).alias("received")), F.count("*"))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
@@ -70,18 +71,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # An empty edge from each node to itself keeps the nodes that nobody points to.
     loops = received.select(F.col("node").alias("source"), "node", F.lit(0.0).alias("share"))
     all_links, n_links = materialize_with(shares.unionByName(loops), F.count("*"))
-    # The links stay in place: by target if the scores can be broadcast to them, and otherwise by source.
-    small = is_small(received)
     passed_on = 0.0
-    with cached(all_links.repartition(n_links // _LINKS_PER_TASK + 1, "node" if small else "source")) as links:
+    with _pinned(all_links, n_links // _LINKS_PER_TASK + 1, is_small(received)) as along_links:
         for _ in range(iterations if size else 0):
-            scores = received.select(F.col("node").alias("source"), _score(passed_on, size, damping))
-            flow = links.join(F.broadcast(scores) if small else scores, "source").groupBy("node")
-            sums = flow.agg(F.sum(F.col("share") * F.col("score")).alias("received"))
+            flow = along_links(received.select(F.col("node").alias("source"), _score(passed_on, size, damping)))
+            sums = flow.groupBy("node").agg(F.sum(F.col("share") * F.col("score")).alias("received"))
             received, passed_on = materialize_with(sums, F.sum("received"))
     return received.select("node", _score(passed_on, size or 1, damping))
 
 
+@contextmanager
+def _pinned(links: DataFrame, tasks: int, few_nodes: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function that joins scores to the links by `source` without shuffling the links again."""
+    if few_nodes:
+        with cached(links.repartition(tasks, "node")) as by_target:
+            yield lambda scores: by_target.join(F.broadcast(scores), "source")
+    else:
+        salt, key = salt_hot_keys(links, ["source"], by=["node"]), ["source", "_salt"]
+        with cached(salt.spread(links).repartition(tasks, *key)) as by_source:
+            yield lambda scores: by_source.join(salt.replicate(scores), key)
+
+
 def _score(passed_on: float, size: int, damping: float) -> Column:
     """What did not travel along an edge is shared equally, which covers both teleporting and dead ends."""
     return (F.col("received") * damping + (1 - damping * passed_on) / size).alias("score")

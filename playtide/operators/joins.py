@@ -40,6 +40,14 @@ class Salt(NamedTuple):
     ways: Column
     by: Sequence[str]
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row one `_salt` of its key."""
+        return rows.withColumn("_salt", F.pmod(F.xxhash64(*self.by), self.ways))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every `_salt` of its key."""
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.ways - 1)))
+
 
 def salt_hot_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Salt:
     """Find the hot keys in one pass without a shuffle, to spread each over all partitions in a `lookup`.
@@ -65,8 +73,7 @@ def lookup(
     if salt:
         if rows.select(*keys).dtypes != table.select(*keys).dtypes:
             raise TypeError(f"{keys} must have the same types on both sides, or their hashes would differ")
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt.by), salt.ways))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt.ways - 1)))
+        rows, table = salt.spread(rows), salt.replicate(table)
     for name in keys:
         table = table.where(F.isnotnull(name))
     packed = table.withColumn("_key", F.struct(*key)).drop(*key)

@@ -1,12 +1,11 @@
 """The steps that turn raw records into events. All are row-wise, so they serve batches and streams alike."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.functions import computed_once
+from playtide.functions import built_once, computed_once
 from playtide.functions.numbers import plain_number
 from playtide.functions.text import csv_fields, csv_value
 from playtide.functions.time import (
@@ -80,20 +79,19 @@ def _with_event_time(df: DataFrame, stated: Column, fallback: str) -> DataFrame:
     return df.withColumn("_stated", stated).withColumns(_envelope_expressions(fallback)).drop("_stated")
 
 
-# Building these expressions takes thousands of calls into the JVM, and a stream needs them for every batch.
-_number_expression = cache(plain_number)
-_local_time_expression = cache(parse_local_time)
-_iso_time_expression = cache(parse_iso_time)
+_number_expression = built_once(plain_number)
+_local_time_expression = built_once(parse_local_time)
+_iso_time_expression = built_once(parse_iso_time)
 
 
-@cache
+@built_once
 def _csv_expressions(columns: tuple[str, ...], sep: str, line: str) -> tuple[Column, Column, dict[str, Column]]:
     record = F.when(F.array_size("_fields") == len(columns), F.col("_fields"))
     values = {name: csv_value(F.get("_fields", place)) for place, name in enumerate(columns)}
     return computed_once(csv_fields(line, sep)), record, {"corrupt": F.isnull("_fields"), **values}
 
 
-@cache
+@built_once
 def _envelope_expressions(fallback: str) -> dict[str, Column]:
     event_ts = F.coalesce("_stated", fallback)
     return {"event_ts": event_ts, "ts_parse_failed": F.isnull("_stated"), "day": utc_day(event_ts)}

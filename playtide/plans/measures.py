@@ -4,12 +4,10 @@ Facts are first reduced to sums and counts per surrogate key. Joins and regroupi
 instead of the facts, and a hot key has shrunk to one row before it meets a dimension.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.functions import ColumnOrName
+from playtide.functions import ColumnOrName, built_once
 from playtide.functions.numbers import rounded_ratio
 from playtide.operators.joins import join_dimension
 
@@ -31,7 +29,7 @@ def fact_sums(facts: DataFrame, *by: ColumnOrName) -> DataFrame:
     return facts.groupBy(*by).agg(*parts)
 
 
-@cache
+@built_once
 def kpi_measures() -> tuple[Column, ...]:
     """Aggregates over `fact_sums` rows: the number of facts and the three exact, rounded means."""
     means = [
