@@ -11,23 +11,27 @@ SKETCH_BITS = 14
 
 
 def activity_by_country(game_events: DataFrame) -> DataFrame:
-    """Per day and country, ignoring case and padding: events by kind, addresses, leading game and share of the day."""
-    events = game_events.withColumn("pais", F.nullif(F.lower(F.trim("pais")), F.lit("")))
-    group = ["day", "pais"]
-    kinds = {f"n_{action}": F.col("evento") == action for action in GAME_ACTIONS}
-    kinds["n_other"] = ~F.col("evento").isin(*GAME_ACTIONS).eqNullSafe(True)
-    per_game = events.groupBy(*group, "appid").agg(
-        F.count("*").alias("n_events"), *[F.count_if(test).alias(name) for name, test in kinds.items()]
+    """Per day and country, ignoring case and padding: events by kind, addresses, leading game and share of the day.
+
+    One pass counts the events three ways: by kind, by game and by address. Each figure then reads the counts
+    in which its column is set.
+    """
+    group, details = ["day", "pais"], ["evento", "appid", "ip_origen"]
+    counts = (
+        game_events.withColumn("pais", F.nullif(F.lower(F.trim("pais")), F.lit("")))
+        .groupingSets([[*group, detail] for detail in details], *group, *details)
+        .agg(F.count("*").alias("n"), (F.grouping("evento") == 0).alias("by_kind"))
     )
-    leader = F.min(F.when(F.isnotnull("appid"), F.struct(-F.col("n_events"), "appid")))["appid"]
-    countries = per_game.groupBy(*group).agg(
-        *[F.sum(name).alias(name) for name in ("n_events", *kinds)], leader.alias("top_appid")
+    kinds = {f"n_{action}": F.col("evento") == action for action in GAME_ACTIONS}
+    kinds["n_other"] = F.col("by_kind") & ~F.col("evento").isin(*GAME_ACTIONS).eqNullSafe(True)
+    countries = counts.groupBy(*group).agg(
+        *[sum_where(test, "n").alias(name) for name, test in kinds.items()],
+        F.count("ip_origen").alias("n_addresses"),
+        F.min(F.when(F.isnotnull("appid"), F.struct(-F.col("n"), "appid")))["appid"].alias("top_appid"),
+        sum_where(F.col("by_kind"), "n").alias("n_events"),
     )
-    addresses = events.groupBy(*group).agg(F.count_distinct("ip_origen").alias("n_addresses"))
     share = F.col("n_events") / F.sum("n_events").over(Window.partitionBy("day"))
-    return join_null_safe(countries, addresses, group).select(
-        *group, *kinds, "n_addresses", "top_appid", share.alias("share")
-    )
+    return countries.withColumn("share", share).drop("n_events")
 
 
 def unique_visitors(game_events: DataFrame) -> DataFrame:
@@ -40,13 +44,8 @@ def unique_visitors(game_events: DataFrame) -> DataFrame:
         .groupBy("appid", "day")
         .agg(F.count("*").alias("n_events"), F.hll_sketch_agg("ip_origen", SKETCH_BITS).alias("addresses"))
     )
-    level = F.when(F.grouping("day") == 1, "game").when(F.grouping("appid") == 1, "day").otherwise("game_day")
-    return (
-        sketches.groupingSets([["appid", "day"], ["appid"], ["day"]], "appid", "day")
-        .agg(
-            level.alias("level"),
-            F.sum("n_events").alias("n_events"),
-            F.hll_sketch_estimate(F.hll_union_agg("addresses")).alias("approx_addresses"),
-        )
-        .select("level", "appid", "day", "n_events", "approx_addresses")
+    unions = F.sum("n_events").alias("n_events"), F.hll_union_agg("addresses").alias("addresses")
+    wider = {level: sketches.groupBy(key).agg(*unions) for level, key in (("game", "appid"), ("day", "day"))}
+    return stack({"game_day": sketches, **wider}, label="level").select(
+        "level", "appid", "day", "n_events", F.hll_sketch_estimate("addresses").alias("approx_addresses")
     )

@@ -18,19 +18,20 @@ from playtide.operators.timeline import SLICE
 
 @dataclass(frozen=True)
 class Runs:
-    """Runs of readings with an equal `state` (null equals null), each at most `gap` after the one before.
+    """Runs of readings with an equal `state` (null equals null).
 
     A run has `start_ts`, `end_ts`, `n_readings`, `next_ts` (the key's next reading, if known) and `edge`
     (whether readings outside the stretch seen so far could change it).
 
     Attributes:
+        gap: the longest pause within a run; by default there is no limit.
         maxima: columns whose greatest value each run keeps.
         head: how many of each run's first reading times to keep in the list `head`.
     """
 
     keys: Sequence[str]
     state: str
-    gap: timedelta
+    gap: timedelta | None = None
     maxima: Sequence[str] = ()
     head: int = 0
 
@@ -97,7 +98,8 @@ class Runs:
 
     def _follows(self, earlier: str, later: str, in_order: WindowSpec) -> Column:
         same_state = F.col(self.state).eqNullSafe(F.lag(self.state).over(in_order))
-        return same_state & (micros_between(F.lag(earlier).over(in_order), later) <= micros(self.gap))
+        pause = micros_between(F.lag(earlier).over(in_order), later)
+        return same_state & (pause.isNotNull() if self.gap is None else pause <= micros(self.gap))
 
     def _extras(self, head: Column) -> list[Column]:
         peaks = [F.max(name).alias(name) for name in self.maxima]

@@ -26,7 +26,7 @@ _DOCUMENT_SCHEMA = (
     "object_id string, appid bigint, tipo_interaccion string, usuario_id bigint, comentario string, "
     "arrival_ts timestamp, event_ts timestamp"
 )
-_SESSION_SCHEMA = (
+SESSION_SCHEMA = (
     "usuario_id bigint, session_start timestamp, session_end timestamp, n_events bigint, n_games bigint, "
     "n_written bigint, day date"
 )
@@ -35,7 +35,7 @@ _SESSION_GAME_SCHEMA = (
 )
 _SIGNALS = "signals"
 _SIGNAL_SCHEMA = "appid bigint, event_ts timestamp, object_id string, n_failures bigint"
-_MATCH_SCHEMA = (
+MATCH_SCHEMA = (
     "object_id string, appid bigint, report_ts timestamp, n_failures bigint, last_failure_ts timestamp, day date"
 )
 
@@ -66,12 +66,8 @@ def start_dedup(forum: DataFrame, root: str, run: StreamRun) -> StreamingQuery:
     return run.for_each_batch(forum.select(*column_names(_DOCUMENT_SCHEMA), "day"), append_new)
 
 
-def sessions_table(spark: SparkSession, root: str) -> Table:
-    return ensure_table(spark, f"{root}/forum_sessions", _SESSION_SCHEMA, "day")
-
-
 def start_sessions(forum: DataFrame, table: Table, run: StreamRun, gap: timedelta = 30 * MINUTE) -> StreamingQuery:
-    """Keep `sessions_table` up to date. A late event may extend a session or join two, however old they are.
+    """Maintain a table of `SESSION_SCHEMA`. A late event may extend a session or join two, however old.
 
     The state has one row per session and game, which keeps the distinct games exact when sessions join. Both
     tables file a session under the day of its end.
@@ -117,10 +113,6 @@ def _days_within_reach(state: Table, pieces: DataFrame, gap: timedelta) -> set[s
     return {*own, *state.partitions_of(near)}
 
 
-def matches_table(spark: SparkSession, root: str) -> Table:
-    return ensure_table(spark, f"{root}/reports_after_errors", _MATCH_SCHEMA, "day")
-
-
 def match_reports(signals: DataFrame, within: timedelta) -> DataFrame:
     """Each distinct report with its game's failures in the `within` up to it, without pairing the two."""
     instant = ["day", "appid", "event_ts"]
@@ -135,7 +127,7 @@ def match_reports(signals: DataFrame, within: timedelta) -> DataFrame:
 def start_report_matching(
     forum: DataFrame, logs: DataFrame, table: Table, run: StreamRun, within: timedelta = 5 * MINUTE
 ) -> StreamingQuery:
-    """Keep `matches_table` up to date, whichever feed comes first and however late.
+    """Maintain a table of `MATCH_SCHEMA`, whichever feed comes first and however late.
 
     Reports and failure counts are logged by day, a failure also under the next day if it can match there.
     Each day is then complete in itself, and a batch recomputes only the days that it touches.

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from playtide.session import staged
 from playtide.sinks.tables import Table, ensure_table
 from playtide.streaming.runner import StreamRun
 
-_KPI_SCHEMA = (
+KPI_SCHEMA = (
     "categoria string, total_juegos bigint, precio_promedio decimal(10,2), pct_pos_promedio decimal(12,2), "
     "avg_playtime_promedio int"
 )
@@ -29,10 +29,6 @@ _TOTALS_SCHEMA = (
 )
 
 
-def kpi_table(spark: SparkSession, root: str) -> Table:
-    return ensure_table(spark, f"{root}/current_kpis", _KPI_SCHEMA)
-
-
 def replacements(facts: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per game that `facts` moves forward: its `new` fact, and the `old` one among the accepted, if any."""
     earlier = current_facts(accepted.join(facts, "juego_key", "left_semi"))
@@ -53,7 +49,7 @@ def apply_replacements(totals: DataFrame, changes: DataFrame) -> DataFrame:
 def start_current_kpis(
     facts: DataFrame, load_genres: Callable[[], DataFrame], table: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Keep `kpi_table` up to date, in whatever order the facts come.
+    """Maintain a table of `KPI_SCHEMA`, in whatever order the facts come.
 
     A batch writes only its own accepted facts and one row of sums per genre, never the whole set of games.
     """

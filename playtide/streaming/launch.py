@@ -1,31 +1,32 @@
-"""Starting any streaming job by name, with its locations taken from the configuration."""
+"""Starting any streaming job and reading its table by name, with all locations taken from the configuration."""
 
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtide.config import Config
 from playtide.plans.catalog import read_catalog
 from playtide.schemas import FACTS, FORUM_EVENTS, GENRES, SENSOR_READINGS, SERVER_LOGS
+from playtide.sinks.tables import Table, ensure_table
 from playtide.sources.events import stream_feed, stream_feeds
 from playtide.sources.tables import read_table, stream_table
 from playtide.streaming import final_windows, forum, kpis, servers, windows
 from playtide.streaming.runner import StreamRun
 
-STREAMS = (
-    "windows",
-    "sliding",
-    "published",
-    "enriched",
-    "documents",
-    "sessions",
-    "reports",
-    "status",
-    "alerts",
-    "kpis",
-)
+# The streams that update a table in place: its folder, its schema and its partition column.
+_TABLES = {
+    "windows": ("windowed_activity", windows.COUNT_SCHEMA, "day"),
+    "sliding": ("sliding_activity", windows.SLIDING_SCHEMA, "day"),
+    "enriched": ("enriched_windows", windows.ENRICHED_SCHEMA, "day"),
+    "sessions": ("forum_sessions", forum.SESSION_SCHEMA, "day"),
+    "reports": ("reports_after_errors", forum.MATCH_SCHEMA, "day"),
+    "status": ("server_status", servers.STATUS_SCHEMA, "bucket"),
+    "alerts": ("degradation_alerts", servers.ALERT_SCHEMA, "day"),
+    "kpis": ("current_kpis", kpis.KPI_SCHEMA, None),
+}
+STREAMS = (*_TABLES, "published", "documents")
 
 
 def stream_run(config: Config, name: str, every: timedelta | None = None) -> StreamRun:
@@ -38,35 +39,49 @@ def publisher(spark: SparkSession, config: Config, every: timedelta | None = Non
 
 
 def start_stream(spark: SparkSession, config: Config, name: str, every: timedelta | None = None) -> StreamingQuery:
-    """Start or resume one of `STREAMS`. Its table goes under the output folder."""
-    run, root = stream_run(config, name, every), config.output
+    """Start or resume one of `STREAMS`."""
+    run = stream_run(config, name, every)
     feed = partial(stream_feed, spark, config.source, zone=config.zone, max_files=config.max_files_per_batch)
     players = partial(stream_feeds, spark, config.source, zone=config.zone)
+
+    def table() -> Table:
+        folder, schema, partition_by = _TABLES[name]
+        return ensure_table(spark, f"{config.output}/{folder}", schema, partition_by)
+
     match name:
         case "windows":
-            return windows.start_windowed_activity(players(), windows.counts_table(spark, root), run)
+            return windows.start_windowed_activity(players(), table(), run)
         case "sliding":
-            return windows.start_sliding_activity(players(), windows.sliding_table(spark, root), run)
-        case "published":
-            return publisher(spark, config, every).start(players())
+            return windows.start_sliding_activity(players(), table(), run)
         case "enriched":
-            catalog, table = partial(read_catalog, spark, config.warehouse), windows.enriched_table(spark, root)
-            return windows.start_enriched_activity(players(), catalog, table, run, config.top_k)
-        case "documents":
-            return forum.start_dedup(feed(FORUM_EVENTS), root, run)
+            catalog = partial(read_catalog, spark, config.warehouse)
+            return windows.start_enriched_activity(players(), catalog, table(), run, config.top_k)
         case "sessions":
-            return forum.start_sessions(feed(FORUM_EVENTS), forum.sessions_table(spark, root), run)
+            return forum.start_sessions(feed(FORUM_EVENTS), table(), run)
         case "reports":
-            table = forum.matches_table(spark, root)
-            return forum.start_report_matching(feed(FORUM_EVENTS), feed(SERVER_LOGS), table, run)
+            return forum.start_report_matching(feed(FORUM_EVENTS), feed(SERVER_LOGS), table(), run)
         case "status":
-            return servers.start_server_status(feed(SENSOR_READINGS), servers.status_table(spark, root), run)
+            return servers.start_server_status(feed(SENSOR_READINGS), table(), run)
         case "alerts":
-            return servers.start_degradation_alerts(feed(SENSOR_READINGS), servers.alerts_table(spark, root), run)
+            return servers.start_degradation_alerts(feed(SENSOR_READINGS), table(), run)
         case "kpis":
             if not isinstance(config.warehouse, str):
                 raise ValueError("facts can be streamed from a folder, but not from a database")
             facts = stream_table(spark, config.warehouse, FACTS, config.max_files_per_batch)
-            genres = partial(read_table, spark, config.warehouse, GENRES)
-            return kpis.start_current_kpis(facts, genres, kpis.kpi_table(spark, root), run)
+            return kpis.start_current_kpis(facts, partial(read_table, spark, config.warehouse, GENRES), table(), run)
+        case "published":
+            return publisher(spark, config, every).start(players())
+        case "documents":
+            return forum.start_dedup(feed(FORUM_EVENTS), config.output, run)
     raise ValueError(f"unknown stream {name!r}; choose from {STREAMS}")
+
+
+def stream_output(spark: SparkSession, config: Config, name: str) -> DataFrame:
+    """What one of `STREAMS` has stored so far, without the columns that only serve its layout."""
+    if name == "published":
+        return publisher(spark, config).published().drop("day", "batch_id")
+    if name == "documents":
+        return forum.stored_documents(spark, config.output).drop("batch_id")
+    folder, schema, partition_by = _TABLES[name]
+    stored = Table(spark, f"{config.output}/{folder}", schema, partition_by).read()
+    return stored.drop(partition_by) if partition_by else stored

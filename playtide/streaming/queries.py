@@ -3,88 +3,67 @@
 Each streams its tables to their end into a scratch folder and returns the table that the job maintains.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide.plans.catalog import read_catalog
-from playtide.schemas import FACTS, FORUM_EVENTS, GENRES, SENSOR_READINGS, SERVER_LOGS
-from playtide.session import scratch_folder
-from playtide.sources.events import stream_feed, stream_feeds
-from playtide.sources.tables import read_table, stream_table
-from playtide.streaming import final_windows, forum, kpis, servers, windows
-from playtide.streaming.runner import scratch_run, wait_for
+from playtide.config import scratch_config
+from playtide.streaming.launch import publisher, start_stream, stream_output
+from playtide.streaming.runner import wait_for
+
+
+def _run_to_end(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
+    # A finished table's files need not be in order of arrival, so they are taken together.
+    config = scratch_config(spark, data_dir, max_files_per_batch=None)
+    wait_for(start_stream(spark, config, stream))
+    if stream == "published":
+        publisher(spark, config).flush()
+    return stream_output(spark, config, stream)
 
 
 def stream_windowed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per game and feed in five-minute windows."""
-    table = windows.counts_table(spark, scratch_folder(spark))
-    wait_for(windows.start_windowed_activity(stream_feeds(spark, data_dir), table, scratch_run(spark)))
-    return table.read().drop("day")
+    return _run_to_end(spark, data_dir, "windows")
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's activity over 15 minutes, every 5, with both feeds side by side."""
-    table = windows.sliding_table(spark, scratch_folder(spark))
-    wait_for(windows.start_sliding_activity(stream_feeds(spark, data_dir), table, scratch_run(spark)))
-    return table.read().drop("day")
+    return _run_to_end(spark, data_dir, "sliding")
 
 
 def stream_activity_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute counts as published a minute after each window's end, without the events that came later."""
-    publisher = final_windows.DeadlinePublisher(spark, scratch_folder(spark), scratch_run(spark))
-    wait_for(publisher.start(stream_feeds(spark, data_dir)))
-    publisher.flush()
-    return publisher.published().select("window_start", "dataset", "appid", "n_events")
+    return _run_to_end(spark, data_dir, "published").drop("window_end")
 
 
 def stream_enriched_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's busiest games, with the catalog as it stood when the window ended."""
-    table = windows.enriched_table(spark, scratch_folder(spark))
-    load_catalog = partial(read_catalog, spark, data_dir)
-    wait_for(windows.start_enriched_activity(stream_feeds(spark, data_dir), load_catalog, table, scratch_run(spark)))
-    return table.read().drop("day")
+    return _run_to_end(spark, data_dir, "enriched")
 
 
 def stream_forum_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forum document exactly once, from its first delivery."""
-    root = scratch_folder(spark)
-    wait_for(forum.start_dedup(stream_feed(spark, data_dir, FORUM_EVENTS), root, scratch_run(spark)))
-    return forum.stored_documents(spark, root).drop("batch_id")
+    return _run_to_end(spark, data_dir, "documents")
 
 
 def stream_forum_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forum user's visits."""
-    table = forum.sessions_table(spark, scratch_folder(spark))
-    wait_for(forum.start_sessions(stream_feed(spark, data_dir, FORUM_EVENTS), table, scratch_run(spark)))
-    return table.read().drop("day")
+    return _run_to_end(spark, data_dir, "sessions")
 
 
 def stream_reports_after_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forum report with the server failures of its game in the five minutes before."""
-    table = forum.matches_table(spark, scratch_folder(spark))
-    streams = stream_feeds(spark, data_dir, [FORUM_EVENTS, SERVER_LOGS])
-    wait_for(forum.start_report_matching(*streams.values(), table, scratch_run(spark)))
-    return table.read().drop("day")
+    return _run_to_end(spark, data_dir, "reports")
 
 
 def stream_server_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every server's latest reading and running totals."""
-    table = servers.status_table(spark, scratch_folder(spark))
-    wait_for(servers.start_server_status(stream_feed(spark, data_dir, SENSOR_READINGS), table, scratch_run(spark)))
-    return table.read().drop("bucket")
+    return _run_to_end(spark, data_dir, "status")
 
 
 def stream_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per run of three or more degraded readings."""
-    table = servers.alerts_table(spark, scratch_folder(spark))
-    wait_for(servers.start_degradation_alerts(stream_feed(spark, data_dir, SENSOR_READINGS), table, scratch_run(spark)))
-    return table.read().drop("day")
+    return _run_to_end(spark, data_dir, "alerts")
 
 
 def stream_current_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre KPIs over each game's newest fact."""
-    table = kpis.kpi_table(spark, scratch_folder(spark))
-    load_genres = partial(read_table, spark, data_dir, GENRES)
-    wait_for(kpis.start_current_kpis(stream_table(spark, data_dir, FACTS), load_genres, table, scratch_run(spark)))
-    return table.read()
+    return _run_to_end(spark, data_dir, "kpis")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from playtide.sources.daily import read_days
 from playtide.streaming.runner import StreamRun
 
 _LATEST = ("appid", "estado_servidor", "jugadores_activos", "uso_cpu_pct", "latencia_ms")
-_STATUS_SCHEMA = (
+STATUS_SCHEMA = (
     "servidor_id string, last_ts timestamp, appid bigint, estado_servidor string, jugadores_activos int, "
     "uso_cpu_pct double, latencia_ms int, n_readings bigint, last_online_ts timestamp, bucket int"
 )
@@ -26,16 +26,12 @@ _RUN_SCHEMA = (
     "servidor_id string, degraded boolean, start_ts timestamp, end_ts timestamp, n_readings bigint, "
     "next_ts timestamp, edge boolean, head array<timestamp>, day date"
 )
-_ALERT_SCHEMA = (
+ALERT_SCHEMA = (
     "servidor_id string, started_ts timestamp, alert_ts timestamp, n_readings bigint, closed_ts timestamp, "
     "outcome string, day date"
 )
 
 
-def status_table(spark: SparkSession, root: str) -> Table:
-    return ensure_table(spark, f"{root}/server_status", _STATUS_SCHEMA, "bucket")
-
-
 def server_status(readings: DataFrame) -> DataFrame:
     """Each server's latest reading and totals. Only maxima and counts, so the order of readings is irrelevant."""
     latest = F.max(F.struct(F.col("event_ts").alias("last_ts"), *_LATEST))
@@ -48,7 +44,7 @@ def server_status(readings: DataFrame) -> DataFrame:
 
 
 def start_server_status(readings: DataFrame, table: Table, run: StreamRun, buckets: int = 8) -> StreamingQuery:
-    """Keep `status_table` up to date. Spark's state store holds one row per server.
+    """Maintain a table of `STATUS_SCHEMA`. Spark's state store holds one row per server.
 
     `buckets` is the number of the table's partitions and must stay the same for its life.
     """
@@ -60,10 +56,6 @@ def start_server_status(readings: DataFrame, table: Table, run: StreamRun, bucke
     return run.for_each_batch(status, update, output_mode="update")
 
 
-def alerts_table(spark: SparkSession, root: str) -> Table:
-    return ensure_table(spark, f"{root}/degradation_alerts", _ALERT_SCHEMA, "day")
-
-
 def alerts_of(runs: DataFrame, threshold: int) -> DataFrame:
     """One alert per degraded run of at least `threshold` readings, raised at the reading that reaches it."""
     return runs.where(F.col("degraded") & (F.col("n_readings") >= threshold)).select(
@@ -78,7 +70,7 @@ def alerts_of(runs: DataFrame, threshold: int) -> DataFrame:
 
 
 def start_degradation_alerts(readings: DataFrame, table: Table, run: StreamRun, threshold: int = 3) -> StreamingQuery:
-    """Keep `alerts_table` up to date, in whatever order the readings come.
+    """Maintain a table of `ALERT_SCHEMA`, in whatever order the readings come.
 
     A late reading can split or join runs, so the readings' times and states are logged. A batch finds the runs
     of the days that it touches again, and joins them to other days through each day's first and last run.

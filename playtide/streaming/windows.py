@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,26 +28,18 @@ from playtide.streaming.runner import StreamRun, require_same_stream
 WINDOW = 5 * MINUTE
 
 COUNT_COLUMNS = "window_start timestamp, window_end timestamp, dataset string, appid bigint, n_events bigint"
-SLIDING_COLUMNS = (
-    "window_start timestamp, window_end timestamp, appid bigint, game_events bigint, forum_events bigint, "
-    "last_ts timestamp"
-)
 ENRICHED_COLUMNS = (
     "window_end timestamp, appid bigint, eventos_mysql_ultimos_min bigint, eventos_foro_ultimos_min bigint, "
     "nombre_juego string, genero string, price double, metacritic_score int, pct_pos_total int"
 )
 
-
-def counts_table(spark: SparkSession, root: str) -> Table:
-    return ensure_table(spark, f"{root}/windowed_activity", f"{COUNT_COLUMNS}, day date", "day")
-
-
-def sliding_table(spark: SparkSession, root: str) -> Table:
-    return ensure_table(spark, f"{root}/sliding_activity", f"{SLIDING_COLUMNS}, day date", "day")
-
-
-def enriched_table(spark: SparkSession, root: str) -> Table:
-    return ensure_table(spark, f"{root}/enriched_windows", f"{ENRICHED_COLUMNS}, day date", "day")
+# The tables file a window under the day of its start.
+COUNT_SCHEMA = f"{COUNT_COLUMNS}, day date"
+ENRICHED_SCHEMA = f"{ENRICHED_COLUMNS}, day date"
+SLIDING_SCHEMA = (
+    "window_start timestamp, window_end timestamp, appid bigint, game_events bigint, forum_events bigint, "
+    "last_ts timestamp, day date"
+)
 
 
 def game_mentions(events: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,7 +86,7 @@ def add_counts(table: Table, mentions: DataFrame, batch_id: str, length: timedel
 def start_windowed_activity(
     streams: Mapping[str, DataFrame], table: Table, run: StreamRun, length: timedelta = WINDOW
 ) -> StreamingQuery:
-    """Keep `counts_table` up to date."""
+    """Maintain a table of `COUNT_SCHEMA`."""
     return run.for_each_batch(game_mentions(streams), partial(add_counts, table, length=length))
 
 
@@ -105,7 +97,7 @@ def start_sliding_activity(
     length: timedelta = 3 * WINDOW,
     slide: timedelta = WINDOW,
 ) -> StreamingQuery:
-    """Keep `sliding_table` up to date."""
+    """Maintain a table of `SLIDING_SCHEMA`."""
 
     def added(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in FEED_COUNTERS.values()]
@@ -152,12 +144,12 @@ def start_enriched_activity(
     k: int | None = 100,
     length: timedelta = WINDOW,
 ) -> StreamingQuery:
-    """Keep `enriched_table` up to date: the activity merge, run continuously.
+    """Maintain a table of `ENRICHED_SCHEMA`: the activity merge, run continuously.
 
     A late event can lift any game into a window's top `k`, so the full counts are kept with the stream's
     state and the touched days are ranked again. The catalog is loaded anew for every batch.
     """
-    counts = counts_table(table.spark, run.state)
+    counts = ensure_table(table.spark, f"{run.state}/counts", COUNT_SCHEMA, "day")
 
     def update(batch: DataFrame, batch_id: str) -> None:
         add_counts(counts, batch, batch_id, length)

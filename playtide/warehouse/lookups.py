@@ -7,7 +7,8 @@ from playtide.config import Config
 from playtide.operators.frames import stack
 from playtide.operators.graph import connected_components
 from playtide.operators.joins import lookup
-from playtide.operators.ranking import one_row_per_key
+from playtide.operators.ranking import number_rows, one_row_per_key
+from playtide.operators.runs import Runs
 from playtide.plans.catalog import Catalog, build_catalog, game_facts, read_catalog
 from playtide.schemas import DATES, DEVELOPERS, PUBLISHERS
 from playtide.session import materialize
@@ -45,29 +46,47 @@ def refresh_game_catalog(spark: SparkSession, config: Config) -> DataFrame:
     return replace_table(flattened, f"{config.output}/{GAME_CATALOG}")
 
 
-def price_history(games: DataFrame, facts: DataFrame) -> DataFrame:
+def price_history(games: DataFrame, facts: DataFrame, max_loads_per_task: int = 100_000) -> DataFrame:
     """Each appid's periods of one price, where null is a price like any other.
 
-    Only a load's highest fact counts, so the window sees one row per warehouse load, however many facts a game has.
+    Only a load's highest fact counts, so a game has no more rows than the warehouse has loads. If even those
+    could be too many for one task, the periods are found in time slices instead of a plain window.
     """
-    by_load = Window.partitionBy("appid").orderBy("load_ts")
     prices = game_facts(games, facts).select("appid", "load_ts", "fact_id", "price")
-    loads = one_row_per_key(prices, ["appid", "load_ts"], "fact_id").withColumns(
+    loads = one_row_per_key(prices, ["appid", "load_ts"], "fact_id")
+    few_loads = facts.select("load_ts").distinct().count() <= max_loads_per_task
+    periods = _periods_by_window(loads) if few_loads else _periods_by_slices(loads)
+    return periods.select(
+        "appid",
+        F.col("version").cast("int"),
+        "price",
+        F.col("start_ts").alias("valid_from"),
+        F.col("next_ts").alias("valid_to"),
+        F.isnull("next_ts").alias("is_current"),
+        F.col("n_readings").alias("n_loads"),
+    )
+
+
+def _periods_by_slices(loads: DataFrame) -> DataFrame:
+    return number_rows(Runs(["appid"], "price").find(loads, "load_ts"), ["start_ts"], "version", groups=["appid"])
+
+
+def _periods_by_window(loads: DataFrame) -> DataFrame:
+    by_load = Window.partitionBy("appid").orderBy("load_ts")
+    numbered = loads.withColumns(
         {
             "place": F.row_number().over(by_load),
             "all_loads": F.count("*").over(Window.partitionBy("appid")),
             "same_price": F.col("price").eqNullSafe(F.lag("price").over(by_load)),
         }
     )
-    valid_to = F.lead("load_ts").over(by_load)
-    return loads.where((F.col("place") == 1) | ~F.col("same_price")).select(
-        "appid",
-        F.row_number().over(by_load).alias("version"),
-        "price",
-        F.col("load_ts").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        (F.coalesce(F.lead("place").over(by_load), F.col("all_loads") + 1) - F.col("place")).alias("n_loads"),
+    return numbered.where((F.col("place") == 1) | ~F.col("same_price")).withColumns(
+        {
+            "version": F.row_number().over(by_load),
+            "start_ts": F.col("load_ts"),
+            "next_ts": F.lead("load_ts").over(by_load),
+            "n_readings": F.coalesce(F.lead("place").over(by_load), F.col("all_loads") + 1) - F.col("place"),
+        }
     )
 
 

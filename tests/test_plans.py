@@ -26,6 +26,7 @@ SCANS = {
     "freshness_check_history": 4,
     "feed_field_profile": 3,
     "approx_unique_visitors": 1,
+    "activity_by_country": 1,
     "server_state_episodes": 1,
     "rolling_cpu_gauge": 1,
     "logs_with_sensor_state": 1,

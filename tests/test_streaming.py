@@ -16,30 +16,25 @@ from playtide.plans.feeds import FEEDS
 from playtide.schemas import FACTS, FORUM_EVENTS, GAME_EVENTS, GAMES, GENRES, SENSOR_READINGS, SERVER_LOGS, TABLES
 from playtide.sinks.tables import Table
 from playtide.sources.events import stream_feeds
-from playtide.streaming import final_windows, forum, kpis, queries, servers, windows
-from playtide.streaming.launch import STREAMS, publisher, start_stream, stream_run
+from playtide.streaming import final_windows, queries
+from playtide.streaming.launch import STREAMS, publisher, start_stream, stream_output, stream_run
 from playtide.streaming.runner import StreamRun, wait_for
 from tests.comparing import assert_same_rows, data_files, rows, run_sql
 from tests.failures import dying_at
 from tests.tables import arrow_table, at, deliver, fact, forum_event, game_event, local, log_line, reading, write_tables
 
-
-def table_of(open_table):
-    return lambda spark, config: open_table(spark, config.output).read()
-
-
-# Each stream: how to read its output, and the query whose SQL states what that must be in the end.
-OUTPUTS = {
-    "windows": (table_of(windows.counts_table), queries.stream_windowed_activity),
-    "sliding": (table_of(windows.sliding_table), queries.stream_sliding_activity),
-    "published": (lambda spark, config: publisher(spark, config).published(), queries.stream_activity_with_lateness),
-    "enriched": (table_of(windows.enriched_table), queries.stream_enriched_activity),
-    "documents": (lambda spark, config: forum.stored_documents(spark, config.output), queries.stream_forum_dedup),
-    "sessions": (table_of(forum.sessions_table), queries.stream_forum_sessions),
-    "reports": (table_of(forum.matches_table), queries.stream_reports_after_errors),
-    "status": (table_of(servers.status_table), queries.stream_server_status),
-    "alerts": (table_of(servers.alerts_table), queries.stream_degradation_alerts),
-    "kpis": (table_of(kpis.kpi_table), queries.stream_current_kpis),
+# For each stream, the query whose SQL states what its table must hold in the end.
+QUERIES = {
+    "windows": queries.stream_windowed_activity,
+    "sliding": queries.stream_sliding_activity,
+    "published": queries.stream_activity_with_lateness,
+    "enriched": queries.stream_enriched_activity,
+    "documents": queries.stream_forum_dedup,
+    "sessions": queries.stream_forum_sessions,
+    "reports": queries.stream_reports_after_errors,
+    "status": queries.stream_server_status,
+    "alerts": queries.stream_degradation_alerts,
+    "kpis": queries.stream_current_kpis,
 }
 NEED_ARRIVAL_ORDER = ("published", "documents")
 
@@ -87,12 +82,12 @@ def interrupted_runs(spark, awkward_tables, tmp_path_factory) -> Iterator[dict[s
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_restarts_and_retries_do_not_change_the_result(spark, interrupted_runs, awkward_dir, name):
-    config, (read, query) = interrupted_runs[name].result(), OUTPUTS[name]
+    config = interrupted_runs[name].result()
     if name == "published":
         publisher(spark, config).flush()
-    expected = run_sql(awkward_dir, sql_definition(query))
+    expected = run_sql(awkward_dir, sql_definition(QUERIES[name]))
     assert expected.num_rows > 1
-    assert_same_rows(read(spark, config).select(*expected.column_names), expected)
+    assert_same_rows(stream_output(spark, config, name).select(*expected.column_names), expected)
 
 
 @pytest.fixture
@@ -102,7 +97,7 @@ def step(spark, config):
     def run(name: str, table: str, delivered: list, *columns: str) -> list[tuple]:
         deliver(config.source, table, delivered)
         wait_for(start_stream(spark, config, name))
-        return rows(OUTPUTS[name][0](spark, config), *columns)
+        return rows(stream_output(spark, config, name), *columns)
 
     return run
 
@@ -134,7 +129,7 @@ def test_a_running_stream_picks_up_the_catalog_and_replaces_a_corrected_window(s
         query.processAllAvailable()
     finally:
         query.stop()
-    served = windows.enriched_table(spark, config.output).read()
+    served = stream_output(spark, config, "enriched")
     assert rows(served, "appid", "eventos_mysql_ultimos_min", "nombre_juego", "price") == [(2, 2, "Newcomer", None)]
 
 

@@ -14,8 +14,9 @@ from playtide.schemas import DELIVERY_ROWS, FACTS, GAMES, GENRES, TABLES
 from playtide.sinks.tables import Table
 from playtide.sources.tables import read_table
 from playtide.warehouse import delivery, star
+from playtide.warehouse.lookups import price_history
 from playtide.warehouse.merge import merge_delivery
-from tests.comparing import data_files, rows
+from tests.comparing import assert_same_rows, data_files, rows
 from tests.failures import dying_at
 from tests.tables import at, deliver, fact, stock_warehouse
 
@@ -83,6 +84,11 @@ def test_colliding_keys_fail_the_build(spark, awkward_dir, tmp_path):
         star.build_star_schema(spark, awkward_dir, str(tmp_path))
 
 
+def test_price_periods_are_the_same_when_found_in_slices(spark, awkward_dir):
+    games, facts = (read_table(spark, awkward_dir, name) for name in (GAMES, FACTS))
+    assert_same_rows(price_history(games, facts, max_loads_per_task=0), price_history(games, facts))
+
+
 def test_the_quarantine_holds_whole_rows(spark, config):
     damaged = (1, 7, "Name", "soon", "9,99", None, "", "80")
     deliver(config.source, DELIVERY_ROWS, [damaged])
