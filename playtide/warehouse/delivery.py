@@ -27,8 +27,12 @@ MEASURE_CELLS = {
     "metacritic_score": "int",
 }
 
-# Tags are taken as raw JSON and parsed one by one, so that a stray entry does not void the whole list.
-_METADATA_FIELDS = [f"{name} array<string>" for name in ("genres", "developers", "publishers", "tags")]
+_METADATA_FIELDS = (
+    "genres array<string>",
+    "developers array<string>",
+    "publishers array<string>",
+    "tags array<struct<name string>>",
+)
 
 
 def stage_delivery(spark: SparkSession, csv_path: str, metadata_path: str, target: str) -> None:
@@ -55,8 +59,10 @@ def latest_metadata(metadata: DataFrame) -> DataFrame:
     descriptions behind.
     """
     parsed = parse_json_object("documento", *_METADATA_FIELDS).alias("parsed")
-    names = F.transform("parsed.tags", lambda tag: F.from_json(tag, "name string")["name"])
-    documents = metadata.where(F.isnotnull("appid")).select("appid", "fila", parsed)
+    # One stray entry voids a whole parsed list, so such a list is read again, tag by tag.
+    raw_tags = F.when(F.isnotnull("parsed"), F.from_json("documento", "tags array<string>")["tags"])
+    names = F.coalesce("parsed.tags.name", F.transform(raw_tags, lambda tag: F.from_json(tag, "name string")["name"]))
+    documents = metadata.where(F.isnotnull("appid")).select("*", parsed)
     extracted = documents.select(
         "appid",
         "fila",
