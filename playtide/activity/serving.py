@@ -13,7 +13,7 @@ from playtide.activity.merge import FEED_COUNTERS, rows_per_feed
 from playtide.functions.numbers import sum_where
 from playtide.functions.time import run_clock
 from playtide.operators.frames import stack
-from playtide.sinks.tables import Table, ensure_table
+from playtide.sinks.tables import Table, accumulate, ensure_table
 
 BATCH_VIEW = "activity_batch_view"
 VIEW_SCHEMA = "appid bigint, game_events bigint, forum_events bigint, revised_at timestamp, day date"
@@ -48,13 +48,9 @@ def advance_view(view: Table, events: Mapping[str, DataFrame], cutoff: datetime)
     cutoff, reached = run_clock(cutoff).as_of, cutoff_of(view)
     if reached is not None and cutoff <= reached:
         return
-
-    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-        revised_at = F.when(F.count("*") > 1, F.lit(cutoff)).otherwise(F.max("revised_at"))
-        sums = [F.sum(name).alias(name) for name in FEED_COUNTERS.values()]
-        return stored.unionByName(new).groupBy("appid", "day").agg(*sums, revised_at.alias("revised_at"))
-
-    view.merge(counts_arrived(events, reached, cutoff), added, version=cutoff.isoformat())
+    revised_at = F.when(F.count("*") > 1, F.lit(cutoff)).otherwise(F.max("revised_at")).alias("revised_at")
+    totals = [*(F.sum(name).alias(name) for name in FEED_COUNTERS.values()), revised_at]
+    accumulate(counts_arrived(events, reached, cutoff), view, ["appid", "day"], totals, version=cutoff.isoformat())
 
 
 def serve_totals(view: Table, events: Mapping[str, DataFrame]) -> DataFrame:

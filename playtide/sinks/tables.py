@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import storage
@@ -148,3 +148,16 @@ def upsert(updates: DataFrame, target: Table, keys: Sequence[str]) -> None:
     Keys are not null, occur once in `updates` and determine the partition.
     """
     target.merge(updates, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+
+
+def accumulate(updates: DataFrame, target: Table, keys: Sequence[str], totals: Sequence[Column], version: str) -> None:
+    """Fold rows into the stored ones of the same non-null key with the aggregates `totals`, once per `version`.
+
+    Stored rows without an update are copied as they are, so a small batch shuffles only itself and its matches.
+    """
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        matched, others = (stored.join(new, list(keys), how) for how in ("left_semi", "left_anti"))
+        return others.unionByName(matched.unionByName(new).groupBy(*keys).agg(*totals))
+
+    target.merge(updates, combine, version)

@@ -22,7 +22,7 @@ from playtide.functions.time import MINUTE, SECOND, ceil_time, utc_day
 from playtide.operators.frames import stack
 from playtide.plans.catalog import Catalog, build_catalog
 from playtide.session import staged
-from playtide.sinks.tables import Table, ensure_table
+from playtide.sinks.tables import Table, accumulate, ensure_table
 from playtide.streaming.runner import StreamRun, require_same_stream
 
 WINDOW = 5 * MINUTE
@@ -40,6 +40,7 @@ SLIDING_SCHEMA = (
     "window_start timestamp, window_end timestamp, appid bigint, game_events bigint, forum_events bigint, "
     "last_ts timestamp, day date"
 )
+_WINDOW_OF_GAME = ("day", "window_start", "window_end", "appid")
 
 
 def game_mentions(events: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,13 +75,9 @@ def sliding_activity(mentions: DataFrame, length: timedelta = 3 * WINDOW, slide:
 
 def add_counts(table: Table, mentions: DataFrame, batch_id: str, length: timedelta) -> None:
     """Add one batch to a table of window counts, exactly once."""
-
-    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-        keys = stored.drop("n_events").columns
-        return stored.unionByName(new).groupBy(*keys).agg(F.sum("n_events").alias("n_events"))
-
     require_same_stream(table.version(), batch_id)
-    table.merge(windowed_activity(mentions, length), added, batch_id)
+    total = F.sum("n_events").alias("n_events")
+    accumulate(windowed_activity(mentions, length), table, [*_WINDOW_OF_GAME, "dataset"], [total], batch_id)
 
 
 def start_windowed_activity(
@@ -98,15 +95,11 @@ def start_sliding_activity(
     slide: timedelta = WINDOW,
 ) -> StreamingQuery:
     """Maintain a table of `SLIDING_SCHEMA`."""
-
-    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in FEED_COUNTERS.values()]
-        both = stored.unionByName(new).groupBy("window_start", "window_end", "appid", "day")
-        return both.agg(*sums, F.max("last_ts").alias("last_ts"))
+    totals = [*(F.sum(name).alias(name) for name in FEED_COUNTERS.values()), F.max("last_ts").alias("last_ts")]
 
     def update(batch: DataFrame, batch_id: str) -> None:
         require_same_stream(table.version(), batch_id)
-        table.merge(sliding_activity(batch, length, slide), added, batch_id)
+        accumulate(sliding_activity(batch, length, slide), table, _WINDOW_OF_GAME, totals, batch_id)
 
     return run.for_each_batch(game_mentions(streams), update)
 
