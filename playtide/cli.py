@@ -19,7 +19,7 @@ from playtide.functions.time import MINUTE, Schedule, midnight, run_clock
 from playtide.ingest import polling, repair, streams
 from playtide.ingest.compaction import Compaction
 from playtide.kpi.breakdowns import backfill_history
-from playtide.kpi.summary import run_kpi_batch
+from playtide.kpi.summary import BREAKDOWNS, DAILY_BREAKDOWNS, run_kpi_batch
 from playtide.plans.catalog import read_catalog
 from playtide.plans.feeds import PLAYER_FEEDS
 from playtide.quality.health import check_health
@@ -51,7 +51,8 @@ def build_parser() -> ArgumentParser:
     command("ingest-documents", "follow a folder of forum documents in JSON lines").add_argument("path")
     command("poll-games", "take the game events above the saved id")
     command("poll-export", "take a document store's exported documents above the saved id").add_argument("path")
-    command("kpis", "load the day's KPI summary; fails if a dimension is rejected")
+    kpis = command("kpis", "load the day's KPI summary; fails if a dimension is rejected")
+    kpis.add_argument("--by", nargs="+", choices=BREAKDOWNS, default=DAILY_BREAKDOWNS)
     command("merge", "merge recent activity with the catalog")
     command("check", "check the datasets' health; fails at the configured number of problems")
     command("cycle", "ingest what has arrived, then run kpis, merge and check")
@@ -101,7 +102,7 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
         case "poll-export":
             polling.poll_forum_export(spark, config, args.path)
         case "kpis":
-            return not run_kpi_batch(spark, config, clock.today).rejected
+            return not run_kpi_batch(spark, config, clock.today, args.by).rejected
         case "merge":
             run_activity_merge(spark, config, clock.as_of)
         case "check":

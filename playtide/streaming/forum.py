@@ -67,7 +67,7 @@ def start_dedup(forum: DataFrame, root: str, run: StreamRun) -> StreamingQuery:
 
 
 def start_sessions(forum: DataFrame, table: Table, run: StreamRun, gap: timedelta = 30 * MINUTE) -> StreamingQuery:
-    """Maintain a table of `SESSION_SCHEMA`. A late event may extend a session or join two, however old.
+    """Keep each user's visits in a table of `SESSION_SCHEMA`. A late event may extend one or join two.
 
     The state has one row per session and game, which keeps the distinct games exact when sessions join. Both
     tables file a session under the day of its end.
@@ -127,7 +127,7 @@ def match_reports(signals: DataFrame, within: timedelta) -> DataFrame:
 def start_report_matching(
     forum: DataFrame, logs: DataFrame, table: Table, run: StreamRun, within: timedelta = 5 * MINUTE
 ) -> StreamingQuery:
-    """Maintain a table of `MATCH_SCHEMA`, whichever feed comes first and however late.
+    """Keep each report's preceding failures in a table of `MATCH_SCHEMA`, whichever comes first and however late.
 
     Reports and failure counts are logged by day, a failure also under the next day if it can match there.
     Each day is then complete in itself, and a batch recomputes only the days that it touches.

@@ -49,7 +49,7 @@ def apply_replacements(totals: DataFrame, changes: DataFrame) -> DataFrame:
 def start_current_kpis(
     facts: DataFrame, load_genres: Callable[[], DataFrame], table: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Maintain a table of `KPI_SCHEMA`, in whatever order the facts come.
+    """Update the KPIs in a table of `KPI_SCHEMA` after each batch, in whatever order the facts come.
 
     A batch writes only its own accepted facts and one row of sums per genre, never the whole set of games.
     """

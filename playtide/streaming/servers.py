@@ -44,9 +44,10 @@ def server_status(readings: DataFrame) -> DataFrame:
 
 
 def start_server_status(readings: DataFrame, table: Table, run: StreamRun, buckets: int = 8) -> StreamingQuery:
-    """Maintain a table of `STATUS_SCHEMA`. Spark's state store holds one row per server.
+    """Upsert the servers that each batch changes into a table of `STATUS_SCHEMA`.
 
-    `buckets` is the number of the table's partitions and must stay the same for its life.
+    Spark's state store holds one row per server. `buckets` is the number of the table's partitions and must
+    stay the same for its life.
     """
     status = server_status(readings).withColumn("bucket", F.pmod(F.hash("servidor_id"), F.lit(buckets)))
 
@@ -70,7 +71,7 @@ def alerts_of(runs: DataFrame, threshold: int) -> DataFrame:
 
 
 def start_degradation_alerts(readings: DataFrame, table: Table, run: StreamRun, threshold: int = 3) -> StreamingQuery:
-    """Maintain a table of `ALERT_SCHEMA`, in whatever order the readings come.
+    """Raise and close alerts in a table of `ALERT_SCHEMA`, in whatever order the readings come.
 
     A late reading can split or join runs, so the readings' times and states are logged. A batch finds the runs
     of the days that it touches again, and joins them to other days through each day's first and last run.

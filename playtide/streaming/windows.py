@@ -83,7 +83,7 @@ def add_counts(table: Table, mentions: DataFrame, batch_id: str, length: timedel
 def start_windowed_activity(
     streams: Mapping[str, DataFrame], table: Table, run: StreamRun, length: timedelta = WINDOW
 ) -> StreamingQuery:
-    """Maintain a table of `COUNT_SCHEMA`."""
+    """Keep each window's events per feed and game up to date in a table of `COUNT_SCHEMA`."""
     return run.for_each_batch(game_mentions(streams), partial(add_counts, table, length=length))
 
 
@@ -94,7 +94,7 @@ def start_sliding_activity(
     length: timedelta = 3 * WINDOW,
     slide: timedelta = WINDOW,
 ) -> StreamingQuery:
-    """Maintain a table of `SLIDING_SCHEMA`."""
+    """Keep each game's events in overlapping windows up to date in a table of `SLIDING_SCHEMA`."""
     totals = [*(F.sum(name).alias(name) for name in FEED_COUNTERS.values()), F.max("last_ts").alias("last_ts")]
 
     def update(batch: DataFrame, batch_id: str) -> None:
@@ -137,7 +137,7 @@ def start_enriched_activity(
     k: int | None = 100,
     length: timedelta = WINDOW,
 ) -> StreamingQuery:
-    """Maintain a table of `ENRICHED_SCHEMA`: the activity merge, run continuously.
+    """Run the activity merge continuously, into a table of `ENRICHED_SCHEMA`.
 
     A late event can lift any game into a window's top `k`, so the full counts are kept with the stream's
     state and the touched days are ranked again. The catalog is loaded anew for every batch.
