@@ -17,6 +17,7 @@ from playtide import storage
 from playtide.functions.time import run_clock, utc_day
 from playtide.operators.frames import project_fields
 from playtide.schemas import DATASETS, column_names
+from playtide.session import concurrently
 from playtide.sources.daily import read_daily, read_days
 
 log = logging.getLogger(__name__)
@@ -53,11 +54,15 @@ def write_daily(df: DataFrame, root: str, dataset: str, batch_id: str) -> Writte
 
 def route_by_type(df: DataFrame, routes: Mapping[str, str], root: str, batch_id: str) -> dict[str, int]:
     """Store each event in the dataset of its `type`, with that dataset's columns. Other types go nowhere."""
-    counts = {}
-    for kind, dataset in routes.items():
+
+    def store(kind: str) -> tuple[str, int]:
+        dataset = routes[kind]
         events = project_fields(df.where(F.col("type") == kind), keep=stored_columns(dataset))
-        counts[dataset] = write_daily(events, root, dataset, batch_id).rows
-    return counts
+        return dataset, write_daily(events, root, dataset, batch_id).rows
+
+    if len(set(routes.values())) < len(routes):
+        raise ValueError("each type needs a dataset of its own, or their batches would replace each other")
+    return dict(concurrently(df.sparkSession, store, routes))
 
 
 def stored_columns(dataset: str) -> Sequence[str]:

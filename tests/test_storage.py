@@ -16,7 +16,7 @@ from playtide import storage
 from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS, GAME_EVENTS
 from playtide.session import materialize, materialize_with, shared_folder, staged
 from playtide.sinks.constraints import ConstraintError, Constraints, enforce_constraints
-from playtide.sinks.daily import append_strict, append_tolerant, write_daily
+from playtide.sinks.daily import append_strict, append_tolerant, route_by_type, write_daily
 from playtide.sinks.tables import Table, ensure_table, upsert
 from playtide.sources.daily import read_daily
 from playtide.sources.documents import read_documents
@@ -101,6 +101,11 @@ def test_a_strict_append_stores_all_or_nothing(frame, tmp_path, bad):
     assert not data_files(tmp_path)
 
 
+def test_two_types_cannot_share_a_route(frame, tmp_path):
+    with pytest.raises(ValueError, match="dataset of its own"):
+        route_by_type(frame("type string", [("a",)]), {"a": GAME_EVENTS, "b": GAME_EVENTS}, str(tmp_path), "first")
+
+
 def test_a_tolerant_append_sets_bad_rows_aside(spark, frame, tmp_path):
     root, rejection = str(tmp_path), F.when(F.col("x") < 0, "negative")
     assert append_tolerant(frame(EVENTS, []), root, "events", rejection, at("12:00")) == (0, 0)
