@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from playtide.llm.cgk import FOREIGN, WalkIndex, closest_ending
 from playtide.llm.frames import clean_text, filter_by_key, row_key, stored
-from playtide.llm.tasks import in_slices, ranges
+from playtide.llm.tasks import in_slices, ranges, split_words, without_empty
 
 MAX_PASSAGE_WORDS = 64
 
@@ -43,7 +43,7 @@ def find_contamination(
 ) -> DataFrame:
     """Each row's id, whether it is `contaminated`, the `item_ids` that it holds, and the `matches` behind them.
 
-    `benchmark` has an integer `item_id` and a `text`. Words are parted by white space and lower-cased, and only
+    `benchmark` has an integer `item_id` and a `text`. Words are parted by ASCII white space and lower-cased; only
     their letters and digits count. A document holds an item if some run of its words is within `edit_share` times
     the item's length, in inserted, deleted and replaced words. An item of over 64 words is cut into even passages,
     any of which counts. Verbatim copies are always found, and those with the most edits allowed at about the rate
@@ -112,13 +112,9 @@ def _matches(
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Some words, all the texts' words as positions among them, and the offsets at which the texts start and end."""
-    parted = pc.utf8_split_whitespace(texts)
-    written = parted.flatten().dictionary_encode()
-    words = pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"[^\pL\pN]+", "")
-    codes, offsets = written.indices.to_numpy(), parted.offsets.to_numpy()
-    void = (pc.binary_length(words).to_numpy() == 0)[codes]
-    return words, codes[~void], offsets - np.searchsorted(np.flatnonzero(void), offsets)
+    """Like `split_words`, with each word reduced to its lower-cased letters and digits."""
+    written, codes, offsets = split_words(texts)
+    return without_empty(pc.replace_substring_regex(pc.utf8_lower(written), r"[^\pL\pN]+", ""), codes, offsets)
 
 
 class _Size(NamedTuple):

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +31,26 @@ def in_slices(work: Callable[[pa.Array], pa.Array], rows: pa.Array, sizes: pa.Ar
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct runs between ASCII white space, all runs as positions among those, and each text's offsets.
+
+    Most words of a batch are repeats, so whatever is costly about a word is done on the distinct ones.
+    """
+    parted = pc.ascii_split_whitespace(texts)
+    encoded = parted.flatten().dictionary_encode()
+    return without_empty(encoded.dictionary, encoded.indices.to_numpy(), parted.offsets.to_numpy())
+
+
+def without_empty(words: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Leave the empty words out of `codes`, and move the offsets to match."""
+    empty = (pc.binary_length(words).to_numpy() == 0).take(codes)
+    return words, codes[~empty], offsets - np.searchsorted(np.flatnonzero(empty), offsets)
+
+
+def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the values, or rows of values, from each offset to the next."""
+    filled, sums = np.diff(offsets) > 0, np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)
+    sums[filled] = np.add.reduceat(values, offsets[:-1][filled])
+    return sums
