@@ -1,6 +1,7 @@
 """The templates that a license scan looks for by default."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The names and the standard wording of widely used public licenses, by SPDX identifier or family.
 _NOTICES = {
@@ -64,5 +65,5 @@ def common_notices(spark: SparkSession) -> DataFrame:
         for version in _CC_VERSIONS:
             wordings = f"CC {terms} {version}", f"Creative Commons {spelled} {version}"
             notices += [(f"CC-{terms}-{version}", text) for text in wordings]
-    rows = ", ".join(["(?, ?)"] * len(notices))
-    return spark.sql(f"VALUES {rows} AS notices(license, text)", [cell for notice in notices for cell in notice])
+    rows = F.arrays_zip(*(F.lit(list(column)) for column in zip(*notices, strict=True)))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(rows)).toDF("license", "text")
