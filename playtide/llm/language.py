@@ -7,6 +7,7 @@ which each language's probabilities are learned. The vocabulary itself is never
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from playtide.llm.frames import clean_text, helper_name
-from playtide.llm.tasks import in_slices
+from playtide.llm.tasks import in_slices, split_words, sums_between
 from playtide.llm.vocabularies import vocabulary_file
 from playtide.session import staged
 
@@ -25,14 +26,14 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 # A longer run of letters is read as several words, which keeps a word's probability within the range of a double.
-_WORD = r"\p{L}[\p{L}\p{M}]{0,29}"
+_MAX_LETTERS = 30
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PIECE = 0
 _CODE_POINTS = 0x110000
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 1e-3
 _CELLS_PER_LATTICE = 1 << 16
-_WORDS_PER_SLICE = 2_000_000
+_BYTES_PER_SLICE = 12_000_000
 
 Edges = tuple[int, int, np.ndarray, np.ndarray]
 
@@ -95,24 +96,26 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
-        """A row per word and a column per language."""
-        step = _CELLS_PER_LATTICE // len(self.languages)
+        """A row per word, and a column per language and one for an unknown language that uses all pieces alike."""
+        chances = np.column_stack([self.probabilities, np.full(self.trie.size, 1 / self.trie.size)])
+        step = _CELLS_PER_LATTICE // chances.shape[1]
         lattices = (
-            Lattice(self.trie, words[at : at + step], lambda _, pieces: self.probabilities.take(pieces, axis=0))
+            Lattice(self.trie, words[at : at + step], lambda _, pieces: chances.take(pieces, axis=0))
             for at in range(0, len(words), step)
         )
         return np.log(np.concatenate([lattice.probabilities for lattice in lattices]))
 
-    def predict(self, texts: pa.ListArray) -> pa.StructArray:
-        """The best language of each list of words, and its posterior. Each distinct word is scored once."""
-        sizes, words = pc.list_value_length(texts).to_numpy(), texts.flatten().dictionary_encode()
+    def predict(self, texts: pa.Array) -> pa.StructArray:
+        """The best language of each text, and its posterior. Each distinct word is scored once."""
+        written, codes, offsets = split_words(texts)
+        words, word_codes, word_offsets = _letter_runs(written)
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if len(words) and self.languages:
-            worded, codes = sizes > 0, words.indices.to_numpy()
-            starts = (np.cumsum(sizes) - sizes)[worded]
-            by_language = np.ascontiguousarray(self.log_likelihoods(words.dictionary).T)
-            totals = np.array([np.add.reduceat(of_words.take(codes), starts) for of_words in by_language])
-            best[worded], scores[worded] = totals.argmax(axis=0), 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        if len(word_codes) and self.languages:
+            worded = sums_between(np.diff(word_offsets).take(codes), offsets) > 0
+            of_written = sums_between(self.log_likelihoods(words)[word_codes], word_offsets).T.copy()
+            totals = np.array([sums_between(of_language.take(codes), offsets)[worded] for of_language in of_written])
+            odds = np.exp(totals - totals.max(axis=0))
+            best[worded], scores[worded] = totals[:-1].argmax(axis=0), odds[:-1].max(axis=0) / odds.sum(axis=0)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
@@ -139,14 +142,16 @@ def fit_language_model(
     """
     trie = PieceTrie(lower_case_pieces(vocabulary))
     known = labelled.where(F.isnotnull(lang_col))
-    words = known.select(F.col(lang_col).cast("string").alias("lang"), F.explode(_words(text_col)).alias("word"))
-    with staged(words.groupBy("lang", "word").count()) as counts:
+    written = F.explode(F.split(clean_text(text_col), " ")).alias("written")
+    words = known.select(F.col(lang_col).cast("string").alias("lang"), written)
+    with staged(words.groupBy("lang", "written").count()) as counts:
         languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
         model = LanguageModel(trie, languages, np.full((trie.size, len(languages)), 1 / trie.size))
-        for _ in range(iterations if languages else 0):
+        for _ in range(iterations):
             uses = _expected_piece_counts(counts, model)
+            languages, uses = list(compress(languages, uses.any(axis=0))), uses[:, uses.any(axis=0)]
             model = LanguageModel(trie, languages, (1 - _SMOOTHING) * uses / uses.sum(axis=0) + _SMOOTHING / trie.size)
     return model
 
@@ -154,9 +159,9 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add `lang_pred` and its posterior `score`, with all languages equally likely beforehand. There is no shuffle.
 
-    Only the text is read, and all of it. If it is null or has no letter, or the model knows no language, the result
-    is `und` with score 0. A tie goes to the first language by name. Every row is kept, repeated ones too, and
-    columns named like the two results are replaced.
+    Text unlike any learned language, such as another script, scores near 0. Only the text is read, and all of it.
+    If it is null or has no letter, or the model knows no language, the result is `und` with score 0. A tie goes to
+    the first language by name. Every row is kept, repeated ones too, and columns named like the results are replaced.
     """
     verdict = helper_name("language")
     predicted = docs.withColumn(verdict, _prediction(model, text_col))
@@ -168,33 +173,41 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where(_prediction(model, text_col)["score"] > min_score)
 
 
-def _words(text_col: str) -> Column:
-    return F.regexp_extract_all(F.lower(clean_text(text_col)), F.lit(_WORD), 0)
+def _letter_runs(written: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like `split_words`, for the lower-cased runs of letters, with their marks, in each string."""
+    runs = pc.replace_substring_regex(pc.utf8_lower(written), r"^\PL+|[^\pL\pM]\PL*", " ")
+    if pc.any(pc.greater(pc.utf8_length(runs), _MAX_LETTERS)).as_py():
+        runs = pc.replace_substring_regex(runs, f"([^ ]{{{_MAX_LETTERS}}})", r"\1 ")
+    return split_words(runs)
 
 
 def _prediction(model: LanguageModel, text_col: str) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict_language(texts: pa.Array) -> pa.Array:
-        return in_slices(model.predict, texts, pc.list_value_length(texts), _WORDS_PER_SLICE)
+        return in_slices(model.predict, texts, pc.binary_length(texts), _BYTES_PER_SLICE)
 
-    return predict_language(_words(text_col))
+    return predict_language(clean_text(text_col))
 
 
 def _expected_piece_counts(counts: DataFrame, model: LanguageModel) -> np.ndarray:
-    def tally(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        own = pc.index_in(batch["lang"], pa.array(model.languages)).to_numpy()
-        lattice = Lattice(model.trie, batch["word"], lambda rows, pieces: model.probabilities[pieces, own[rows], None])
-        for rows, pieces, uses in lattice.expected_uses(batch["count"].to_numpy()):
+    def tally(words: pa.Array, own: np.ndarray, times: np.ndarray, totals: np.ndarray) -> None:
+        lattice = Lattice(model.trie, words, lambda rows, pieces: model.probabilities[pieces, own[rows], None])
+        for rows, pieces, uses in lattice.expected_uses(times):
             np.add.at(totals, pieces * len(model.languages) + own[rows], uses[:, 0])
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(model.probabilities.size)
-        for batch in filter(len, batches):
-            tally(batch, totals)
+        for batch in batches:
+            words, codes, offsets = _letter_runs(batch["written"])
+            rows = batch.select(["lang", "count"]).take(np.repeat(np.arange(len(batch)), np.diff(offsets)))
+            own = pc.index_in(rows["lang"], pa.array(model.languages, pa.string())).to_numpy()
+            for at in range(0, len(codes), _CELLS_PER_LATTICE):
+                some = slice(at, at + _CELLS_PER_LATTICE)
+                tally(words.take(codes[some]), own[some], rows["count"].to_numpy()[some], totals)
         cells = np.flatnonzero(totals)
         yield pa.record_batch([cells, totals[cells]], names=["cell", "uses"])
 
     sums = counts.mapInArrow(expect, "cell long, uses double").groupBy("cell").sum("uses").toArrow()
-    uses = np.zeros_like(model.probabilities)
+    uses = np.zeros(model.probabilities.shape)
     uses.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
     return uses
