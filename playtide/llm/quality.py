@@ -6,50 +6,53 @@ soft labels train a logistic regression over hashed features, which also weighs
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.llm.frames import clean_text
-from playtide.session import staged
+from playtide.llm.frames import clean_text, stored
+from playtide.llm.tasks import in_slices, sums_between
+from playtide.llm.text_profile import FEATURES, TextProfile
 
 BAD, ABSTAIN, GOOD = range(3)
 
-_WORD_FEATURES, _PROFILE_FEATURES = 1 << 15, 1 << 12
-_TRAINING_ROWS_PER_TASK = 5000
+_BYTES_PER_SLICE = 8_000_000
 
 
-class Labeller(NamedTuple):
-    """Votes good if its measure is within `good`, bad if it is outside `tolerated`, and otherwise abstains."""
-
-    measure: str
-    good: tuple[float, float]
+class Limits(NamedTuple):
+    usual: tuple[float, float]
     tolerated: tuple[float, float]
 
-    def vote(self) -> Column:
-        value = F.col(self.measure)
-        return F.when(value.between(*self.good), GOOD).when(~value.between(*self.tolerated), BAD).otherwise(ABSTAIN)
-
 
-# Usual ranges for running prose in languages that part their words by spaces.
-LABELLERS = (
-    Labeller("n_words", good=(50, math.inf), tolerated=(8, math.inf)),
-    Labeller("word_length", good=(3.5, 7), tolerated=(3, 8)),
-    Labeller("letter_share", good=(0.9, 1), tolerated=(0.8, 1)),
-    Labeller("capital_share", good=(0, 0.08), tolerated=(0, 0.15)),
-    Labeller("symbols_per_word", good=(0, 0.05), tolerated=(0, 0.25)),
-    Labeller("plain_word_share", good=(0.9, 1), tolerated=(0.7, 1)),
-    Labeller("short_word_share", good=(0.2, 0.65), tolerated=(0.1, 0.8)),
-    Labeller("sentence_length", good=(4, 40), tolerated=(2.5, 80)),
-    Labeller("vocabulary_growth", good=(0.85, 1), tolerated=(0.78, 1)),
-    Labeller("stutter_share", good=(0, 0.03), tolerated=(0, 0.15)),
-)
+# Ranges for running prose in languages that part their words by spaces.
+LIMITS = {
+    "n_words": Limits(usual=(30, math.inf), tolerated=(3, math.inf)),
+    "word_length": Limits(usual=(3.5, 7), tolerated=(2, 10)),
+    "letter_share": Limits(usual=(0.9, 1), tolerated=(0.78, 1)),
+    "capital_share": Limits(usual=(0, 0.1), tolerated=(0, 0.3)),
+    "symbols_per_word": Limits(usual=(0, 0.05), tolerated=(0, 0.25)),
+    "plain_word_share": Limits(usual=(0.9, 1), tolerated=(0.7, 1)),
+    "short_word_share": Limits(usual=(0.2, 0.65), tolerated=(0.08, 0.85)),
+    "sentence_length": Limits(usual=(4, 40), tolerated=(2, 80)),
+    "vocabulary_growth": Limits(usual=(0.85, 1), tolerated=(0.78, 1)),
+    "stutter_share": Limits(usual=(0, 0.05), tolerated=(0, 0.2)),
+}
+
+# The measures that each labeller looks at. It votes good if all are usual, and bad if one is not tolerated.
+LABELLERS = {
+    "characters": ("letter_share", "capital_share", "symbols_per_word"),
+    "words": ("word_length", "plain_word_share", "vocabulary_growth"),
+    "sentences": ("sentence_length", "short_word_share", "stutter_share"),
+    "repetition": ("vocabulary_growth", "stutter_share"),
+    "spam": ("symbols_per_word", "capital_share", "stutter_share"),
+    "substance": ("n_words", "plain_word_share", "vocabulary_growth"),
+}
 
 
 @dataclass(frozen=True)
@@ -73,10 +76,11 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """`scorer` is None if there was no text to learn from."""
+    """The label model, and the linear scorer's weight for each hashed feature."""
 
     labels: LabelModel
-    scorer: LogisticRegressionModel | None
+    weights: np.ndarray
+    intercept: float
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, iterations: int = 100) -> LabelModel:
@@ -97,26 +101,40 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, iterations: int = 100
     return model
 
 
-def fit_quality_model(docs: DataFrame, text_col: str = "text", training_rows: int = 20_000) -> QualityModel:
+def fit_quality_model(docs: DataFrame, text_col: str = "text", training_rows: int = 5000) -> QualityModel:
     """Fit the label model to the votes on all documents, and the scorer to about `training_rows` of their labels.
 
-    Only the distinct patterns of votes are collected, at most 3 to the power of the number of labellers. Texts
+    Of the votes only the distinct patterns are collected, at most 3 to the power of the number of labellers. Texts
     without a word teach nothing. The scorer's sample is drawn by a hash of the text and holds each text once.
     """
     texts = docs.select(clean_text(text_col).alias("text")).where(F.col("text").rlike(r"\S"))
-    votes = [labeller.vote().alias(f"vote_{place}") for place, labeller in enumerate(LABELLERS)]
-    tallies = np.array(_measured(texts).groupBy(*votes).count().collect(), np.int64).reshape(-1, len(LABELLERS) + 1)
+    measured = texts.select(_described("", lambda profile: {})).select("described.*")
+    tallies = np.array(measured.groupBy(*_votes()).count().collect(), np.int64).reshape(-1, len(LABELLERS) + 1)
     labels, total = fit_label_model(tallies[:, :-1], tallies[:, -1]), int(tallies[:, -1].sum())
 
+    def features(profile: TextProfile) -> dict[str, pa.Array]:
+        offsets, *flat = profile.hashed_features()
+        return dict(zip(("indices", "values"), (pa.ListArray.from_arrays(offsets, some) for some in flat), strict=True))
+
     sample = texts.where(F.pmod(F.xxhash64("text"), max(total, 1)) < training_rows).distinct()
-    with staged(_featured(_measured(sample)).select("features", _posterior(labels).alias("good"))) as examples:
-        if examples.isEmpty():
-            return QualityModel(labels, None)
-        # A soft label is the same as one good and one bad example with those weights.
-        both = F.stack(F.lit(2), F.lit(1.0), F.col("good"), F.lit(0.0), 1 - F.col("good")).alias("label", "weight")
-        tasks = math.ceil(min(total, training_rows) / _TRAINING_ROWS_PER_TASK)
-        regression = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=40)
-        return QualityModel(labels, regression.fit(examples.coalesce(tasks).select("features", both)))
+    featured = sample.select(_described(", indices array<int>, values array<float>", features)).select("described.*")
+    examples = stored(featured.select("indices", "values", _posterior(labels).alias("good")))
+    return QualityModel(labels, *_fit_scorer(examples.toArrow()))
+
+
+def _fit_scorer(examples: pa.Table, steps: int = 80, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels, by gradient descent with momentum."""
+    indices, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("indices", "values"))
+    sizes, good = pc.list_value_length(examples["indices"]).to_numpy(), examples["good"].to_numpy()
+    offsets, indices = np.append(0, np.cumsum(sizes)), indices.astype(np.intp)
+    weights, velocity = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
+    for _ in range(steps if len(good) else 0):
+        margins = sums_between(weights.take(indices) * values, offsets) + weights[-1]
+        errors = (0.5 + 0.5 * np.tanh(margins / 2) - good) / len(good)
+        gradient = np.append(np.bincount(indices, np.repeat(errors, sizes) * values, FEATURES), errors.sum())
+        velocity = 0.9 * velocity - gradient - ridge * weights
+        weights += velocity
+    return weights[:-1], float(weights[-1])
 
 
 def score_quality(
@@ -125,75 +143,51 @@ def score_quality(
     """Each row's id, the labellers' `weak_label`, the scorer's `score`, and whether to `keep` it. There is no shuffle.
 
     Both figures are probabilities of good text, from the whole text; a score of exactly `threshold` is kept. Null,
-    empty and blank texts get 0. A model without a scorer falls back on the weak label. Repeated rows and null ids
-    are scored like any others, other columns are ignored, and an empty table gives no rows.
+    empty and blank texts get 0. A model that had nothing to learn from scores all others 0.5. Repeated rows and
+    null ids are scored like any others, other columns are ignored, and an empty table gives no rows.
     """
-    measured = _measured(docs.select(F.col(id_col).alias("id"), clean_text(text_col).alias("text")))
-    weak = score = _posterior(model.labels)
-    if model.scorer:
-        measured, score = model.scorer.transform(_featured(measured)), vector_to_array(F.col("probability"))[1]
-    weak, score = (F.when(F.col("n_words") > 0, figure).otherwise(0.0) for figure in (weak, score))
-    scored = measured.select(F.col("id").alias(id_col), weak.alias("weak_label"), score.alias("score"))
+
+    def margin(profile: TextProfile) -> dict[str, pa.Array]:
+        offsets, indices, values = profile.hashed_features()
+        return {"margin": pa.array(sums_between(model.weights[indices] * values, offsets) + model.intercept)}
+
+    texts = docs.select(F.col(id_col).alias("id"), clean_text(text_col).alias("text"))
+    described = texts.select("id", _described(", margin double", margin)).select("id", "described.*")
+    figures = _posterior(model.labels), _sigmoid(F.col("margin"))
+    weak, score = (F.when(F.col("n_words") > 0, figure).otherwise(0.0) for figure in figures)
+    scored = described.select(F.col("id").alias(id_col), weak.alias("weak_label"), score.alias("score"))
     return scored.withColumn("keep", F.col("score") >= threshold)
 
 
-def _measured(texts: DataFrame) -> DataFrame:
-    """Add the distinct words and the labellers' measures; a measure that the text is too short for is null."""
-
-    def count(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
-
-    worded = texts.withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
-    counts = {
-        "n_words": F.size("words"),
-        "vocabulary": F.array_distinct("words"),
-        "visible": F.length(F.concat_ws("", "words")),
-        "non_letters": count(r"[^\p{L}\s\p{M}]"),
-        "capitals": count(r"\p{Lu}"),
-        "symbols": count(r"[#$%&*+<=>@\\^_{|}~!]"),
-        "odd_words": count(r"""[^\p{L}\s.,;:?'"()\-\p{M}\p{Pi}\p{Pf}]\S*"""),
-        "short_words": count(r" \p{L}{1,3}+(?![^\s.,])"),
-        "sentences": count(r"[.!?](?!\S)"),
-        "stutters": F.size(F.filter("words", lambda word, place: word == F.get("words", place + 1))),
-    }
-    # Behind a generator the counts are taken once; plain columns could be inlined into every expression using them.
-    counted = worded.select(*texts.columns, F.inline(F.array(F.struct(*(c.alias(name) for name, c in counts.items())))))
-    letters = F.col("visible") - F.col("non_letters")
-    return counted.withColumns(
-        {
-            "word_length": F.try_divide("visible", "n_words"),
-            "letter_share": F.try_divide(letters, "visible"),
-            "capital_share": F.try_divide("capitals", letters),
-            "symbols_per_word": F.try_divide("symbols", "n_words"),
-            "plain_word_share": 1 - F.try_divide("odd_words", "n_words"),
-            "short_word_share": F.try_divide("short_words", "n_words"),
-            "sentence_length": F.col("n_words") / F.greatest("sentences", F.lit(1)),
-            "vocabulary_growth": F.try_divide(F.log(F.size("vocabulary")), F.log("n_words")),
-            "stutter_share": F.try_divide("stutters", "n_words"),
-        }
-    )
+def _described(more_fields: str, more: Callable[[TextProfile], dict[str, pa.Array]]) -> Column:
+    """A struct of the labellers' measures of `text`, followed by some more fields from the same profile."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        profile = TextProfile(texts)
+        fields = {name: pa.array(profile.measures[name], from_pandas=True) for name in LIMITS} | more(profile)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in LIMITS) + more_fields)
+    def described(texts: pa.Array) -> pa.Array:
+        return in_slices(describe, texts, pc.binary_length(texts), _BYTES_PER_SLICE)
+
+    return described("text").alias("described")
+
+
+def _votes() -> list[Column]:
+    def vote(measures: tuple[str, ...]) -> Column:
+        usual = F.least(*(F.col(name).between(*LIMITS[name].usual) for name in measures))
+        tolerated = F.least(*(F.col(name).between(*LIMITS[name].tolerated) for name in measures))
+        return F.when(usual, GOOD).when(~tolerated, BAD).otherwise(ABSTAIN)
+
+    return [vote(measures).alias(f"{name}_vote") for name, measures in LABELLERS.items()]
 
 
 def _posterior(labels: LabelModel) -> Column:
     prior, evidence = labels.log_odds
-    added = (F.get(F.lit(odds.tolist()), labeller.vote()) for labeller, odds in zip(LABELLERS, evidence, strict=True))
-    return 1 / (1 + F.exp(-sum(added, F.lit(prior))))
-
-
-def _featured(measured: DataFrame) -> DataFrame:
-    """Hash the distinct words into a vector of unit length, and beside it each measure's coarse and fine range."""
-    ranges = [
-        F.concat_ws(" ", F.lit(f"{measure} {scale}"), F.floor(level))
-        for measure, _, _ in LABELLERS
-        for scale, level in [("octave", F.log2(measure)), ("tenth", F.least(measure, F.lit(1)) * 10)]
-    ]
-    featured = measured.withColumn("profile", F.array(*ranges))
-    for step in (
-        HashingTF(inputCol="vocabulary", outputCol="word_counts", numFeatures=_WORD_FEATURES),
-        Normalizer(inputCol="word_counts", outputCol="word_features"),
-        HashingTF(inputCol="profile", outputCol="profile_features", numFeatures=_PROFILE_FEATURES),
-        VectorAssembler(inputCols=["word_features", "profile_features"], outputCol="features"),
-    ):
-        featured = step.transform(featured)
-    # The assembler describes every feature, which would weigh on each plan and file.
-    return featured.withMetadata("features", {})
+    added = (F.get(F.lit(odds.tolist()), vote) for vote, odds in zip(_votes(), evidence, strict=True))
+    return _sigmoid(sum(added, F.lit(prior)))
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
