@@ -44,8 +44,9 @@ def dedup_lines(
     """Remove every line whose set of words has a Jaccard similarity of `threshold` or more with an earlier line's.
 
     Lines end at a line feed, and are ordered by document id and then by position. The earlier line may be in the
-    same document and may itself be removed. Words are lower-cased and parted by ASCII white space. They are counted
-    in `rarity_buckets` hash buckets, which bounds the table that tasks receive and affects only the speed.
+    same document and may itself be removed. Words are parted by spaces, tabs and carriage returns, and
+    compared as written. They are counted in `rarity_buckets` hash buckets, which bounds the table that tasks
+    receive and affects only the speed.
 
     Returns every row of `docs` with its text rewritten, and with `lines_kept` and `lines_removed`, which replace
     columns of those names. Blank lines stay and are counted in neither. A null or empty text stays as it is. A row
@@ -62,7 +63,7 @@ def dedup_lines(
             return tables.enter_context(staged(df))
 
         lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(_has_word("text"))
-        sets = keep(_first_occurrences(lines, keep(_rarity_table(lines, rarity_buckets)), rarity_buckets, share))
+        sets = keep(_first_occurrences(lines, rarity_buckets, share))
         is_hot = F.col("token").isin(_hot_tokens(sets))
         suspects = keep(_suspects(_postings(sets), is_hot, share))
         suspect_texts = keep(_line_texts(texts, suspects))
@@ -75,38 +76,49 @@ def dedup_lines(
 
 
 def _has_word(line: Column | str) -> Column:
-    return F.regexp_like(line, F.lit(r"\S"))
+    return F.regexp_like(line, F.lit(r"[^ \t\r]"))
 
 
 def _words(line: str) -> Column:
     """A line's words, with empty strings between adjacent spaces. Splitting at one character needs no matcher."""
-    return F.split(F.regexp_replace(F.lower(line), r"[\t-\r]", " "), " ")
+    text = F.col(line)
+    spaced = F.when(text.contains("\t") | text.contains("\r"), F.translate(text, "\t\r", "  ")).otherwise(text)
+    return F.split(spaced, " ")
 
 
-def _rarity_table(lines: DataFrame, buckets: int) -> DataFrame:
-    """One row whose array holds, for each hash bucket, a byte that grows with the logarithm of its words' count."""
-    seen = lines.select(F.explode(_words("text")).alias("word")).select(F.pmod(F.xxhash64("word"), buckets).alias("id"))
-    counts = seen.union(lines.sparkSession.range(buckets)).groupBy("id").count()
-    entry = F.col("id") * 128 + F.least(F.floor(F.log2("count") * 3), F.lit(127))
-    return counts.agg(F.transform(F.sort_array(F.collect_list(entry)), lambda e: (e % 128).cast("byte")).alias("table"))
+def _bucket(word: Column | str, buckets: int) -> Column:
+    return F.pmod(F.hash(word), buckets)
 
 
-def _first_occurrences(lines: DataFrame, rarity: DataFrame, buckets: int, share: Fraction) -> DataFrame:
+def _rarity_table(lines: DataFrame, buckets: int) -> Column:
+    """A subquery for an array that has, for each hash bucket, a byte that grows with the logarithm of its count."""
+    words = lines.select(F.explode(_words("text")).alias("word"))
+    counts = words.groupBy(_bucket("word", buckets).alias("bucket")).count()
+    entry = (F.col("bucket").cast("long") + 1) * 128 + F.least(F.floor(F.log2("count") * 3), F.lit(127))
+    # The generator keeps Spark from inlining the sort into the function that is applied to each entry.
+    listed = counts.agg(F.explode(F.array(F.sort_array(F.collect_list(entry)))).alias("entries"))
+
+    def up_to_bucket(entry: Column, place: Column) -> Column:
+        gap = F.shiftright(entry, 7) - F.shiftright(F.coalesce(F.get("entries", place - 1), F.lit(0)), 7)
+        return F.array_repeat((entry % 128).cast("byte"), gap.cast("int"))
+
+    return listed.select(F.flatten(F.transform("entries", up_to_bucket))).scalar()
+
+
+def _first_occurrences(lines: DataFrame, buckets: int, share: Fraction) -> DataFrame:
     """The first line with each set of words, and all that the filters need to know of the set."""
 
-    def token(word_hash: Column) -> Column:
-        rarity_class = F.get("rarity", F.pmod(word_hash, buckets).cast("int")).cast("long")
-        ranked = F.shiftleft(rarity_class, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+    def token(word: Column) -> Column:
+        rarity_class = F.shiftleft(F.get("rarity", _bucket(word, buckets)).cast("long"), _HASH_BITS)
+        ranked = rarity_class.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
         # Spark sorts an array without boxing only if it knows that no element is null.
         return F.coalesce(ranked, F.lit(0))
 
     def parity(bit: str) -> Column:
         return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))")
 
-    hashes = F.array_distinct(F.transform(F.array_remove(_words("text"), ""), lambda word: F.xxhash64(word)))
-    ordered = lines.withColumn("rarity", rarity.scalar()).select(
-        *_LINE, F.sort_array(F.transform(hashes, token)).alias("tokens")
-    )
+    tokens = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words("text"), ""), token)))
+    ordered = lines.withColumn("rarity", _rarity_table(lines, buckets)).select(*_LINE, tokens.alias("tokens"))
     size = F.size("tokens").cast("long")
     spare = F.floor(size * (share.denominator - share.numerator) / share.denominator)
     return (

@@ -3,7 +3,7 @@ WITH split AS (
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
 lines AS (
     SELECT *, row_number() OVER (ORDER BY doc_id, place) AS number,
-           list_distinct(regexp_extract_all(lower(line), '[^\x09-\x0D ]+')) AS words FROM split),
+           list_distinct(regexp_extract_all(line, '[^ \t\r]+')) AS words FROM split),
 postings AS (SELECT number, len(words) AS size, unnest(words) AS word FROM lines),
 repeats AS (
     SELECT DISTINCT later.number FROM postings later JOIN postings earlier USING (word)
