@@ -16,7 +16,7 @@ from playtide.llm.tasks import in_slices, per_worker
 from playtide.llm.transducers import CLITIC_CLASSES, DIGIT, END, LETTER, SPACE, SPLIT_PATTERN, SYMBOL, Counter, Splitter
 from playtide.llm.vocabularies import vocabulary_file
 
-_BYTES_PER_SLICE = 2_000_000
+_BYTES_PER_SLICE = 3_000_000
 _UNSEEN = 255
 # Below the combining marks, text is already composed and Python lower-cases it as the tokenizer does.
 _BEYOND_LATIN = re.compile("[^\x00-\N{MODIFIER LETTER LOW LEFT ARROW}]")
@@ -88,8 +88,7 @@ class CompiledTokenizer:
         visible = classes[starts] != SPACE
         pieces = _cut(stream, starts).filter(visible).dictionary_encode()
         # A piece takes the counter from its start state back to it, so composing the pieces' maps adds their counts.
-        emitted = np.fromiter(map(self._counter.count, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-        so_far = np.append(0, np.cumsum(emitted[pieces.indices.to_numpy()]))
+        so_far = np.append(0, np.cumsum(self._counter.count(pieces.dictionary).take(pieces.indices.to_numpy())))
         by_text = so_far[np.searchsorted(starts[visible], np.cumsum([0, *map(len, normal)]))]
         return pa.array(np.diff(by_text) + np.array([len(parts) - 1 for parts in parted], np.int64))
 

@@ -8,6 +8,8 @@ from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 # The split pattern that the splitter implements.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -19,6 +21,8 @@ _CUT_HERE, _CUT_ONE_BACK = 1, 2
 
 # Marks the end of a piece; UTF-8 never uses this byte.
 END = b"\xff"
+_EMITTED = 0xFFFF
+_FEW_PIECES = 50
 
 
 def _split_step(state: int, kind: int) -> tuple[int, int]:
@@ -96,18 +100,41 @@ class Counter:
         self._reset()
 
     def _reset(self) -> None:
-        # A state's number fills the bits from 16 up. A key adds the byte read, and a value the tokens emitted.
+        # A state's number fills the bits from 16 up. A key adds the byte read, and a move the tokens emitted.
         self._pending, self._numbers, self._transitions = [b""], {b"": 0}, {}
+        self._tabulate()
 
-    def count(self, piece: bytes) -> int:
+    def _tabulate(self) -> None:
+        self._keys = pd.Index(np.fromiter(self._transitions, np.int64))
+        self._moves = np.append(np.fromiter(self._transitions.values(), np.int64), -1)
+
+    def count(self, pieces: pa.Array) -> np.ndarray:
+        """The tokens in each of some binary pieces. All take each step together, until only a few are left."""
         if len(self._transitions) > self._max_transitions:
             self._reset()
-        transitions, state, total = self._transitions, 0, 0
-        for byte in piece + END:
-            move = transitions.get(state + byte) or self._compile(state, byte)
-            emitted = move & 0xFFFF
-            state, total = move - emitted, total + emitted
-        return total
+        elif len(self._transitions) > 1.03 * len(self._keys):
+            self._tabulate()
+        stream = END.join([*pieces.to_numpy(zero_copy_only=False), b""])
+        data = np.frombuffer(stream, np.uint8)
+        at = np.append(0, np.flatnonzero(data == END[0]) + 1)[:-1]
+        rows, states, totals = np.arange(len(at)), np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        while len(rows) > _FEW_PIECES:
+            read = data[at]
+            moves = self._moves[self._keys.get_indexer(keys := states + read)]
+            unknown = np.flatnonzero(moves < 0)
+            moves[unknown] = list(map(self._move, keys[unknown].tolist()))
+            totals[rows] += moves & _EMITTED
+            going = read != END[0]
+            rows, states, at = rows[going], moves[going] & ~_EMITTED, at[going] + 1
+        for row, state, start in zip(rows.tolist(), states.tolist(), at.tolist(), strict=True):
+            for byte in stream[start : stream.index(END, start) + 1]:
+                move = self._move(state + byte)
+                state = move & ~_EMITTED
+                totals[row] += move - state
+        return totals
+
+    def _move(self, key: int) -> int:
+        return self._transitions.get(key) or self._compile(key & ~_EMITTED, key & _EMITTED)
 
     def _compile(self, state: int, byte: int) -> int:
         text = self._pending[state >> 16] + bytes([byte])
