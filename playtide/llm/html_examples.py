@@ -81,15 +81,16 @@ class _Page:
 
     def _article(self) -> str:
         parts = [self._own("h1", 14)] if self.chance.random() < 0.85 else []
-        for _ in range(self.chance.choice([1, 1, 2, 3])):
+        nesting = self.chance.choice([0, 0.5, 1]) if self.style != "flat" else 0
+        for _ in range(self.chance.choice([1, 1, 2, 3, 8])):
             section = [self._own("h2", 8)] if len(parts) > 1 else []
             section += [self._own("p", self.chance.choice([4, 30, 90, 200])) for _ in range(self.chance.randint(1, 5))]
             if self.chance.random() < 0.2:
                 section.append(f"<ul>{''.join(self._own('li', 12) for _ in range(3))}</ul>")
             if self.chance.random() < 0.2 and self.style in ("tags", "names"):
                 section.append(self._advert())
-            nested = self.style != "flat" and self.chance.random() < 0.3
-            parts.append(f"<div>{''.join(section)}</div>" if nested else "".join(section))
+            between = self.chance.choice(["", "", "</div><div>"])
+            parts.append(f"<div>{between.join(section)}</div>" if self.chance.random() < nesting else "".join(section))
         if self.chance.random() < 0.3:
             parts.append(self._part("div", "related", self._links(3, 5)))
         return self._part("article", "post", "".join(parts))
