@@ -63,6 +63,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def day_order(day: date | str) -> tuple[int, ...]:
+    """A sort key for days as Spark writes them. A placeholder time can fall on `+10000-01-01`, beyond any `date`."""
+    return tuple(map(int, str(day).rsplit("-", 2)))
+
+
 def shifted(ts: ColumnOrName, by: timedelta) -> Column:
     """`ts` moved by an exact length; adding an interval would follow the session zone's daylight saving."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(by))

@@ -1,6 +1,6 @@
 """Merging the small files that frequent appends leave in a daily dataset.
 
-Closed days are copied into few files, the copy is verified, and only then does it replace the originals. The
+Closed days are copied into few files, the copy is verified, and only then is it renamed into their place. The
 verified copy is noted in a journal, so a run that stops midway is finished by the next one. Ingest must not
 write to the dataset while a run is under way.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import storage
-from playtide.ingest.repair import compare_days
+from playtide.ingest.repair import compare_days, differing_days
 from playtide.operators.frames import empty_frame, stack
 from playtide.schemas import DATASETS, column_names
 from playtide.session import concurrently, materialize
@@ -43,14 +43,14 @@ def open_batches(files: DataFrame) -> list[str]:
     return [newest for _, newest in files.where(writer != "").groupBy(writer).agg(F.max("batch_id")).collect()]
 
 
-def one_task_per_file(stored: DataFrame, wanted: Mapping[date, int]) -> DataFrame:
+def one_task_per_file(stored: DataFrame, wanted: Mapping[str, int]) -> DataFrame:
     """Spread each day's stored rows evenly over as many tasks as it is to have files.
 
     A row's position picks its task: copies of one row spread out, and a recomputed row picks the same task.
     """
 
     def of_day(numbers: Iterable[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(wanted)), F.lit(list(numbers)))[F.col("day")]
+        return F.map_from_arrays(F.lit(list(wanted)).cast("array<date>"), F.lit(list(numbers)))[F.col("day")]
 
     file = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), of_day(wanted.values()))
     return stored.repartitionById(sum(wanted.values()), of_day(accumulate(wanted.values())) - file - 1)
@@ -78,7 +78,7 @@ class Compaction:
             .agg(F.count("*").alias("files"), F.ceil(F.sum("length") / self.target_bytes).alias("wanted"))
             .where(F.col("files") > F.col("wanted"))
         )
-        wanted = {row.day: row.wanted for row in crowded.collect()}
+        wanted = dict(crowded.select(F.col("day").cast("string"), "wanted").collect())
         if wanted:
             with storage.staging_folder(self.spark, self._journal) as staging:
                 self._stage(wanted, spared, staging)
@@ -87,16 +87,16 @@ class Compaction:
         counts = [F.count_if(F.col("listing") == name).alias(name) for name in listings]
         return stack(listings, label="listing").groupBy("day").agg(closed.alias("compacted"), *counts)
 
-    def _stage(self, wanted: dict[date, int], spared: list[str], staging: str) -> None:
+    def _stage(self, wanted: dict[str, int], spared: list[str], staging: str) -> None:
         """Write each day into its wanted number of files, verify the copy and note it."""
         batch_id = f"compacted-{uuid.uuid4().hex}"
-        absorbed = {str(day): sorted({*self._batches(day), batch_id}.difference(spared)) for day in wanted}
+        absorbed = {day: sorted({*self._batches(day), batch_id}.difference(spared)) for day in wanted}
         columns = column_names(self.schema or DATASETS[self.dataset])
         original = self._read(self.root, wanted).where(~F.col("batch_id").isin(spared))
         write_daily(one_task_per_file(original, wanted), staging, self.dataset, batch_id)
-        differing = compare_days(original, self._read(staging, wanted), columns).where("differ").collect()
+        differing = differing_days(compare_days(original, self._read(staging, wanted), columns))
         if differing:
-            raise VerificationError(f"{self.dataset}: copies differ for {[str(row.day) for row in differing]}")
+            raise VerificationError(f"{self.dataset}: copies differ for {differing}")
         storage.write_state(self.spark, self._note_path, {"staging": staging, "absorbed": absorbed})
 
     def _finish_noted(self) -> None:
@@ -106,6 +106,8 @@ class Compaction:
             storage.write_state(self.spark, self._note_path, {})
 
     def _publish(self, staging: str, day: str, absorbed: list[str]) -> None:
+        if not storage.exists(self.spark, f"{staging}/{self.dataset}/day={day}"):
+            return
         # Open batches, and those appended since an interrupted run, join the copy as they are.
         # Where the copy already has one, the larger wins: a retry only adds rows and an interruption only loses some.
         for batch_id in set(self._batches(day)).difference(absorbed):
@@ -113,12 +115,12 @@ class Compaction:
             live, copied = (self._read(root, [day]).where(in_batch) for root in (self.root, staging))
             if live.count() > copied.count():
                 write_daily(live, staging, self.dataset, batch_id)
-        replace_day(self.spark, staging, self.root, self.dataset, day, self.schema)
+        replace_day(self.spark, staging, self.root, self.dataset, day)
 
-    def _read(self, root: str, days: Iterable[date | str]) -> DataFrame:
+    def _read(self, root: str, days: Iterable[str]) -> DataFrame:
         return read_days(self.spark, root, self.dataset, days, self.schema)
 
-    def _batches(self, day: date | str) -> list[str]:
+    def _batches(self, day: str) -> list[str]:
         return storage.partition_values(self.spark, f"{self.root}/{self.dataset}/day={day}", "batch_id")
 
     @property

@@ -18,6 +18,7 @@ from playtide.sources.daily import read_daily, read_days
 
 # The fields of a log line from before `host` and `ip_origen` were added.
 OLD_LOG_FIELDS = ("log_id", "appid", "estado_servidor", "ping_ms", "fecha_log")
+_LINE = ["archivo", "num_linea"]
 
 
 def old_layout_records(lines: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -34,7 +35,7 @@ def old_layout_records(lines: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def recover_old_layout(quarantined: DataFrame, root: str, zone: str = LOCAL_ZONE) -> int:
     """Append the old-layout lines that the log dataset does not hold yet, and return their number."""
     records = old_layout_records(quarantined, zone)
-    return append_missing(records, root, SERVER_LOGS, ["archivo", "num_linea"], among=F.isnull("host"))
+    return append_missing(records, root, SERVER_LOGS, _LINE, among=F.isnull("host"))
 
 
 def day_fingerprints(events: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,6 +57,10 @@ def compare_days(source: DataFrame, stored: DataFrame, columns: Sequence[str]) -
     )
 
 
+def differing_days(compared: DataFrame) -> list[str]:
+    return [day for (day,) in compared.where("differ").select(F.col("day").cast("string")).collect()]
+
+
 def events_to_store(raw: DataFrame, dataset: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """A feed's raw rows exactly as ingest stores them."""
     feed = FEEDS[dataset]
@@ -66,15 +71,19 @@ def events_to_store(raw: DataFrame, dataset: str, zone: str = LOCAL_ZONE) -> Dat
 def rebuild_days(raw: DataFrame, root: str, dataset: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Rewrite the days of a dataset that differ from its raw feed, and report on every day of the feed.
 
-    Sound days keep their files, and so do stored days that the feed no longer reaches back to. `raw` should
-    hold what ingest has taken so far; rows that it has yet to take would be stored twice.
+    Sound days keep their files, and so do stored days that the feed no longer reaches back to. Log records that
+    were recovered from the old layout count as part of the feed. `raw` should hold what ingest has taken so far;
+    rows that it has yet to take would be stored twice.
     """
     spark = raw.sparkSession
     storage.make_folder(spark, f"{root}/{dataset}")
-    source = events_to_store(raw, dataset, zone)
-    compared = compare_days(source, read_daily(spark, root, dataset), column_names(DATASETS[dataset]))
+    source, stored = events_to_store(raw, dataset, zone), read_daily(spark, root, dataset)
+    if dataset == SERVER_LOGS:
+        recovered = old_layout_records(raw, zone).join(stored.where(F.isnull("host")), _LINE, "left_semi")
+        source = source.unionByName(materialize(recovered))
+    compared = compare_days(source, stored, column_names(DATASETS[dataset]))
     report = materialize(compared.where(F.col("n_source") > 0))
-    damaged = [row.day for row in report.where("differ").collect()]
+    damaged = differing_days(report)
     if damaged:
         _replace_days(spark, source.where(F.col("day").isin(damaged)), root, dataset)
     recounted = materialize(read_days(spark, root, dataset, damaged).groupBy("day").count())

@@ -6,6 +6,9 @@ SERVER_LOGS = "logs_servidor"
 SENSOR_READINGS = "sensores_servidores"
 FEED_NAMES = (GAME_EVENTS, FORUM_EVENTS, SERVER_LOGS, SENSOR_READINGS)
 
+# Readings from load trials on a separate fleet. They are not a feed.
+TRIAL_READINGS = "sensores_ensayo"
+
 FACTS = "fact_juego_metricas"
 GAMES = "dim_juego"
 GENRES = "dim_genero"
@@ -16,8 +19,10 @@ DELIVERY_ROWS = "catalogo_juegos"
 DELIVERY_METADATA = "catalogo_metadatos"
 
 LOG_QUARANTINE = "logs_servidor_quarantine"
+FORUM_QUARANTINE = "eventos_foro_quarantine"
 ENRICHED_ACTIVITY = "actividad_enriquecida"
 KPI_SUMMARY = "kpi_resumen_juegos"
+SENSOR_INDEX = "sensores-servidores"
 
 # Each dimension of the star and the column that links it to the facts.
 DIMENSION_KEYS = {
@@ -59,6 +64,7 @@ TABLES = {
     ),
     DELIVERY_METADATA: "fila bigint, appid bigint, documento string",
 }
+TABLES[TRIAL_READINGS] = TABLES[SENSOR_READINGS]
 
 _ENVELOPE = "arrival_ts timestamp, type string, fuente string, event_ts timestamp, ts_parse_failed boolean"
 
@@ -78,6 +84,7 @@ DATASETS = {
     ),
     SENSOR_READINGS: TABLES[SENSOR_READINGS],
     LOG_QUARANTINE: TABLES[SERVER_LOGS],
+    FORUM_QUARANTINE: "archivo string, linea string, arrival_ts timestamp",
     ENRICHED_ACTIVITY: (
         "appid bigint, eventos_mysql_ultimos_min bigint, eventos_foro_ultimos_min bigint, "
         "ventana_minutos int, event_ts timestamp, nombre_juego string, genero string, price double, "

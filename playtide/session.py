@@ -69,6 +69,13 @@ def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     return stored, observation.get["value"]
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: readers prune its columns, and Spark knows its true size."""
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def staged(df: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is removed after the block, so an endless stream leaves nothing behind.

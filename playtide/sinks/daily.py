@@ -7,7 +7,7 @@ own files and nothing else, which makes retries harmless without any look at the
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,14 +18,16 @@ from playtide.functions.time import run_clock, utc_day
 from playtide.operators.frames import project_fields
 from playtide.schemas import DATASETS, column_names
 from playtide.session import concurrently
-from playtide.sources.daily import read_daily, read_days
+from playtide.sources.daily import read_daily
 
 log = logging.getLogger(__name__)
 
 
 class Written(NamedTuple):
+    """The number of stored rows, and their days in order, spelled as in the folder names."""
+
     rows: int
-    days: list[date]
+    days: list[str]
 
 
 class AppendCounts(NamedTuple):
@@ -39,17 +41,17 @@ def write_daily(df: DataFrame, root: str, dataset: str, batch_id: str) -> Writte
     Nothing is shuffled: feeds come roughly in time order, so a task writes few days.
     """
     dated = df if "day" in df.columns else df.withColumn("day", utc_day("event_ts"))
-    seen = Observation()
+    seen, days = Observation(), F.sort_array(F.collect_set("day")).cast("array<string>")
     (
         dated.withColumn("batch_id", F.lit(batch_id))
-        .observe(seen, F.count("*").alias("rows"), F.collect_set("day").alias("days"))
+        .observe(seen, F.count("*").alias("rows"), days.alias("days"))
         .write.partitionBy("day", "batch_id")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(f"{root}/{dataset}", mode="overwrite")
     )
     figures = seen.get
     log.info("%s: batch %s stored %d rows", dataset, batch_id, figures["rows"])
-    return Written(figures["rows"], sorted(figures["days"]))
+    return Written(figures["rows"], figures["days"])
 
 
 def route_by_type(df: DataFrame, routes: Mapping[str, str], root: str, batch_id: str) -> dict[str, int]:
@@ -109,10 +111,12 @@ def append_missing(df: DataFrame, root: str, dataset: str, keys: Sequence[str],
     return write_daily(missing, root, dataset, f"backfill-{uuid.uuid4().hex}").rows
 
 
-def replace_day(
-    spark: SparkSession, staging: str, root: str, dataset: str, day: date | str, schema: str | None = None
-) -> None:
-    """Replace all batches of one day with that day of the copy under `staging`."""
-    rows = read_days(spark, staging, dataset, [day], schema).drop("day")
-    writer = rows.write.partitionBy("batch_id").option("partitionOverwriteMode", "static")
-    writer.parquet(f"{root}/{dataset}/day={day}", mode="overwrite")
+def replace_day(spark: SparkSession, staging: str, root: str, dataset: str, day: str) -> None:
+    """Put one day of the copy under `staging` in place of the stored one by renaming, so its files stay as they are.
+
+    The replaced files are kept under `<dataset>.superseded`, from where an operator can restore or discard them.
+    """
+    stored = f"{root}/{dataset}/day={day}"
+    if storage.exists(spark, stored):
+        storage.move(spark, stored, f"{root}/{dataset}.superseded/{day}-{uuid.uuid4().hex}")
+    storage.move(spark, f"{staging}/{dataset}/day={day}", stored)

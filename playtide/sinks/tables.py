@@ -43,7 +43,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
-        return sorted(str(value) for (value,) in rows.select(self.partition_by).distinct().collect())
+        return sorted(value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect())
 
     def overwrite(self, rows: DataFrame, partitions: Iterable = ()) -> list[str]:
         """Replace the partitions that occur in `rows`, empty those of `partitions` that do not, and list both.
@@ -56,9 +56,9 @@ class Table:
             rows.write.parquet(self.path, mode="overwrite")
             return []
         seen = Observation()
-        writer = rows.observe(seen, F.collect_set(self.partition_by).alias("written")).write
+        writer = rows.observe(seen, F.collect_set(self.partition_by).cast("array<string>").alias("written")).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.partition_by)
-        written = {str(value) for value in seen.get["written"]}
+        written = set(seen.get["written"])
         emptied = {str(value) for value in partitions}.difference(written).intersection(self.partitions())
         for value in emptied:
             nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)

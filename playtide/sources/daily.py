@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide import storage
+from playtide.functions.time import day_order
 from playtide.operators.frames import empty_frame
 from playtide.schemas import DATASETS
 
@@ -44,10 +45,16 @@ def read_daily(
         raise FileNotFoundError(path)
     if since is None:
         return spark.read.schema(daily_schema(dataset, schema)).parquet(path)
-    days = [day for day in storage.partition_values(spark, path, "day") if day >= since.isoformat()]
+    days = [day for day in storage.partition_values(spark, path, "day") if day_order(day) >= day_order(since)]
     return read_days(spark, root, dataset, days, schema)
 
 
+def day_footprints(spark: SparkSession, root: str, dataset: str) -> dict[str, list[int]]:
+    """For each stored day, a few numbers that change whenever its files do."""
+    path = f"{root}/{dataset}"
+    return {day: storage.footprint(spark, f"{path}/day={day}") for day in storage.partition_values(spark, path, "day")}
+
+
 def read_batch(
     spark: SparkSession, root: str, dataset: str, day: date | str, batch_id: str, schema: str | None = None
 ) -> DataFrame:

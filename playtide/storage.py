@@ -39,6 +39,28 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
 
+def footprint(spark: SparkSession, path: str) -> list[int]:
+    """A folder's files, bytes and time of change, which tell whether it has changed. No file is opened."""
+    files, location = _locate(spark, path)
+    content = files.getContentSummary(location)
+    return [content.getFileCount(), content.getLength(), files.getFileStatus(location).getModificationTime()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder in one step. Nothing is replaced: the target must not exist."""
+    files, location = _locate(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def copy_small_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of state files, if it exists, to a new place. Data files are for Spark to copy."""
+    if exists(spark, source):
+        copy, delete_source = spark._jvm.org.apache.hadoop.fs.FileUtil.copy, False
+        copy(*_locate(spark, source), *_locate(spark, target), delete_source, spark._jsc.hadoopConfiguration())
+
+
 def read_state(spark: SparkSession, path: str) -> dict:
     """The content of a state file; empty if it has never been written."""
     files, location = _locate(spark, path)

@@ -131,6 +131,7 @@ class Awkward:
             schemas.PUBLISHERS: [(key, self.pick(*self.NAMES)) for key in range(50)],
             schemas.DELIVERY_ROWS: [self._delivery_row(number) for number in range(60)],
             schemas.DELIVERY_METADATA: [(number, self._delivered_appid(), self._document()) for number in range(60)],
+            schemas.TRIAL_READINGS: self._with_copies(readings[:300], "servidor_id", "event_ts"),
         }
 
     def pick(self, *values):
