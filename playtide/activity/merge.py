@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide import storage
 from playtide.config import Config
 from playtide.functions import ColumnOrName
 from playtide.functions.numbers import decimal_to_double, sum_where
-from playtide.functions.time import run_clock
+from playtide.functions.time import RunClock, run_clock
 from playtide.operators.frames import stack, union_sources
 from playtide.operators.joins import broadcast_if_small
 from playtide.operators.ranking import top_k
@@ -18,19 +19,23 @@ from playtide.plans.feeds import PLAYER_FEEDS
 from playtide.schemas import ENRICHED_ACTIVITY, FORUM_EVENTS, GAME_EVENTS
 from playtide.session import materialize
 from playtide.sinks.daily import AppendCounts, append_tolerant
+from playtide.sources.daily import read_batch
 from playtide.sources.events import EventSource, StoredEvents, read_available
 
 # Each feed's counter in the served dataset, and the catalog attributes that go with the counters.
 SERVED_COUNTERS = {GAME_EVENTS: "eventos_mysql_ultimos_min", FORUM_EVENTS: "eventos_foro_ultimos_min"}
 SERVED_ATTRIBUTES = ("nombre_juego", "genero", "price", "metacritic_score", "pct_pos_total")
+_SERVED_FACTS = ("fact_id", "juego_key", "genero_key", "price", "metacritic_score", "pct_pos_total")
 
 # The same counters as reports name them.
 FEED_COUNTERS = {GAME_EVENTS: "game_events", FORUM_EVENTS: "forum_events"}
 
 
 def recent_events(df: DataFrame, as_of: datetime, minutes: int = 5) -> DataFrame:
-    """The events at or after `minutes` before `as_of`. There is no upper bound."""
-    return df.where(F.col("event_ts") >= run_clock(as_of, minutes).window_start)
+    """The events at or after `minutes` before `as_of`. There is no upper bound, and earlier days are pruned."""
+    start = run_clock(as_of, minutes).window_start
+    recent_days = df.where(F.col("day") >= start.date()) if "day" in df.columns else df
+    return recent_days.where(F.col("event_ts") >= start)
 
 
 def count_by_key(events: Mapping[str, DataFrame], *within: ColumnOrName, key: str = "appid") -> DataFrame:
@@ -100,17 +105,29 @@ def run_activity_merge(
         rejection: gives the reason why a row must be set aside; by default only a missing appid does.
     """
     clock = run_clock(as_of, config.window_minutes)
+    if already_served := _served_by_other_jobs(spark, config.output, clock):
+        return AppendCounts(already_served, 0)
     source = events or StoredEvents(config.output)
 
     def busiest(feed: str) -> DataFrame:
-        recent = recent_events(source.read(spark, feed, clock.window_start.date()), clock.as_of, config.window_minutes)
+        recent = recent_events(source.read(spark, feed, clock.window_start), clock.as_of, config.window_minutes)
         return materialize(top_keys_per_source(count_by_key({feed: recent}), config.top_k))
 
     counts, down = read_available(spark, PLAYER_FEEDS, busiest, "dataset string, appid bigint, n_events bigint")
     activity = merge_source_counts(union_sources(counts.values()))
-    enriched = enrich_activity(activity, read_catalog(spark, config.warehouse))
+    enriched = enrich_activity(activity, read_catalog(spark, config.warehouse, _SERVED_FACTS))
     documents = activity_documents(enriched, clock.as_of, config.window_minutes)
     served = materialize(documents.withColumn("feeds_down", F.lit(",".join(down) or None).cast("string")))
     if rejection is None:
         rejection = F.when(F.isnull("appid"), "no_appid")
     return append_tolerant(served, config.output, ENRICHED_ACTIVITY, rejection, clock.as_of)
+
+
+def _served_by_other_jobs(spark: SparkSession, root: str, clock: RunClock) -> int:
+    """This run's rows in the folders of a backfill or a compaction, which a retry would not replace.
+
+    A run's identity is its time, which all its rows carry. The merge's own folders are named after their runs.
+    """
+    batches = storage.partition_values(spark, f"{root}/{ENRICHED_ACTIVITY}/day={clock.today}", "batch_id")
+    mixed = [read_batch(spark, root, ENRICHED_ACTIVITY, clock.today, name) for name in batches if not name[0].isdigit()]
+    return union_sources(mixed).where(F.col("event_ts") == clock.as_of).count() if mixed else 0

@@ -56,10 +56,10 @@ def replay_runs(events: Mapping[str, DataFrame], catalog: Catalog, runs: Schedul
 def backfill_runs(spark: SparkSession, config: Config, runs: Schedule, events: EventSource | None = None) -> int:
     """Append the scheduled runs that the served dataset lacks, and return the number of rows added."""
     source = events or StoredEvents(config.output)
-    since = (run_clock(runs.first).as_of - runs.every).date()
+    since = run_clock(runs.first).as_of - runs.every
     feeds = {name: source.read(spark, name, since) for name in PLAYER_FEEDS}
     replayed = replay_runs(feeds, read_catalog(spark, config.warehouse), runs, config.top_k)
-    return append_missing(replayed, config.output, ENRICHED_ACTIVITY, ["event_ts"], among=F.col("day") >= since)
+    return append_missing(replayed, config.output, ENRICHED_ACTIVITY, ["event_ts"], among=F.col("day") >= since.date())
 
 
 def reconcile(events: Mapping[str, DataFrame], period: timedelta = MERGE_PERIOD) -> DataFrame:

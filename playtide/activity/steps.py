@@ -1,5 +1,7 @@
 """The single steps of the activity merge, each run over whole tables, to see what one does to the data."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from playtide.sources.events import read_feeds
 from playtide.sources.tables import read_table
 
 
-def run_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_clock(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Per feed, the events that fall on the run's date and those in its look-back."""
-    clock = time.run_clock(NOW)
+    clock = time.run_clock(as_of)
     return (
         stack(read_feeds(spark, data_dir, PLAYER_FEEDS), "event_ts", "day")
         .groupBy("dataset")
@@ -31,9 +33,10 @@ def run_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_events(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """The game and forum events in the run's look-back."""
-    return merge.recent_events(stack(read_feeds(spark, data_dir, PLAYER_FEEDS), "appid", "event_ts"), NOW)
+    events = read_feeds(spark, data_dir, PLAYER_FEEDS, since=time.run_clock(as_of).window_start)
+    return merge.recent_events(stack(events, "appid", "event_ts"), as_of)
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +64,10 @@ def one_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_catalog(spark, data_dir).current("fact_id", *merge.SERVED_ATTRIBUTES)
 
 
-def restrict_to_active(spark: SparkSession, data_dir: str) -> DataFrame:
+def restrict_to_active(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """The catalog rows of the games with recent events."""
-    active = merge.restrict_to_active(read_catalog(spark, data_dir), materialize(recent_events(spark, data_dir)))
+    recent = materialize(recent_events(spark, data_dir, as_of))
+    active = merge.restrict_to_active(read_catalog(spark, data_dir), recent)
     return catalog.build_catalog(*active).select("appid", "fact_id", *merge.SERVED_ATTRIBUTES)
 
 
@@ -77,15 +81,16 @@ def decimal_to_double(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FACTS).select("fact_id", numbers.decimal_to_double("price").alias("price"))
 
 
-def activity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_documents(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """The rows that a run without a top-k cut would serve."""
-    recent = {name: merge.recent_events(df, NOW) for name, df in read_feeds(spark, data_dir, PLAYER_FEEDS).items()}
+    events = read_feeds(spark, data_dir, PLAYER_FEEDS, since=time.run_clock(as_of).window_start)
+    recent = {name: merge.recent_events(df, as_of) for name, df in events.items()}
     activity = materialize(merge.merge_source_counts(merge.count_by_key(recent)))
-    return merge.activity_documents(merge.enrich_activity(activity, read_catalog(spark, data_dir)), NOW)
+    return merge.activity_documents(merge.enrich_activity(activity, read_catalog(spark, data_dir)), as_of)
 
 
-def to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def to_documents(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Those rows as JSON documents under their daily index name."""
-    served = activity_documents(spark, data_dir)
+    served = activity_documents(spark, data_dir, as_of)
     rendered = documents.to_documents(served, ENRICHED_ACTIVITY, *served.drop("event_ts").columns)
     return rendered.select("appid", "indice", "document")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from playtide.functions.time import LOCAL_ZONE
 from playtide.session import scratch_folder
 from playtide.sources.database import Database
-from playtide.sources.tables import Source
+from playtide.sources.tables import Source, warehouse_of, zone_of
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,7 @@ class Config:
         max_age_minutes: age at which a dataset stops being fresh.
         fail_at: number of problems that fails the health check.
         max_files_per_batch: bound on a streaming batch; None (`false`) takes all waiting files.
+        state_buckets: partitions of the stream tables that are filed by key; it must stay the same for their life.
     """
 
     source: str
@@ -43,6 +44,7 @@ class Config:
     max_age_minutes: int = 30
     fail_at: int = 2
     max_files_per_batch: int | None = 1000
+    state_buckets: int = 8
 
 
 def load_config(path: str) -> Config:
@@ -62,4 +64,5 @@ def _setting(value: object) -> object:
 def scratch_config(spark: SparkSession, data_dir: str, **settings) -> Config:
     """Read all tables from `data_dir` and write to a new scratch folder, for one-off runs."""
     folder = scratch_folder(spark)
-    return Config(data_dir, data_dir, f"{folder}/output", f"{folder}/state", **settings)
+    settings = {"zone": zone_of(data_dir)} | settings
+    return Config(data_dir, warehouse_of(data_dir), f"{folder}/output", f"{folder}/state", **settings)

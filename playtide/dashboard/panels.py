@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtide.config import Config
 from playtide.functions.numbers import sum_where
-from playtide.functions.time import HOUR, floor_time, utc_day
+from playtide.functions.time import HOUR, day_order, floor_time, midnight, utc_day
 from playtide.operators.frames import stack, union_sources
 from playtide.plans.feeds import FEEDS, ONLINE, valid_cpu
 from playtide.schemas import FEED_NAMES, SENSOR_READINGS, SERVER_LOGS
@@ -77,12 +77,13 @@ def refresh_dashboard(
         events: where the feeds are read; by default the datasets that ingest stored.
     """
     source = events or StoredEvents(config.output)
-    counts = materialize(category_counts({name: source.read(spark, name, since) for name in FEED_NAMES}))
+    feeds = {name: source.read(spark, name, since and midnight(since)) for name in FEED_NAMES}
+    counts = materialize(category_counts(feeds))
     series = union_sources([source_panels(counts), system_health(counts), average_cpu(counts)])
     series = series.withColumn("day", utc_day("hour_start"))
     if since:
         series = series.where(F.col("day") >= since)
     table = Table(spark, f"{config.output}/{DASHBOARD}", SERIES_SCHEMA, "day")
-    outdated = [day for day in table.partitions() if not since or day >= since.isoformat()]
+    outdated = [day for day in table.partitions() if not since or day_order(day) >= day_order(since)]
     table.overwrite(series.hint("rebalance", "day"), outdated)
     return table

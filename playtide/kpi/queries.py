@@ -18,10 +18,10 @@ def run_kpi_batch(spark: SparkSession, data_dir: str, run_date: date = TODAY) ->
     return summary.summary_table(spark, config.output).read([run_date])
 
 
-def kpi_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_company(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
     """The KPIs by developer and by publisher, marking the rows that the summary table would reject."""
     companies = summary.read_dimensions(spark, data_dir, ["desarrollador", "publisher"])
-    return breakdowns.kpi_with_violations(read_table(spark, data_dir, FACTS), companies, TODAY)
+    return breakdowns.kpi_with_violations(read_table(spark, data_dir, FACTS), companies, run_date)
 
 
 def kpi_history_backfill(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = TODAY) -> DataFrame:

@@ -1,5 +1,7 @@
 """The single steps of the KPI job, each run over whole tables, to see what one does to the data."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.functions import numbers
@@ -37,29 +39,30 @@ def kpi_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.kpi_by_decade(*tables.read_tables(spark, data_dir, FACTS, DATES))
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
     """Both daily breakdowns as the rows that the job would load."""
     dimensions = summary.read_dimensions(spark, data_dir, summary.DAILY_BREAKDOWNS)
-    return summary.kpi_summary(read_table(spark, data_dir), dimensions, TODAY)
+    return summary.kpi_summary(read_table(spark, data_dir), dimensions, run_date)
 
 
-def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+def enforce_constraints(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
     """The categories of all four breakdowns that the summary table would refuse, and why."""
     dimensions = summary.read_dimensions(spark, data_dir, list(summary.BREAKDOWNS))
-    return summary.SUMMARY_CONSTRAINTS.violations(summary.kpi_summary(read_table(spark, data_dir), dimensions, TODAY))
+    rows = summary.kpi_summary(read_table(spark, data_dir), dimensions, run_date)
+    return summary.SUMMARY_CONSTRAINTS.violations(rows)
 
 
-def rows_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_for_date(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, run_date: date = TODAY) -> DataFrame:
     """Today's rows of the genre KPIs' history."""
-    history = breakdowns.kpi_history(*tables.read_tables(spark, data_dir, FACTS, GENRES), FIRST_DAY, TODAY)
-    return summary.rows_for_date(history, TODAY).drop("total_change", "precio_change")
+    history = breakdowns.kpi_history(*tables.read_tables(spark, data_dir, FACTS, GENRES), first, run_date)
+    return summary.rows_for_date(history, run_date).drop("total_change", "precio_change")
 
 
-def kpi_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_run_summary(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
     """The number of today's summary rows per dimension."""
-    return summary.kpi_run_summary(kpi_summary(spark, data_dir), TODAY)
+    return summary.kpi_run_summary(kpi_summary(spark, data_dir, run_date), run_date)
 
 
-def count_for_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_for_date(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
     """The number of today's summary rows."""
-    return summary.count_for_date(kpi_summary(spark, data_dir), TODAY)
+    return summary.count_for_date(kpi_summary(spark, data_dir, run_date), run_date)

@@ -54,11 +54,13 @@ class KpiRun(NamedTuple):
 
 
 def read_dimensions(spark: SparkSession, warehouse: Source, labels: Sequence[str]) -> dict[str, Dimension]:
-    chosen = {label: BREAKDOWNS[label] for label in labels}
-    return {
-        label: Dimension(read_table(spark, warehouse, table), DIMENSION_KEYS[table], attribute)
-        for label, (table, attribute) in chosen.items()
-    }
+    """Only a dimension's key and attribute are read, so the warehouse need have no other column."""
+
+    def read(table: str, attribute: str) -> Dimension:
+        key = DIMENSION_KEYS[table]
+        return Dimension(read_table(spark, warehouse, table, [key, attribute]), key, attribute)
+
+    return {label: read(*BREAKDOWNS[label]) for label in labels}
 
 
 def kpi_by_genre(facts: DataFrame, genres: DataFrame) -> DataFrame:
@@ -127,8 +129,9 @@ def run_kpi_batch(
     spark: SparkSession, config: Config, run_date: date, breakdowns: Sequence[str] = DAILY_BREAKDOWNS
 ) -> KpiRun:
     """Compute and store the KPIs of one date. Running twice equals running once."""
-    facts = read_table(spark, config.warehouse, FACTS)
     dimensions = read_dimensions(spark, config.warehouse, breakdowns)
+    keys = [dimension.key for dimension in dimensions.values()]
+    facts = read_table(spark, config.warehouse, FACTS, ["juego_key", *keys, *MEASURED])
     rejected = load_summary(kpi_summary(facts, dimensions, run_date), config.output)
     stored = summary_table(spark, config.output).read([run_date])
     if config.summary_database:

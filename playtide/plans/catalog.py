@@ -1,5 +1,6 @@
 """The game catalog that events are enriched with."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from playtide.operators.frames import project_fields
 from playtide.operators.joins import join_dimension
 from playtide.operators.ranking import one_row_per_key
 from playtide.schemas import FACTS, GAMES, GENRES
-from playtide.sources.tables import Source, read_tables
+from playtide.sources.tables import Source, read_table, read_tables
 
 
 def game_facts(games: DataFrame, facts: DataFrame) -> DataFrame:
@@ -40,5 +41,6 @@ class Catalog(NamedTuple):
         return one_row_per_key(build_catalog(*self), ["appid"], "fact_id").select("appid", *attributes)
 
 
-def read_catalog(spark: SparkSession, warehouse: Source) -> Catalog:
-    return Catalog(*read_tables(spark, warehouse, GAMES, FACTS, GENRES))
+def read_catalog(spark: SparkSession, warehouse: Source, fact_columns: Sequence[str] | None = None) -> Catalog:
+    games, genres = read_tables(spark, warehouse, GAMES, GENRES)
+    return Catalog(games, read_table(spark, warehouse, FACTS, fact_columns), genres)

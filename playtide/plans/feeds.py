@@ -5,11 +5,12 @@ Every event has `appid`, `event_ts` and `day`, the UTC date of `event_ts`.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.functions.time import LOCAL_ZONE, utc_day
+from playtide.functions.time import DAY, LOCAL_ZONE, utc_day
 from playtide.operators.parsing import (
     convert_types,
     drop_header_rows,
@@ -80,6 +81,16 @@ class Feed:
     parse: Callable[[DataFrame, str], DataFrame]
     arrival: str = "arrival_ts"
 
+    def possibly_since(self, raw: DataFrame, moment: datetime) -> DataFrame:
+        """Drop raw rows whose event time is surely before `moment`, by a filter that reaches the scan.
+
+        That time is the arrival or the stated one, and no zone puts a stated date a whole day behind UTC.
+        """
+        arrived = F.col(self.arrival) >= moment
+        if "fecha_evento" in raw.columns:
+            return raw.where(arrived | (F.col("fecha_evento") >= (moment - DAY).date().isoformat()))
+        return raw.where(arrived) if self.arrival == "event_ts" else raw
+
     def events(self, raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         return well_formed(self.parse(raw, zone))
 

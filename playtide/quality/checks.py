@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtide.functions import ColumnOrName, as_column
 from playtide.functions.time import MINUTE, age_minutes, micros, micros_between
 from playtide.kpi.summary import count_for_date
-from playtide.operators.frames import stack
+from playtide.operators.frames import stack, union_sources
 from playtide.schemas import ENRICHED_ACTIVITY, FEED_NAMES, KPI_SUMMARY
 
 MONITORED = (*FEED_NAMES, ENRICHED_ACTIVITY)
@@ -98,8 +98,15 @@ def join_problems(messages: Column) -> Column:
     return F.when(F.array_size(messages) > 0, F.array_join(messages, "; ")).otherwise("OK")
 
 
-def quality_problems(verdicts: DataFrame, datasets: Sequence[str] = MONITORED) -> DataFrame:
-    """Add each verdict's `position` in a report and, unless it passed, its `problem` line."""
+def quality_problems(verdicts: DataFrame, datasets: Sequence[str] = MONITORED, need_batch: bool = True) -> DataFrame:
+    """Add each verdict's `position` in a report and, unless it passed, its `problem` line.
+
+    With `need_batch`, a run that has no verdict on the KPI batch gets a failed one.
+    """
+    if need_batch:
+        runs = verdicts.groupBy("run_ts").agg(F.bool_or(F.col("check_name") == "batch").alias("ok"))
+        absent = {"check_name": F.lit("batch"), "dataset": F.lit(KPI_SUMMARY), "status": F.lit("missing")}
+        verdicts = union_sources([verdicts, runs.where(~F.col("ok")).withColumns(absent)])
     check_place = F.array_position(F.lit(list(CHECK_HEADINGS)), F.col("check_name"))
     dataset_place = F.array_position(F.lit(list(datasets)), F.col("dataset"))
     return verdicts.withColumns(

@@ -14,7 +14,6 @@ from playtide.functions.time import MINUTE, RunClock, run_clock
 from playtide.kpi.summary import summary_table
 from playtide.operators.frames import empty_frame, labels, union_sources
 from playtide.quality import checks
-from playtide.session import materialize
 from playtide.sinks.daily import write_daily
 from playtide.sources.daily import read_batch
 from playtide.sources.events import EventSource, StoredEvents, read_available
@@ -47,7 +46,9 @@ def observed_stats(spark: SparkSession, source: EventSource, datasets: Sequence[
     """Each dataset's figures at this run, which are null for the unreachable ones."""
 
     def measure(dataset: str) -> DataFrame:
-        return materialize(checks.dataset_stats({dataset: source.census(spark, dataset)}))
+        n_events, latest = (F.lit(figure).cast("bigint") for figure in source.census(spark, dataset))
+        figures = {"conteo_actual": n_events, "latest_ts": F.timestamp_micros(latest)}
+        return labels(spark, "dataset", [dataset]).withColumns(figures)
 
     stats, unreachable = read_available(spark, datasets, measure, _STATS_SCHEMA)
     everything = union_sources([*stats.values(), labels(spark, "dataset", unreachable)])
@@ -77,7 +78,7 @@ def _previous_counts(spark: SparkSession, state_path: str, clock: RunClock) -> D
 
 def _save(rows: DataFrame, root: str, dataset: str, clock: RunClock) -> DataFrame:
     """Store a run's handful of rows in one file and read them back."""
-    write_daily(rows.withColumn("day", F.lit(clock.today)).hint("rebalance"), root, dataset, clock.label)
+    write_daily(rows.withColumn("day", F.lit(clock.today)).coalesce(1), root, dataset, clock.label)
     return read_batch(rows.sparkSession, root, dataset, clock.today, clock.label, rows.schema.toDDL())
 
 
@@ -90,7 +91,7 @@ def check_health(
         events: where the datasets are read; by default where the other jobs stored them.
     """
     clock = run_clock(as_of)
-    observed = observed_stats(spark, events or StoredEvents(config.output), checks.MONITORED, clock)
+    observed = observed_stats(spark, events or StoredEvents(config.output, config.state), checks.MONITORED, clock)
     stats = track_counts(observed, config.state, clock)
     batch = checks.check_batch_ran(summary_table(spark, config.output).read([clock.today]), clock.today)
     parts = [checks.check_growth(stats), checks.check_freshness(stats, config.max_age_minutes), batch]

@@ -74,7 +74,7 @@ def report_history(
     events: Mapping[str, DataFrame], runs: Schedule, max_minutes: int = 30, fail_at: int = 2
 ) -> DataFrame:
     """One report and gate verdict per run, listing the feeds in the given order."""
-    problems = checks.quality_problems(verdict_history(events, runs, max_minutes), list(events))
+    problems = checks.quality_problems(verdict_history(events, runs, max_minutes), list(events), need_batch=False)
     return checks.quality_gate(checks.quality_report(problems), fail_at)
 
 

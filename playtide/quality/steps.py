@@ -1,6 +1,6 @@
 """The single steps of the health check, each run over whole tables, to see what one does to the data."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,17 @@ from playtide.schemas import FEED_NAMES
 from playtide.session import scratch_folder
 from playtide.sources.events import RawEvents, read_feeds
 
-_PREVIOUS_RUN = NOW - health.CHECK_PERIOD
-
 
 def _stats_at(spark: SparkSession, data_dir: str, moment: datetime) -> DataFrame:
     return health.observed_stats(spark, RawEvents(data_dir, arrived_by=moment), FEED_NAMES, time.run_clock(moment))
 
 
-def _all_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.verdict_history(read_feeds(spark, data_dir), CHECK_RUNS)
+def _all_verdicts(spark: SparkSession, data_dir: str, runs: time.Schedule = CHECK_RUNS) -> DataFrame:
+    return history.verdict_history(read_feeds(spark, data_dir), runs)
+
+
+def _all_problems(spark: SparkSession, data_dir: str, runs: time.Schedule = CHECK_RUNS) -> DataFrame:
+    return checks.quality_problems(_all_verdicts(spark, data_dir, runs), FEED_NAMES, need_batch=False)
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,65 +37,65 @@ def latest_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.latest_event_time(read_feeds(spark, data_dir))
 
 
-def age_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_minutes(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """The age of each feed's newest event."""
-    age = time.age_minutes("latest_ts", F.lit(NOW)).alias("antiguedad_min")
+    age = time.age_minutes("latest_ts", F.lit(as_of)).alias("antiguedad_min")
     return latest_event_time(spark, data_dir).select("dataset", age)
 
 
-def join_previous_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_previous_counts(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Each feed's count now beside its count one check earlier."""
-    state = _stats_at(spark, data_dir, _PREVIOUS_RUN).withColumnRenamed("conteo_actual", "saved_count")
-    return checks.join_previous_counts(_stats_at(spark, data_dir, NOW), state).drop("latest_ts")
+    state = _stats_at(spark, data_dir, as_of - health.CHECK_PERIOD).withColumnRenamed("conteo_actual", "saved_count")
+    return checks.join_previous_counts(_stats_at(spark, data_dir, as_of), state).drop("latest_ts")
 
 
-def track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_counts(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Save two consecutive runs' counts in a scratch folder and return what the second saved."""
     state = scratch_folder(spark)
-    for moment in (_PREVIOUS_RUN, NOW):
+    for moment in (as_of - health.CHECK_PERIOD, as_of):
         saved = health.track_counts(_stats_at(spark, data_dir, moment), state, time.run_clock(moment))
     return saved.select("dataset", "conteo_anterior", "conteo_actual", "saved_count")
 
 
-def check_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_growth(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Each feed's growth verdict now."""
-    return checks.check_growth(join_previous_counts(spark, data_dir)).drop("run_ts", "check_name")
+    return checks.check_growth(join_previous_counts(spark, data_dir, as_of)).drop("run_ts", "check_name")
 
 
-def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_freshness(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Each feed's freshness verdict now."""
-    return checks.check_freshness(_stats_at(spark, data_dir, NOW)).drop("run_ts", "check_name")
+    return checks.check_freshness(_stats_at(spark, data_dir, as_of)).drop("run_ts", "check_name")
 
 
-def check_batch_ran(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_batch_ran(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:
     """The verdict on today's KPI rows."""
-    return checks.check_batch_ran(kpi_summary(spark, data_dir), TODAY)
+    return checks.check_batch_ran(kpi_summary(spark, data_dir, run_date), run_date)
 
 
-def problem_message(spark: SparkSession, data_dir: str) -> DataFrame:
+def problem_message(spark: SparkSession, data_dir: str, runs: time.Schedule = CHECK_RUNS) -> DataFrame:
     """Each problem line, and in how many of the scheduled runs it appeared."""
     problem = checks.problem_message("check_name", "dataset", "status").alias("problem")
-    return _all_verdicts(spark, data_dir).where(~F.col("ok")).groupBy(problem).agg(F.count("*").alias("n_runs"))
+    return _all_verdicts(spark, data_dir, runs).where(~F.col("ok")).groupBy(problem).agg(F.count("*").alias("n_runs"))
 
 
-def quality_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_problems(spark: SparkSession, data_dir: str, runs: time.Schedule = CHECK_RUNS) -> DataFrame:
     """Every problem of every scheduled run, with its position in the run's report."""
-    problems = checks.quality_problems(_all_verdicts(spark, data_dir), FEED_NAMES)
+    problems = _all_problems(spark, data_dir, runs)
     return problems.where(F.isnotnull("problem")).select("run_ts", "position", "problem")
 
 
-def join_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_problems(spark: SparkSession, data_dir: str, runs: time.Schedule = CHECK_RUNS) -> DataFrame:
     """Per day, one report of the different problems that its runs had."""
-    problems = checks.quality_problems(_all_verdicts(spark, data_dir), FEED_NAMES)
+    problems = _all_problems(spark, data_dir, runs)
     report = checks.join_problems(F.sort_array(F.collect_set("problem"))).alias("report")
     return problems.groupBy(time.utc_day("run_ts").alias("day")).agg(report)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, runs: time.Schedule = CHECK_RUNS) -> DataFrame:
     """The report of every scheduled run."""
-    return checks.quality_report(checks.quality_problems(_all_verdicts(spark, data_dir), FEED_NAMES))
+    return checks.quality_report(_all_problems(spark, data_dir, runs))
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, runs: time.Schedule = CHECK_RUNS) -> DataFrame:
     """The gate's verdict on every scheduled run."""
-    return checks.quality_gate(quality_report(spark, data_dir)).drop("report")
+    return checks.quality_gate(quality_report(spark, data_dir, runs)).drop("report")

@@ -3,49 +3,73 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import storage
-from playtide.functions.time import LOCAL_ZONE
-from playtide.operators.frames import empty_frame, union_sources
+from playtide.operators.frames import empty_frame
 from playtide.plans.feeds import FEEDS, PLAYER_FEEDS
 from playtide.schemas import FEED_NAMES
 from playtide.session import concurrently
-from playtide.sources.daily import read_daily
-from playtide.sources.tables import read_table, stream_table
+from playtide.sources.daily import day_footprints, read_daily, read_days
+from playtide.sources.tables import read_table, stream_table, zone_of
 
 log = logging.getLogger(__name__)
 
 
+class Census(NamedTuple):
+    """A dataset's number of events, and its newest event time in microseconds from the epoch."""
+
+    n_events: int
+    latest: int | None
+
+
+def _census_figures() -> tuple[Column, Column]:
+    return F.count("*"), F.unix_micros(F.max("event_ts"))
+
+
 class EventSource(Protocol):
-    def read(self, spark: SparkSession, dataset: str, since: date | None = None) -> DataFrame:
-        """A dataset's events. Days before `since` are not needed and may be left out."""
+    def read(self, spark: SparkSession, dataset: str, since: datetime | None = None) -> DataFrame:
+        """A dataset's events. Those before `since`, a time in UTC, are not needed and may be left out."""
 
-    def census(self, spark: SparkSession, dataset: str) -> DataFrame:
-        """One row per event with its `event_ts`, which may be null where it cannot be the dataset's newest."""
+    def census(self, spark: SparkSession, dataset: str) -> Census:
+        """Count a whole dataset."""
 
 
 @dataclass(frozen=True)
 class StoredEvents:
-    """The daily datasets that ingest has written under `root`."""
+    """The daily datasets that ingest has written under `root`. A census keeps each day's figures under `state`."""
 
     root: str
-
-    def read(self, spark: SparkSession, dataset: str, since: date | None = None) -> DataFrame:
-        return read_daily(spark, self.root, dataset, since)
-
-    def census(self, spark: SparkSession, dataset: str) -> DataFrame:
-        """Times are read for the last two stored days only. Earlier days are counted from their files' footers."""
-        events = self.read(spark, dataset)
-        days = storage.partition_values(spark, f"{self.root}/{dataset}", "day")
-        recent = F.col("day").cast("string").isin(days[-2:])
-        return union_sources([events.where(recent).select("event_ts"), events.where(~recent).select()])
+    state: str | None = None
+
+    def read(self, spark: SparkSession, dataset: str, since: datetime | None = None) -> DataFrame:
+        return read_daily(spark, self.root, dataset, since and since.date())
+
+    def census(self, spark: SparkSession, dataset: str) -> Census:
+        """Only the days whose folders have changed since the last census are opened, also if they lost a file."""
+        folder, memo = f"{self.root}/{dataset}", f"{self.state}/census/{dataset}.json"
+        if not storage.exists(spark, folder):
+            raise FileNotFoundError(folder)
+        saved = storage.read_state(spark, memo) if self.state else {}
+        footprints = day_footprints(spark, self.root, dataset)
+        days = {day: {"footprint": footprint, "figures": [0, None]} for day, footprint in footprints.items()}
+        unchanged = {day: noted for day, noted in saved.items() if noted["footprint"] == footprints.get(day)}
+        if changed := days.keys() - unchanged:
+            recounted = read_days(spark, self.root, dataset, changed).groupBy("day").agg(*_census_figures())
+            for day, *figures in recounted.withColumn("day", F.col("day").cast("string")).collect():
+                days[day]["figures"] = figures
+        days |= unchanged
+        if self.state and days != saved:
+            storage.write_state(spark, memo, days)
+        by_day = [Census(*day["figures"]) for day in days.values()]
+        times = [day.latest for day in by_day if day.latest is not None]
+        return Census(sum(day.n_events for day in by_day), max(times, default=None))
 
 
 @dataclass(frozen=True)
@@ -53,20 +77,22 @@ class RawEvents:
     """The feed tables under `root`, parsed while reading, optionally as they stood at an earlier moment."""
 
     root: str
-    zone: str = LOCAL_ZONE
+    zone: str | None = None
     arrived_by: datetime | None = None
 
-    def read(self, spark: SparkSession, dataset: str, since: date | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, dataset: str, since: datetime | None = None) -> DataFrame:
         if dataset not in FEEDS:
             raise FileNotFoundError(f"{dataset} is not a feed of {self.root}")
         feed = FEEDS[dataset]
         raw = read_table(spark, self.root, dataset)
         if self.arrived_by is not None:
             raw = raw.where(F.col(feed.arrival) <= self.arrived_by)
-        return feed.events(raw, self.zone)
+        if since is not None:
+            raw = feed.possibly_since(raw, since)
+        return feed.events(raw, self.zone or zone_of(self.root))
 
-    def census(self, spark: SparkSession, dataset: str) -> DataFrame:
-        return self.read(spark, dataset).select("event_ts")
+    def census(self, spark: SparkSession, dataset: str) -> Census:
+        return Census(*self.read(spark, dataset).agg(*_census_figures()).first())
 
 
 class Available(NamedTuple):
@@ -113,19 +139,26 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return RawEvents(root).read(spark, name)
 
 
-def read_feeds(spark: SparkSession, root: str, names: Sequence[str] = FEED_NAMES) -> dict[str, DataFrame]:
-    return {name: read_feed(spark, root, name) for name in names}
+def read_feeds(
+    spark: SparkSession, root: str, names: Sequence[str] = FEED_NAMES, since: datetime | None = None
+) -> dict[str, DataFrame]:
+    """Several raw feed tables as parsed events. Most events before `since` are left out without being parsed."""
+    return {name: RawEvents(root).read(spark, name, since) for name in names}
 
 
 def stream_feed(
-    spark: SparkSession, root: str, name: str, zone: str = LOCAL_ZONE, max_files: int | None = None
+    spark: SparkSession, root: str, name: str, zone: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """One raw feed table as a stream of parsed events."""
-    return FEEDS[name].events(stream_table(spark, root, name, max_files), zone)
+    return FEEDS[name].events(stream_table(spark, root, name, max_files), zone or zone_of(root))
 
 
 def stream_feeds(
-    spark: SparkSession, root: str, names: Sequence[str] = PLAYER_FEEDS, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    root: str,
+    names: Sequence[str] = PLAYER_FEEDS,
+    zone: str | None = None,
+    max_files: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Several feeds for one query. Every batch takes all waiting files, so no feed runs ahead of another."""
-    return {name: stream_feed(spark, root, name, zone) for name in names}
+    """Several feeds for one query, whose batches take at most `max_files` of each."""
+    return {name: stream_feed(spark, root, name, zone, max_files) for name in names}

@@ -1,34 +1,64 @@
 """The input tables, from a folder of Parquet tables or from a database."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from playtide.schemas import TABLES, column_names
+from playtide.functions.time import LOCAL_ZONE
+from playtide.schemas import DIMENSION_KEYS, FACTS, TABLES, column_names
 from playtide.sources.database import Database
 
 Source = str | Database
 
 
+class Inputs(str):
+    """The path of a folder of input tables, for a store whose warehouse lies elsewhere or whose zone is another.
+
+    Ready-made queries take it in place of a plain path, which means that folder for all tables and the usual zone.
+    """
+
+    warehouse: Source
+    zone: str
+
+    def __new__(cls, folder: str, warehouse: Source, zone: str):
+        inputs = super().__new__(cls, folder)
+        inputs.warehouse, inputs.zone = warehouse, zone
+        return inputs
+
+
+def zone_of(folder: str) -> str:
+    return folder.zone if isinstance(folder, Inputs) else LOCAL_ZONE
+
+
+def warehouse_of(source: Source) -> Source:
+    return source.warehouse if isinstance(source, Inputs) else source
+
+
 class Increment(NamedTuple):
     """The rows above a cursor, and the cursor to save once they are stored."""
 
     rows: DataFrame
-    cursor: int | str | None
+    cursor: int | str | dict | None
 
 
 def table_path(root: str, table: str) -> str:
     return f"{root}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """Scan a table with its declared schema. A database table is split on its first column, an integer key."""
+def read_table(spark: SparkSession, source: Source, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Scan a table with its declared schema, or only the `columns` that a job needs, which are all that it must have.
+
+    A database table is split on the first column, an integer key.
+    """
+    source = warehouse_of(source) if table == FACTS or table in DIMENSION_KEYS else source
     if not isinstance(source, Database):
-        return spark.read.schema(TABLES[table]).parquet(table_path(source, table))
-    key = column_names(TABLES[table])[0]
-    return _scan_database(spark, source, table, key, source.key_range(spark, table, key))
+        rows = spark.read.schema(TABLES[table]).parquet(table_path(source, table))
+        return rows.select(*columns) if columns else rows
+    key = (columns or column_names(TABLES[table]))[0]
+    return _scan_database(spark, source, table, key, source.key_range(spark, table, key), columns)
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
@@ -73,5 +103,11 @@ def ordered_increment(increment: Increment, cursor_col: str) -> Increment:
     return increment._replace(rows=increment.rows.sortWithinPartitions(cursor_col))
 
 
-def _scan_database(spark: SparkSession, database: Database, table: str, key: str, span: range) -> DataFrame:
-    return database.scan(spark, table, TABLES[table], key, span).select(*column_names(TABLES[table]))
+def _scan_database(
+    spark: SparkSession, database: Database, table: str, key: str, span: range, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """A producer's own table does not record when its rows arrived, so that column may be absent and is then null."""
+    rows = database.scan(spark, table, TABLES[table], key, span)
+    if "arrival_ts" not in map(str.lower, rows.columns):
+        rows = rows.withColumn("arrival_ts", F.lit(None).cast("timestamp"))
+    return rows.select(*(columns or column_names(TABLES[table])))

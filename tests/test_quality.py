@@ -49,7 +49,8 @@ def test_a_report_lists_problems_by_check_and_then_by_dataset(frame):
         (at("12:20"), "growth", GAME_EVENTS, True, "growing"),
     ]
     schema = "run_ts timestamp, check_name string, dataset string, ok boolean, status string"
-    reports = checks.quality_gate(checks.quality_report(checks.quality_problems(frame(schema, verdicts))))
+    problems = checks.quality_problems(frame(schema, verdicts), need_batch=False)
+    reports = checks.quality_gate(checks.quality_report(problems))
     lines = [
         "CONTEO — eventos_juegos: unchanged",
         "CONTEO — eventos_foro: shrunk",
@@ -57,6 +58,8 @@ def test_a_report_lists_problems_by_check_and_then_by_dataset(frame):
         "BATCH — kpi_resumen_juegos: missing",
     ]
     assert [row[1:] for row in rows(reports)] == [(4, "; ".join(lines), True), (1, lines[0], False), (0, "OK", False)]
+    with_batch_needed = rows(checks.quality_report(checks.quality_problems(frame(schema, verdicts))))
+    assert [row[2] for row in with_batch_needed] == ["; ".join(lines), f"{lines[0]}; {lines[3]}", lines[3]]
 
 
 def test_counts_pass_through_retries_outages_and_midnight(frame, tmp_path):
