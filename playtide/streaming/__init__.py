@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep served tables up to date.
 
 Most of them must count every event however late it comes, so no watermark could bound a state store. They
-keep their state in day-partitioned tables instead, and a batch rewrites only the days that it touches.
+keep their state in tables instead, to which a batch appends only what it changes (`sinks/deltas.py`).
 """

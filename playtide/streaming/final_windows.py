@@ -1,14 +1,14 @@
 """Window counts that are published once and never revised, so that late events are not counted.
 
-There are two ways to decide that a window is over: Spark's event-time watermark, and a fixed deadline on the
-arrival clock. The deadline gives the same result however the input is batched, and a future-dated event
-cannot close other events' windows early.
+A window is over at a fixed deadline on the arrival clock. Unlike a watermark on event time, this gives the same
+result however the input is batched, and a future-dated event cannot close other events' windows early.
 """
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from playtide import storage
 from playtide.activity.merge import enrich_activity
 from playtide.functions.numbers import decimal_to_double
-from playtide.functions.time import EPOCH, MINUTE, floor_time, shifted, time_slot
+from playtide.functions.time import EPOCH, MINUTE, floor_time, shifted, slot_start, time_slot
 from playtide.operators.frames import stack
 from playtide.plans.catalog import Catalog
 from playtide.session import staged
 from playtide.sinks.daily import write_daily
 from playtide.sources.daily import read_daily
 from playtide.streaming.runner import StreamRun
-from playtide.streaming.windows import (
-    COUNT_COLUMNS,
-    ENRICHED_COLUMNS,
-    WINDOW,
-    busiest_per_window,
-    game_mentions,
-    interval,
-    windowed_activity,
-)
+from playtide.streaming.windows import COUNT_COLUMNS, ENRICHED_COLUMNS, WINDOW, busiest_per_window, windowed_activity
 
 log = logging.getLogger(__name__)
 
@@ -42,42 +34,45 @@ CLOSED_ENRICHED = "closed_enriched_windows"
 _COMMON_COLUMNS = "dataset string, appid bigint, event_ts timestamp, arrival_ts timestamp"
 
 
-def activity_with_lateness(streams: Mapping[str, DataFrame], delay: timedelta, length: timedelta = WINDOW) -> DataFrame:
-    """A stream of window counts for append mode, each final once events `delay` past its end have been seen.
-
-    The watermark is set after the union, so an idle feed does not hold the other back.
-    """
-    return windowed_activity(game_mentions(streams).withWatermark("event_ts", interval(delay)), length)
+def _highest(*windows: int | None) -> int | None:
+    return max((window for window in windows if window is not None), default=None)
 
 
-def stream_enrich(
-    windows: DataFrame, load_catalog: Callable[[], Catalog], root: str, run: StreamRun, k: int | None = 100
-) -> StreamingQuery:
-    """Append each closed window's top games, with the catalog as it stands at that moment.
+@dataclass
+class _Clock:
+    """One feed's progress, in windows numbered from the epoch.
 
-    A stream cannot be ranked, but in append mode all of a window's counts come in one batch, which can.
+    Those before `done` are published and those before `due` are over. `last` is the latest with an event, and
+    `silent_since` is where the other feeds stood when this one fell silent.
     """
-    storage.make_folder(windows.sparkSession, f"{root}/{CLOSED_ENRICHED}")
 
-    def enrich(batch: DataFrame, batch_id: str) -> None:
-        with staged(busiest_per_window(batch, k), windows.sparkSession) as activity:
-            enriched = enrich_activity(activity, load_catalog()).withColumn("price", decimal_to_double("price"))
-            write_daily(enriched.hint("rebalance", "day"), root, CLOSED_ENRICHED, batch_id)
+    done: int | None = None
+    due: int | None = None
+    last: int | None = None
+    silent_since: int | None = None
 
-    return run.for_each_batch(windows, enrich)
 
+@dataclass
+class _Progress:
+    """`closed` is the first window that some feed has yet to publish, and `issues` counts the publications."""
 
-def closed_enriched_windows(spark: SparkSession, root: str) -> DataFrame:
-    """What `stream_enrich` has stored."""
-    return read_daily(spark, root, CLOSED_ENRICHED, schema=ENRICHED_COLUMNS)
+    batch_id: str | None = None
+    late: int = 0
+    issues: int = 0
+    closed: int | None = None
+    clocks: dict[str, _Clock] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class DeadlinePublisher:
-    """Stores every event under `root` and publishes each window `grace` after its end, by the arrival clock.
+    """Stores every event under `root` and publishes each feed's windows `grace` after their end.
 
-    Batches must come in order of arrival. The clock is the latest arrival in any feed, and the counts are
-    taken from the stored events, so the only other state is a few numbers. Windows are numbered from the epoch.
+    Every feed has its own clock, its latest arrival, so a feed that lags loses nothing and holds no other back. Its
+    batches should come in order of arrival: a row that meets an already published window is reported as late. The
+    clock of a feed that has sent nothing while the others moved on by `idle` follows theirs at that distance.
+
+    Attributes:
+        on_closed: called with the counts of the windows that all feeds have now published, and an id for them.
     """
 
     spark: SparkSession
@@ -85,23 +80,28 @@ class DeadlinePublisher:
     run: StreamRun
     length: timedelta = WINDOW
     grace: timedelta = MINUTE
+    idle: timedelta = 30 * MINUTE
+    on_closed: Callable[[DataFrame, str], object] | None = None
 
     def start(self, streams: Mapping[str, DataFrame]) -> StreamingQuery:
         """Start or resume on streams of parsed events."""
         storage.make_folder(self.spark, f"{self.root}/{PUBLISHED}")
-        return self.run.for_each_batch(stack(streams), self._process)
+        return self.run.for_each_batch(stack(streams), partial(self._process, list(streams)))
 
     def flush(self) -> None:
         """Publish the windows that are still open. Call this when the input has ended, not at a mere stop."""
         progress = self._progress()
-        if "last" in progress:
-            self._publish(progress | {"due": max(progress["due"], progress["last"] + 1)})
+        last = _highest(*(clock.last for clock in progress.clocks.values()))
+        if last is not None:
+            for clock in progress.clocks.values():
+                clock.due = _highest(clock.due, last + 1)
+            self._publish(progress)
 
     def late_rows(self) -> int:
-        return self._progress().get("late", 0)
+        return self._progress().late
 
-    def published(self) -> DataFrame:
-        return read_daily(self.spark, self.root, PUBLISHED, schema=COUNT_COLUMNS)
+    def published(self, since: date | None = None) -> DataFrame:
+        return read_daily(self.spark, self.root, PUBLISHED, since, COUNT_COLUMNS)
 
     def stored_events(self, since: date | None = None) -> DataFrame:
         """The columns that the stored events of all feeds have in common."""
@@ -110,48 +110,98 @@ class DeadlinePublisher:
     def _on_time(self) -> Column:
         return F.col("arrival_ts") < shifted(floor_time("event_ts", self.length), self.length + self.grace)
 
-    def _process(self, batch: DataFrame, batch_id: str) -> None:
+    def _before(self, time: str, window: int | None) -> Column:
+        return F.lit(False) if window is None else F.col(time) < slot_start(F.lit(window), self.length)
+
+    def _first_day(self, *windows: int | None) -> date | None:
+        return None if None in windows else (EPOCH + min(windows) * self.length).date()
+
+    def _process(self, feeds: list[str], batch: DataFrame, batch_id: str) -> None:
         progress = self._progress()
-        if progress.get("batch_id") != batch_id:
-            seen = self._store(batch, batch_id)
-            if seen["first"] is None:
-                return
-            progress = {
-                "batch_id": batch_id,
-                "next": progress.get("next", min(seen["first"], seen["due"])),
-                "due": max(seen["due"], progress.get("due", seen["due"])),
-                "last": max(seen["last"], progress.get("last", seen["last"])),
-                "late": progress.get("late", 0) + seen["late"],
-            }
-            log.info("batch %s: %d late rows, %d in total", batch_id, seen["late"], progress["late"])
+        if progress.batch_id != batch_id:
+            clocks = {feed: progress.clocks.get(feed, _Clock()) for feed in feeds}
+            seen = self._store(batch, batch_id, clocks)
+            self._advance(clocks, seen)
+            progress = replace(progress, batch_id=batch_id, late=progress.late + seen["late"], clocks=clocks)
+            log.info("batch %s: %d late rows, %d in total", batch_id, seen["late"], progress.late)
         self._publish(progress)
 
-    def _store(self, batch: DataFrame, batch_id: str) -> dict:
-        """Store whole events, noting their `first` and `last` window, the first not yet `due`, and the `late` rows."""
-        window, seen = time_slot("event_ts", self.length), Observation()
-        observed = batch.observe(
-            seen,
-            F.min(window).alias("first"),
-            F.max(window).alias("last"),
-            time_slot(shifted(F.max("arrival_ts"), -self.grace), self.length).alias("due"),
-            F.count(F.when(~self._on_time(), 1)).alias("late"),
-        )
+    def _store(self, batch: DataFrame, batch_id: str, clocks: Mapping[str, _Clock]) -> dict:
+        """Store whole events, noting the `late` rows and each feed's last window and first one not yet due."""
+        late, figures, seen = ~self._on_time(), [], Observation()
+        for feed, clock in clocks.items():
+            own = F.col("dataset") == feed
+            event, arrival = (F.max(F.when(own, F.col(time))) for time in ("event_ts", "arrival_ts"))
+            figures.append(time_slot(event, self.length).alias(f"last_{feed}"))
+            figures.append(time_slot(shifted(arrival, -self.grace), self.length).alias(f"due_{feed}"))
+            late |= own & self._before("event_ts", clock.done)
+        observed = batch.observe(seen, F.count(F.when(late, 1)).alias("late"), *figures)
         write_daily(observed, self.root, ALL_EVENTS, batch_id)
         return seen.get
 
-    def _publish(self, progress: dict) -> None:
-        """Publish the windows from `next` up to `due`. The range is saved first, so a retry repeats all of it."""
+    def _advance(self, clocks: Mapping[str, _Clock], seen: dict) -> None:
+        for feed, clock in clocks.items():
+            clock.due, clock.last = _highest(clock.due, seen[f"due_{feed}"]), _highest(clock.last, seen[f"last_{feed}"])
+        lead, patience = _highest(*(clock.due for clock in clocks.values())), -(-self.idle // self.length)
+        for feed, clock in clocks.items():
+            if seen[f"due_{feed}"] is not None:
+                clock.silent_since = None
+            elif clock.silent_since is None:
+                clock.silent_since = lead
+            elif lead - clock.silent_since >= patience:
+                clock.due = _highest(clock.due, lead - patience)
+
+    def _publish(self, progress: _Progress) -> None:
+        """Publish the windows that have become due. They are noted first, so a retry repeats all of them."""
         self._save(progress)
-        if progress["next"] >= progress["due"]:
+        ready = {feed: clock for feed, clock in progress.clocks.items() if clock.due != clock.done}
+        if not ready:
             return
-        since, until = (EPOCH + progress[bound] * self.length for bound in ("next", "due"))
-        counted = (F.col("event_ts") >= since) & (F.col("event_ts") < until) & self._on_time()
-        events = self.stored_events(since.date()).where(counted & F.isnotnull("appid"))
-        write_daily(windowed_activity(events, self.length), self.root, PUBLISHED, f"from-{progress['next']}")
-        self._save(progress | {"next": progress["due"]})
+        spans = (
+            (F.col("dataset") == feed) & ~self._before("event_ts", clock.done) & self._before("event_ts", clock.due)
+            for feed, clock in ready.items()
+        )
+        events = self.stored_events(self._first_day(*(clock.done for clock in ready.values())))
+        counted = events.where(reduce(lambda left, right: left | right, spans) & self._on_time() & F.isnotnull("appid"))
+        issue = f"issue-{progress.issues:08d}"
+        write_daily(windowed_activity(counted, self.length), self.root, PUBLISHED, issue)
+        dues = [clock.due for clock in progress.clocks.values()]
+        closed = None if None in dues else min(dues)
+        if self.on_closed and closed != progress.closed:
+            newly = ~self._before("window_start", progress.closed) & self._before("window_start", closed)
+            self.on_closed(self.published(self._first_day(progress.closed)).where(newly), issue)
+        clocks = {feed: replace(clock, done=clock.due) for feed, clock in progress.clocks.items()}
+        self._save(replace(progress, issues=progress.issues + 1, closed=closed, clocks=clocks))
+
+    def _progress(self) -> _Progress:
+        saved = storage.read_state(self.spark, f"{self.run.state}/progress.json")
+        return _Progress(**saved | {"clocks": {feed: _Clock(**own) for feed, own in saved.get("clocks", {}).items()}})
 
-    def _progress(self) -> dict:
-        return storage.read_state(self.spark, f"{self.run.state}/progress.json")
+    def _save(self, progress: _Progress) -> None:
+        storage.write_state(self.spark, f"{self.run.state}/progress.json", asdict(progress))
 
-    def _save(self, progress: dict) -> None:
-        storage.write_state(self.spark, f"{self.run.state}/progress.json", progress)
+
+def activity_with_lateness(
+    spark: SparkSession, root: str, run: StreamRun, delay: timedelta = MINUTE, length: timedelta = WINDOW
+) -> DeadlinePublisher:
+    """The job that counts each event unless it arrives `delay` or more after the end of its window."""
+    return DeadlinePublisher(spark, root, run, length, delay)
+
+
+def stream_enrich(
+    job: DeadlinePublisher, load_catalog: Callable[[], Catalog], k: int | None = 100
+) -> DeadlinePublisher:
+    """The same job, which also appends each closed window's top games with the catalog as it stands at that moment."""
+    storage.make_folder(job.spark, f"{job.root}/{CLOSED_ENRICHED}")
+
+    def enrich(counts: DataFrame, issue: str) -> None:
+        with staged(busiest_per_window(counts, k)) as activity:
+            enriched = enrich_activity(activity, load_catalog()).withColumn("price", decimal_to_double("price"))
+            write_daily(enriched.hint("rebalance", "day"), job.root, CLOSED_ENRICHED, issue)
+
+    return replace(job, on_closed=enrich)
+
+
+def closed_enriched_windows(spark: SparkSession, root: str) -> DataFrame:
+    """What `stream_enrich` has stored."""
+    return read_daily(spark, root, CLOSED_ENRICHED, schema=ENRICHED_COLUMNS)

@@ -1,13 +1,13 @@
 """Streams over the forum feed: exactly-once documents, visits, and reports that follow server failures."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtide import storage
-from playtide.functions.time import MINUTE, midnight, shifted, utc_day
+from playtide.functions.time import MINUTE, day_order, shifted, utc_day
 from playtide.operators.frames import union_sources
 from playtide.operators.joins import lookup
 from playtide.operators.ranking import one_row_per_key
@@ -17,8 +17,8 @@ from playtide.plans.feeds import FAILURE_STATES, REPORT, WRITTEN_ACTIONS, logs_i
 from playtide.schemas import column_names
 from playtide.session import staged
 from playtide.sinks.daily import write_daily
-from playtide.sinks.tables import Table, ensure_table
-from playtide.sources.daily import read_daily, read_days
+from playtide.sinks.deltas import DeltaTable, with_bucket
+from playtide.sources.daily import read_daily
 from playtide.streaming.runner import StreamRun
 
 DOCUMENTS = "forum_documents"
@@ -33,8 +33,7 @@ SESSION_SCHEMA = (
 _SESSION_GAME_SCHEMA = (
     "usuario_id bigint, appid bigint, start_ts timestamp, end_ts timestamp, n_events bigint, n_written bigint, day date"
 )
-_SIGNALS = "signals"
-_SIGNAL_SCHEMA = "appid bigint, event_ts timestamp, object_id string, n_failures bigint"
+_SIGNAL_SCHEMA = "appid bigint, event_ts timestamp, object_id string, n_failures bigint, day date"
 MATCH_SCHEMA = (
     "object_id string, appid bigint, report_ts timestamp, n_failures bigint, last_failure_ts timestamp, day date"
 )
@@ -44,73 +43,69 @@ def stored_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_daily(spark, root, DOCUMENTS, schema=_DOCUMENT_SCHEMA)
 
 
-def start_dedup(forum: DataFrame, root: str, run: StreamRun) -> StreamingQuery:
+def start_dedup(forum: DataFrame, root: str, run: StreamRun, buckets: int = 8) -> StreamingQuery:
     """Append each document's first delivery to the dataset of documents. Batches must come in order of arrival.
 
-    A repeat may come any time later, so the dataset itself is the memory of ids. Ids rise with time, which
-    lets the batch's id range skip old files by their Parquet statistics.
+    A repeat may come any time later, so the state is an index of all ids, in `buckets` partitions. Ids rise with
+    time, which lets the batch's id range skip older files of the index by their Parquet statistics.
     """
     storage.make_folder(forum.sparkSession, f"{root}/{DOCUMENTS}")
+    index = DeltaTable(forum.sparkSession, f"{run.state}/ids", "object_id string, bucket int", partition_by="bucket")
 
     def append_new(batch: DataFrame, batch_id: str) -> None:
-        earliest = one_row_per_key(batch, ["object_id"], "arrival_ts", lowest=True)
-        if not storage.partition_values(batch.sparkSession, f"{root}/{DOCUMENTS}", "day"):
-            write_daily(earliest, root, DOCUMENTS, batch_id)
-            return
-        with staged(earliest) as firsts:
-            lowest, highest = firsts.agg(F.min("object_id"), F.max("object_id")).first()
+        firsts = with_bucket(one_row_per_key(batch, ["object_id"], "arrival_ts", lowest=True), "object_id", buckets)
+        if index.partitions():
+            lowest, highest = batch.agg(F.min("object_id"), F.max("object_id")).first()
             in_range = F.col("object_id").between(F.lit(lowest), F.lit(highest))
-            known = stored_documents(batch.sparkSession, root).where(in_range & (F.col("batch_id") != batch_id))
-            write_daily(firsts.join(known, "object_id", "left_anti"), root, DOCUMENTS, batch_id)
+            known = index.read(narrow=lambda ids: ids.where(in_range), before=batch_id)
+            firsts = firsts.join(known, "object_id", "left_anti")
+        with staged(firsts) as new:
+            write_daily(new.drop("bucket"), root, DOCUMENTS, batch_id)
+            index.append(new, batch_id)
 
-    return run.for_each_batch(forum.select(*column_names(_DOCUMENT_SCHEMA), "day"), append_new)
+    return run.maintain([index], forum.select(*column_names(_DOCUMENT_SCHEMA), "day"), append_new)
 
 
-def start_sessions(forum: DataFrame, table: Table, run: StreamRun, gap: timedelta = 30 * MINUTE) -> StreamingQuery:
+def start_sessions(forum: DataFrame, table: DeltaTable, run: StreamRun, gap: timedelta = 30 * MINUTE) -> StreamingQuery:
     """Keep each user's visits in a table of `SESSION_SCHEMA`. A late event may extend one or join two.
 
     The state has one row per session and game, which keeps the distinct games exact when sessions join. Both
-    tables file a session under the day of its end.
+    tables file a session under the day of its end, and a batch reworks only the sessions near its own events.
     """
-    state = ensure_table(table.spark, f"{run.state}/session_games", _SESSION_GAME_SCHEMA, "day")
+    state = DeltaTable(table.spark, f"{run.state}/session_games", _SESSION_GAME_SCHEMA)
     written = F.count_if(F.col("tipo_interaccion").isin(*WRITTEN_ACTIONS))
     counts = F.count("*").alias("n_events"), written.alias("n_written")
     sums = [F.sum(name).alias(name) for name in ("n_events", "n_written")]
 
-    def absorb(batch: DataFrame, batch_id: str) -> None:
-        new = session_pieces(batch, ["usuario_id", "appid"], "event_ts", gap, *counts)
-        with staged(new.withColumn("day", utc_day("end_ts"))) as pieces:
-            days = _days_within_reach(state, pieces, gap)
-            joined = sessionize(state.read(days).unionByName(pieces), ["usuario_id"], gap)
-            per_game = joined.groupBy("usuario_id", "appid", "start_ts", "end_ts").agg(*sums)
-            state.rewrite(per_game.withColumn("day", utc_day("end_ts")), days, batch_id)
+    def sessions(per_game: DataFrame) -> DataFrame:
+        bounds = F.col("start_ts").alias("session_start"), F.col("end_ts").alias("session_end")
+        return per_game.groupBy("usuario_id", *bounds, "day").agg(*sums, F.count("appid").alias("n_games"))
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        if state.version() != batch_id:
-            absorb(batch, batch_id)
-        days = state.last_changed()
-        bounds = F.col("start_ts").alias("session_start"), F.col("end_ts").alias("session_end")
-        sessions = state.read(days).groupBy("usuario_id", *bounds, "day").agg(*sums, F.count("appid").alias("n_games"))
-        table.overwrite(sessions, days)
+        with (
+            staged(session_pieces(batch, ["usuario_id", "appid"], "event_ts", gap, *counts)) as pieces,
+            staged(_within_reach(state, pieces, gap, batch_id)) as old,
+        ):
+            joined = sessionize(pieces.unionByName(old.drop("day")), ["usuario_id"], gap)
+            per_game = joined.groupBy("usuario_id", "appid", "start_ts", "end_ts").agg(*sums)
+            with staged(per_game.withColumn("day", utc_day("end_ts"))) as new:
+                state.replace(old, new, batch_id)
+                table.replace(sessions(old), sessions(new), batch_id)
 
     events = forum.where(F.isnotnull("usuario_id")).select("usuario_id", "appid", "tipo_interaccion", "event_ts")
-    return run.for_each_batch(events, update)
+    return run.maintain([state, table], events, update)
 
 
-def _days_within_reach(state: Table, pieces: DataFrame, gap: timedelta) -> set[str]:
-    """The stored days that a batch changes: its own, and those of the sessions near its users' events."""
-    stored = state.partitions()
-    own = state.partitions_of(pieces) if stored else []
-    if not own:
-        return set()
-    # A piece starts less than a gap before its end, and reaches another gap back.
-    earliest = (midnight(date.fromisoformat(own[0])) - 2 * gap).date().isoformat()
+def _within_reach(state: DeltaTable, pieces: DataFrame, gap: timedelta, batch_id: str) -> DataFrame:
+    """The stored sessions that come within a gap of the span of their user's new events."""
     reach = pieces.groupBy("usuario_id").agg(
         shifted(F.min("start_ts"), -gap).alias("since"), shifted(F.max("end_ts"), gap).alias("until")
     )
-    others = lookup(state.read(day for day in stored if day >= earliest and day not in own), reach, ["usuario_id"])
-    near = others.where((F.col("end_ts") >= F.col("since")) & (F.col("start_ts") <= F.col("until")))
-    return {*own, *state.partitions_of(near)}
+    stored = state.partitions()
+    earliest = stored and reach.agg(utc_day(F.min("since")).cast("string")).first()[0]
+    days = [day for day in stored if earliest and day_order(day) >= day_order(earliest)]
+    near = (F.col("end_ts") >= F.col("since")) & (F.col("start_ts") <= F.col("until"))
+    return state.read(days, lambda rows: lookup(rows, reach, ["usuario_id"], "inner").where(near), before=batch_id)
 
 
 def match_reports(signals: DataFrame, within: timedelta) -> DataFrame:
@@ -125,20 +120,29 @@ def match_reports(signals: DataFrame, within: timedelta) -> DataFrame:
 
 
 def start_report_matching(
-    forum: DataFrame, logs: DataFrame, table: Table, run: StreamRun, within: timedelta = 5 * MINUTE
+    forum: DataFrame, logs: DataFrame, table: DeltaTable, run: StreamRun, within: timedelta = 5 * MINUTE
 ) -> StreamingQuery:
     """Keep each report's preceding failures in a table of `MATCH_SCHEMA`, whichever comes first and however late.
 
     Reports and failure counts are logged by day, a failure also under the next day if it can match there.
-    Each day is then complete in itself, and a batch recomputes only the days that it touches.
+    Each day is then complete in itself, and a batch matches again only the reports that its own signals can reach.
     """
     reports = forum.where(F.col("tipo_interaccion") == REPORT).select("appid", "event_ts", "object_id", "day")
     reach = F.explode(F.sequence("day", utc_day(shifted("event_ts", within))))
     failures = logs_in_states(logs, FAILURE_STATES).select("appid", "event_ts", reach.alias("day"))
+    signals = DeltaTable(table.spark, f"{run.state}/signals", _SIGNAL_SCHEMA, {"n_failures": "sum(n_failures)"})
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        signals = batch.groupBy(*batch.columns).agg(F.count_if(F.isnull("object_id")).alias("n_failures"))
-        days = write_daily(signals, run.state, _SIGNALS, batch_id).days
-        table.overwrite(match_reports(read_days(table.spark, run.state, _SIGNALS, days, _SIGNAL_SCHEMA), within))
+        counted = batch.groupBy(*batch.columns).agg(F.count_if(F.isnull("object_id")).alias("n_failures"))
+        days = signals.append(counted, batch_id)
+        span = F.min("event_ts").alias("since"), shifted(F.max("event_ts"), within).alias("until")
+        spans = signals.appended(batch_id, days).groupBy("day", "appid").agg(*span)
+
+        def reached(rows: DataFrame, time: str = "report_ts", look_back: timedelta = timedelta()) -> DataFrame:
+            inside = F.col(time).between(shifted("since", -look_back), F.col("until"))
+            return lookup(rows, spans, ["day", "appid"], "inner").where(inside).select(*rows.columns)
+
+        nearby = signals.read(days, lambda rows: reached(rows, "event_ts", within))
+        table.replace(table.read(days, reached, before=batch_id), reached(match_reports(nearby, within)), batch_id)
 
-    return run.for_each_batch(union_sources([reports, failures]).where(F.isnotnull("appid")), update)
+    return run.maintain([signals, table], union_sources([reports, failures]).where(F.isnotnull("appid")), update)

@@ -12,6 +12,7 @@ from playtide.plans.catalog import current_facts
 from playtide.plans.measures import SUM_COLUMNS, fact_sums, kpi_measures
 from playtide.schemas import column_names
 from playtide.session import staged
+from playtide.sinks.deltas import DeltaTable, latest_by, with_bucket
 from playtide.sinks.tables import Table, ensure_table
 from playtide.streaming.runner import StreamRun
 
@@ -29,9 +30,8 @@ _TOTALS_SCHEMA = (
 )
 
 
-def replacements(facts: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Per game that `facts` moves forward: its `new` fact, and the `old` one among the accepted, if any."""
-    earlier = current_facts(accepted.join(facts, "juego_key", "left_semi"))
+def replacements(facts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per game that `facts` moves forward: its `new` fact, and the `old` one, if any. Both have a row per game."""
     new = facts.select("juego_key", F.struct(*facts.columns).alias("new"))
     old = earlier.select("juego_key", F.struct(*facts.columns).alias("old"))
     return new.join(old, "juego_key", "left").where(F.isnull("old") | (F.col("new.fact_id") > F.col("old.fact_id")))
@@ -47,21 +47,28 @@ def apply_replacements(totals: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def start_current_kpis(
-    facts: DataFrame, load_genres: Callable[[], DataFrame], table: Table, run: StreamRun
+    facts: DataFrame, load_genres: Callable[[], DataFrame], table: Table, run: StreamRun, buckets: int = 8
 ) -> StreamingQuery:
     """Update the KPIs in a table of `KPI_SCHEMA` after each batch, in whatever order the facts come.
 
-    A batch writes only its own accepted facts and one row of sums per genre, never the whole set of games.
+    The state is each game's current fact, in `buckets` partitions, and one row of sums per genre. A batch looks up
+    only its own games, and writes only the facts that it accepts.
     """
-    accepted = ensure_table(table.spark, f"{run.state}/accepted_facts", f"{_FACT_SCHEMA}, batch_id string", "batch_id")
+    newest = latest_by("fact_id", column_names(_FACT_SCHEMA)[1:])
+    current = DeltaTable(table.spark, f"{run.state}/current_facts", f"{_FACT_SCHEMA}, bucket int", newest, "bucket")
     totals = ensure_table(table.spark, f"{run.state}/genre_totals", _TOTALS_SCHEMA)
 
+    def absorb(new: DataFrame, batch_id: str) -> None:
+        earlier = current.read(current.partitions_of(new), lambda rows: rows.join(new, "juego_key", "semi"), batch_id)
+        with staged(replacements(new, earlier)) as changes:
+            current.append(changes.select("new.*"), batch_id)
+            totals.rewrite(apply_replacements(totals.read(), changes), version=batch_id)
+
     def update(batch: DataFrame, batch_id: str) -> None:
         if totals.version() != batch_id:
-            before = accepted.read(set(accepted.partitions()) - {batch_id})
-            with staged(replacements(current_facts(batch), before)) as changes:
-                accepted.overwrite(changes.select("new.*", F.lit(batch_id).alias("batch_id")))
-                totals.rewrite(apply_replacements(totals.read(), changes), version=batch_id)
+            with staged(with_bucket(current_facts(batch), "juego_key", buckets)) as new:
+                current.begin(batch_id)
+                absorb(new, batch_id)
         named = join_dimension(totals.read(), load_genres().where(F.isnotnull("nombre_genero")), "genero_key")
         table.overwrite(named.groupBy(F.col("nombre_genero").alias("categoria")).agg(*kpi_measures()))
 

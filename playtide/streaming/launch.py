@@ -9,24 +9,31 @@ from pyspark.sql.streaming import StreamingQuery
 from playtide.config import Config
 from playtide.plans.catalog import read_catalog
 from playtide.schemas import FACTS, FORUM_EVENTS, GENRES, SENSOR_READINGS, SERVER_LOGS
+from playtide.sinks.deltas import DeltaTable
 from playtide.sinks.tables import Table, ensure_table
 from playtide.sources.events import stream_feed, stream_feeds
 from playtide.sources.tables import read_table, stream_table
 from playtide.streaming import final_windows, forum, kpis, servers, windows
 from playtide.streaming.runner import StreamRun
 
-# The streams that update a table in place: its folder, its schema and its partition column.
+# The streams that append their changes to a table: its folder, its schema, its totals and its partition column.
 _TABLES = {
-    "windows": ("windowed_activity", windows.COUNT_SCHEMA, "day"),
-    "sliding": ("sliding_activity", windows.SLIDING_SCHEMA, "day"),
-    "enriched": ("enriched_windows", windows.ENRICHED_SCHEMA, "day"),
-    "sessions": ("forum_sessions", forum.SESSION_SCHEMA, "day"),
-    "reports": ("reports_after_errors", forum.MATCH_SCHEMA, "day"),
-    "status": ("server_status", servers.STATUS_SCHEMA, "bucket"),
-    "alerts": ("degradation_alerts", servers.ALERT_SCHEMA, "day"),
-    "kpis": ("current_kpis", kpis.KPI_SCHEMA, None),
+    "windows": ("windowed_activity", windows.COUNT_SCHEMA, windows.COUNT_TOTALS, "day"),
+    "sliding": ("sliding_activity", windows.SLIDING_SCHEMA, windows.SLIDING_TOTALS, "day"),
+    "enriched": ("enriched_windows", windows.ENRICHED_SCHEMA, None, "day"),
+    "sessions": ("forum_sessions", forum.SESSION_SCHEMA, None, "day"),
+    "reports": ("reports_after_errors", forum.MATCH_SCHEMA, None, "day"),
+    "status": ("server_status", servers.STATUS_SCHEMA, servers.STATUS_TOTALS, "bucket"),
+    "alerts": ("degradation_alerts", servers.ALERT_SCHEMA, None, "day"),
 }
-STREAMS = (*_TABLES, "published", "documents")
+_CURRENT_KPIS = "current_kpis"
+NEED_ARRIVAL_ORDER = ("published", "documents")
+STREAMS = (*_TABLES, "kpis", *NEED_ARRIVAL_ORDER)
+
+
+def _table(spark: SparkSession, config: Config, name: str) -> DeltaTable:
+    folder, *layout = _TABLES[name]
+    return DeltaTable(spark, f"{config.output}/{folder}", *layout)
 
 
 def stream_run(config: Config, name: str, every: timedelta | None = None) -> StreamRun:
@@ -42,12 +49,8 @@ def start_stream(spark: SparkSession, config: Config, name: str, every: timedelt
     """Start or resume one of `STREAMS`."""
     run = stream_run(config, name, every)
     feed = partial(stream_feed, spark, config.source, zone=config.zone, max_files=config.max_files_per_batch)
-    players = partial(stream_feeds, spark, config.source, zone=config.zone)
-
-    def table() -> Table:
-        folder, schema, partition_by = _TABLES[name]
-        return ensure_table(spark, f"{config.output}/{folder}", schema, partition_by)
-
+    players = partial(stream_feeds, spark, config.source, zone=config.zone, max_files=config.max_files_per_batch)
+    table, buckets = partial(_table, spark, config, name), config.state_buckets
     match name:
         case "windows":
             return windows.start_windowed_activity(players(), table(), run)
@@ -61,18 +64,20 @@ def start_stream(spark: SparkSession, config: Config, name: str, every: timedelt
         case "reports":
             return forum.start_report_matching(feed(FORUM_EVENTS), feed(SERVER_LOGS), table(), run)
         case "status":
-            return servers.start_server_status(feed(SENSOR_READINGS), table(), run)
+            return servers.start_server_status(feed(SENSOR_READINGS), table(), run, buckets)
         case "alerts":
             return servers.start_degradation_alerts(feed(SENSOR_READINGS), table(), run)
         case "kpis":
             if not isinstance(config.warehouse, str):
                 raise ValueError("facts can be streamed from a folder, but not from a database")
             facts = stream_table(spark, config.warehouse, FACTS, config.max_files_per_batch)
-            return kpis.start_current_kpis(facts, partial(read_table, spark, config.warehouse, GENRES), table(), run)
+            genres = partial(read_table, spark, config.warehouse, GENRES)
+            served = ensure_table(spark, f"{config.output}/{_CURRENT_KPIS}", kpis.KPI_SCHEMA)
+            return kpis.start_current_kpis(facts, genres, served, run, buckets)
         case "published":
             return publisher(spark, config, every).start(players())
         case "documents":
-            return forum.start_dedup(feed(FORUM_EVENTS), config.output, run)
+            return forum.start_dedup(feed(FORUM_EVENTS), config.output, run, buckets)
     raise ValueError(f"unknown stream {name!r}; choose from {STREAMS}")
 
 
@@ -82,6 +87,7 @@ def stream_output(spark: SparkSession, config: Config, name: str) -> DataFrame:
         return publisher(spark, config).published().drop("day", "batch_id")
     if name == "documents":
         return forum.stored_documents(spark, config.output).drop("batch_id")
-    folder, schema, partition_by = _TABLES[name]
-    stored = Table(spark, f"{config.output}/{folder}", schema, partition_by).read()
-    return stored.drop(partition_by) if partition_by else stored
+    if name == "kpis":
+        return Table(spark, f"{config.output}/{_CURRENT_KPIS}", kpis.KPI_SCHEMA).read()
+    table = _table(spark, config, name)
+    return table.read().drop(table.partition_by)

@@ -3,16 +3,20 @@
 Each streams its tables to their end into a scratch folder and returns the table that the job maintains.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.config import scratch_config
-from playtide.streaming.launch import publisher, start_stream, stream_output
+from playtide.streaming.launch import NEED_ARRIVAL_ORDER, publisher, start_stream, stream_output
 from playtide.streaming.runner import wait_for
 
 
 def _run_to_end(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
-    # A finished table's files need not be in order of arrival, so they are taken together.
-    config = scratch_config(spark, data_dir, max_files_per_batch=None)
+    config = scratch_config(spark, data_dir)
+    if stream in NEED_ARRIVAL_ORDER:
+        # A finished table's files need not be in order of arrival, so these streams take them together.
+        config = replace(config, max_files_per_batch=None)
     wait_for(start_stream(spark, config, stream))
     if stream == "published":
         publisher(spark, config).flush()

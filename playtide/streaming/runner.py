@@ -1,6 +1,6 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtide.session import scratch_folder
+from playtide.sinks.deltas import DeltaTable
 
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -44,11 +45,21 @@ class StreamRun:
 
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(identified))
 
+    def maintain(
+        self,
+        tables: Sequence[DeltaTable],
+        stream: DataFrame,
+        update: Callable[[DataFrame, str], object],
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Like `for_each_batch`, for an `update` that appends to the given tables."""
+
+        def prepared(batch: DataFrame, batch_id: str) -> None:
+            for table in tables:
+                table.begin(batch_id)
+            update(batch, batch_id)
 
-def require_same_stream(earlier_batch: str | None, batch_id: str) -> None:
-    """Refuse to add to a table that a stream with another checkpoint has filled, which would count its input twice."""
-    if earlier_batch and earlier_batch.rpartition("-")[0] != batch_id.rpartition("-")[0]:
-        raise RuntimeError("the table was filled by another stream; restore that stream's state or use a new table")
+        return self.for_each_batch(stream, prepared, output_mode)
 
 
 def scratch_run(spark: SparkSession) -> StreamRun:

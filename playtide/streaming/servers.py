@@ -1,18 +1,15 @@
 """Streams over sensor readings: each server's live status, and alerts on sustained degradation."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtide.functions.time import DAY, utc_day
+from playtide.functions.time import utc_day
 from playtide.operators.runs import Runs
 from playtide.plans.feeds import DEGRADED, ONLINE, server_state
-from playtide.servers.sensors import SILENCE, distinct_readings, run_ending
-from playtide.sinks.daily import write_daily
-from playtide.sinks.tables import Table, ensure_table, upsert
-from playtide.sources.daily import read_days
+from playtide.servers.sensors import SILENCE, run_ending
+from playtide.session import staged
+from playtide.sinks.deltas import DeltaTable, latest_by, with_bucket
 from playtide.streaming.runner import StreamRun
 
 _LATEST = ("appid", "estado_servidor", "jugadores_activos", "uso_cpu_pct", "latencia_ms")
@@ -20,8 +17,8 @@ STATUS_SCHEMA = (
     "servidor_id string, last_ts timestamp, appid bigint, estado_servidor string, jugadores_activos int, "
     "uso_cpu_pct double, latencia_ms int, n_readings bigint, last_online_ts timestamp, bucket int"
 )
-_READINGS = "readings"
-_READING_SCHEMA = "servidor_id string, event_ts timestamp, degraded boolean"
+STATUS_TOTALS = latest_by("n_readings", ["last_ts", *_LATEST, "n_readings", "last_online_ts"])
+_READING_SCHEMA = "servidor_id string, event_ts timestamp, degraded boolean, day date"
 _RUN_SCHEMA = (
     "servidor_id string, degraded boolean, start_ts timestamp, end_ts timestamp, n_readings bigint, "
     "next_ts timestamp, edge boolean, head array<timestamp>, day date"
@@ -43,18 +40,14 @@ def server_status(readings: DataFrame) -> DataFrame:
     )
 
 
-def start_server_status(readings: DataFrame, table: Table, run: StreamRun, buckets: int = 8) -> StreamingQuery:
-    """Upsert the servers that each batch changes into a table of `STATUS_SCHEMA`.
+def start_server_status(readings: DataFrame, table: DeltaTable, run: StreamRun, buckets: int = 8) -> StreamingQuery:
+    """Append the servers that each batch changes to a table of `STATUS_SCHEMA` and `STATUS_TOTALS`.
 
-    Spark's state store holds one row per server. `buckets` is the number of the table's partitions and must
-    stay the same for its life.
+    Spark's state store holds one row per server, and its tasks write their own rows. `buckets` is the number of the
+    table's partitions and must stay the same for its life.
     """
-    status = server_status(readings).withColumn("bucket", F.pmod(F.hash("servidor_id"), F.lit(buckets)))
-
-    def update(changed: DataFrame, batch_id: str) -> None:
-        upsert(changed.repartition(buckets, "bucket"), table, ["servidor_id"])
-
-    return run.for_each_batch(status, update, output_mode="update")
+    status = with_bucket(server_status(readings), "servidor_id", buckets)
+    return run.maintain([table], status, table.append, output_mode="update")
 
 
 def alerts_of(runs: DataFrame, threshold: int) -> DataFrame:
@@ -70,37 +63,35 @@ def alerts_of(runs: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def start_degradation_alerts(readings: DataFrame, table: Table, run: StreamRun, threshold: int = 3) -> StreamingQuery:
+def start_degradation_alerts(
+    readings: DataFrame, table: DeltaTable, run: StreamRun, threshold: int = 3
+) -> StreamingQuery:
     """Raise and close alerts in a table of `ALERT_SCHEMA`, in whatever order the readings come.
 
-    A late reading can split or join runs, so the readings' times and states are logged. A batch finds the runs
-    of the days that it touches again, and joins them to other days through each day's first and last run.
+    A late reading can split or join runs, so the readings' times and states are logged. A batch finds the runs of
+    its own servers on its own days again, and joins them to other days through each day's first and last run.
     """
-    daily_runs = ensure_table(table.spark, f"{run.state}/daily_runs", _RUN_SCHEMA, "day")
-    within_day = Runs(["servidor_id", "day"], "degraded", SILENCE, head=threshold)
+    logged = DeltaTable(table.spark, f"{run.state}/readings", _READING_SCHEMA, {"degraded": "max(degraded)"})
+    daily_runs = DeltaTable(table.spark, f"{run.state}/daily_runs", _RUN_SCHEMA)
+    server_day = ["servidor_id", "day"]
+    within_day = Runs(server_day, "degraded", SILENCE, head=threshold)
     across_days = Runs(["servidor_id"], "degraded", SILENCE, head=threshold)
     may_alert = F.col("edge") | (F.col("degraded") & (F.col("n_readings") >= threshold))
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        touched = write_daily(batch, run.state, _READINGS, batch_id).days
-        if not touched:
-            return
-        logged = read_days(table.spark, run.state, _READINGS, touched, _READING_SCHEMA)
-        daily_runs.overwrite(within_day.find(distinct_readings(logged, "degraded", "day"), "event_ts").where(may_alert))
-        days = _days_with_changed_alerts(daily_runs, across_days, touched)
-        changed = F.col("day").isin(days)
-        runs = across_days.stitch(daily_runs.read().where(F.col("edge") | changed))
-        table.overwrite(alerts_of(runs, threshold).where(changed), days)
+        days = logged.append(batch.distinct(), batch_id)
+        touched = logged.appended(batch_id, days).select(*server_day).distinct()
 
-    states = readings.select("servidor_id", "event_ts", server_state().eqNullSafe(DEGRADED).alias("degraded"), "day")
-    return run.for_each_batch(states, update)
+        def relevant(runs: DataFrame) -> DataFrame:
+            return runs.where(F.col("edge") | F.col("day").isin(days)).join(touched, "servidor_id", "left_semi")
 
+        found = within_day.find(logged.read(days, lambda rows: rows.join(touched, server_day, "left_semi")), "event_ts")
+        with (
+            staged(daily_runs.read(narrow=relevant, before=batch_id)) as old,
+            staged(old.join(touched, server_day, "left_anti").unionByName(found.where(may_alert))) as new,
+        ):
+            daily_runs.replace(old, new, batch_id)
+            table.replace(*(alerts_of(across_days.stitch(runs), threshold) for runs in (old, new)), batch_id)
 
-def _days_with_changed_alerts(daily_runs: Table, across_days: Runs, touched: list[date]) -> list[date]:
-    """The touched days, the day after each, and the start days of runs that reach or are closed in them."""
-    days = {*touched, *(day + DAY for day in touched)}
-    if set(daily_runs.partitions()).difference(map(str, days)):
-        runs = across_days.stitch(daily_runs.read().where("edge")).withColumn("day", utc_day("start_ts"))
-        reaches = (F.col("day") <= touched[-1]) & (utc_day(F.coalesce("next_ts", "end_ts")) >= touched[0])
-        days.update(map(date.fromisoformat, daily_runs.partitions_of(runs.where(F.col("degraded") & reaches))))
-    return sorted(days)
+    states = readings.select("servidor_id", "event_ts", server_state().eqNullSafe(DEGRADED).alias("degraded"), "day")
+    return run.maintain([logged, daily_runs, table], states, update)

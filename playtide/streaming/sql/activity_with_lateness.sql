@@ -1,3 +1,2 @@
-WITH ${window_counts}
-SELECT * FROM window_counts
-WHERE window_end <= (SELECT max(event_ts) - INTERVAL 1 MINUTE FROM player_events WHERE appid IS NOT NULL)
+WITH ${on_time_counts}
+SELECT * FROM on_time_counts

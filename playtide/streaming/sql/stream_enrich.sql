@@ -1,7 +1,6 @@
-WITH ${window_counts}, ${catalog},
+WITH ${on_time_counts}, ${catalog},
 busiest AS (
-    SELECT * FROM window_counts
-    WHERE window_end <= (SELECT max(event_ts) - INTERVAL 1 MINUTE FROM player_events WHERE appid IS NOT NULL)
+    SELECT * FROM on_time_counts
     QUALIFY row_number() OVER (PARTITION BY window_end, dataset ORDER BY n_events DESC, appid) <= 100
 ),
 activity AS (SELECT window_end, appid, ${served_counters} FROM busiest GROUP BY window_end, appid)

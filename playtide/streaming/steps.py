@@ -1,11 +1,9 @@
-"""The watermark-based streaming steps, each run over whole tables. Windows that never close are not emitted."""
+"""The single streaming steps, each run to the end of whole tables."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtide import storage
-from playtide.functions.time import MINUTE
 from playtide.plans.catalog import read_catalog
 from playtide.plans.feeds import PLAYER_FEEDS
 from playtide.session import scratch_folder
@@ -19,18 +17,24 @@ def windowed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.windowed_activity(windows.game_mentions(read_feeds(spark, data_dir, PLAYER_FEEDS))).drop("day")
 
 
+def _publisher(spark: SparkSession) -> final_windows.DeadlinePublisher:
+    return final_windows.activity_with_lateness(spark, scratch_folder(spark), scratch_run(spark))
+
+
+def _run_to_end(job: final_windows.DeadlinePublisher, data_dir: str) -> None:
+    wait_for(job.start(stream_feeds(job.spark, data_dir)))
+    job.flush()
+
+
 def activity_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute counts that a watermark of one minute has closed."""
-    path = scratch_folder(spark)
-    storage.make_folder(spark, path)
-    closed = final_windows.activity_with_lateness(stream_feeds(spark, data_dir), MINUTE).drop("day")
-    wait_for(scratch_run(spark).start(closed.writeStream.format("parquet").option("path", path)))
-    return spark.read.schema(closed.schema).parquet(path)
+    """The five-minute counts of the events that arrived within a minute of their window's end."""
+    job = _publisher(spark)
+    _run_to_end(job, data_dir)
+    return job.published().drop("day", "batch_id")
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest games of each closed window, with the present catalog."""
-    root = scratch_folder(spark)
-    closed = final_windows.activity_with_lateness(stream_feeds(spark, data_dir), MINUTE)
-    wait_for(final_windows.stream_enrich(closed, partial(read_catalog, spark, data_dir), root, scratch_run(spark)))
-    return final_windows.closed_enriched_windows(spark, root).drop("day", "batch_id")
+    """The busiest games of each of those windows, with the present catalog."""
+    job = final_windows.stream_enrich(_publisher(spark), partial(read_catalog, spark, data_dir))
+    _run_to_end(job, data_dir)
+    return final_windows.closed_enriched_windows(spark, job.root).drop("day", "batch_id")

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtide import storage
 from playtide.activity.merge import (
     FEED_COUNTERS,
     SERVED_ATTRIBUTES,
@@ -19,11 +19,11 @@ from playtide.activity.merge import (
 from playtide.functions import computed_once
 from playtide.functions.numbers import decimal_to_double
 from playtide.functions.time import MINUTE, SECOND, ceil_time, utc_day
-from playtide.operators.frames import stack
+from playtide.operators.frames import stack, union_sources
 from playtide.plans.catalog import Catalog, build_catalog
 from playtide.session import staged
-from playtide.sinks.tables import Table, accumulate, ensure_table
-from playtide.streaming.runner import StreamRun, require_same_stream
+from playtide.sinks.deltas import DeltaTable
+from playtide.streaming.runner import StreamRun
 
 WINDOW = 5 * MINUTE
 
@@ -40,7 +40,8 @@ SLIDING_SCHEMA = (
     "window_start timestamp, window_end timestamp, appid bigint, game_events bigint, forum_events bigint, "
     "last_ts timestamp, day date"
 )
-_WINDOW_OF_GAME = ("day", "window_start", "window_end", "appid")
+COUNT_TOTALS = {"n_events": "sum(n_events)"}
+SLIDING_TOTALS = {"game_events": "sum(game_events)", "forum_events": "sum(forum_events)", "last_ts": "max(last_ts)"}
 
 
 def game_mentions(events: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,35 +74,30 @@ def sliding_activity(mentions: DataFrame, length: timedelta = 3 * WINDOW, slide:
     return _with_bounds(by_window.agg(*rows_per_feed(FEED_COUNTERS), F.max("event_ts").alias("last_ts")))
 
 
-def add_counts(table: Table, mentions: DataFrame, batch_id: str, length: timedelta) -> None:
-    """Add one batch to a table of window counts, exactly once."""
-    require_same_stream(table.version(), batch_id)
-    total = F.sum("n_events").alias("n_events")
-    accumulate(windowed_activity(mentions, length), table, [*_WINDOW_OF_GAME, "dataset"], [total], batch_id)
-
-
 def start_windowed_activity(
-    streams: Mapping[str, DataFrame], table: Table, run: StreamRun, length: timedelta = WINDOW
+    streams: Mapping[str, DataFrame], table: DeltaTable, run: StreamRun, length: timedelta = WINDOW
 ) -> StreamingQuery:
-    """Keep each window's events per feed and game up to date in a table of `COUNT_SCHEMA`."""
-    return run.for_each_batch(game_mentions(streams), partial(add_counts, table, length=length))
+    """Keep each window's events per feed and game up to date in a table of `COUNT_SCHEMA` and `COUNT_TOTALS`."""
+
+    def update(batch: DataFrame, batch_id: str) -> None:
+        table.append(windowed_activity(batch, length), batch_id)
+
+    return run.maintain([table], game_mentions(streams), update)
 
 
 def start_sliding_activity(
     streams: Mapping[str, DataFrame],
-    table: Table,
+    table: DeltaTable,
     run: StreamRun,
     length: timedelta = 3 * WINDOW,
     slide: timedelta = WINDOW,
 ) -> StreamingQuery:
-    """Keep each game's events in overlapping windows up to date in a table of `SLIDING_SCHEMA`."""
-    totals = [*(F.sum(name).alias(name) for name in FEED_COUNTERS.values()), F.max("last_ts").alias("last_ts")]
+    """Keep each game's events in overlapping windows up to date in a table of `SLIDING_SCHEMA` and `SLIDING_TOTALS`."""
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        require_same_stream(table.version(), batch_id)
-        accumulate(sliding_activity(batch, length, slide), table, _WINDOW_OF_GAME, totals, batch_id)
+        table.append(sliding_activity(batch, length, slide), batch_id)
 
-    return run.for_each_batch(game_mentions(streams), update)
+    return run.maintain([table], game_mentions(streams), update)
 
 
 def busiest_per_window(counts: DataFrame, k: int | None = 100) -> DataFrame:
@@ -132,7 +128,7 @@ def enrich_as_of_window_end(activity: DataFrame, catalog: Catalog, length: timed
 def start_enriched_activity(
     streams: Mapping[str, DataFrame],
     load_catalog: Callable[[], Catalog],
-    table: Table,
+    table: DeltaTable,
     run: StreamRun,
     k: int | None = 100,
     length: timedelta = WINDOW,
@@ -140,13 +136,37 @@ def start_enriched_activity(
     """Run the activity merge continuously, into a table of `ENRICHED_SCHEMA`.
 
     A late event can lift any game into a window's top `k`, so the full counts are kept with the stream's
-    state and the touched days are ranked again. The catalog is loaded anew for every batch.
+    state and the touched windows are ranked again. The catalog is loaded anew for every batch. If it has changed,
+    the other served rows are looked up again too, since a fact can turn up after the windows that it belongs to.
     """
-    counts = ensure_table(table.spark, f"{run.state}/counts", COUNT_SCHEMA, "day")
+    counts = DeltaTable(table.spark, f"{run.state}/counts", COUNT_SCHEMA, COUNT_TOTALS)
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        add_counts(counts, batch, batch_id, length)
-        with staged(busiest_per_window(counts.read(counts.last_changed()), k)) as activity:
-            table.overwrite(enrich_as_of_window_end(activity, load_catalog(), length))
-
-    return run.for_each_batch(game_mentions(streams), update)
+        first_batch, catalog = not counts.partitions(), load_catalog()
+        days = counts.append(windowed_activity(batch, length), batch_id)
+        touched = None if first_batch else counts.appended(batch_id, days).select("window_end").distinct()
+
+        def in_touched_windows(rows: DataFrame) -> DataFrame:
+            return rows if first_batch else rows.join(touched, "window_end", "left_semi")
+
+        activity = busiest_per_window(counts.read(days, in_touched_windows), k)
+        if _catalog_changed(catalog, f"{run.state}/catalog.json", batch_id):
+            outdated = table.read(before=batch_id)
+            activity = activity.union(outdated.join(touched, "window_end", "left_anti").select(*activity.columns))
+        else:
+            outdated = table.read(days, in_touched_windows, before=batch_id)
+        with staged(activity) as ranked:
+            table.replace(outdated, enrich_as_of_window_end(ranked, catalog, length), batch_id)
+
+    return run.maintain([counts, table], game_mentions(streams), update)
+
+
+def _catalog_changed(catalog: Catalog, note: str, batch_id: str) -> bool:
+    """Whether this batch, in any of its attempts, has found another catalog than the batch before it."""
+    spark = catalog.games.sparkSession
+    hashes = union_sources(table.select(F.xxhash64("*").alias("hash")) for table in catalog)
+    digest, noted = hashes.agg(F.bit_xor("hash")).first()[0], storage.read_state(spark, note)
+    if not noted or noted["digest"] != digest:
+        noted = {"digest": digest, "changed_at": batch_id if noted else None}
+        storage.write_state(spark, note, noted)
+    return noted["changed_at"] == batch_id

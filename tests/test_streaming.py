@@ -6,18 +6,20 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playtide import storage
 from playtide.config import Config
 from playtide.definitions import sql_definition
-from playtide.functions.time import MINUTE, SECOND
+from playtide.functions.time import SECOND
+from playtide.plans.catalog import read_catalog
 from playtide.plans.feeds import FEEDS
 from playtide.schemas import FACTS, FORUM_EVENTS, GAME_EVENTS, GAMES, GENRES, SENSOR_READINGS, SERVER_LOGS, TABLES
-from playtide.sinks.tables import Table
+from playtide.sinks.deltas import DeltaTable
 from playtide.sources.events import stream_feeds
 from playtide.streaming import final_windows, queries
-from playtide.streaming.launch import STREAMS, publisher, start_stream, stream_output, stream_run
+from playtide.streaming.launch import NEED_ARRIVAL_ORDER, STREAMS, publisher, start_stream, stream_output, stream_run
 from playtide.streaming.runner import StreamRun, wait_for
 from tests.comparing import assert_same_rows, data_files, rows, run_sql
 from tests.failures import dying_at
@@ -36,7 +38,6 @@ QUERIES = {
     "alerts": queries.stream_degradation_alerts,
     "kpis": queries.stream_current_kpis,
 }
-NEED_ARRIVAL_ORDER = ("published", "documents")
 
 
 def forget_last_commit(config: Config, name: str) -> None:
@@ -62,8 +63,8 @@ def instalments(tables: dict[str, list], in_arrival_order: bool) -> list[dict[st
 
 
 @pytest.fixture(scope="module")
-def interrupted_runs(spark, awkward_tables, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    """Every stream, fed in instalments with a restart after each and its second batch run twice."""
+def interrupted_runs(request, spark, awkward_tables, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """Every selected stream, fed in instalments with a restart after each and its second batch run twice."""
 
     def run(name: str, folder: Path) -> Config:
         source = write_tables(folder / "source", {table: awkward_tables[table] for table in (GAMES, GENRES)})
@@ -76,8 +77,10 @@ def interrupted_runs(spark, awkward_tables, tmp_path_factory) -> Iterator[dict[s
                 forget_last_commit(config, name)
         return config
 
+    using = [item for item in request.session.items if "interrupted_runs" in item.fixturenames]
+    selected = [item.callspec.params["name"] for item in using]
     with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected}
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -152,12 +155,57 @@ def test_a_window_is_published_once_at_its_deadline(spark, config, step):
     assert (job.late_rows(), job.stored_events().count()) == (2, 5)
 
 
-def test_the_watermark_drops_an_event_of_a_closed_window(spark, config):
-    for id, when in enumerate(["11:56", "12:10", "11:57"]):
-        deliver(config.source, GAME_EVENTS, [game_event(id, 1, when)])
-        counts = final_windows.activity_with_lateness(stream_feeds(spark, config.source), MINUTE)
-        wait_for(StreamRun(config.state).start(counts.writeStream.option("path", config.output)))
-    assert rows(spark.read.parquet(config.output), "window_start", "n_events") == [(at("11:55"), 1)]
+def test_a_future_dated_event_closes_no_window_and_the_last_ones_are_enriched(spark, config):
+    counting = final_windows.activity_with_lateness(spark, config.output, StreamRun(config.state))
+    job = final_windows.stream_enrich(counting, lambda: read_catalog(spark, config.warehouse))
+    deliver(config.source, FORUM_EVENTS, [forum_event(1, 1, "10:12")])
+    for id, (when, arrival) in enumerate([("15:00", "10:01"), ("10:10", "10:10"), ("14:00", "14:00")]):
+        deliver(config.source, GAME_EVENTS, [game_event(id, 1, when, arrival_ts=at(arrival))])
+        wait_for(job.start(stream_feeds(spark, config.source)))
+    columns = ("window_end", "eventos_mysql_ultimos_min", "eventos_foro_ultimos_min")
+    assert rows(final_windows.closed_enriched_windows(spark, config.output), *columns) == [(at("10:15"), 1, 1)]
+    job.flush()
+    closed = rows(final_windows.closed_enriched_windows(spark, config.output), *columns)
+    assert closed == [(at("10:15"), 1, 1), (at("14:05"), 1, 0), (at("15:05"), 1, 0)] and job.late_rows() == 0
+
+
+def test_a_lagging_feed_loses_nothing_and_every_row_is_published_or_reported(spark, config, step):
+    columns = ("window_start", "dataset", "n_events")
+    games = [game_event(1, 1, "11:56"), game_event(2, 1, "12:01:05")]
+    assert step("published", GAME_EVENTS, games, *columns) == [(at("11:55"), GAME_EVENTS, 1)]
+    step("published", FORUM_EVENTS, [forum_event(1, 1, "11:58")])
+    step("published", GAME_EVENTS, [game_event(3, 1, "12:02")])
+    after_the_time_out = step("published", GAME_EVENTS, [game_event(4, 1, "14:00")], *columns)
+    assert (at("11:55"), FORUM_EVENTS, 1) in after_the_time_out
+    step("published", FORUM_EVENTS, [forum_event(2, 1, "12:30")])
+    job = publisher(spark, config)
+    job.flush()
+    assert sum(count for (count,) in rows(job.published(), "n_events")) == 5 and job.late_rows() == 1
+
+
+@pytest.mark.parametrize("name", ["windows", "sliding", "enriched", "sessions", "reports", "alerts", "status", "kpis"])
+def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, config, name):
+    def written_for(keys: range) -> int:
+        times = {key: f"{key // 12:02d}:{key % 12 * 5:02d}" for key in keys}
+        reports = [forum_event(n, n, when, usuario_id=n, tipo_interaccion="reporte") for n, when in times.items()]
+        readings = [reading(f"s{n}", f"{when}:0{step}", "degradado") for n, when in times.items() for step in range(3)]
+        deliver(config.source, FORUM_EVENTS, reports)
+        deliver(config.source, SENSOR_READINGS, readings)
+        deliver(config.source, FACTS, [fact(key, key) for key in keys])
+        before = data_files(config.output) | data_files(config.state)
+        wait_for(start_stream(spark, config, name))
+        new_files = (data_files(config.output) | data_files(config.state)).keys() - before
+        return sum(pq.read_metadata(file).num_rows for file in new_files)
+
+    assert written_for(range(250)) >= 250
+    assert 3 <= written_for(range(250, 253)) <= 15
+
+
+def test_an_order_free_stream_obeys_the_bound_on_files(spark, config):
+    for id in range(3):
+        deliver(config.source, GAME_EVENTS, [game_event(id, 1, "10:00")])
+    wait_for(query := start_stream(spark, replace(config, max_files_per_batch=2), "windows"))
+    assert len(query.recentProgress) == 2 and rows(stream_output(spark, config, "windows"), "n_events") == [(3,)]
 
 
 def test_a_late_event_joins_two_sessions_across_midnight(spark, config, step):
@@ -168,7 +216,7 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, config, step):
     assert len(step("sessions", FORUM_EVENTS, [visit(1, "09 23:20"), visit(2, "00:20"), visit(3, "12 08:00")])) == 3
     later_day = data_files(f"{config.output}/forum_sessions/day=2026-09-12")
     deliver(config.source, FORUM_EVENTS, [visit(4, "09 23:50")])
-    with dying_at(Table, "overwrite", when=lambda table, *_: table.path.endswith("forum_sessions")):
+    with dying_at(DeltaTable, "append", when=lambda table, *_: table.path.endswith("forum_sessions")):
         wait_for(start_stream(spark, config, "sessions"))
     sessions = step("sessions", FORUM_EVENTS, [], *columns)
     assert sessions == [(at("09 23:20"), at("00:20"), 3, 2), (at("12 08:00"), at("12 08:00"), 1, 1)]
