@@ -4,26 +4,32 @@ A poll's batch is named after its number, and number and cursor move on only aft
 in between, the next poll has the same number and cursor, and replaces the half-finished batch.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import storage
 from playtide.config import Config
-from playtide.functions.time import DAY, SECOND, ceil_time, micros, parse_iso_time
+from playtide.functions.time import DAY, SECOND, ceil_time, micros, parse_iso_time, run_clock, utc_day
+from playtide.ingest.repair import events_to_store
 from playtide.ingest.store import open_datasets, store_feed
 from playtide.operators.joins import broadcast_or_salt
 from playtide.operators.timeline import running_max
 from playtide.plans.feeds import FEEDS
-from playtide.schemas import FORUM_EVENTS, GAME_EVENTS
+from playtide.schemas import FORUM_EVENTS, FORUM_QUARANTINE, GAME_EVENTS
 from playtide.session import materialize
+from playtide.sinks.daily import append_missing
 from playtide.sinks.tables import Table
-from playtide.sources.documents import read_documents
+from playtide.sources.documents import read_documents, unreadable_exports
 from playtide.sources.tables import Increment, ordered_increment, read_incremental, read_table, rows_above
 
+log = logging.getLogger(__name__)
+
 POLL_PERIOD = 10 * SECOND
 
 UNWRAPPED_EXPORT = "forum_export"
@@ -33,7 +39,7 @@ _UNWRAPPED_SCHEMA = (
 )
 
 # From the saved cursor, None at first, to the rows above it.
-Read = Callable[[int | str | None], Increment]
+Read = Callable[[int | str | dict | None], Increment]
 
 
 def poll(spark: SparkSession, cursor_path: str, read: Read, store: Callable[[DataFrame, int], object]) -> bool:
@@ -51,28 +57,70 @@ def poll(spark: SparkSession, cursor_path: str, read: Read, store: Callable[[Dat
     return True
 
 
-def _poll_feed(spark: SparkSession, config: Config, feed: str, by: str, read: Read) -> bool:
+def _poll_feed(spark: SparkSession, config: Config, feed: str, by: str, read: Read) -> int | None:
+    """The number of stored events, or None if the cursor did not move."""
+    counts = []
+
     def store(rows: DataFrame, number: int) -> None:
-        store_feed(rows, FEEDS[feed], config.output, f"{by}-poll-{number:08d}", config.zone)
+        counts.append(store_feed(rows, FEEDS[feed], config.output, f"{by}-poll-{number:08d}", config.zone))
 
     open_datasets(spark, config.output, feed)
-    return poll(spark, f"{config.state}/cursors/{feed}-{by}.json", read, store)
+    return counts[0] if poll(spark, _cursor_path(config, feed, by), read, store) else None
+
+
+def _cursor_path(config: Config, feed: str, by: str) -> str:
+    return f"{config.state}/cursors/{feed}-{by}.json"
 
 
-def poll_game_events(spark: SparkSession, config: Config, table: DataFrame | None = None) -> bool:
-    """One poll of the game events by their rising `id`, in `table` or else where the configuration says."""
+def _game_reader(spark: SparkSession, config: Config, table: DataFrame | None, as_of: datetime | None) -> Read:
+    taken = F.lit(run_clock(as_of).as_of)
 
     def read(last: int | None) -> Increment:
         if table is not None:
-            return rows_above(table, "id", last)
-        return read_incremental(spark, config.game_database or config.source, GAME_EVENTS, "id", last)
+            rows, cursor = rows_above(table, "id", last)
+        else:
+            rows, cursor = read_incremental(spark, config.game_database or config.source, GAME_EVENTS, "id", last)
+        arrival = F.coalesce("arrival_ts", taken) if "arrival_ts" in rows.columns else taken
+        return ordered_increment(Increment(rows.withColumn("arrival_ts", arrival), cursor), "id")
+
+    return read
+
+
+def poll_game_events(
+    spark: SparkSession, config: Config, table: DataFrame | None = None, as_of: datetime | None = None
+) -> bool:
+    """One poll of the game events by their rising `id`, in `table` or else where the configuration says.
+
+    The source need not say when a row arrived; the poll's time `as_of` then stands in.
+    """
+    return _poll_feed(spark, config, GAME_EVENTS, "id", _game_reader(spark, config, table, as_of)) is not None
+
 
-    return _poll_feed(spark, config, GAME_EVENTS, "id", lambda last: ordered_increment(read(last), "id"))
+def sweep_game_events(
+    spark: SparkSession, config: Config, table: DataFrame | None = None, as_of: datetime | None = None
+) -> int:
+    """Store every game event that is still missing, also behind the cursor, and return their number.
+
+    A poll comes first and the rest is taken from below its cursor, so no later poll repeats a swept row.
+    """
+    read = _game_reader(spark, config, table, as_of)
+    swept = _poll_feed(spark, config, GAME_EVENTS, "id", read) or 0
+    cursor = storage.read_state(spark, _cursor_path(config, GAME_EVENTS, "id")).get("cursor")
+    if cursor is not None:
+        passed = events_to_store(read(None).rows.where(F.col("id") <= cursor), GAME_EVENTS, config.zone)
+        swept += append_missing(passed, config.output, GAME_EVENTS, ["id"], among=F.lit(True))
+    log.info("%s: %d rows swept up", GAME_EVENTS, swept)
+    return swept
 
 
 def poll_forum_export(spark: SparkSession, config: Config, path: str) -> bool:
-    """One poll of a document store's export into the forum dataset, by the rising document id."""
-    return _poll_feed(spark, config, FORUM_EVENTS, "object_id", partial(read_documents, spark, path))
+    """One poll of a document store's export into the forum dataset, by the rising document id.
+
+    An unreadable line has no id for the cursor to pass, so it is quarantined the first time that it is seen.
+    """
+    unreadable = unreadable_exports(spark, path).withColumn("day", utc_day("arrival_ts"))
+    append_missing(unreadable, config.output, FORUM_QUARANTINE, ["archivo", "linea"], among=F.lit(True))
+    return _poll_feed(spark, config, FORUM_EVENTS, "object_id", partial(read_documents, spark, path)) is not None
 
 
 def unwrap_forum_export(spark: SparkSession, config: Config, path: str, run_number: int) -> Table:
@@ -90,20 +138,26 @@ def unwrap_forum_export(spark: SparkSession, config: Config, path: str, run_numb
 
 
 def poll_arrivals(spark: SparkSession, config: Config, feed: str, as_of: datetime) -> bool:
-    """Store the rows of a feed table that arrived after the previous poll and by `as_of`.
+    """Store the rows of a feed table that have arrived by `as_of` and that no earlier poll has taken.
 
-    Rows must be in the table by their time of arrival, which for a sensor reading is its own time. Where they
-    can turn up later, ingest the feed as a stream.
+    The cursor is the time and the files that the last poll saw. A file that lands later is read from the start, so
+    a delayed sensor reading, whose only time is its own, is not lost.
     """
     arrival = F.col(FEEDS[feed].arrival)
 
-    def read(last: int | None) -> Increment:
-        rows = read_table(spark, config.source, feed).where(arrival <= as_of)
-        if last is None:
-            return Increment(rows, micros(as_of))
-        return Increment(rows.where(arrival > F.timestamp_micros(F.lit(last))), max(last, micros(as_of)))
-
-    return _poll_feed(spark, config, feed, "arrival", read)
+    def read(last: dict | None) -> Increment:
+        table = read_table(spark, config.source, feed)
+        rows, cursor = table.where(arrival <= as_of), {"time": micros(as_of), "files": sorted(table.inputFiles())}
+        if last:
+            cursor["time"] = max(cursor["time"], last["time"])
+            reached = F.timestamp_micros(F.lit(last["time"]))
+            rows = rows.where(arrival > reached)
+            if landed := set(cursor["files"]).difference(last["files"]):
+                delayed = spark.read.schema(table.schema).parquet(*map(unquote, landed)).where(arrival <= reached)
+                rows = rows.union(delayed)
+        return Increment(rows, cursor)
+
+    return _poll_feed(spark, config, feed, "arrival", read) is not None
 
 
 def cursor_missed_rows(rows: DataFrame, period: timedelta = POLL_PERIOD) -> DataFrame:

@@ -12,14 +12,13 @@ from playtide.ingest import polling, readings, repair, streams, tap
 from playtide.operators.frames import project_fields, stack, union_sources
 from playtide.period import NOW
 from playtide.plans.feeds import ROUTED_FEEDS
-from playtide.schemas import GAME_EVENTS, LOG_QUARANTINE, SENSOR_READINGS, SERVER_LOGS
+from playtide.schemas import GAME_EVENTS, LOG_QUARANTINE, SENSOR_INDEX, SENSOR_READINGS, SERVER_LOGS
 from playtide.session import scratch_folder
 from playtide.sources.daily import read_daily
 from playtide.sources.events import stream_feed
-from playtide.sources.tables import read_table
+from playtide.sources.tables import read_table, zone_of
 from playtide.streaming.runner import StreamRun, wait_for
 
-SENSOR_INDEX = "sensores-servidores"
 _LOG_RECORD = ("log_id", "appid", "host", "ip_origen", "estado_servidor", "ping_ms", "event_ts")
 
 
@@ -78,7 +77,7 @@ def append_sensors_tolerant(spark: SparkSession, data_dir: str, as_of: datetime
 def recover_old_layout_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log lines of the old five-field layout as current records, and return those."""
     root = scratch_folder(spark)
-    repair.recover_old_layout(read_table(spark, data_dir, SERVER_LOGS), root)
+    repair.recover_old_layout(read_table(spark, data_dir, SERVER_LOGS), root, zone_of(data_dir))
     return read_daily(spark, root, SERVER_LOGS).select("archivo", "num_linea", *_LOG_RECORD, "day")
 
 

@@ -1,12 +1,15 @@
 """The single steps of ingest, each run over whole tables, to see what one does to the data."""
 
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtide import storage
 from playtide.functions import time
-from playtide.ingest import readings, streams
+from playtide.ingest import readings
 from playtide.ingest.repair import events_to_store
 from playtide.ingest.store import store_feed, store_tagged
 from playtide.operators import frames, parsing
@@ -16,38 +19,32 @@ from playtide.quality.checks import MONITORED, dataset_counts
 from playtide.schemas import FORUM_EVENTS, GAME_EVENTS, SENSOR_READINGS, SERVER_LOGS
 from playtide.session import scratch_folder
 from playtide.sinks import daily as sinks
-from playtide.sinks.documents import as_json
+from playtide.sinks import documents
 from playtide.sources import daily, events, tables
-from playtide.sources.tables import read_table
-from playtide.streaming.runner import StreamRun, wait_for
+from playtide.sources.tables import read_table, zone_of
+from playtide.streaming.runner import scratch_run, wait_for
 
 _EVENT_TIME = ("event_ts", "ts_parse_failed", "day")
 
 
-def _tagged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    feed, raw = FEEDS[name], read_table(spark, data_dir, name)
+def _tagged(spark: SparkSession, data_dir: str, name: str, read: Callable = read_table) -> DataFrame:
+    feed, raw = FEEDS[name], read(spark, data_dir, name)
     return parsing.tag_source(raw, feed.type, feed.fuente) if feed.type else raw
 
 
-def _all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frames.union_sources(_tagged(spark, data_dir, name) for name in FEEDS)
+def _all_feeds(spark: SparkSession, data_dir: str, read: Callable = read_table) -> DataFrame:
+    return frames.union_sources(_tagged(spark, data_dir, name, read) for name in FEEDS)
 
 
-def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = {FEEDS[name].type: partial(FEEDS[name].parse, zone=time.LOCAL_ZONE) for name in ROUTED_FEEDS}
-    return well_formed(parsing.normalize_events(_all_feeds(spark, data_dir), rules))
+def _all_events(spark: SparkSession, data_dir: str, read: Callable = read_table) -> DataFrame:
+    rules = {FEEDS[name].type: partial(FEEDS[name].parse, zone=zone_of(data_dir)) for name in ROUTED_FEEDS}
+    return well_formed(parsing.normalize_events(_all_feeds(spark, data_dir, read), rules))
 
 
 def _per_day(stored: DataFrame) -> DataFrame:
     return stored.groupBy("day").agg(F.count("*").alias("n_events"), F.max("event_ts").alias("last_ts"))
 
 
-def read_incremental(spark: SparkSession, data_dir: str, last: int | None = None) -> DataFrame:
-    """The game events that a poll takes, by default the first, with the cursor that it would save."""
-    rows, cursor = tables.read_incremental(spark, data_dir, GAME_EVENTS, "id", last)
-    return rows.drop("arrival_ts").withColumn("next_cursor", F.lit(cursor).cast("bigint"))
-
-
 def ordered_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first poll's game events, each task's in the order of their ids."""
     increment = tables.read_incremental(spark, data_dir, GAME_EVENTS, "id", None)
@@ -92,7 +89,8 @@ def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game event's time, read from local time."""
-    return parsing.event_time_local(read_table(spark, data_dir, GAME_EVENTS), "fecha_evento").select("id", *_EVENT_TIME)
+    timed = parsing.event_time_local(read_table(spark, data_dir, GAME_EVENTS), "fecha_evento", zone=zone_of(data_dir))
+    return timed.select("id", *_EVENT_TIME)
 
 
 def event_time_iso(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,28 +106,33 @@ def daily_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def debug_tap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event of every feed as the console tap prints it."""
-    return as_json(_all_events(spark, data_dir).drop("linea"))
+    """Stream every event of every feed through the tap and return the documents that it wrote."""
+    folder = scratch_folder(spark)
+    storage.make_folder(spark, folder)
+    streamed = _all_events(spark, data_dir, tables.stream_table).drop("linea")
+    wait_for(scratch_run(spark).start(documents.debug_tap(streamed, folder)))
+    return spark.read.schema("document string").text(folder)
 
 
 def write_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the game events by day in a scratch folder and count what each day holds."""
     root = scratch_folder(spark)
-    sinks.write_daily(events_to_store(read_table(spark, data_dir, GAME_EVENTS), GAME_EVENTS), root, GAME_EVENTS, "all")
+    parsed = events_to_store(read_table(spark, data_dir, GAME_EVENTS), GAME_EVENTS, zone_of(data_dir))
+    sinks.write_daily(parsed, root, GAME_EVENTS, "all")
     return _per_day(daily.read_daily(spark, root, GAME_EVENTS))
 
 
 def read_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the monitored datasets the folder can supply, and their sizes."""
-    census = partial(events.RawEvents(data_dir).census, spark)
-    found, unreachable = events.read_available(spark, MONITORED, census, "event_ts timestamp")
+    read = partial(events.RawEvents(data_dir).read, spark)
+    found, unreachable = events.read_available(spark, MONITORED, read, "event_ts timestamp")
     return dataset_counts(found).withColumn("reachable", ~F.col("dataset").isin(unreachable))
 
 
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the mix of all feeds into a scratch folder and count what each dataset received."""
     root = scratch_folder(spark)
-    store_tagged(_all_feeds(spark, data_dir), [FEEDS[name] for name in ROUTED_FEEDS], root, "all")
+    store_tagged(_all_feeds(spark, data_dir), [FEEDS[name] for name in ROUTED_FEEDS], root, "all", zone_of(data_dir))
     stored = frames.stack({name: daily.read_daily(spark, root, name) for name in ROUTED_FEEDS}, "type", "day")
     return stored.groupBy("dataset", "type", "day").agg(F.count("*").alias("n_events"))
 
@@ -141,16 +144,8 @@ def append_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_day(daily.read_daily(spark, root, SENSOR_READINGS))
 
 
-def append_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_tolerant(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Append the valid sensor readings to a scratch folder and count each outcome."""
     root = scratch_folder(spark)
-    readings.load_readings(read_table(spark, data_dir, SENSOR_READINGS), root, NOW)
-    return readings.load_outcomes(spark, root, NOW).groupBy("outcome").agg(F.sum("n_readings").alias("n_readings"))
-
-
-def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the forum feed into a scratch folder, stop, resume, and count what each day holds."""
-    root, run = scratch_folder(spark), StreamRun(scratch_folder(spark))
-    for _ in range(2):
-        wait_for(streams.resume_ingest(tables.stream_table(spark, data_dir, FORUM_EVENTS), FORUM_EVENTS, root, run))
-    return _per_day(daily.read_daily(spark, root, FORUM_EVENTS))
+    readings.load_readings(read_table(spark, data_dir, SENSOR_READINGS), root, as_of)
+    return readings.load_outcomes(spark, root, as_of).groupBy("outcome").agg(F.sum("n_readings").alias("n_readings"))

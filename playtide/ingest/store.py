@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import storage
-from playtide.functions.time import LOCAL_ZONE
+from playtide.functions.time import LOCAL_ZONE, utc_day
 from playtide.operators.parsing import normalize_events, tag_source
 from playtide.plans.feeds import Feed, well_formed
-from playtide.schemas import LOG_QUARANTINE, SERVER_LOGS
+from playtide.schemas import FORUM_QUARANTINE, LOG_QUARANTINE, SERVER_LOGS
+from playtide.session import cached
 from playtide.sinks.daily import append_strict, route_by_type, stored_columns, write_daily
 
 
@@ -28,9 +29,20 @@ def store_tagged(
     Malformed log lines go to the quarantine with their raw text. Rows of an unknown type are stored nowhere.
     """
     parsed = normalize_events(tagged, {feed.type: partial(feed.parse, zone=zone) for feed in feeds})
-    if "corrupt" in parsed.columns:
-        write_daily(parsed.where("corrupt").select(*stored_columns(LOG_QUARANTINE)), root, LOG_QUARANTINE, batch_id)
-    return route_by_type(well_formed(parsed), {feed.type: feed.name for feed in feeds}, root, batch_id)
+    routes = {feed.type: feed.name for feed in feeds}
+    if "corrupt" not in parsed.columns:
+        return route_by_type(parsed, routes, root, batch_id)
+    # Only a malformed line keeps its text, so the cache that spares a second parse holds each line once.
+    with cached(parsed.withColumn("linea", F.when(F.col("corrupt"), F.col("linea")))) as once:
+        write_daily(once.where("corrupt").select(*stored_columns(LOG_QUARANTINE)), root, LOG_QUARANTINE, batch_id)
+        return route_by_type(well_formed(once), routes, root, batch_id)
+
+
+def quarantine_documents(lines: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """Set aside the malformed lines in a batch of `stream_documents`, and return the documents."""
+    malformed = lines.where(F.isnotnull("linea")).withColumn("day", utc_day("arrival_ts"))
+    write_daily(malformed.select(*stored_columns(FORUM_QUARANTINE)), root, FORUM_QUARANTINE, batch_id)
+    return lines.where(F.isnull("linea")).drop("archivo", "linea")
 
 
 def store_feed(raw: DataFrame, feed: Feed, root: str, batch_id: str, zone: str = LOCAL_ZONE) -> int:

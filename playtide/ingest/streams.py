@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playtide import storage
 from playtide.config import Config
 from playtide.functions.time import LOCAL_ZONE
-from playtide.ingest.store import open_datasets, store_feed
+from playtide.ingest.ledger import monitor_batch
+from playtide.ingest.store import open_datasets, quarantine_documents, store_feed
 from playtide.plans.feeds import FEEDS, ROUTED_FEEDS
 from playtide.schemas import FORUM_EVENTS, SERVER_LOGS
 from playtide.sources.documents import stream_documents
@@ -27,14 +28,21 @@ def resume_ingest(
     root: str,
     run: StreamRun,
     zone: str = LOCAL_ZONE,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[DataFrame, str], DataFrame] = lambda batch, batch_id: batch,
+    tap: bool = False,
 ) -> StreamingQuery:
-    """Store a stream of one feed's raw rows under `root`, from where the last run with this state stopped."""
+    """Store a stream of one feed's raw rows under `root`, from where the last run with this state stopped.
+
+    With `tap`, every event of a routed feed is also echoed for monitoring, and its input is noted for the ledger.
+    """
     spark = raw.sparkSession
     open_datasets(spark, root, feed)
 
     def store(batch: DataFrame, batch_id: str) -> None:
-        stored = store_feed(prepare(batch), FEEDS[feed], root, batch_id, zone)
+        rows = prepare(batch, batch_id)
+        stored = store_feed(rows, FEEDS[feed], root, batch_id, zone)
+        if tap and feed in ROUTED_FEEDS:
+            monitor_batch(rows, feed, root, batch_id, zone)
         tally = storage.read_state(spark, _tally_path(run))
         if tally.get("batch_id") != batch_id:
             tally = {"batch_id": batch_id, "stored": stored, "total": tally.get("total", 0) + stored}
@@ -54,7 +62,11 @@ def _tally_path(run: StreamRun) -> str:
 
 
 def run_ingest(
-    spark: SparkSession, config: Config, feeds: Sequence[str] = ROUTED_FEEDS, every: timedelta | None = None
+    spark: SparkSession,
+    config: Config,
+    feeds: Sequence[str] = ROUTED_FEEDS,
+    every: timedelta | None = None,
+    tap: bool = False,
 ) -> dict[str, int]:
     """Stream the feed tables into their daily datasets and return each feed's total.
 
@@ -62,15 +74,19 @@ def run_ingest(
     """
     runs = {feed: StreamRun(f"{config.state}/ingest/{feed}", every) for feed in feeds}
     streams = {feed: stream_table(spark, config.source, feed, config.max_files_per_batch) for feed in feeds}
-    wait_for(*[resume_ingest(streams[feed], feed, config.output, run, config.zone) for feed, run in runs.items()])
+    wait_for(*[resume_ingest(streams[feed], feed, config.output, runs[feed], config.zone, tap=tap) for feed in feeds])
     return {feed: total_stored(spark, run) for feed, run in runs.items()}
 
 
 def ingest_document_files(spark: SparkSession, path: str, config: Config, every: timedelta | None = None) -> int:
-    """Stream a folder of forum documents in JSON lines into the forum dataset and return the total."""
+    """Stream a folder of JSON lines into the forum dataset, or its quarantine; return the total."""
     run = StreamRun(f"{config.state}/ingest/document_files", every)
     documents = stream_documents(spark, path, config.max_files_per_batch)
-    wait_for(resume_ingest(documents, FORUM_EVENTS, config.output, run))
+
+    def sound_documents(lines: DataFrame, batch_id: str) -> DataFrame:
+        return quarantine_documents(lines, config.output, batch_id)
+
+    wait_for(resume_ingest(documents, FORUM_EVENTS, config.output, run, prepare=sound_documents))
     return total_stored(spark, run)
 
 
@@ -78,5 +94,5 @@ def ingest_log_files(spark: SparkSession, path: str, config: Config, every: time
     """Follow a folder of rotated CSV log files, the existing ones first, and return the total of records."""
     run = StreamRun(f"{config.state}/ingest/log_files", every)
     lines = stream_log_files(spark, path, config.max_files_per_batch)
-    wait_for(resume_ingest(lines, SERVER_LOGS, config.output, run, config.zone, prepare=number_lines))
+    wait_for(resume_ingest(lines, SERVER_LOGS, config.output, run, config.zone, lambda batch, _: number_lines(batch)))
     return total_stored(spark, run)

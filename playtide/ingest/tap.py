@@ -1,6 +1,6 @@
 """A monitoring tap that echoes every parsed event as a JSON document."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,12 @@ def own_fields(feed: str) -> list[str]:
     return sorted(set(names) - {"object_id", "arrival_ts"})
 
 
-def tap_documents(events: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per event of any feed: the names of its non-null `fields` and its `document`."""
-    return union_sources(_documents(feed, df) for feed, df in events.items())
+def tap_documents(events: Mapping[str, DataFrame], *keep: str) -> DataFrame:
+    """One row per event of any feed: the names of its non-null `fields`, its `document` and any columns to `keep`."""
+    return union_sources(_documents(feed, df, keep) for feed, df in events.items())
 
 
-def _documents(feed: str, events: DataFrame) -> DataFrame:
+def _documents(feed: str, events: DataFrame, keep: Sequence[str]) -> DataFrame:
     fields = own_fields(feed)
     return events.withColumn("type", F.lit(FEEDS[feed].type)).select(
         "type",
@@ -34,6 +34,7 @@ def _documents(feed: str, events: DataFrame) -> DataFrame:
         "event_ts",
         F.concat_ws(",", *[F.when(F.isnotnull(name), name) for name in fields]).alias("fields"),
         json_document(*fields, "type", F.col("event_ts").alias("@timestamp")).alias("document"),
+        *keep,
     )
 
 

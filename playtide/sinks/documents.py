@@ -33,6 +33,6 @@ def as_json(events: DataFrame) -> DataFrame:
     return events.select(json_document("*").alias("document"))
 
 
-def debug_tap(events: DataFrame, n: int = 20) -> DataStreamWriter:
-    """A writer that prints up to `n` events of every batch as JSON. Call `start` on it."""
-    return as_json(events).writeStream.format("console").options(numRows=n, truncate=False)
+def debug_tap(events: DataFrame, path: str) -> DataStreamWriter:
+    """A writer whose tasks echo every event, exactly once, as JSON lines into the folder `path`. Call `start` on it."""
+    return as_json(events).writeStream.format("text").option("path", path)

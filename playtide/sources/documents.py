@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtide.schemas import FORUM_EVENTS, TABLES
+from playtide.functions import computed_once
+from playtide.functions.text import parse_json_object
+from playtide.schemas import FORUM_EVENTS, TABLES, column_names
+from playtide.sources.files import file_label
 from playtide.sources.tables import Increment, file_stream, rows_above
 
 # The export wraps ids, 64-bit numbers and dates in one-member objects (Extended JSON).
@@ -17,24 +20,39 @@ EXPORT_SCHEMA = (
 def stream_documents(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Stream files of plain forum documents, at most `max_files` per batch.
 
-    A document without `arrival_ts` arrived with its file. A malformed line fails the batch rather than
-    becoming an empty event.
+    A document without `arrival_ts` arrived with its file. A line that is not one whole JSON object has its file
+    and text in `archivo` and `linea`, and `linea` is null for all others.
     """
-    documents = file_stream(spark, max_files).schema(TABLES[FORUM_EVENTS]).json(path, mode="FAILFAST")
-    return documents.withColumn("arrival_ts", F.coalesce("arrival_ts", "_metadata.file_modification_time"))
+    lines = _parsed(file_stream(spark, max_files).text(path), path, TABLES[FORUM_EVENTS])
+    fields = {name: F.col("document")[name] for name in column_names(TABLES[FORUM_EVENTS])}
+    fields["arrival_ts"] = F.coalesce(fields["arrival_ts"], "arrival_ts")
+    return lines.withColumns(fields | {"linea": F.when(F.isnull("document"), F.col("linea"))}).drop("document")
 
 
 def read_documents(spark: SparkSession, path: str, last_id: str | None = None) -> Increment:
     """The exported documents whose id is above `last_id`, unwrapped into the columns of the forum table."""
-    exported = spark.read.schema(EXPORT_SCHEMA).json(path, mode="FAILFAST")
-    documents = exported.select(
-        F.col("_id.$oid").alias("object_id"),
-        F.col("appid.$numberLong").try_cast("bigint").alias("appid"),
-        "tipo_interaccion",
-        F.col("usuario_id.$numberLong").try_cast("bigint").alias("usuario_id"),
-        "nombre_usuario",
-        F.col("fecha_evento.$date").alias("fecha_evento"),
-        "comentario",
-        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+    documents = _parsed(spark.read.text(path), path, EXPORT_SCHEMA).select(
+        F.col("document._id.$oid").alias("object_id"),
+        F.col("document.appid.$numberLong").try_cast("bigint").alias("appid"),
+        "document.tipo_interaccion",
+        F.col("document.usuario_id.$numberLong").try_cast("bigint").alias("usuario_id"),
+        "document.nombre_usuario",
+        F.col("document.fecha_evento.$date").alias("fecha_evento"),
+        "document.comentario",
+        "arrival_ts",
     )
     return rows_above(documents, "object_id", last_id)
+
+
+def unreadable_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that `read_documents` leaves out because they are malformed or have no id, for the quarantine."""
+    return _parsed(spark.read.text(path), path, EXPORT_SCHEMA).where(F.isnull("document._id.$oid")).drop("document")
+
+
+def _parsed(lines: DataFrame, path: str, schema: str) -> DataFrame:
+    located = lines.where(F.col("value").rlike(r"\S")).select(
+        file_label(lines.sparkSession, path).alias("archivo"),
+        F.col("value").alias("linea"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+    )
+    return located.withColumn("document", computed_once(parse_json_object("linea", schema)))

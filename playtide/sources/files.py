@@ -3,25 +3,29 @@
 A file must be complete when it appears, since a stream never rereads one.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playtide import storage
 from playtide.functions.numbers import plain_number
 from playtide.schemas import DELIVERY_ROWS, SERVER_LOGS, TABLES, column_names
 from playtide.session import materialize
 from playtide.sources.tables import file_stream
 
+_SCHEME_AND_HOST = "^[^:/]+:(?://[^/]*+)?+"
+
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of the files in a folder, in the columns of the log table."""
-    return number_lines(_located(spark.read.text(path)))
+    return number_lines(_located(spark.read.text(path), path))
 
 
 def stream_log_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Stream the lines of a folder's present and future files. Pass each batch to `number_lines`."""
-    return _located(file_stream(spark, max_files).text(path))
+    return _located(file_stream(spark, max_files).text(path), path)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def read_delivery_rows(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are found by name: others are ignored, and a missing one is null. Cells stay text.
     """
-    rows = _in_file_order(_located(spark.read.csv(path, header=True, escape='"')), "fila")
+    rows = _in_file_order(_located(spark.read.csv(path, header=True, escape='"'), path), "fila")
     cells = [
         F.col(name) if name in rows.columns else F.lit(None).cast("string").alias(name)
         for name in column_names(TABLES[DELIVERY_ROWS])
@@ -47,14 +51,23 @@ def read_delivery_rows(spark: SparkSession, path: str) -> DataFrame:
 def read_delivery_metadata(spark: SparkSession, path: str) -> DataFrame:
     """JSON lines that each hold an `appid`, in the columns of the metadata table. Documents stay text."""
     appid = plain_number(F.get_json_object("value", "$.appid"), "bigint")
-    lines = _in_file_order(_located(spark.read.text(path)), "fila")
+    lines = _in_file_order(_located(spark.read.text(path), path), "fila")
     return lines.select("fila", appid.alias("appid"), F.col("value").alias("documento"))
 
 
-def _located(records: DataFrame) -> DataFrame:
+def file_label(spark: SparkSession, path: str) -> Column:
+    """A file's path below the last folder that `path` names without a wildcard, so that namesakes stay apart."""
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", path)
+    if fixed == path:
+        return F.col("_metadata.file_name")
+    depth = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, fixed or ".")).count("/")
+    return F.regexp_extract("_metadata.file_path", f"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/(.+)", 1)
+
+
+def _located(records: DataFrame, path: str) -> DataFrame:
     return records.select(
         "*",
-        F.col("_metadata.file_name").alias("archivo"),
+        file_label(records.sparkSession, path).alias("archivo"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("arrival_ts"),
     )
@@ -72,5 +85,4 @@ def _in_file_order(located: DataFrame, name: str, restart_at: Sequence[str] = ()
     blocks = placed.groupBy(*block).agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
     before = F.sum("_size").over(Window.partitionBy(*restart_at).orderBy(*block)) - F.col("_size")
     shifts = blocks.select(*block, (before + 1 - F.col("_first")).alias("_shift"))
-    # One row per block is no more than the list of blocks that Spark has already planned the scan with.
-    return placed.join(F.broadcast(shifts), block).withColumn(name, F.col("_place") + F.col("_shift"))
+    return placed.join(shifts, block).withColumn(name, F.col("_place") + F.col("_shift"))

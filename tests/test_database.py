@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from playtide.ingest.polling import poll_game_events
 from playtide.kpi.summary import run_kpi_batch, summary_table
-from playtide.schemas import FACTS, GAME_EVENTS, KPI_SUMMARY, TABLES
+from playtide.schemas import DATES, FACTS, GAME_EVENTS, GENRES, KPI_SUMMARY, TABLES
 from playtide.sinks.constraints import ConstraintError, Constraints
 from playtide.sinks.database import upsert_into_database
 from playtide.sources.daily import read_daily
 from playtide.sources.database import Database
 from playtide.sources.tables import read_incremental, read_table
 from tests.comparing import assert_same_rows, final_plan, rows
-from tests.tables import deliver, fact, stock_warehouse
+from tests.tables import at, deliver, fact, stock_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,20 @@ def test_game_events_are_polled_from_the_database(spark, config, database, awkwa
     assert read_daily(spark, config.output, GAME_EVENTS).count() == len(awkward_tables[GAME_EVENTS])
 
 
+def test_jobs_need_only_the_columns_that_they_use(spark, config, database):
+    lean = replace(database, url="jdbc:derby:memory:lean;create=true")
+    stock_warehouse(config.warehouse)
+    deliver(config.source, GAME_EVENTS, [{"id": 1}])
+    unused = ("arrival_ts", "load_ts", "num_reviews_total", "desarrollador_key", "publisher_key", "fecha", "anio")
+    for name in (GAME_EVENTS, FACTS, GENRES, DATES):
+        table = read_table(spark, config.source, name).drop(*unused)
+        table.write.jdbc(lean.url, name, properties=dict(lean.properties))
+    config = replace(config, warehouse=lean, game_database=lean)
+    assert run_kpi_batch(spark, config, date(2026, 9, 10)).rows == {"genero": 2, "decada": 3}
+    poll_game_events(spark, config, as_of=at("11:00"))
+    assert rows(read_daily(spark, config.output, GAME_EVENTS), "id", "arrival_ts") == [(1, at("11:00"))]
+
+
 @pytest.fixture
 def table_in(spark, database):
     return lambda name: spark.read.jdbc(database.url, name, properties=dict(database.properties))

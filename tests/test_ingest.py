@@ -9,15 +9,24 @@ from unittest.mock import patch
 import pytest
 
 from playtide import storage
-from playtide.ingest import compaction, polling, queries, repair, steps, streams
+from playtide.ingest import backup, compaction, ledger, polling, queries, repair, steps, streams
 from playtide.ingest.compaction import Compaction, VerificationError
 from playtide.ingest.store import store_feed, store_tagged
 from playtide.plans.feeds import FEEDS
-from playtide.schemas import FORUM_EVENTS, GAME_EVENTS, LOG_QUARANTINE, SENSOR_READINGS, SERVER_LOGS, TABLES
+from playtide.schemas import (
+    FORUM_EVENTS,
+    FORUM_QUARANTINE,
+    GAME_EVENTS,
+    LOG_QUARANTINE,
+    SENSOR_READINGS,
+    SERVER_LOGS,
+    TABLES,
+)
 from playtide.sinks.daily import write_daily
 from playtide.sinks.documents import debug_tap
 from playtide.sources.daily import read_daily
-from playtide.sources.events import stream_feed
+from playtide.sources.events import StoredEvents, stream_feed
+from playtide.sources.tables import read_table
 from playtide.streaming.runner import StreamRun, wait_for
 from tests.comparing import data_files, rows, run_sql, values
 from tests.failures import dying_at
@@ -172,7 +181,23 @@ def test_compaction_merges_closed_days_only(fragmented, config, stored):
     assert stored(GAME_EVENTS, "id") == [(1,)] * 4 + [(2,)] * 4
     files = data_files(config.output)
     fragmented.run(TODAY)
-    assert data_files(config.output) == files and len(files) == 5
+    assert data_files(config.output) == files and len(data_files(f"{config.output}/{GAME_EVENTS}")) == 5
+    assert len(data_files(f"{config.output}/{GAME_EVENTS}.superseded")) == 4
+
+
+def test_compaction_settles_even_if_splits_are_smaller_than_its_files(spark, config, store_games, settings):
+    for number in range(4):
+        store_games([game_event(id, id, "09 10:00") for id in range(number, 8000, 4)], f"append-{number}")
+    settings({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"})
+    spark.conf.set("parquet.block.size", "4096")
+    try:
+        job = Compaction(spark, config.output, GAME_EVENTS)
+        assert rows(job.run(TODAY), "files_before", "files_after") == [(4, 1)]
+        files = data_files(config.output)
+        job.run(TODAY)
+        assert data_files(config.output) == files
+    finally:
+        spark.conf.unset("parquet.block.size")
 
 
 def test_compaction_splits_a_large_day_even_if_its_rows_are_copies(spark, config, store_games):
@@ -245,14 +270,15 @@ def test_the_tap_shows_each_event_with_its_own_fields(spark, awkward_dir):
     assert found == expected
 
 
-def test_the_console_tap_takes_every_event(spark, config):
-    deliver(config.source, GAME_EVENTS, [game_event(id, 1, "10:00") for id in range(3)])
-    query = StreamRun(config.state).start(debug_tap(stream_feed(spark, config.source, GAME_EVENTS), n=1))
-    wait_for(query)
-    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+def test_the_tap_echoes_every_event_once_over_restarts(spark, config):
+    for first in (0, 50):
+        deliver(config.source, GAME_EVENTS, [game_event(id, 1, "10:00") for id in range(first, first + 50)])
+        writer = debug_tap(stream_feed(spark, config.source, GAME_EVENTS), config.output)
+        wait_for(StreamRun(config.state).start(writer))
+    assert rows(spark.read.json(config.output), "id") == [(id,) for id in range(100)]
 
 
-def test_console_documents_parse_back_to_their_events(spark, awkward_dir):
+def test_echoed_documents_parse_back_to_their_events(spark, awkward_dir):
     def identity(event: dict, event_ts: datetime) -> tuple:
         names = ("type", "appid", "id", "object_id", "comentario", "num_linea", "ping_ms", "servidor_id")
         return event_ts.replace(tzinfo=None), *(event.get(name) for name in names)
@@ -261,3 +287,103 @@ def test_console_documents_parse_back_to_their_events(spark, awkward_dir):
     shown = Counter(identity(document, datetime.fromisoformat(document["event_ts"])) for document in documents)
     events = run_sql(awkward_dir, "WITH ${all_events} FROM all_events").to_pylist()
     assert shown == Counter(identity(event, event["event_ts"]) for event in events)
+
+
+def test_a_placeholder_date_stops_no_job(spark, config, stored):
+    placeholder = game_event(1, 1, "10:00", fecha_evento="9999-12-31 23:59:59")
+    for event in (placeholder, game_event(2, 1, "10:00")):
+        deliver(config.source, GAME_EVENTS, [event])
+        streams.run_ingest(spark, config, [GAME_EVENTS])
+    assert rows(read_daily(spark, config.output, GAME_EVENTS, since=TODAY), "id") == [(1,), (2,)]
+    shutil.rmtree(f"{config.output}/{GAME_EVENTS}/day=+10000-01-01")
+    repair.rebuild_days(read_table(spark, config.source, GAME_EVENTS), config.output, GAME_EVENTS)
+    assert Compaction(spark, config.output, GAME_EVENTS).run(TODAY).count() == 2
+    assert StoredEvents(config.output).census(spark, GAME_EVENTS) == (2, 253_402_318_799_000_000)
+
+
+def test_a_cut_json_line_is_quarantined_once(spark, config, stored, tmp_path):
+    # The second line of each file is cut on purpose.
+    for name, document in {"plain": {"appid": 1}, "export": {"_id": {"$oid": "01"}}}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"{name}.json").write_text(json.dumps(document) + '\n{"appid": 2, "comen\n\n')
+    for _ in range(2):
+        streams.ingest_document_files(spark, f"{tmp_path}/plain", config)
+        polling.poll_forum_export(spark, config, f"{tmp_path}/export")
+    assert stored(FORUM_EVENTS, "appid") == [(1,), (None,)]
+    cut = '{"appid": 2, "comen'
+    assert stored(FORUM_QUARANTINE, "archivo", "linea") == [("export.json", cut), ("plain.json", cut)]
+
+
+def test_a_reading_that_lands_after_its_cycle_is_stored_once(spark, config, stored):
+    deliveries = {"11:50": ["11:49", "11:55"], "12:00": ["11:49:58", "12:01"], "12:10": []}
+    for cycle, times in deliveries.items():
+        deliver(config.source, SENSOR_READINGS, [reading("a", when) for when in times])
+        polling.poll_arrivals(spark, config, SENSOR_READINGS, at(cycle))
+    assert stored(SENSOR_READINGS, "event_ts") == [(at(when),) for when in ("11:49", "11:49:58", "11:55", "12:01")]
+
+
+def test_a_rebuild_keeps_recovered_records(spark, config, stored):
+    deliver(config.source, SERVER_LOGS, [log_line(number, text, "13:00") for number, text in enumerate(LINES, 1)])
+    raw = read_table(spark, config.source, SERVER_LOGS)
+    repair.recover_old_layout(raw, config.output)
+    assert [repair.rebuild_days(raw, config.output, SERVER_LOGS).where("rebuilt").count() for _ in range(2)] == [2, 0]
+    assert stored(SERVER_LOGS, "log_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_poll_stores_its_rows_in_the_order_of_their_ids(spark, config):
+    deliver(config.source, GAME_EVENTS, [game_event(id * 37 % 100, 1, "10:00") for id in range(100)])
+    assert values(steps.ordered_increment(spark, config.source)) == list(range(100))
+    polling.poll_game_events(spark, config)
+    assert values(read_daily(spark, config.output, GAME_EVENTS)) == list(range(100))
+
+
+def test_a_sweep_finds_what_polls_of_a_source_without_arrival_times_missed(spark, config, stored):
+    def show(*ids: int) -> None:
+        deliver(config.source, GAME_EVENTS, [{"id": id} for id in ids])
+
+    show(1, 3)
+    polling.poll_game_events(spark, config, as_of=at("11:00"))
+    show(2, 4)
+    with dying_at(polling, "append_missing", after=True):
+        polling.sweep_game_events(spark, config, as_of=at("11:05"))
+    show(0)
+    assert [polling.sweep_game_events(spark, config, as_of=at("11:10")) for _ in range(2)] == [1, 0]
+    assert not polling.poll_game_events(spark, config, as_of=at("11:15"))
+    taken = ["11:10", "11:00", "11:05", "11:00", "11:05"]
+    assert stored(GAME_EVENTS, "id", "event_ts") == [(id, at(when)) for id, when in enumerate(taken)]
+
+
+def test_the_ledger_balances_after_a_retried_batch(spark, config):
+    deliver(config.source, SERVER_LOGS, [log_line(number, text, "13:30") for number, text in enumerate(LINES, 1)])
+    with dying_at(streams, "monitor_batch", after=True):
+        streams.run_ingest(spark, config, [SERVER_LOGS], tap=True)
+    streams.run_ingest(spark, config, [SERVER_LOGS], tap=True)
+    assert rows(ledger.write_ledger(spark, config.output)) == [(SERVER_LOGS, at("13:00"), 7, 2, 2, 3, 1, 3)]
+
+
+def test_a_stream_resumes_from_a_restored_backup(spark, config, tmp_path):
+    vault = f"{tmp_path}/vault"
+
+    def ingest(target, id: int, when: str) -> None:
+        deliver(config.source, GAME_EVENTS, [game_event(id, 1, when)])
+        streams.run_ingest(spark, target, [GAME_EVENTS])
+
+    def elsewhere(name: str):
+        return replace(config, output=f"{tmp_path}/{name}/output", state=f"{tmp_path}/{name}/state")
+
+    for id, when in enumerate(["08 10:00", "09 10:00"]):
+        ingest(config, id, when)
+        name = backup.back_up(spark, config, vault)
+    (copied,) = data_files(f"{vault}/{name}")
+    ingest(config, 2, "09 11:00")
+    with dying_at(storage, "write_state"):
+        backup.back_up(spark, config, vault)
+    backup.restore(spark, vault, restored := elsewhere("restored"))
+    assert rows(read_daily(spark, restored.output, GAME_EVENTS), "id") == [(0,), (1,)]
+    ingest(restored, 3, "10:00")
+    assert rows(read_daily(spark, restored.output, GAME_EVENTS), "id") == [(0,), (1,), (2,), (3,)]
+    with pytest.raises(FileExistsError):
+        backup.restore(spark, vault, restored)
+    copied.unlink()
+    with pytest.raises(VerificationError):
+        backup.restore(spark, vault, elsewhere("incomplete"))

@@ -13,10 +13,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playtide import storage
+from playtide.functions.time import micros
 from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS, GAME_EVENTS
 from playtide.session import materialize, materialize_with, shared_folder, staged
 from playtide.sinks.constraints import ConstraintError, Constraints, enforce_constraints
 from playtide.sinks.daily import append_strict, append_tolerant, route_by_type, write_daily
+from playtide.sinks.deltas import DeltaTable
 from playtide.sinks.tables import Table, ensure_table, upsert
 from playtide.sources.daily import read_daily
 from playtide.sources.documents import read_documents
@@ -24,7 +26,7 @@ from playtide.sources.events import RawEvents, StoredEvents, read_available
 from playtide.sources.files import read_log_lines
 from playtide.sources.tables import read_tables
 from playtide.warehouse.delivery import stage_delivery
-from tests.comparing import data_files, final_plan, rows
+from tests.comparing import data_files, rows
 from tests.failures import dying_at
 from tests.tables import at
 
@@ -74,7 +76,7 @@ def test_a_repeated_batch_replaces_only_itself(spark, frame, tmp_path):
     write_daily(frame(EVENTS, [(1, at("09 23:59:59"))]), root, "events", "007")
     for _ in range(2):
         written = write_daily(frame(EVENTS, [(2, at("09 12:00")), (3, at("00:00"))]), root, "events", "7")
-    assert written == (2, [date(2026, 9, 9), date(2026, 9, 10)])
+    assert written == (2, ["2026-09-09", "2026-09-10"])
     assert rows(read_daily(spark, root, "events", schema=EVENTS), "x", "batch_id") == [(1, "007"), (2, "7"), (3, "7")]
     recent = read_daily(spark, root, "events", since=date(2026, 9, 10), schema=EVENTS)
     assert rows(recent, "x") == [(3,)] and len(recent.inputFiles()) == 1
@@ -194,12 +196,40 @@ def test_a_faulty_query_is_not_an_outage(spark):
         read_available(spark, [GAME_EVENTS], lambda _: spark.range(1).select("no_such_column"), EVENTS)
 
 
-def test_a_census_reads_the_times_of_recent_days_only(spark, frame, tmp_path):
-    events = frame(EVENTS, [(1, at(f"0{day} 10:00")) for day in (1, 2, 5, 9)])
-    write_daily(events, str(tmp_path), GAME_EVENTS, "all")
-    census = StoredEvents(str(tmp_path)).census(spark, GAME_EVENTS)
-    assert rows(census) == [(at("05 10:00"),), (at("09 10:00"),), (None,), (None,)]
-    assert "ReadSchema: struct<>" in final_plan(census)
+def test_a_census_opens_only_the_days_that_changed(spark, frame, tmp_path):
+    root, source = f"{tmp_path}/output", StoredEvents(f"{tmp_path}/output", f"{tmp_path}/state")
+    write_daily(frame(EVENTS, [(1, at(f"0{day} 10:00")) for day in (1, 2, 5, 9)]), root, GAME_EVENTS, "first")
+    assert source.census(spark, GAME_EVENTS) == (4, micros(at("09 10:00")))
+    (settled,), (lost,) = (data_files(f"{root}/{GAME_EVENTS}/day=2026-09-0{day}") for day in (1, 9))
+    # Made unreadable on purpose, at the same size, so that opening it would fail the census.
+    settled.write_bytes(b"?" * settled.stat().st_size)
+    write_daily(frame(EVENTS, [(1, at("02 11:00"))]), root, GAME_EVENTS, "second")
+    assert source.census(spark, GAME_EVENTS) == (5, micros(at("09 10:00")))
+    lost.unlink()
+    assert source.census(spark, GAME_EVENTS) == (4, micros(at("05 10:00")))
+
+
+@pytest.mark.parametrize("totals", [{"n": "sum(n)"}, None], ids=["sums", "set of rows"])
+def test_deltas_are_folded_exactly_once_despite_retries_and_a_failure(spark, frame, tmp_path, totals):
+    table = DeltaTable(spark, f"{tmp_path}/counts", COUNTS, totals, "part", fold_after=2)
+
+    def count_to(number: int) -> None:
+        batch_id = f"stream-{number:08d}"
+        table.begin(batch_id)
+        if totals:
+            table.append(frame(COUNTS, [("a", 1, 0)]), batch_id)
+        else:
+            table.replace(table.read(before=batch_id), frame(COUNTS, [("a", number, 0)]), batch_id)
+        assert rows(table.read()) == [("a", number, 0)]
+
+    for number in (1, 2, 2):
+        count_to(number)
+    with dying_at(DeltaTable, "_finish_fold"):
+        count_to(3)
+    shutil.rmtree(tmp_path / "counts/part=0")
+    for number in (3, 4):
+        count_to(number)
+    assert len(data_files(table.path)) == 2
 
 
 def test_a_delivery_is_read_in_the_order_of_its_files(spark, tmp_path):
@@ -228,6 +258,15 @@ def test_log_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, set
     assert rows(read_log_lines(spark, str(tmp_path)), "archivo", "num_linea", "linea") == expected
 
 
+def test_log_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "s.log").write_text("one\ntwo\n")
+    expected = [(f"{folder}/s.log", number) for folder in "ab" for number in (1, 2)]
+    for pattern in ("*/s.log", "{a,b}"):
+        assert rows(read_log_lines(spark, f"{tmp_path}/{pattern}"), "archivo", "num_linea") == expected
+
+
 def test_an_export_is_unwrapped_above_the_cursor(spark, tmp_path):
     documents = [
         {"_id": {"$oid": "0a"}, "appid": {"$numberLong": "1"}},
