@@ -5,13 +5,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtide.activity import export, merge, profiles, rankings, replay, serving
+from playtide import storage
+from playtide.activity import export, indices, merge, profiles, rankings, replay, serving
 from playtide.config import scratch_config
 from playtide.functions.time import DAY, Schedule, midnight, run_clock
+from playtide.ingest.streams import run_ingest
 from playtide.period import NOW, START, TODAY
 from playtide.plans.catalog import read_catalog
 from playtide.plans.feeds import PLAYER_FEEDS
-from playtide.schemas import ENRICHED_ACTIVITY, FACTS, GAME_EVENTS, GAMES
+from playtide.schemas import ENRICHED_ACTIVITY, FACTS, FEED_NAMES, GAME_EVENTS, GAMES
 from playtide.session import scratch_folder
 from playtide.sources.daily import read_batch, read_daily
 from playtide.sources.events import RawEvents, read_feed, read_feeds
@@ -57,9 +59,20 @@ def export_bulk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.exported_documents(spark, root)
 
 
+def export_search_indices(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
+    """Store the four feeds and one merge run, export all five as daily indices and return their documents."""
+    config, target = scratch_config(spark, data_dir), scratch_folder(spark)
+    run_ingest(spark, config, FEED_NAMES)
+    storage.make_folder(spark, f"{config.output}/{ENRICHED_ACTIVITY}")
+    merge.run_activity_merge(spark, config, as_of)
+    indices.export_indices(spark, config.output, target)
+    return indices.indexed_contents(spark, target)
+
+
 def genre_activity_with_kpis(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Each genre's KPIs beside its activity of the last 15 minutes."""
-    return profiles.genre_activity(read_feeds(spark, data_dir, PLAYER_FEEDS), read_catalog(spark, data_dir), as_of)
+    events = read_feeds(spark, data_dir, PLAYER_FEEDS, since=run_clock(as_of, minutes=15).window_start)
+    return profiles.genre_activity(events, read_catalog(spark, data_dir), as_of, minutes=15)
 
 
 def game_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:

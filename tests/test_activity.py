@@ -1,4 +1,6 @@
 import json
+import math
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -7,19 +9,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from playtide.activity import export, queries, replay, serving, steps
+from playtide.activity import export, indices, queries, replay, serving, steps
 from playtide.activity.merge import SERVED_COUNTERS, run_activity_merge
 from playtide.dashboard.panels import refresh_dashboard
 from playtide.definitions import read_sql
 from playtide.functions.time import MINUTE, Schedule
+from playtide.ingest.compaction import Compaction
 from playtide.ingest.polling import poll_arrivals
 from playtide.plans.catalog import read_catalog
 from playtide.plans.feeds import PLAYER_FEEDS
-from playtide.schemas import ENRICHED_ACTIVITY, FORUM_EVENTS, GAME_EVENTS
+from playtide.schemas import ENRICHED_ACTIVITY, FORUM_EVENTS, GAME_EVENTS, SERVER_LOGS, TABLES, column_names
 from playtide.sources.daily import read_daily
 from playtide.sources.events import RawEvents, read_feed, read_feeds
 from tests.comparing import data_files, rows, run_sql
-from tests.tables import at, deliver, forum_event, game_event, stock_warehouse
+from tests.tables import HEADER, at, deliver, forum_event, game_event, stock_warehouse
 
 NOON = at("12:00")
 
@@ -89,6 +92,16 @@ def test_a_backfill_adds_only_the_missing_runs(spark, config, feeds, served):
     assert served("event_ts", "appid") == [(at("11:55"), 730), *served_live, (at("12:05"), 730)]
 
 
+def test_a_retry_adds_nothing_after_a_backfill_or_a_compaction(spark, config, feeds, served):
+    replay.backfill_runs(spark, config, Schedule(NOON, NOON, 5 * MINUTE), feeds)
+    run_activity_merge(spark, config, at("12:05"), feeds)
+    once = served("event_ts", "appid")
+    run_activity_merge(spark, config, NOON, feeds)
+    Compaction(spark, config.output, ENRICHED_ACTIVITY).run(open_from=date(2026, 9, 11))
+    run_activity_merge(spark, config, at("12:05"), feeds)
+    assert served("event_ts", "appid") == once and len(set(once)) == len(once) == 4
+
+
 def test_the_batch_view_counts_late_rows_once(spark, config):
     arrivals = ["08 10:00", "09 00:00", "10 00:00"]
     events = [game_event(id, 1, "08 09:00", arrival_ts=at(when)) for id, when in enumerate(arrivals)]
@@ -143,3 +156,34 @@ def test_served_rows_become_documents_without_their_nulls(spark, config, feeds):
         assert (appid, index) == (row[0], "actividad_enriquecida-2026.09.10")
         assert document == {name: value for name, value in zip(served.columns, row, strict=True) if value is not None}
     assert served.count() == 3
+
+
+def test_all_five_datasets_are_exported_with_their_own_fields(spark, awkward_dir):
+    expected = Counter()
+    merged = run_sql(awkward_dir, read_sql("playtide.activity", "run_activity_merge")).to_pylist()
+    for event in run_sql(awkward_dir, "WITH ${all_events} FROM all_events").to_pylist() + merged:
+        dataset = event.get("dataset", ENRICHED_ACTIVITY)
+        own = HEADER.split(",") if dataset == SERVER_LOGS else column_names(TABLES.get(dataset, ", ".join(event)))
+        members = {name: event.get(name) for name in {*own, "type", "fuente"} - {"object_id", "arrival_ts", "event_ts"}}
+        kept = {(name, value) for name, value in members.items() if value not in (None, math.inf) and value == value}
+        index = f"{dataset.replace('sensores_', 'sensores-')}-{event['event_ts']:%Y.%m.%d}"
+        expected[index, event["event_ts"].replace(tzinfo=UTC), frozenset(kept)] += 1
+    found = Counter()
+    for index, appid, event_ts, fields, text in rows(queries.export_search_indices(spark, awkward_dir)):
+        document = json.loads(text)
+        assert (document.get("appid"), ",".join(sorted(document))) == (appid, fields)
+        assert datetime.fromisoformat(document.pop("@timestamp")) == event_ts
+        found[index, event_ts, frozenset(document.items())] += 1
+    assert found == expected and merged
+
+
+def test_an_index_export_replaces_only_its_own_indices(spark, config, feeds, tmp_path):
+    target = tmp_path / "indices"
+    for feed in (*PLAYER_FEEDS, SERVER_LOGS):
+        poll_arrivals(spark, config, feed, NOON)
+    assert indices.export_indices(spark, config.output, str(target), [SERVER_LOGS]) == {} and not target.exists()
+    for feed in (*PLAYER_FEEDS, FORUM_EVENTS):
+        counts = indices.export_indices(spark, config.output, str(target), [feed])
+    assert counts == {"eventos_foro-2026.09.10": 2} and indices.indexed_contents(spark, str(target)).count() == 7
+    (file,) = data_files(target / "indice=eventos_foro-2026.09.10")
+    assert file.read_text().splitlines()[::2] == ['{"index":{"_index":"eventos_foro-2026.09.10"}}'] * 2

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playtide.activity import merge
 from playtide.definitions import ready_made_queries, sql_definition
 from playtide.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, salt_hot_keys
 from playtide.plans.catalog import read_catalog
 from playtide.schemas import GAME_EVENTS
+from playtide.session import materialize
 from playtide.sources.tables import read_incremental
 from tests.comparing import assert_same_rows, final_plan, rows, run_sql
 
@@ -71,6 +73,15 @@ def test_unused_columns_are_not_read(plan_of):
     assert "metacritic_score" not in plan_of("top_games_per_genre")
 
 
+@pytest.mark.parametrize("name", ["recent_events", "genre_activity_with_kpis", "run_activity_merge"])
+def test_the_look_back_reaches_the_scans_of_both_feeds(plan_of, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(merge, "materialize", lambda df: plans.append(final_plan(df)) or materialize(df))
+    plans.append(plan_of(name))
+    pushed = r"Or\(GreaterThanOrEqual\(arrival_ts,[^)]*\),GreaterThanOrEqual\(fecha_evento,2026-09-09\)\)"
+    assert len(re.findall(pushed, "".join(plans))) == 2
+
+
 def test_a_cursor_reaches_the_parquet_scan(spark, data_root):
     increment = read_incremental(spark, str(data_root / "sf0.001"), GAME_EVENTS, "id", last=100)
     assert "GreaterThan(id,100)" in final_plan(increment.rows)
