@@ -1,6 +1,6 @@
 """Flat views of the star: one row per game, each game's price periods, and groups of companies."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.config import Config
@@ -46,16 +46,14 @@ def refresh_game_catalog(spark: SparkSession, config: Config) -> DataFrame:
     return replace_table(flattened, f"{config.output}/{GAME_CATALOG}")
 
 
-def price_history(games: DataFrame, facts: DataFrame, max_loads_per_task: int = 100_000) -> DataFrame:
+def price_history(games: DataFrame, facts: DataFrame) -> DataFrame:
     """Each appid's periods of one price, where null is a price like any other.
 
-    Only a load's highest fact counts, so a game has no more rows than the warehouse has loads. If even those
-    could be too many for one task, the periods are found in time slices instead of a plain window.
+    Only a load's highest fact counts, and the periods are found in time slices, so no task needs a whole game.
     """
     prices = game_facts(games, facts).select("appid", "load_ts", "fact_id", "price")
     loads = one_row_per_key(prices, ["appid", "load_ts"], "fact_id")
-    few_loads = facts.select("load_ts").distinct().count() <= max_loads_per_task
-    periods = _periods_by_window(loads) if few_loads else _periods_by_slices(loads)
+    periods = number_rows(Runs(["appid"], "price").find(loads, "load_ts"), ["start_ts"], "version", groups=["appid"])
     return periods.select(
         "appid",
         F.col("version").cast("int"),
@@ -67,29 +65,6 @@ def price_history(games: DataFrame, facts: DataFrame, max_loads_per_task: int =
     )
 
 
-def _periods_by_slices(loads: DataFrame) -> DataFrame:
-    return number_rows(Runs(["appid"], "price").find(loads, "load_ts"), ["start_ts"], "version", groups=["appid"])
-
-
-def _periods_by_window(loads: DataFrame) -> DataFrame:
-    by_load = Window.partitionBy("appid").orderBy("load_ts")
-    numbered = loads.withColumns(
-        {
-            "place": F.row_number().over(by_load),
-            "all_loads": F.count("*").over(Window.partitionBy("appid")),
-            "same_price": F.col("price").eqNullSafe(F.lag("price").over(by_load)),
-        }
-    )
-    return numbered.where((F.col("place") == 1) | ~F.col("same_price")).withColumns(
-        {
-            "version": F.row_number().over(by_load),
-            "start_ts": F.col("load_ts"),
-            "next_ts": F.lead("load_ts").over(by_load),
-            "n_readings": F.coalesce(F.lead("place").over(by_load), F.col("all_loads") + 1) - F.col("place"),
-        }
-    )
-
-
 def studio_groups(facts: DataFrame, developers: DataFrame, publishers: DataFrame) -> DataFrame:
     """The groups of developers and publishers that chains of shared games connect, one row per company."""
     links = materialize(

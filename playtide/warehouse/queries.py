@@ -1,28 +1,30 @@
 """Ready-made warehouse queries over a folder of tables. Those that write do so in a scratch folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.config import scratch_config
 from playtide.period import NOW
-from playtide.schemas import DELIVERY_ROWS, DEVELOPERS, FACTS, GAMES, PUBLISHERS
+from playtide.plans.catalog import read_catalog
+from playtide.schemas import DELIVERY_ROWS, DEVELOPERS, DIMENSION_KEYS, FACTS, GAMES, PUBLISHERS
 from playtide.session import scratch_folder
 from playtide.sources.tables import read_table, read_tables
-from playtide.warehouse import delivery, extract, lookups, merge, star
+from playtide.warehouse import delivery, extract, lookups, merge, onboarding, star
 
 
-def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Build a new star from the catalog delivery and return its facts, looked up in its dimensions."""
     warehouse = scratch_folder(spark)
-    star.build_star_schema(spark, data_dir, warehouse, NOW)
-    return star.with_dimensions(read_table(spark, warehouse, FACTS), star.read_dimensions(spark, warehouse)).select(
-        "appid",
-        "name",
-        *[F.col(f"nombre_{name}").alias(name) for name in ("genero", "desarrollador", "publisher")],
-        "fecha",
-        "decada",
-        *delivery.MEASURE_CELLS,
-    )
+    star.build_star_schema(spark, data_dir, warehouse, as_of)
+    games = star.with_dimensions(read_table(spark, warehouse, FACTS), star.read_dimensions(spark, warehouse))
+    return games.select(*_game_columns())
+
+
+def _game_columns() -> list[Column | str]:
+    names = [F.col(f"nombre_{name}").alias(name) for name in ("genero", "desarrollador", "publisher")]
+    return ["appid", "name", *names, "fecha", "decada", *delivery.MEASURE_CELLS]
 
 
 def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +37,26 @@ def catalog_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.quarantine_delivery(spark, scratch_config(spark, data_dir))
 
 
-def merge_catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_catalog_delivery(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
     """Merge the delivery into a copy of the warehouse and return each game's action and resulting state."""
     warehouse = scratch_folder(spark)
     extract.copy_tables(spark, data_dir, warehouse, [GAMES, FACTS])
-    result = merge.merge_delivery(read_table(spark, data_dir, DELIVERY_ROWS), warehouse, NOW)
+    result = merge.merge_delivery(read_table(spark, data_dir, DELIVERY_ROWS), warehouse, as_of)
     state = merge.stored_state(*read_tables(spark, warehouse, GAMES, FACTS))
     return result.actions.join(state, "appid").select("appid", "action", *merge.STATE)
 
 
+def onboard_new_games(spark: SparkSession, data_dir: str, as_of: datetime = NOW) -> DataFrame:
+    """Load the delivery's new games into a copy of the warehouse and return their facts, looked up in it."""
+    warehouse = scratch_folder(spark)
+    extract.copy_tables(spark, data_dir, warehouse, [FACTS, *DIMENSION_KEYS])
+    added = onboarding.onboard_new_games(spark, data_dir, warehouse, as_of).select("fact_id", "added_to")
+    facts = read_table(spark, warehouse, FACTS).join(added, "fact_id")
+    listed = read_catalog(spark, warehouse).current().withColumn("listed", F.lit(True))
+    games = star.with_dimensions(facts, star.read_dimensions(spark, warehouse)).join(listed, "appid", "left")
+    return games.select(*_game_columns(), "added_to", F.isnotnull("listed").alias("catalogued"))
+
+
 def game_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the star flattened to one row per game."""
     return lookups.refresh_game_catalog(spark, scratch_config(spark, data_dir))

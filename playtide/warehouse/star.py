@@ -17,7 +17,7 @@ from playtide.warehouse.delivery import latest_metadata, latest_rows
 
 
 class IntegrityError(RuntimeError):
-    """A freshly built star has a dangling or repeated key."""
+    """A freshly loaded star has a dangling or repeated key."""
 
 
 def read_dimensions(spark: SparkSession, warehouse: Source) -> dict[str, DataFrame]:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from playtide.config import Config
 from playtide.kpi.breakdowns import backfill_history
 from playtide.kpi.summary import run_kpi_batch, summary_table
-from playtide.schemas import DELIVERY_ROWS, FACTS, GAMES, GENRES, TABLES
+from playtide.plans.catalog import read_catalog
+from playtide.schemas import DELIVERY_METADATA, DELIVERY_ROWS, FACTS, GAMES, GENRES, TABLES
 from playtide.sinks.tables import Table
 from playtide.sources.tables import read_table
-from playtide.warehouse import delivery, star
-from playtide.warehouse.lookups import price_history
+from playtide.warehouse import delivery, onboarding, star
 from playtide.warehouse.merge import merge_delivery
-from tests.comparing import assert_same_rows, data_files, rows
+from tests.comparing import data_files, rows
 from tests.failures import dying_at
 from tests.tables import at, deliver, fact, stock_warehouse
 
@@ -84,9 +84,17 @@ def test_colliding_keys_fail_the_build(spark, awkward_dir, tmp_path):
         star.build_star_schema(spark, awkward_dir, str(tmp_path))
 
 
-def test_price_periods_are_the_same_when_found_in_slices(spark, awkward_dir):
-    games, facts = (read_table(spark, awkward_dir, name) for name in (GAMES, FACTS))
-    assert_same_rows(price_history(games, facts, max_loads_per_task=0), price_history(games, facts))
+def test_an_interrupted_onboarding_leaves_no_game_without_its_fact_and_no_row_twice(spark, config):
+    stock_warehouse(config.warehouse)
+    deliver(config.source, DELIVERY_ROWS, [dict(fila=appid, appid=appid, name="New") for appid in (7, 8, 9, 730)])
+    genres = {7: "RPG", 8: "Cards", 9: "Cards"}
+    deliver(config.source, DELIVERY_METADATA, [(n, n, f'{{"genres": ["{genre}"]}}') for n, genre in genres.items()])
+    with dying_at(onboarding, "table_path", when=lambda _, table: table == FACTS):
+        onboarding.onboard_new_games(spark, config.source, config.warehouse)
+    assert onboarding.onboard_new_games(spark, config.source, config.warehouse).count() == 0
+    catalog = read_catalog(spark, config.warehouse)
+    assert [table.count() for table in catalog] == [8, 8, 4]
+    assert dict(rows(catalog.current("genero").where("appid < 730"))) == genres
 
 
 def test_the_quarantine_holds_whole_rows(spark, config):
