@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtide.operators.graph import bipartite_communities
+from playtide.operators.communities import bipartite_communities, seeded_communities
 from playtide.operators.joins import lookup
 from playtide.operators.ranking import number_rows, top_k
 from playtide.plans.catalog import Catalog
 from playtide.plans.feeds import REPORT
 from playtide.session import materialize
 
-# A little more than the number of genres in the catalog.
-COMMUNITIES = 32
+# The segments of users that recommendations are made for: a little more than the number of genres in the catalog.
+SEGMENTS = 32
 
 _EVERYONE = "everyone"
 
@@ -23,13 +23,13 @@ def interactions(forum_events: DataFrame) -> DataFrame:
     return materialize(forum_events.select("usuario_id", "appid").dropna().distinct())
 
 
-def game_communities(forum_events: DataFrame, catalog: Catalog, k: int = COMMUNITIES) -> DataFrame:
+def game_communities(forum_events: DataFrame, catalog: Catalog) -> DataFrame:
     """Each game's `community` and its size, the community's `main_genre` and that genre's `main_genre_share`.
 
-    A community is named after one appid. A game that shares no users with any is a community of its own.
+    A community is named after one appid. A game that shares no users with another is a community of its own.
     Genres are weighted by their games' users, and games without a genre do not enter the share.
     """
-    linked = bipartite_communities(interactions(forum_events), "usuario_id", "appid", k).items
+    linked = bipartite_communities(interactions(forum_events), "usuario_id", "appid").items
     games = materialize(
         forum_events.select("appid")
         .dropna()
@@ -53,7 +53,7 @@ def game_communities(forum_events: DataFrame, catalog: Catalog, k: int = COMMUNI
     return lookup(games, summary, ["community"])
 
 
-def recommend_games(forum_events: DataFrame, before: datetime, n: int = 10, k: int = COMMUNITIES) -> DataFrame:
+def recommend_games(forum_events: DataFrame, before: datetime, n: int = 10, k: int = SEGMENTS) -> DataFrame:
     """For every user active before `before`, the `n` best-scored games that they have not touched.
 
     Reports are not interest. A game's score is its number of users in the user's community, smoothed with its
@@ -62,7 +62,7 @@ def recommend_games(forum_events: DataFrame, before: datetime, n: int = 10, k: i
     """
     interested = ~F.col("tipo_interaccion").eqNullSafe(REPORT)
     known = interactions(forum_events.where(interested & (F.col("event_ts") < before)))
-    users, games = bipartite_communities(known, "usuario_id", "appid", k)
+    users, games = seeded_communities(known, "usuario_id", "appid", k)
     users = users.withColumn("ranking", F.col("community").cast("string"))
     overall = games.select("appid", (F.col("degree") / k).alias("score"))
     in_community = (

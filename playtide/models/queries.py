@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtide.functions.time import DAY
 from playtide.models import catalog, degradation, forecast, servers
 from playtide.period import FIRST_DAY, TODAY, TRAINING_END
-from playtide.schemas import FACTS, GAME_EVENTS, SENSOR_READINGS
+from playtide.schemas import FACTS, GAME_EVENTS, SENSOR_READINGS, TRIAL_READINGS
 from playtide.session import scratch_folder
 from playtide.sources.events import read_feed
 from playtide.sources.tables import read_table
@@ -46,5 +46,10 @@ def fit_server_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every plausible in-service reading, scored and flagged against its server's normal mix of measures."""
+    """Every distinct reading, scored and flagged against its server's normal mix of measures."""
     return servers.detect_anomalies(read_table(spark, data_dir, SENSOR_READINGS))
+
+
+def detect_trial_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the readings of the load trials, in which a fault parts one measure from the others."""
+    return servers.detect_anomalies(read_table(spark, data_dir, TRIAL_READINGS))

@@ -1,19 +1,22 @@
 """One small model per server, fitted with moment aggregates so that no task needs a server's readings."""
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtide.operators.joins import lookup, salt_hot_keys
-from playtide.plans.feeds import DEGRADED, ONLINE, server_state, valid_cpu, valid_latency, valid_players
+from playtide.plans.feeds import SENSOR_STATES, server_state, valid_cpu, valid_latency, valid_players
 from playtide.servers.sensors import distinct_readings
 from playtide.session import materialize
 
 MEASURES = ("jugadores_activos", "uso_cpu_pct", "latencia_ms")
+_PAIRS = list(combinations_with_replacement(range(len(MEASURES)), 2))
 
-# The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
-ANOMALY_THRESHOLD = 16.27
+# What the chi-squared distribution exceeds once in a million draws, by the number of measures in a score. A server
+# sends over 17,000 readings a day, so a looser level would raise false alarms daily.
+ANOMALY_THRESHOLDS = (0.0, 23.93, 27.63, 30.66)
 
 # Added to every variance: a measure that never moves is not suspicious for moving by about one unit.
 _VARIANCE_FLOOR = 1.0
@@ -37,40 +40,57 @@ def fit_latency(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     )
 
 
-def detect_anomalies(readings: DataFrame, threshold: float = ANOMALY_THRESHOLD, min_readings: int = 30) -> DataFrame:
-    """Score each in-service reading that passes the range checks against its server's normal mix in that state.
+def detect_anomalies(
+    readings: DataFrame, thresholds: Sequence[float] = ANOMALY_THRESHOLDS, min_readings: int = 30, refits: int = 2
+) -> DataFrame:
+    """Score every distinct reading, on the measures that pass the range checks, against its server's normal mix.
 
-    `score` is the squared Mahalanobis distance, so a reading stands out for an unusual combination, such as a
-    high load with few players, even if each value alone is common. It is null, and `anomalous` false, with
-    under `min_readings` to learn from. The normal mix is learnt twice, the second time without the outliers of
-    the first, which would otherwise widen it and hide each other.
+    `score` is the squared Mahalanobis distance over `n_measures` measures, so a reading stands out for an unusual
+    combination, such as a high load with few players, or for players during maintenance. Each state has its own
+    mix, and unknown states share one. With under `min_readings` to learn from, the mix of all servers in that state
+    stands in, and `pooled` is true. Mixes are learnt again `refits` times without their outliers, which would
+    otherwise widen them and hide each other.
     """
     group = ["servidor_id", "state"]
     valid = [value.alias(name) for name, value in zip(MEASURES, (valid_players(), valid_cpu(), valid_latency()))]
-    in_service = readings.where(server_state().isin(ONLINE, DEGRADED))
-    points = materialize(distinct_readings(in_service, server_state().alias("state"), *valid).dropna())
+    state = F.when(server_state().isin(*SENSOR_STATES), server_state()).otherwise("unknown").alias("state")
+    points = materialize(distinct_readings(readings, state, *valid))
     salt = salt_hot_keys(points, group, by=["event_ts"])
+    n_measures = sum(F.isnotnull(name).cast("int") for name in MEASURES)
+    anomalous = F.col("score") > F.get(F.lit(list(thresholds)), "n_measures")
 
-    def scored_against(sample: DataFrame) -> DataFrame:
-        normal = sample.groupBy(*group).agg(F.count("*").alias("n"), *_moments()).where(F.col("n") >= min_readings)
-        return lookup(points, normal, group, salt=salt).select(*points.columns, _squared_distance().alias("score"))
+    def scored_against(normal: DataFrame) -> DataFrame:
+        own = normal.groupBy(*group).agg(F.when(F.count("*") >= min_readings, _moments()).alias("own"))
+        fleet = normal.groupBy("state").agg(_moments().alias("fleet"))
+        # There is one row for each known state and one for all others.
+        modelled = lookup(points, own, group, salt=salt).join(F.broadcast(fleet), "state", "left")
+        centred = modelled.withColumn("mix", F.coalesce("own", "fleet")).withColumns(_offsets_and_covariances())
+        verdict = {"pooled": F.isnull("own"), "n_measures": n_measures, "score": _squared_distance()}
+        return centred.withColumns(verdict).select(*points.columns, *verdict).withColumn("anomalous", anomalous)
 
-    scored = scored_against(scored_against(points).where(F.col("score") <= threshold))
-    return scored.withColumn("anomalous", F.coalesce(F.col("score") > threshold, F.lit(False)))
+    scored = scored_against(points)
+    for _ in range(refits):
+        scored = scored_against(materialize(scored).where(~F.col("anomalous")))
+    return scored
 
 
-def _moments() -> list[Column]:
+def _moments() -> Column:
     means = [F.avg(name).alias(f"mean_{i}") for i, name in enumerate(MEASURES)]
-    covariances = [
-        (F.covar_pop(MEASURES[i], MEASURES[j]) + (_VARIANCE_FLOOR if i == j else 0)).alias(f"cov_{i}{j}")
-        for i, j in combinations_with_replacement(range(len(MEASURES)), 2)
-    ]
-    return means + covariances
+    return F.struct(*means, *(F.covar_pop(MEASURES[i], MEASURES[j]).alias(f"cov_{i}{j}") for i, j in _PAIRS))
+
+
+def _offsets_and_covariances() -> dict[str, Column]:
+    """A measure that a reading lacks gets no offset and no covariance with the others, which leaves it out."""
+    terms = {f"offset_{i}": F.zeroifnull(F.col(name) - F.col(f"mix.mean_{i}")) for i, name in enumerate(MEASURES)}
+    for i, j in _PAIRS:
+        measured = F.when(F.isnotnull(MEASURES[i]) & F.isnotnull(MEASURES[j]), F.col(f"mix.cov_{i}{j}"))
+        terms[f"cov_{i}{j}"] = F.zeroifnull(measured) + (_VARIANCE_FLOOR if i == j else 0)
+    return terms
 
 
 def _squared_distance() -> Column:
     """The distance as a sum of three standardized errors: each measure against what the earlier ones predict."""
-    players, cpu, latency = (F.col(name) - F.col(f"mean_{i}") for i, name in enumerate(MEASURES))
+    players, cpu, latency = (F.col(f"offset_{i}") for i in range(len(MEASURES)))
     players_var = F.col("cov_00")
     cpu_on_players, latency_on_players = F.col("cov_01") / players_var, F.col("cov_02") / players_var
     cpu_error = cpu - cpu_on_players * players

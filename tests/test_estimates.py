@@ -138,7 +138,7 @@ def test_recommendations_equal_scoring_every_pair(frame):
     ignored = [(1, 50, "reporte", at("01:00")), (1, 51, None, at("12:00")), (None, 52, None, at("01:00"))]
     events = frame(schema, [(*pair, None, at("01:00")) for pair in known] * 2 + ignored)
     pairs = frame("usuario_id bigint, appid bigint", known)
-    members = communities.bipartite_communities(pairs, "usuario_id", "appid", 4).members
+    members = communities.seeded_communities(pairs, "usuario_id", "appid", 4).members
     community = dict(rows(members, "usuario_id", "community"))
 
     def score(user: int, appid: int) -> float:
@@ -258,8 +258,33 @@ def test_an_unusual_combination_of_usual_values_is_an_anomaly(frame):
     ]
     newcomer = readings[0] | {"servidor_id": "b"}
     found = detect_anomalies(frame(TABLES[SENSOR_READINGS], [*readings, readings[0], newcomer]))
-    *scored, unscored = rows(found, "servidor_id", "event_ts", "score", "anomalous")
-    assert [row[3] for row in scored] == [False] * 300 + [True] * 3 and unscored[2:] == (None, False)
+    *scored, partly_valid, pooled = rows(found, "servidor_id", "event_ts", "score", "anomalous", "n_measures", "pooled")
+    assert [row[3] for row in scored] == [False] * 300 + [True] * 3
+    assert partly_valid[3:] == (True, 2, False) and pooled[3:] == (False, 3, True)
     offsets = np.array(normal + planted) - np.mean(normal, axis=0)
     precision = np.linalg.inv(np.cov(normal, rowvar=False, ddof=0) + np.eye(3))
     assert [row[2] for row in scored] == pytest.approx(((offsets @ precision) * offsets).sum(axis=1))
+
+
+def test_every_reading_gets_a_verdict_and_planted_faults_are_found(spark, sample_dir):
+    readings = read_table(spark, sample_dir, SENSOR_READINGS).distinct()
+    # Made-up faults: players on a server in maintenance, and a latency far too high for an online one.
+    drawn = F.pmod(F.xxhash64("servidor_id", "event_ts"), F.lit(50)) == 0
+    idle, serving = (drawn & F.col("estado_servidor").eqNullSafe(state) for state in ("mantenimiento", "online"))
+    faults = {
+        "jugadores_activos": F.when(idle, 250).otherwise(F.col("jugadores_activos")),
+        "latencia_ms": F.when(serving, 250).otherwise(F.col("latencia_ms")),
+        "planted": idle | serving,
+    }
+    faulty = readings.withColumns(faults)
+    key = ["servidor_id", "event_ts"]
+    judged = table(detect_anomalies(faulty).join(faulty.select(*key, "planted"), key).select("anomalous", "planted"))
+    assert len(judged) == readings.count() and judged.anomalous.notna().all()
+    assert judged.anomalous[judged.planted].mean() > 0.9 and judged.planted[judged.anomalous].mean() > 0.9
+
+
+def test_the_faults_of_the_load_trials_are_found(spark, sample_dir):
+    judged = table(models.detect_trial_faults(spark, sample_dir))
+    busy = (judged.jugadores_activos > 0) | (judged.uso_cpu_pct > 10)
+    assert judged.anomalous[busy & (judged.state == "mantenimiento")].mean() > 0.95
+    assert 0.015 < judged.anomalous.mean() < 0.03

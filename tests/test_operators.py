@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtide.functions.time import MINUTE, SECOND
-from playtide.operators.graph import bipartite_communities, connected_components, page_rank
+from playtide.operators.communities import bipartite_communities, seeded_communities
+from playtide.operators.graph import connected_components, page_rank
 from playtide.operators.joins import join_null_safe, lookup
 from playtide.operators.quantiles import exact_median, percentile_rank, values_at_ranks
 from playtide.operators.ranking import number_rows, one_row_per_key
@@ -190,7 +191,15 @@ def test_communities_recover_planted_groups_despite_a_hit(frame):
     draw = random.Random(13)
     favourites = {(user, user % 3 * 10 + item) for user in range(150) for item in (0, *draw.sample(range(1, 8), 2))}
     hit_and_outsider = {(user, 99) for user in range(0, 150, 2)} | {(500, 500)}
-    found = bipartite_communities(frame("user int, item int", favourites | hit_and_outsider), "user", "item", k=4)
+    found = seeded_communities(frame("user int, item int", favourites | hit_and_outsider), "user", "item", k=4)
     communities = dict(rows(found.items, "item", "community"))
     assert communities.pop(500) is None
     assert all(community == item // 10 * 10 for item, community in communities.items() if item != 99)
+
+
+def test_every_separate_group_becomes_one_community_however_many_there_are(frame):
+    draw = random.Random(14)
+    edges = {(user, user % 40 * 10 + item) for user in range(800) for item in draw.sample(range(4), 2)}
+    found = rows(bipartite_communities(frame("user int, item int", edges), "user", "item").items, "item", "community")
+    assert len(found) == 160 and len({community for _, community in found}) == 40
+    assert all(community // 10 == item // 10 for item, community in found)
