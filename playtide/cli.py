@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from playtide.activity.export import export_events
+from playtide.activity.indices import INDEXED, export_indices
 from playtide.activity.merge import run_activity_merge
 from playtide.activity.replay import backfill_runs
 from playtide.activity.serving import advance_view, open_view
@@ -16,22 +17,24 @@ from playtide.cycle.job import run_cycle
 from playtide.dashboard.panels import refresh_dashboard
 from playtide.definitions import ready_made_queries
 from playtide.functions.time import MINUTE, Schedule, midnight, run_clock
-from playtide.ingest import polling, repair, streams
+from playtide.ingest import backup, ledger, polling, repair, streams
 from playtide.ingest.compaction import Compaction
 from playtide.kpi.breakdowns import backfill_history
 from playtide.kpi.summary import BREAKDOWNS, DAILY_BREAKDOWNS, run_kpi_batch
+from playtide.period import period_ending_at
 from playtide.plans.catalog import read_catalog
 from playtide.plans.feeds import PLAYER_FEEDS
 from playtide.quality.health import check_health
 from playtide.schemas import DATASETS, DELIVERY_ROWS, FEED_NAMES, GAME_EVENTS, LOG_QUARANTINE
 from playtide.session import build_session
 from playtide.sources.daily import read_daily
-from playtide.sources.tables import read_table
+from playtide.sources.tables import Inputs, read_table
 from playtide.streaming.launch import STREAMS, publisher, start_stream
 from playtide.streaming.runner import wait_for
 from playtide.warehouse.delivery import quarantine_delivery, stage_delivery
 from playtide.warehouse.lookups import refresh_game_catalog
 from playtide.warehouse.merge import merge_delivery
+from playtide.warehouse.onboarding import onboard_new_games
 from playtide.warehouse.star import build_star_schema
 
 
@@ -47,9 +50,12 @@ def build_parser() -> ArgumentParser:
 
     ingest = command("ingest", "stream the feed tables into daily datasets")
     ingest.add_argument("--feeds", nargs="+", choices=FEED_NAMES, default=FEED_NAMES)
+    ingest.add_argument("--tap", action="store_true", help="also echo every event for monitoring, and note the input")
+    command("ledger", "account for every input row of an ingest that ran with --tap")
     command("ingest-logs", "follow a folder of rotated CSV logs").add_argument("path")
     command("ingest-documents", "follow a folder of forum documents in JSON lines").add_argument("path")
     command("poll-games", "take the game events above the saved id")
+    command("sweep-games", "take the game events that polls have missed")
     command("poll-export", "take a document store's exported documents above the saved id").add_argument("path")
     kpis = command("kpis", "load the day's KPI summary; fails if a dimension is rejected")
     kpis.add_argument("--by", nargs="+", choices=BREAKDOWNS, default=DAILY_BREAKDOWNS)
@@ -60,22 +66,28 @@ def build_parser() -> ArgumentParser:
     dashboard.add_argument("--since", type=date.fromisoformat, help="leave earlier days as they are")
     command("batch-view", "advance the daily counts per game to the last midnight")
     command("export", "write the game events as bulk files for a search store")
+    export = command("export-indices", "write stored datasets as bulk files, one folder per daily index")
+    export.add_argument("path")
+    export.add_argument("--datasets", nargs="+", choices=INDEXED, default=INDEXED)
     command("catalog", "refresh the lookup table of games")
     stage = command("stage-delivery", "read a catalog delivery's CSV and JSON files into the source folder")
     stage.add_argument("csv")
     stage.add_argument("json")
     command("audit-delivery", "quarantine the catalog delivery's rows with problems")
     command("build-star", "build a star schema from the catalog delivery").add_argument("path")
-    command("merge-delivery", "merge the catalog delivery into a warehouse folder").add_argument("path")
+    command("onboard", "add the catalog delivery's new games to a warehouse folder").add_argument("path")
+    command("merge-delivery", "do that, and also update the folder's known games").add_argument("path")
     command("backfill-kpis", "rebuild the genre KPIs since a date").add_argument("since", type=date.fromisoformat)
     command("backfill-merge", "add the missing merge runs since a date").add_argument("since", type=date.fromisoformat)
     command("recover-logs", "store the quarantined log lines of the old layout")
     command("rebuild", "rewrite the days that differ from the raw feed").add_argument("dataset", choices=FEED_NAMES)
     command("compact", "merge the small files of closed days").add_argument("dataset", choices=DATASETS)
+    command("backup", "copy the changed days and the ingest positions to a folder").add_argument("path")
+    command("restore", "fill an empty store from the latest backup in a folder").add_argument("path")
     command("stream", "run a streaming job").add_argument("name", choices=STREAMS)
     command("flush", "publish the open windows of the stream `published`, once its input has ended for good")
     queries = ready_made_queries()
-    query = command("query", "run a ready-made query over the source folder; `query --help` lists them")
+    query = command("query", "run a ready-made query for the days up to --as-of; `query --help` lists them")
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:32}{function.__doc__.splitlines()[0]}" for name, function in queries.items())
     query.add_argument("name", choices=queries, metavar="NAME")
@@ -92,13 +104,17 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
     clock = run_clock(args.as_of)
     match args.command:
         case "ingest":
-            streams.run_ingest(spark, config, args.feeds, args.every)
+            streams.run_ingest(spark, config, args.feeds, args.every, args.tap)
+        case "ledger":
+            ledger.write_ledger(spark, config.output)
         case "ingest-logs":
             streams.ingest_log_files(spark, args.path, config, args.every)
         case "ingest-documents":
             streams.ingest_document_files(spark, args.path, config, args.every)
         case "poll-games":
-            polling.poll_game_events(spark, config)
+            polling.poll_game_events(spark, config, as_of=clock.as_of)
+        case "sweep-games":
+            polling.sweep_game_events(spark, config, as_of=clock.as_of)
         case "poll-export":
             polling.poll_forum_export(spark, config, args.path)
         case "kpis":
@@ -117,6 +133,8 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
         case "export":
             game_events = read_daily(spark, config.output, GAME_EVENTS)
             export_events(game_events, read_catalog(spark, config.warehouse), config.output)
+        case "export-indices":
+            export_indices(spark, config.output, args.path, args.datasets)
         case "catalog":
             refresh_game_catalog(spark, config)
         case "stage-delivery":
@@ -125,7 +143,10 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
             quarantine_delivery(spark, config)
         case "build-star":
             build_star_schema(spark, config.source, args.path, clock.as_of)
+        case "onboard":
+            onboard_new_games(spark, config.source, args.path, clock.as_of)
         case "merge-delivery":
+            onboard_new_games(spark, config.source, args.path, clock.as_of)
             merge_delivery(read_table(spark, config.source, DELIVERY_ROWS), args.path, clock.as_of)
         case "backfill-kpis":
             backfill_history(spark, config, args.since, clock.today)
@@ -138,14 +159,22 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
             repair.rebuild_days(raw, config.output, args.dataset, config.zone)
         case "compact":
             Compaction(spark, config.output, args.dataset).run(open_from=clock.today)
+        case "backup":
+            backup.back_up(spark, config, args.path)
+        case "restore":
+            backup.restore(spark, args.path, config)
         case "stream":
             wait_for(start_stream(spark, config, args.name, args.every))
         case "flush":
             publisher(spark, config).flush()
-        case "query" if args.to:
-            ready_made_queries()[args.name](spark, config.source).write.parquet(args.to)
         case "query":
-            ready_made_queries()[args.name](spark, config.source).show(truncate=False)
+            query = ready_made_queries()[args.name]
+            inputs = Inputs(config.source, config.warehouse, config.zone)
+            result = query(spark, inputs, **period_ending_at(query, clock.as_of))
+            if args.to:
+                result.write.parquet(args.to)
+            else:
+                result.show(truncate=False)
     return True
 
 

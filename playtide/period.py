@@ -1,6 +1,10 @@
 """The reporting period that the ready-made queries cover unless the caller passes another."""
 
-from datetime import UTC, datetime
+import inspect
+from collections.abc import Callable
+from datetime import UTC, date, datetime
+
+from playtide.functions.time import Schedule
 
 START = datetime(2026, 9, 1, tzinfo=UTC)
 NOW = datetime(2026, 9, 10, 12, tzinfo=UTC)
@@ -9,3 +13,16 @@ TODAY = NOW.date()
 
 # Models learn from what happened before this moment, which leaves the rest of the period to judge them on.
 TRAINING_END = datetime(2026, 9, 8, tzinfo=UTC)
+
+
+def period_ending_at(query: Callable, as_of: datetime) -> dict[str, object]:
+    """The arguments that move a query's period to end at `as_of`, in UTC. Its start and splits move by whole days."""
+    days = as_of.date() - TODAY
+
+    def moved(default: date | Schedule) -> date | Schedule:
+        if isinstance(default, Schedule):
+            return Schedule(default.first + days, default.last + (as_of - NOW), default.every)
+        return as_of if default == NOW else default + days
+
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    return {name: moved(default) for name, default in defaults.items() if isinstance(default, date | Schedule)}

@@ -9,7 +9,7 @@ from playtide.plans.catalog import read_catalog
 from playtide.schemas import GAME_EVENTS, SERVER_LOGS
 from playtide.sources.daily import read_daily
 from tests.comparing import data_files, rows
-from tests.tables import deliver, game_event, log_line, stock_warehouse
+from tests.tables import deliver, game_event, log_line, stock_warehouse, write_tables
 
 
 @pytest.fixture
@@ -24,7 +24,8 @@ def test_a_day_of_commands(spark, config, run, tmp_path):
     deliver(config.source, GAME_EVENTS, [game_event(1, 730, "09 10:00"), game_event(2, 730, "11:59")])
     deliver(config.source, SERVER_LOGS, [log_line(1, "4,730,ONLINE,42,2026-09-10 07:00:00")])
     outputs = {
-        "ingest": GAME_EVENTS,
+        "ingest --tap": GAME_EVENTS,
+        "ledger": "ingest_ledger",
         "recover-logs": SERVER_LOGS,
         f"rebuild {GAME_EVENTS}": GAME_EVENTS,
         f"compact {GAME_EVENTS}": GAME_EVENTS,
@@ -35,6 +36,8 @@ def test_a_day_of_commands(spark, config, run, tmp_path):
         "dashboard": "dashboard_series",
         "batch-view": "activity_batch_view",
         "export": "bulk_export",
+        f"export-indices {config.output}/indices": "indices/indice=actividad_enriquecida-2026.09.10",
+        f"backup {config.output}/vault": "vault",
         "catalog": "game_catalog",
         "stream windows": "windowed_activity",
         f"query kpi_by_genre --to {config.output}/result": "result",
@@ -47,15 +50,28 @@ def test_a_day_of_commands(spark, config, run, tmp_path):
 
 def test_two_deliveries_from_files_to_the_warehouse(spark, config, run, tmp_path):
     csv, metadata, warehouse = tmp_path / "games.csv", tmp_path / "games.json", str(tmp_path / "star")
-    metadata.write_text('{"appid": 7, "genres": ["Rol"]}')
+    metadata.write_text('{"appid": 7, "genres": ["Rol"]}\n{"appid": 8, "genres": ["Cartas"]}')
     for load, lines in (("build-star", "7,Uno,1.00"), ("merge-delivery", "7,Uno,2.00\n8,Dos,gratis")):
         csv.write_text(f"appid,name,price\n{lines}\n")
         assert [run("stage-delivery", str(csv), str(metadata)), run("audit-delivery"), run(load, warehouse)] == [0] * 3
-    assert rows(read_catalog(spark, warehouse).current("nombre_juego", "genero", "price")) == [(7, "Uno", "Rol", 2)]
+    listed = read_catalog(spark, warehouse).current("nombre_juego", "genero", "price")
+    assert rows(listed) == [(7, "Uno", "Rol", 2), (8, "Dos", "Cartas", None)]
     assert rows(read_catalog(spark, warehouse).games, "appid") == [(7,), (8,)]
     assert rows(spark.read.parquet(f"{config.output}/catalogo_quarantine"), "appid") == [(8,)]
 
 
+def test_a_query_obeys_the_run_time_the_warehouse_and_the_zone(spark, config, tmp_path):
+    warehouse, path = write_tables(tmp_path / "elsewhere", {}), tmp_path / "playtide.toml"
+    stock_warehouse(warehouse)
+    times = ["2027-03-01 20:54:59", "2027-03-01 20:58:00"]
+    events = [game_event(id, 730, "11:59", fecha_evento=when) for id, when in enumerate(times)]
+    deliver(config.source, GAME_EVENTS, events)
+    settings = {"source": config.source, "warehouse": warehouse, "output": "-", "state": "-", "zone": "Asia/Tokyo"}
+    path.write_text("".join(f'{name} = "{value}"\n' for name, value in settings.items()))
+    main(["--config", str(path), "--as-of", "2027-03-01T12:00Z", "query", "activity_documents", "--to", config.output])
+    assert rows(spark.read.parquet(config.output), "eventos_mysql_ultimos_min", "genero") == [(1, "Action")]
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
