@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.llm import stages
-from playtide.llm.frames import stored
+from playtide.session import stored
 from playtide.sources.tables import table_path
 
 STAGES = [
