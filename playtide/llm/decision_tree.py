@@ -21,7 +21,10 @@ Tree = Split | bool
 
 
 def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Split by the least Gini impurity. A leaf has its majority's label, and False on a tie or without rows."""
+    """Split by the least Gini impurity. A leaf has its majority's label, and False on a tie or without rows.
+
+    A subtree that puts fewer than `min_leaf` more rows right than a leaf would is pruned.
+    """
     majority, size = bool(2 * labels.sum() > len(labels)), len(labels)
     if not max_depth or labels.all() or not labels.any():
         return majority
@@ -43,7 +46,16 @@ def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth:
         grow_tree({key: values[side] for key, values in features.items()}, labels[side], max_depth - 1, min_leaf)
         for side in (features[name] <= threshold, features[name] > threshold)
     )
-    return low if low == high else Split(name, threshold, low, high)
+    split = Split(name, threshold, low, high)
+    gained = (_predict(split, features) == labels).sum() - (labels == majority).sum()
+    return split if gained >= min_leaf else majority
+
+
+def _predict(tree: Tree, features: Mapping[str, np.ndarray]) -> np.ndarray | bool:
+    if isinstance(tree, bool):
+        return tree
+    goes_low = features[tree.feature] <= tree.threshold
+    return np.where(goes_low, _predict(tree.low, features), _predict(tree.high, features))
 
 
 def decide(tree: Tree, features: Mapping[str, Column]) -> Column:

@@ -19,6 +19,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What stands between the links of a menu and does not count as unlinked text.
+_SEPARATORS = " \t\r\n\xa0,-/>|·•›»"
 
 # Elements of HTML by their part in the layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,17 +44,18 @@ _FURNITURE_NAMES = frozenset(
     related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = frozenset("content main".split())
 _MODIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 
 
 class Block(NamedTuple):
     """A run of text between block-level tags, and where it stands.
 
-    `furniture`: within navigation, a footer, an advert, comments or the like, by tag or by name. `content`: within
-    an element marked as the article (1) or only named like content (0.5). `by_title`: within (1) or outside (0) the
-    element that holds the page's heading with its text, or 0.5 if that is the whole page. `sibling_share`: of all
-    unlinked words outside furniture, the share in this block's container.
+    `furniture`: within navigation, a footer, an advert, comments or the like, by tag or by name; the further hints
+    are then 0. `content`: within an element marked as the article (1) or as the main content (0.5). `by_title`:
+    within (1) or outside (0) the element that holds the page's heading with its text, or 0.5 if the page has
+    none. `sibling_share`: of all unlinked words outside furniture, the share in this block's container.
     """
 
     text: str
@@ -102,7 +105,8 @@ def text_blocks(page: str) -> list[Block]:
         heading = element.block.tag in _HEADINGS
         furniture = element.furniture or (element.article_head and not heading)
         place = element.content, element.by_title, in_container[element.block.container] / total
-        blocks.append(Block(text, words, link_density, float(heading), float(furniture), *place))
+        hints = (1.0, 0.0, 0.0, 0.0) if furniture else (0.0, *place)
+        blocks.append(Block(text, words, link_density, float(heading), *hints))
     return blocks
 
 
@@ -114,8 +118,8 @@ def _read(page: str) -> tuple[list[_Element], list[_Run]]:
 
     def end_run() -> None:
         if words := "".join([text for text, _ in pieces]).split():
-            sizes = [(len(text.strip()), element) for text, element in pieces]
-            linked = sum(size for size, element in sizes if element.linked) / sum(size for size, _ in sizes)
+            sizes = [(len(text.strip(_SEPARATORS)), element) for text, element in pieces]
+            linked = sum(size for size, element in sizes if element.linked) / (sum(size for size, _ in sizes) or 1)
             runs.append(_Run(" ".join(words), len(words), linked, max(sizes, key=lambda sized: sized[0])[1]))
         pieces.clear()
 
@@ -161,7 +165,8 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     labels = " ".join([values.get(name, "") for name in ("class", "id", "role", "itemprop")]).split() if values else ()
     names = {part.lower() for label in labels if not label.startswith(_MODIFIERS) for part in _NAME_PART.findall(label)}
     marks = names & _FURNITURE_NAMES | ({tag} & _FURNITURE)
-    content = 1.0 if tag == "article" else 0.5 if tag == "main" or names & _CONTENT_NAMES else 0.0
+    names.add(tag)
+    content = 1.0 if names & _ARTICLE_NAMES else 0.5 if names & _CONTENT_NAMES else 0.0
     hidden = tag in _UNREADABLE or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     element = _Element(tag, parent, parent if parent.tag in _CONTAINERS else parent.container, parent.block)
     element.hidden, element.linked = parent.hidden or hidden, parent.linked or (tag == "a" and "href" in values)
@@ -197,19 +202,20 @@ def _inherit_furniture(elements: list[_Element], runs: list[_Run]) -> None:
 
 
 def _mark_title_region(elements: list[_Element], runs: list[_Run], in_container: Counter) -> None:
-    """The region is the smallest element with a title and a fair part of the text, or else the fullest container."""
+    """The region is the smallest element with a title and a fair part of the text, or else the fullest article."""
     usable = [run for run in runs if not run.element.furniture]
     titles = [run for run in usable if run.element.block.tag == "h1"]
     body = [run for run in usable if run.element.block.tag not in _HEADINGS and not run.element.article_head]
     _sum_words(elements, body)
     root = elements[0]
-    if titles:
-        region = max(reversed(titles), key=lambda run: (run.element.content, -run.link_density)).element
+    marked = (element for element in in_container if element.content)
+    region = max(marked, key=lambda element: (element.content, in_container[element]), default=root)
+    title = max(reversed(titles), key=lambda run: (run.element.content, -run.link_density), default=None)
+    if title and (title.element.content or region.content < 1):
+        region = title.element
         while region is not root and region.tag != "article" and region.words <= min(0.02 * root.words, 20):
             region = region.parent
-    else:
-        region = max(in_container, key=lambda element: (element.content, in_container[element]), default=root)
-    while region.content == 1 and region.tag != "article":
+    while region.content == 1 and region.parent.content == 1 and region.tag != "article":
         region = region.parent
     root.by_title = 0.5 if region is root else 0.0
     for element in elements[1:]:

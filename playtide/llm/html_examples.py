@@ -26,29 +26,33 @@ class _Page:
         self.chance, self.style, self.main_text = chance, style, []
 
     def build(self) -> tuple[str, str]:
-        comments = "".join(self._comment() for _ in range(self.chance.randint(1, 5)))
+        middle = "".join([*self._some(self._advert()), self._article(), *self._extras()])
+        if self.style != "flat" and self.chance.random() < 0.5:
+            middle = self._part("main", "content", middle)
         parts = [
             self._part("header", "header", self._links(1, 1) + self._note(2, 8)),
             self._part("nav", "menu", self._links(3, 9)),
-            *self._some(self._part("div", "cookie-notice", self._note(8, 35)), self._advert()),
-            self._article(),
-            *self._some(
-                self._part("aside", "sidebar", f"<h3>{self._filler(1, 3)}</h3>{self._note(5, 45)}{self._links(2, 7)}"),
-                self._part("section", "comments", comments),
-                self._advert(),
-                f"<form><label>{self._filler(2, 12)}</label><input></form>",
-            ),
+            *self._some(self._part("div", "cookie-notice", self._note(8, 35))),
+            middle,
             self._part("footer", "footer", self._links(0, 4) + self._note(3, 25)),
         ]
         return f"<html><body>{''.join(parts)}</body></html>", "\n".join(self.main_text)
 
+    def _extras(self) -> list[str]:
+        return self._some(
+            self._part("aside", "sidebar", f"<h3>{self._filler(1, 3)}</h3>{self._note(5, 45)}{self._links(2, 7)}"),
+            self._part("section", "comments", "".join(self._comment() for _ in range(self.chance.randint(1, 5)))),
+            self._advert(),
+            f"<form><label>{self._filler(2, 12)}</label><input></form>",
+        )
+
     def _some(self, *parts: str) -> list[str]:
-        return [part for part in parts if self.chance.random() < (0.2 if self.style == "flat" else 0.6)]
+        return [part for part in parts if self.chance.random() < 0.6]
 
     def _part(self, tag: str, name: str, inner: str) -> str:
         style = self.style
         if style == "mixed":
-            style = "tags" if tag == "article" else self.chance.choice(["tags", "anonymous", "anonymous"])
+            style = "tags" if tag in ("article", "main") else self.chance.choice(["tags", "anonymous", "anonymous"])
         if style == "tags":
             return f'<{tag} class="{name}">{inner}</{tag}>'
         if style == "flat" and (tag == "article" or self.chance.random() < 0.5):
@@ -59,7 +63,8 @@ class _Page:
         return " ".join(self.chance.choices(_OTHER_WORDS, k=self.chance.randint(least, most)))
 
     def _note(self, least: int, most: int) -> str:
-        return f"<p>{self._filler(least, most)}</p>"
+        link = f' <a href="/">{self._filler(1, 4)}</a>' if self.chance.random() < 0.25 else ""
+        return f"<p>{self._filler(least, most)}{link}</p>"
 
     def _links(self, least: int, most: int) -> str:
         longest, count = self.chance.choice([1, 2, 9]), self.chance.randint(least, most)
@@ -70,7 +75,8 @@ class _Page:
         return self._part("div", "advert", self._note(1, 20) if self.style == "flat" else self._filler(1, 20))
 
     def _comment(self) -> str:
-        return f'<div><p><a href="/">{self._filler(1, 2)}</a></p>{self._note(3, 70)}</div>'
+        author = self.chance.choice(["", self._note(1, 3), self._links(1, 1)])
+        return f"<div>{author}{self._note(3, 120)}</div>"
 
     def _own(self, tag: str, longest: int) -> str:
         """A block of the article, now and then with a link in it."""
@@ -82,9 +88,10 @@ class _Page:
     def _article(self) -> str:
         parts = [self._own("h1", 14)] if self.chance.random() < 0.85 else []
         nesting = self.chance.choice([0, 0.5, 1]) if self.style != "flat" else 0
-        for _ in range(self.chance.choice([1, 1, 2, 3, 8])):
+        lengths = self.chance.choice([[4, 30], [4, 30, 90, 200]]) if self.style != "flat" else [4, 90, 200]
+        for _ in range(self.chance.choice([1, 1, 1, 2, 3, 8])):
             section = [self._own("h2", 8)] if len(parts) > 1 else []
-            section += [self._own("p", self.chance.choice([4, 30, 90, 200])) for _ in range(self.chance.randint(1, 5))]
+            section += [self._own("p", self.chance.choice(lengths)) for _ in range(self.chance.randint(1, 5))]
             if self.chance.random() < 0.2:
                 section.append(f"<ul>{''.join(self._own('li', 12) for _ in range(3))}</ul>")
             if self.chance.random() < 0.2 and self.style in ("tags", "names"):
@@ -93,4 +100,6 @@ class _Page:
             parts.append(f"<div>{between.join(section)}</div>" if self.chance.random() < nesting else "".join(section))
         if self.chance.random() < 0.3:
             parts.append(self._part("div", "related", self._links(3, 5)))
+        if self.chance.random() < 0.3 and self.style in ("tags", "names"):
+            parts += self._extras()
         return self._part("article", "post", "".join(parts))

@@ -20,7 +20,8 @@ BODY = f'<p>{LONG}<p>Short one.</p><h2>Next</h2><p>See <a href="/x">the plan</a>
 TEXT = f"Title\n{LONG}\nShort one.\nNext\nSee the plan for more of {LONG}"
 LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>{MENU}</nav><article><h1>Title</h1>{BODY}</article><footer>{LONG}</footer>",
-    f'<div id="page" class="sidebar-left"><div class="post"><h1>Title</h1>{BODY}</div><div id="sideBar">{LONG}</div></div>',
+    f'<div id="page" class="sidebar-left"><div class="post"><h1>Title</h1>{BODY}</div>'
+    f'<div id="sideBar">{LONG}</div></div>',
     f'<main><article><header><h1>Title</h1></header><div class="ad">{LONG}</div>{BODY}<form><p>{LONG}</form></article>'
     f'<section id="comments"><article><div class="content"><p>{LONG * 9}</div></article></section></main>',
     f"<div>{MENU}</div><div>We use cookies.</div><div><h1>Title</h1>{BODY}</div><div><div><p>{LONG}</div></div>",
