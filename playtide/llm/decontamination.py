@@ -21,8 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from playtide.llm.cgk import FOREIGN, WalkIndex, closest_ending
-from playtide.llm.frames import clean_text, filter_by_key, row_key, stored
+from playtide.llm.frames import clean_text, filter_by_key, row_key
 from playtide.llm.tasks import in_slices, ranges, split_words, without_empty
+from playtide.session import stored
 
 MAX_PASSAGE_WORDS = 64
 

@@ -7,18 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtide.session import scratch_folder
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` as a table in the shared folder, where it outlives lost executors, and read it from there."""
-    folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""

@@ -9,9 +9,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.llm.frames import shingle_at, stored
+from playtide.llm.frames import shingle_at
 from playtide.llm.license_notices import common_notices
 from playtide.operators.joins import broadcast_or_salt
+from playtide.session import stored
 
 # A notice is still found whole if insertions have made it this many times as long as its template.
 _STRETCH = 1.25

@@ -18,9 +18,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.llm.frames import helper_name, prompt_shuffle_cleanup, shuffle_partitions, stored
+from playtide.llm.frames import helper_name, prompt_shuffle_cleanup, shuffle_partitions
 from playtide.operators.joins import Salt, lookup
-from playtide.session import staged
+from playtide.session import staged, stored
 
 _LINE = ["doc", "line"]
 _OTHER_LINE = ["other_doc", "other_line"]

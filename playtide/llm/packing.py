@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.llm.frames import shuffle_partitions, stored
+from playtide.llm.frames import shuffle_partitions
+from playtide.session import stored
 
 _SEQUENCES_PER_SLICE = 5_000_000
 

@@ -5,11 +5,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtide.llm.frames import filter_by_key, row_key, shingle_at, stored
+from playtide.llm.frames import filter_by_key, row_key, shingle_at
 from playtide.llm.vantage import hamming_links
 from playtide.operators.graph import connected_components
 from playtide.operators.joins import broadcast_or_salt
-from playtide.session import staged
+from playtide.session import staged, stored
 
 _OTHER_SPACES = "\t\n\v\f\r"
 _LOW_HALF = (1 << 32) - 1

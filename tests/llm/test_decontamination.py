@@ -51,8 +51,10 @@ def test_edited_items_are_found_with_the_target_recall_and_nothing_else():
 
 def test_odd_rows_over_several_passes(frame):
     question, essay = "Which river runs past the old mill, and why?", vocabulary(150)
-    items = [(1, question), (1, question), (2, question.upper()), (3, " ".join(essay)), (4, None), (5, "?"), (None, "x")]
-    docs = [(1, None), (2, ""), (3, "x " * 50_000 + question), (4, "Which river runs past"), (5, "the old mill and why")]
+    items = [(1, question), (1, question), (2, question.upper()), (3, " ".join(essay))]
+    items += [(4, None), (5, "?"), (None, "x")]
+    docs = [(1, None), (2, ""), (3, "x " * 50_000 + question)]
+    docs += [(4, "Which river runs past"), (5, "the old mill and why")]
     docs += [(6, "which - river ran past the\nold mill and why")] * 2 + [(None, " ".join(essay[:60])), (None, "x y")]
     given, benchmark = with_clashing_columns(frame(DOCS, docs)), with_clashing_columns(frame(ITEMS, items))
     found = find_contamination(given, benchmark, bytes_per_pass=600)

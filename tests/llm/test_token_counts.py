@@ -24,7 +24,8 @@ def length():
 def test_awkward_text_is_counted_as_the_tokenizer_counts_it(length):
     # Made-up fragments: clitics, odd spaces and case, combining marks, other scripts and special tokens.
     fragments = [*"'''strevmld  \t\n.!-_19aA", "'ll", "'RE", "'ve", "the", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
-    fragments += [*"\x00\x1c\x85\xa0\u200b\u2028\u3000İẞΣςǅé\u0301\u0338½²٣漢한\u1100\u1161😀’ªµ", "<|startoftext|>", "</w>"]
+    fragments += [*"\x00\x1c\x85\xa0\u200b\u2028\u3000İẞΣςǅé\u0301\u0338½²٣漢한\u1100\u1161😀’ªµ"]
+    fragments += ["<|startoftext|>", "</w>"]
     chance = random.Random(5)
     texts = ["".join(chance.choices(fragments[: chance.choice([16, 28, 99])], k=n % 25)) for n in range(6000)]
     texts += [f"a{chr(point)}{chr(point)}b" for point in [*range(0x500), *range(0xE000, 0x110000, 997)]]

@@ -30,7 +30,8 @@ def test_blocks_and_shards_give_the_brute_force_result_with_ties(spark):
     for query in range(0, 1500, 10):
         scores = sorted((-score, other) for other, score in enumerate(vectors @ vectors[query]) if other != query)
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(scores[:5], 1)]
-    assert rows(top_k_inner_products(rows_of_all.where("vec_id % 10 = 0"), rows_of_all, values_per_task=1500)) == expected
+    queries = rows_of_all.where("vec_id % 10 = 0")
+    assert rows(top_k_inner_products(queries, rows_of_all, values_per_task=1500)) == expected
 
 
 def test_most_products_are_pruned(monkeypatch):
