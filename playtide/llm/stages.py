@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide.llm.decontamination import drop_contaminated
+from playtide.llm.frames import helper_name
 from playtide.llm.language import fit_language_model, keep_identified
 from playtide.llm.line_dedup import dedup_lines
 from playtide.llm.packing import pack_batches
@@ -34,11 +35,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Null, empty and blank texts have no line to lose and stay, as do rows without an id. Repeated rows fare alike.
     """
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    deduplicated = dedup_lines(docs.select("doc_id", "text", others))
-    left = deduplicated.where((F.col("lines_kept") > 0) | (F.col("lines_removed") == 0))
-    rewritten = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return left.select(F.inline(F.array(rewritten)))
+    set_aside = {name: helper_name(name) for name in ("lines_kept", "lines_removed")}
+    left = dedup_lines(docs.withColumnsRenamed(set_aside)).where("lines_kept > 0 OR lines_removed = 0")
+    restored = left.drop(*set_aside).withColumnsRenamed({helper: name for name, helper in set_aside.items()})
+    return restored.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
