@@ -3,6 +3,7 @@
 import json
 import re
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from playtide.llm import transducers
 from playtide.llm.frames import clean_text
 from playtide.llm.tasks import in_slices, per_worker
-from playtide.llm.transducers import CLITIC_CLASSES, DIGIT, END, LETTER, SPACE, SPLIT_PATTERN, SYMBOL, Counter, Splitter
+from playtide.llm.transducers import BLANK, CLITIC_CLASSES, DIGIT, END, GAP, LETTER, SPACE, SYMBOL, Counter, Splitter
 from playtide.llm.vocabularies import vocabulary_file
 
 _BYTES_PER_SLICE = 3_000_000
@@ -21,27 +23,34 @@ _UNSEEN = 255
 # Below the combining marks, text is already composed and Python lower-cases it as the tokenizer does.
 _BEYOND_LATIN = re.compile("[^\x00-\N{MODIFIER LETTER LOW LEFT ARROW}]")
 
-# The settings, as a tokenizer file states them, that the transducers implement.
-_NORMALIZERS = [
+# The steps before the merges, as a tokenizer file states them, of the two kinds that the transducers implement.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+_WORD_END_STEPS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": transducers.WORDS_ONLY}, "behavior": "Removed", "invert": True},
+    _BYTE_LEVEL | {"use_regex": False},
 ]
-_PRE_TOKENIZERS = [
-    {"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
+
+
+class Rules(NamedTuple):
+    """A tokenizer's merges in their order, its special tokens, and whether it lower-cases and marks word ends."""
+
+    merges: list[tuple[bytes, bytes]]
+    specials: list[str]
+    word_ends: bool
 
 
 def count_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", text_col: str = "text") -> DataFrame:
     """Add `n_tokens`, the length that the tokenizer gives each whole text without begin and end tokens.
 
-    `tokenizer` is the JSON file of a lower-casing BPE tokenizer with word ends; another kind is a ValueError. A
-    special token's string counts as one token. Null, empty and blank texts have none. Every row is kept, repeated
-    ones too, a column named `n_tokens` is replaced, and there is no shuffle.
+    `tokenizer` is the JSON file of a byte-level BPE tokenizer, plain or lower-casing with word ends; another kind is
+    a ValueError. A special token's string counts as one token. Null and empty texts have none. Every row is kept,
+    repeated ones too, a column named `n_tokens` is replaced, and there is no shuffle.
     """
-    merges, specials = read_tokenizer(tokenizer)
-    compiled = per_worker(docs.sparkSession, lambda: CompiledTokenizer(merges, specials))
+    rules = read_tokenizer(tokenizer)
+    compiled = per_worker(docs.sparkSession, lambda: CompiledTokenizer(rules))
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
@@ -50,59 +59,66 @@ def count_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", text_col
     return docs.withColumn("n_tokens", token_count(clean_text(text_col)))
 
 
-def read_tokenizer(tokenizer: str) -> tuple[list[tuple[bytes, bytes]], list[str]]:
-    """The merge rules in their order, and the strings of the special tokens."""
+def read_tokenizer(tokenizer: str) -> Rules:
     spec = json.loads(Path(vocabulary_file(tokenizer)).read_text("utf-8"))
-    suffix = spec["model"].get("end_of_word_suffix")
-    steps = (spec["normalizer"] or {}).get("normalizers"), (spec["pre_tokenizer"] or {}).get("pretokenizers")
-    if not suffix or steps != (_NORMALIZERS, _PRE_TOKENIZERS):
-        raise ValueError(f"{tokenizer} is not a lower-casing BPE tokenizer with word ends")
+    suffix, splitting = spec["model"].get("end_of_word_suffix") or "", spec["pre_tokenizer"] or {}
+    normalizing = spec["normalizer"].get("normalizers", [spec["normalizer"]]) if spec["normalizer"] else []
+    steps = normalizing + splitting.get("pretokenizers", [splitting])
+    plain_merges = spec["model"]["type"] == "BPE" and not spec["model"].get("ignore_merges")
+    if not plain_merges or steps != (_WORD_END_STEPS if suffix else [_BYTE_LEVEL]):
+        raise ValueError(f"{tokenizer} is not a kind of tokenizer that can be compiled")
     # Byte-level vocabularies write a printable byte as itself, and the others, in order, from U+0100 on.
     byte_of = {character: ord(character) for character in pre_tokenizers.ByteLevel.alphabet() if ord(character) < 256}
     byte_of |= {chr(256 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(byte_of.values())))}
 
     def as_bytes(token: str) -> bytes:
-        return bytes(map(byte_of.get, token.removesuffix(suffix))) + END * token.endswith(suffix)
+        return bytes(map(byte_of.get, token.removesuffix(suffix))) + END * bool(suffix and token.endswith(suffix))
 
     merges = [(as_bytes(left), as_bytes(right)) for left, right in spec["model"]["merges"]]
-    return merges, [added["content"] for added in spec["added_tokens"]]
+    return Rules(merges, [added["content"] for added in spec["added_tokens"]], word_ends=bool(suffix))
 
 
 class CompiledTokenizer:
     """Feeds batches of texts through the splitter and the counter."""
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], specials: list[str]):
-        self._splitter, self._counter = Splitter(), Counter(merges)
-        self._special = re.compile("|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
+    def __init__(self, rules: Rules):
+        self._splitter = Splitter(transducers.WORDS_ONLY if rules.word_ends else transducers.WITH_SPACES)
+        self._counter, self._word_ends = Counter(rules.merges, rules.word_ends), rules.word_ends
+        self._special = re.compile("|".join(map(re.escape, sorted(rules.specials, key=len, reverse=True))) or "(?!)")
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self._pattern = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "removed", invert=True)
+        self._probe = pre_tokenizers.Split(Regex(transducers.WORDS_ONLY), "removed", invert=True)
+        fixed = CLITIC_CLASSES | {" ": GAP if rules.word_ends else BLANK}
         self._class_of = np.full(0x110000, _UNSEEN, np.uint8)
-        self._class_of[list(map(ord, CLITIC_CLASSES))] = list(CLITIC_CLASSES.values())
+        self._class_of[list(map(ord, fixed))] = list(fixed.values())
 
     def count(self, texts: pa.Array) -> pa.Array:
         parted = [self._special.split(text) for text in texts.to_pylist()]
-        normal = ["".join(f"{self._normalize(part)} " for part in parts) for parts in parted]
-        stream = "".join(normal)
+        parts = [self._normalize(part) for own in parted for part in own]
+        stream, part_starts = " ".join([*parts, ""]), np.cumsum([0, *(len(part) + 1 for part in parts)])
         classes = self._classify(np.frombuffer(stream.encode("utf-32-le"), np.uint32))
+        classes[part_starts[1:] - 1] = GAP
         starts = self._splitter.piece_starts(classes)
-        visible = classes[starts] != SPACE
-        pieces = _cut(stream, starts).filter(visible).dictionary_encode()
+        real = classes[starts] != GAP
+        pieces = _cut(stream, starts).filter(real).dictionary_encode()
         # A piece takes the counter from its start state back to it, so composing the pieces' maps adds their counts.
         so_far = np.append(0, np.cumsum(self._counter.count(pieces.dictionary).take(pieces.indices.to_numpy())))
-        by_text = so_far[np.searchsorted(starts[visible], np.cumsum([0, *map(len, normal)]))]
-        return pa.array(np.diff(by_text) + np.array([len(parts) - 1 for parts in parted], np.int64))
+        first_parts = np.cumsum([0, *map(len, parted)])
+        ordinary = np.diff(so_far[np.searchsorted(starts[real], part_starts[first_parts])])
+        return pa.array(ordinary + np.diff(first_parts) - 1)
 
     def _normalize(self, text: str) -> str:
+        if not self._word_ends:
+            return text
         plain = text.isascii() or not _BEYOND_LATIN.search(text)
         return text.lower() if plain else self._normalizer.normalize_str(text)
 
     def _classify(self, points: np.ndarray) -> np.ndarray:
-        """A new character's class is probed from the tokenizer's own pattern, so both use one version of Unicode."""
-        classes = self._class_of.take(points)
+        """A new character's class is probed from the tokenizer's own matcher, so both use one version of Unicode."""
+        classes, space = self._class_of.take(points), GAP if self._word_ends else SPACE
         new = np.unique(points[classes == _UNSEEN])
         for point in new:
-            doubled, after_letter = (len(self._pattern.pre_tokenize_str(x + chr(point))) for x in (chr(point), "a"))
-            self._class_of[point] = (SPACE, LETTER if after_letter == 1 else SYMBOL, DIGIT)[doubled]
+            doubled, after_letter = (len(self._probe.pre_tokenize_str(x + chr(point))) for x in (chr(point), "a"))
+            self._class_of[point] = (space, LETTER if after_letter == 1 else SYMBOL, DIGIT)[doubled]
         return self._class_of.take(points) if len(new) else classes
 
 

@@ -1,22 +1,25 @@
-"""The two deterministic transducers that a word-end BPE tokenizer compiles to.
+"""The two deterministic transducers that a BPE tokenizer compiles to.
 
 The splitter reads classes of characters and marks where pieces start. The counter reads the bytes of a piece, and
 each of its transitions carries the number of tokens that it makes final.
 """
 
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-# The split pattern that the splitter implements.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The split patterns that the splitter implements. The first drops white space, and the second keeps it.
+WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WITH_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-SPACE, DIGIT, SYMBOL, APOSTROPHE, LETTER, _ENDS_CLITIC, _R_OR_V, _E, _L = _CLASSES = range(9)
+# A gap is in no piece: the end of a text, or white space that is dropped.
+GAP, SPACE, BLANK, DIGIT, SYMBOL, APOSTROPHE, LETTER, _ENDS_CLITIC, _R_OR_V, _E, _L = _CLASSES = range(11)
 CLITIC_CLASSES = {"'": APOSTROPHE, "r": _R_OR_V, "v": _R_OR_V, "e": _E, "l": _L} | dict.fromkeys("stmd", _ENDS_CLITIC)
-_BETWEEN, _IN_WORD, _IN_SYMBOLS, _AFTER_APOSTROPHE, _WANTS_E, _WANTS_L = _STATES = range(6)
+_STATES = range(9)
+_BETWEEN, _IN_WORD, _IN_NUMBER, _IN_SYMBOLS, _AFTER_SPACE, _AFTER_BLANK, _AFTER_APOSTROPHE, _WANTS_E, _WANTS_L = _STATES
 _CUT_HERE, _CUT_ONE_BACK = 1, 2
 
 # Marks the end of a piece; UTF-8 never uses this byte.
@@ -25,20 +28,27 @@ _EMITTED = 0xFFFF
 _FEW_PIECES = 50
 
 
-def _split_step(state: int, kind: int) -> tuple[int, int]:
+def _split_step(state: int, kind: int, whole_numbers: bool) -> tuple[int, int]:
     """The splitter's next state and its cuts."""
     if state in (_WANTS_E, _WANTS_L):
         if kind == (_E if state == _WANTS_E else _L):
             return _BETWEEN, 0
-        following, cuts = _split_step(_IN_WORD, kind)
+        following, cuts = _split_step(_IN_WORD, kind, whole_numbers)
         return following, cuts | _CUT_ONE_BACK
-    if state == _AFTER_APOSTROPHE and kind in (_ENDS_CLITIC, _R_OR_V, _L):
-        return {_ENDS_CLITIC: _BETWEEN, _R_OR_V: _WANTS_E, _L: _WANTS_L}[kind], 0
-    if state in (_IN_SYMBOLS, _AFTER_APOSTROPHE) and kind in (SYMBOL, APOSTROPHE):
-        return _IN_SYMBOLS, 0
-    if kind >= LETTER:
-        return _IN_WORD, 0 if state == _IN_WORD else _CUT_HERE
-    return {SYMBOL: _IN_SYMBOLS, APOSTROPHE: _AFTER_APOSTROPHE}.get(kind, _BETWEEN), _CUT_HERE
+    if state == _AFTER_APOSTROPHE:
+        if kind in (_ENDS_CLITIC, _R_OR_V, _L):
+            return {_ENDS_CLITIC: _BETWEEN, _R_OR_V: _WANTS_E, _L: _WANTS_L}[kind], 0
+        state = _IN_SYMBOLS
+    in_spaces = state in (_AFTER_SPACE, _AFTER_BLANK)
+    if kind == GAP or (kind == DIGIT and not whole_numbers):
+        return _BETWEEN, _CUT_HERE
+    if kind in (SPACE, BLANK):
+        return _AFTER_BLANK if kind == BLANK else _AFTER_SPACE, 0 if in_spaces else _CUT_HERE
+    run = _IN_WORD if kind >= LETTER else _IN_NUMBER if kind == DIGIT else _IN_SYMBOLS
+    # The last of several spaces leaves the others, and a blank then joins what follows it.
+    if state in (run, _AFTER_BLANK):
+        return run, _CUT_ONE_BACK * in_spaces
+    return _AFTER_APOSTROPHE if kind == APOSTROPHE else run, _CUT_HERE | _CUT_ONE_BACK * in_spaces
 
 
 def _then(first: tuple, second: tuple) -> tuple:
@@ -52,8 +62,9 @@ class Splitter:
     compositions tabulated. The scan composes the maps of ever longer chunks and then hands the states back down.
     """
 
-    def __init__(self):
-        steps = np.array([[_split_step(state, kind) for state in _STATES] for kind in _CLASSES], np.uint8)
+    def __init__(self, pattern: str):
+        step = partial(_split_step, whole_numbers=pattern == WITH_SPACES)
+        steps = np.array([[step(state, kind) for state in _STATES] for kind in _CLASSES], np.uint8)
         of_classes = [tuple(row) for row in steps[:, :, 0].tolist()]
         maps = [tuple(_STATES)]
         for known in maps:
@@ -75,7 +86,7 @@ class Splitter:
         return states
 
     def piece_starts(self, classes: np.ndarray) -> np.ndarray:
-        """Where each piece starts. Every white-space character is a piece of its own."""
+        """Where each piece starts. Every gap is a piece of its own."""
         cuts = self._cuts.take(classes * len(_STATES) + self._states_before(self._map_of_class.take(classes)))
         starts = (cuts & _CUT_HERE).view(bool)
         starts[:-1] |= cuts[1:] >= _CUT_ONE_BACK
@@ -88,14 +99,15 @@ class Counter:
     Whatever follows, the next token to end starts where the rest of the state begins some token, and the text
     before that start is tokenized as if it stood alone. A boundary that all those tokenizations share is final.
     The whole machine is far larger than the part that a corpus visits, so transitions are compiled on first use,
-    and the table starts afresh once it holds `max_transitions`.
+    and the table starts afresh once it holds `max_transitions`. With `word_ends`, a piece's last byte is a
+    symbol of its own, written with `END` after it.
     """
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], max_transitions: int = 600_000):
+    def __init__(self, merges: list[tuple[bytes, bytes]], word_ends: bool, max_transitions: int = 600_000):
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         tokens = [left + right for left, right in merges]
         self._token_prefixes = {token[:end] for token in tokens for end in range(2, len(token))}
-        self._max_transitions = max_transitions
+        self._word_ends, self._max_transitions = word_ends, max_transitions
         self._boundaries = lru_cache(1 << 16)(self._merge)
         self._reset()
 
@@ -137,7 +149,7 @@ class Counter:
         return self._transitions.get(key) or self._compile(key & ~_EMITTED, key & _EMITTED)
 
     def _compile(self, state: int, byte: int) -> int:
-        text = self._pending[state >> 16] + bytes([byte])
+        text = self._pending[state >> 16] + bytes([byte]) * (self._word_ends or byte != END[0])
         final = self._boundaries(text)
         if byte != END[0]:
             for start in range(len(text)):

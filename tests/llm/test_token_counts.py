@@ -1,9 +1,10 @@
 import random
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from playtide.llm.queries import document_token_counts
 from playtide.llm.token_counts import CompiledTokenizer, count_tokens, read_tokenizer
@@ -12,16 +13,20 @@ from playtide.llm.vocabularies import vocabulary_file
 from tests.comparing import rows
 from tests.llm.corpora import DOCS, vocabulary, with_clashing_columns
 
-NAME = "word_bpe_49k.json"
+WORD_ENDS, PLAIN = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
-@pytest.fixture(scope="module")
-def length():
-    tokenizer = Tokenizer.from_file(vocabulary_file(NAME))
-    return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_file(name))
 
 
-def test_awkward_text_is_counted_as_the_tokenizer_counts_it(length):
+def length(text: str | None, name: str = WORD_ENDS) -> int:
+    return len(tokenizer(name).encode(text or "", add_special_tokens=False))
+
+
+@pytest.mark.parametrize("name", [WORD_ENDS, PLAIN])
+def test_awkward_text_is_counted_as_the_tokenizer_counts_it(name):
     # Made-up fragments: clitics, odd spaces and case, combining marks, other scripts and special tokens.
     fragments = [*"'''strevmld  \t\n.!-_19aA", "'ll", "'RE", "'ve", "the", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
     fragments += [*"\x00\x1c\x85\xa0\u200b\u2028\u3000İẞΣςǅé\u0301\u0338½²٣漢한\u1100\u1161😀’ªµ"]
@@ -29,17 +34,17 @@ def test_awkward_text_is_counted_as_the_tokenizer_counts_it(length):
     chance = random.Random(5)
     texts = ["".join(chance.choices(fragments[: chance.choice([16, 28, 99])], k=n % 25)) for n in range(6000)]
     texts += [f"a{chr(point)}{chr(point)}b" for point in [*range(0x500), *range(0xE000, 0x110000, 997)]]
-    counted = CompiledTokenizer(*read_tokenizer(NAME)).count(pa.array(texts)).to_pylist()
-    assert [text for text, count in zip(texts, counted, strict=True) if count != length(text)] == []
+    counted = CompiledTokenizer(read_tokenizer(name)).count(pa.array(texts)).to_pylist()
+    assert [text for text, count in zip(texts, counted, strict=True) if count != length(text, name)] == []
 
 
-def test_a_counter_that_keeps_starting_afresh_counts_the_same(length):
-    counter, words = Counter(read_tokenizer(NAME)[0], max_transitions=100), vocabulary(400)
+def test_a_counter_that_keeps_starting_afresh_counts_the_same():
+    counter, words = Counter(read_tokenizer(WORD_ENDS).merges, word_ends=True, max_transitions=100), vocabulary(400)
     for some in (words[:200], words[200:], words[:3]):
         assert counter.count(pa.array(some).cast(pa.binary())).tolist() == list(map(length, some))
 
 
-def test_odd_rows(frame, length):
+def test_odd_rows(frame):
     docs = [(1, None), (2, ""), (3, " \n"), (None, "it's"), (4, "two words"), (4, "two words")]
     docs += [(5, "a" * 50_000), (6, "".join(vocabulary(3000))), (7, "-" * 3001)]
     counted = count_tokens(with_clashing_columns(frame(DOCS, docs)).withColumnRenamed("count", "n_tokens"))
@@ -47,12 +52,13 @@ def test_odd_rows(frame, length):
     assert rows(counted, "doc_id", "n_tokens") == rows(expected)
 
 
-def test_another_kind_of_tokenizer_is_refused(frame):
-    with pytest.raises(ValueError, match="word ends"):
-        count_tokens(frame(DOCS, []), "byte_bpe_50k.json")
+def test_another_kind_of_tokenizer_is_refused(frame, tmp_path):
+    Tokenizer(models.WordLevel({"a": 0}, "a")).save(path := f"{tmp_path}/words.json")
+    with pytest.raises(ValueError, match="can be compiled"):
+        count_tokens(frame(DOCS, []), path)
 
 
-def test_the_query_counts_every_document(spark, data_root, length):
+def test_the_query_counts_every_document(spark, data_root):
     docs = rows(pq.read_table(data_root / "sf0.001/documents.parquet", columns=["doc_id", "text"]))
     expected = [(doc_id, len(text.encode()), length(text), length(text) > 2048) for doc_id, text in docs]
     assert rows(document_token_counts(spark, str(data_root / "sf0.001"))) == expected
