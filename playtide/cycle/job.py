@@ -12,6 +12,7 @@ from playtide.config import Config
 from playtide.functions.time import run_clock
 from playtide.ingest.polling import poll_arrivals
 from playtide.kpi.summary import run_kpi_batch
+from playtide.plans.feeds import PLAYER_FEEDS
 from playtide.quality import checks
 from playtide.quality.health import Health, check_health
 from playtide.schemas import ENRICHED_ACTIVITY, FEED_NAMES
@@ -21,15 +22,21 @@ from playtide.session import concurrently
 def run_cycle(spark: SparkSession, config: Config, as_of: datetime | None = None) -> Health:
     """Ingest what has arrived since the last cycle, load the KPIs, merge the activity and check the health.
 
-    A failed gate is part of the result and does not hinder the next cycle.
+    Each job waits only for those whose output it reads. A failed gate is part of the result and does not hinder the
+    next cycle.
     """
     clock = run_clock(as_of)
-    loads = [partial(poll_arrivals, spark, config, feed, clock.as_of) for feed in FEED_NAMES]
-    loads.append(partial(run_kpi_batch, spark, config, clock.today))
-    concurrently(spark, lambda load: load(), loads)
-    # A merge without activity writes nothing; the folder tells the check that the dataset is empty, not lost.
-    storage.make_folder(spark, f"{config.output}/{ENRICHED_ACTIVITY}")
-    run_activity_merge(spark, config, clock.as_of)
+    ingest = partial(poll_arrivals, spark, config, as_of=clock.as_of)
+
+    def ingest_and_merge() -> None:
+        concurrently(spark, ingest, PLAYER_FEEDS)
+        # A merge without activity writes nothing; the folder tells the check that the dataset is empty, not lost.
+        storage.make_folder(spark, f"{config.output}/{ENRICHED_ACTIVITY}")
+        run_activity_merge(spark, config, clock.as_of)
+
+    others = [partial(ingest, feed) for feed in FEED_NAMES if feed not in PLAYER_FEEDS]
+    others.append(partial(run_kpi_batch, spark, config, clock.today))
+    concurrently(spark, lambda job: job(), [ingest_and_merge, *others])
     return check_health(spark, config, clock.as_of)
 
 

@@ -3,20 +3,22 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtide import storage
 from playtide.config import Config
 from playtide.functions.time import MINUTE, RunClock, run_clock
 from playtide.kpi.summary import summary_table
-from playtide.operators.frames import empty_frame, labels, union_sources
+from playtide.operators.frames import empty_frame, union_sources
 from playtide.quality import checks
+from playtide.session import concurrently
 from playtide.sinks.daily import write_daily
 from playtide.sources.daily import read_batch
-from playtide.sources.events import EventSource, StoredEvents, read_available
+from playtide.sources.events import EventSource, StoredEvents, try_each
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +27,6 @@ CHECK_PERIOD = 10 * MINUTE
 COUNTS = "quality_counts"
 VERDICTS = "quality_verdicts"
 REPORTS = "quality_reports"
-_STATS_SCHEMA = "dataset string, conteo_actual bigint, latest_ts timestamp"
 _SAVED_SCHEMA = "dataset string, saved_count bigint"
 
 
@@ -44,15 +45,15 @@ class Health(NamedTuple):
 
 def observed_stats(spark: SparkSession, source: EventSource, datasets: Sequence[str], clock: RunClock) -> DataFrame:
     """Each dataset's figures at this run, which are null for the unreachable ones."""
+    censuses = try_each(spark, datasets, partial(source.census, spark))
 
-    def measure(dataset: str) -> DataFrame:
-        n_events, latest = (F.lit(figure).cast("bigint") for figure in source.census(spark, dataset))
-        figures = {"conteo_actual": n_events, "latest_ts": F.timestamp_micros(latest)}
-        return labels(spark, "dataset", [dataset]).withColumns(figures)
+    def figures(dataset: str) -> Column:
+        n_events, latest = (F.lit(figure).cast("bigint") for figure in censuses[dataset] or (None, None))
+        named = {"dataset": F.lit(dataset), "conteo_actual": n_events, "latest_ts": F.timestamp_micros(latest)}
+        return F.struct(*(value.alias(name) for name, value in named.items()))
 
-    stats, unreachable = read_available(spark, datasets, measure, _STATS_SCHEMA)
-    everything = union_sources([*stats.values(), labels(spark, "dataset", unreachable)])
-    return everything.withColumn("run_ts", F.lit(clock.as_of))
+    one_row = spark.range(0, 1, numPartitions=1)
+    return one_row.select(F.inline(F.array(*map(figures, datasets))), F.lit(clock.as_of).alias("run_ts"))
 
 
 def track_counts(current: DataFrame, state_path: str, clock: RunClock) -> DataFrame:
@@ -61,9 +62,12 @@ def track_counts(current: DataFrame, state_path: str, clock: RunClock) -> DataFr
     Each run has its own folder and looks only at earlier ones, so a retry never compares with itself. An
     unreachable dataset passes its old count on.
     """
+    return _save(_compared(current, state_path, clock), state_path, COUNTS, clock)
+
+
+def _compared(current: DataFrame, state_path: str, clock: RunClock) -> DataFrame:
     compared = checks.join_previous_counts(current, _previous_counts(current.sparkSession, state_path, clock))
-    passed_on = F.coalesce("conteo_actual", "conteo_anterior")
-    return _save(compared.withColumn("saved_count", passed_on), state_path, COUNTS, clock)
+    return compared.withColumn("saved_count", F.coalesce("conteo_actual", "conteo_anterior"))
 
 
 def _previous_counts(spark: SparkSession, state_path: str, clock: RunClock) -> DataFrame:
@@ -92,12 +96,15 @@ def check_health(
     """
     clock = run_clock(as_of)
     observed = observed_stats(spark, events or StoredEvents(config.output, config.state), checks.MONITORED, clock)
-    stats = track_counts(observed, config.state, clock)
+    stats = _compared(observed, config.state, clock)
     batch = checks.check_batch_ran(summary_table(spark, config.output).read([clock.today]), clock.today)
     parts = [checks.check_growth(stats), checks.check_freshness(stats, config.max_age_minutes), batch]
-    verdicts = _save(union_sources(parts).withColumn("run_ts", F.lit(clock.as_of)), config.output, VERDICTS, clock)
-    report = checks.quality_gate(checks.quality_report(checks.quality_problems(verdicts)), config.fail_at)
-    saved = _save(report, config.output, REPORTS, clock).first()
+    judged = union_sources(parts).withColumn("run_ts", F.lit(clock.as_of))
+    outputs = [(judged, config.output, VERDICTS), (stats, config.state, COUNTS)]
+    verdicts, _ = concurrently(spark, lambda output: _save(*output, clock), outputs)
+    # A run has a handful of verdicts, and in one partition they are grouped without a shuffle.
+    report = checks.quality_report(checks.quality_problems(verdicts.coalesce(1)).coalesce(1))
+    saved = _save(checks.quality_gate(report, config.fail_at), config.output, REPORTS, clock).first()
     log.log(logging.WARNING if saved.n_problems else logging.INFO, "health at %s: %s", clock.as_of, saved.report)
     return Health(verdicts, saved.n_problems, saved.report, saved.failed)
 

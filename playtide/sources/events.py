@@ -109,8 +109,15 @@ def read_available(
 
     A lazy `read` notices a missing or forbidden location; one that materializes also notices damaged files.
     """
+    found = try_each(spark, datasets, read)
+    unreachable = [dataset for dataset, df in found.items() if df is None]
+    return Available(found | {dataset: empty_frame(spark, schema) for dataset in unreachable}, unreachable)
+
 
-    def attempt(dataset: str) -> DataFrame | None:
+def try_each[R](spark: SparkSession, datasets: Sequence[str], read: Callable[[str], R]) -> dict[str, R | None]:
+    """What `read` returns for each dataset, or None, with a warning, if storage cannot supply it."""
+
+    def attempt(dataset: str) -> R | None:
         try:
             return read(dataset)
         except (FileNotFoundError, AnalysisException, Py4JJavaError) as error:
@@ -119,9 +126,7 @@ def read_available(
             log.warning("dataset %s is unreachable and counts as empty: %.400s", dataset, error)
             return None
 
-    found = dict(zip(datasets, concurrently(spark, attempt, datasets), strict=True))
-    unreachable = [dataset for dataset, df in found.items() if df is None]
-    return Available(found | {dataset: empty_frame(spark, schema) for dataset in unreachable}, unreachable)
+    return dict(zip(datasets, concurrently(spark, attempt, datasets), strict=True))
 
 
 def _is_outage(spark: SparkSession, error: Exception) -> bool:
