@@ -24,7 +24,11 @@ from playtide.session import staged, stored
 
 _LINE = ["doc", "line"]
 _OTHER_LINE = ["other_doc", "other_line"]
-_POSTING = [*_LINE, "size", "rest", "bits", "more_bits"]
+_POSTING = [*_LINE, "size", "bits", "more_bits", "position"]
+
+# What the columns of a pair's two lines start with.
+Sides = tuple[str, str]
+_RENAMED = ("", "other_")
 
 # A token is a word's rarity class in the top byte and its hash below.
 _HASH_BITS = 56
@@ -135,9 +139,8 @@ def _first_occurrences(lines: DataFrame, buckets: int, share: Fraction) -> DataF
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """One row per prefix token, with the `rest` of the set that starts at it."""
-    posted = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    return posted.withColumn("rest", F.col("size") - F.col("position")).select("token", *_POSTING)
+    """One row per prefix `token` and its `position`."""
+    return sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
 
 
 def _hot_tokens(sets: DataFrame) -> list[int]:
@@ -151,20 +154,28 @@ def _as_other(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in _POSTING})
 
 
-def _bitmap_distance() -> Column:
+def _both(name: str, sides: Sides) -> list[Column]:
+    return [F.col(prefix + name) for prefix in sides]
+
+
+def _bitmap_distance(sides: Sides = _RENAMED) -> Column:
     """At most the number of words that only one of two sets has, since each word flips one bit."""
-    folded, upper = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in ("bits", "more_bits"))
+    folded, upper = (own.bitwiseXOR(other) for own, other in (_both("bits", sides), _both("more_bits", sides)))
     return F.coalesce(F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(folded)), F.bit_count(folded))
 
 
-def _may_match(share: Fraction) -> Column:
+def _few_enough(unshared_words: Column, share: Fraction, sides: Sides = _RENAMED) -> Column:
+    part, whole, (size, other_size) = share.numerator, share.denominator, _both("size", sides)
+    return unshared_words * (whole + part) <= (size + other_size) * (whole - part)
+
+
+def _may_match(share: Fraction, sides: Sides = _RENAMED) -> Column:
     """The filters. Two similar sets pass them all at the first token that they share."""
-    part, whole = share.numerator, share.denominator
-    sizes = F.col("size") + F.col("other_size")
-    by_bitmap = _bitmap_distance() * (whole + part) <= sizes * (whole - part)
-    by_length = F.least("size", "other_size") * whole >= F.greatest("size", "other_size") * part
-    by_position = F.least("rest", "other_rest") * (whole + part) >= sizes * part
-    return by_bitmap & by_length & by_position
+    part, whole, (size, other_size) = share.numerator, share.denominator, _both("size", sides)
+    position, other_position = _both("position", sides)
+    by_length = F.least(size, other_size) * whole >= F.greatest(size, other_size) * part
+    by_position = F.least(size - position, other_size - other_position) * (whole + part) >= (size + other_size) * part
+    return _few_enough(_bitmap_distance(sides), share, sides) & by_length & by_position
 
 
 def _suspects(postings: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
@@ -172,11 +183,11 @@ def _suspects(postings: DataFrame, is_hot: Column, share: Fraction) -> DataFrame
 
     Hot tokens skip this screen, which would bring each one's postings together.
     """
-    usual = postings.where(~is_hot)
-    others = _as_other(usual).withColumnRenamed("token", "other_token")
-    another_line = (F.col("doc") != F.col("other_doc")) | (F.col("line") != F.col("other_line"))
-    partnered = (F.col("token") == F.col("other_token")) & _may_match(share) & another_line
-    return usual.join(others.hint("merge"), partnered, "left_semi").union(postings.where(is_hot))
+    # Only as long as neither side renames or computes a column do the two share one shuffle.
+    own, other = (postings.where(~is_hot).alias(side) for side in ("own", "other"))
+    another_line = F.expr("own.doc != other.doc OR own.line != other.line")
+    partnered = F.expr("own.token = other.token") & _may_match(share, ("own.", "other.")) & another_line
+    return own.join(other.hint("merge"), partnered, "left_semi").union(postings.where(is_hot))
 
 
 def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
