@@ -9,7 +9,8 @@ with DataFrame functions only:
    length, positional and bitmap filters with some other posting are the suspects.
 4. Each suspect line is verified against its most promising earlier neighbour. One match settles a line, so a large
    group of near copies costs one comparison per member.
-5. The lines still open are verified against all their earlier candidates, which makes the result exact.
+5. The lines still open are verified against all their earlier candidates, which makes the result exact. A much
+   wider bitmap first rules out the near misses, of which a heavily edited member of a large group has many.
 """
 
 from contextlib import ExitStack
@@ -33,7 +34,9 @@ _RENAMED = ("", "other_")
 # A token is a word's rarity class in the top byte and its hash below.
 _HASH_BITS = 56
 # Sets of this size or more get a second word of bitmap.
-_WIDE_BITMAP_FROM = 80
+_SECOND_BITMAP_FROM = 80
+# The columns of the suspects' wide bitmap, 64 bits each.
+_WIDE_BITMAP = [f"wide_{part}" for part in range(16)]
 # A token is hot if it has this share of the postings, so there are at most 2,000 hot tokens.
 _HOT_SHARE = 0.0005
 
@@ -72,8 +75,8 @@ def dedup_lines(
         suspects = keep(_suspects(_postings(sets), is_hot, share))
         suspect_texts = keep(_line_texts(texts, suspects))
         settled = keep(_matched(_likeliest_pairs(suspects, share), suspect_texts, share))
-        still_open = suspects.join(settled, _LINE, "left_anti")
-        matched = settled.union(_matched(_open_pairs(still_open, suspects, is_hot, share), suspect_texts, share))
+        sketched = suspects.join(keep(_wide_bitmaps(suspect_texts, settled)).hint("shuffle_hash"), _LINE)
+        matched = settled.union(_matched(_open_pairs(sketched, is_hot, share), suspect_texts, share))
         survivors = sets.join(matched, _LINE, "left_anti")
         kept = stored(survivors.groupBy("doc").agg(F.collect_set("line").alias("lines")))
     return _rewrite(docs, kept, id_col, text_col)
@@ -130,7 +133,7 @@ def _first_occurrences(lines: DataFrame, buckets: int, share: Fraction) -> DataF
             F.xxhash64("tokens").alias("digest"),
             size.alias("size"),
             parity("1L").alias("bits"),
-            F.when(size >= _WIDE_BITMAP_FROM, parity("token >> 6 & 1")).alias("more_bits"),
+            F.when(size >= _SECOND_BITMAP_FROM, parity("token >> 6 & 1")).alias("more_bits"),
             F.slice("tokens", 1, (spare + 1).cast("int")).alias("prefix"),
         )
         .agg(F.min(F.struct(*_LINE)).alias("first"))
@@ -151,7 +154,7 @@ def _hot_tokens(sets: DataFrame) -> list[int]:
 
 
 def _as_other(postings: DataFrame) -> DataFrame:
-    return postings.withColumnsRenamed({name: f"other_{name}" for name in _POSTING})
+    return postings.withColumnsRenamed({name: f"other_{name}" for name in postings.columns if name != "token"})
 
 
 def _both(name: str, sides: Sides) -> list[Column]:
@@ -209,12 +212,23 @@ def _likeliest_pairs(suspects: DataFrame, share: Fraction) -> DataFrame:
     return neighbours.groupBy(*_LINE).agg(*(closest[name].alias(name) for name in _OTHER_LINE))
 
 
-def _open_pairs(probes: DataFrame, postings: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
-    """The lines of `probes` with every earlier line that passes the filters."""
-    ways = F.when(is_hot, shuffle_partitions(probes.sparkSession)).otherwise(1).cast("long")
-    pairs = lookup(_as_other(postings), probes, ["token"], "inner", Salt(ways, _OTHER_LINE))
+def _wide_bitmaps(line_texts: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each line's wide bitmap, and whether the line is still `open`."""
+    words = line_texts.select(*_LINE, F.explode(F.array_distinct(_words("text"))).alias("word")).where("word != ''")
+    bits = words.withColumn("bit", F.pmod(F.xxhash64(F.lit("wide"), "word"), 64 * len(_WIDE_BITMAP)).cast("int"))
+    flips = (f"bit_xor(shiftleft(bigint(bit >> 6 = {part}), bit)) AS {name}" for part, name in enumerate(_WIDE_BITMAP))
+    bitmaps = bits.groupBy(*_LINE).agg(*map(F.expr, flips))
+    return bitmaps.join(settled.withColumn("open", F.lit(False)), _LINE, "left").fillna(True, ["open"])
+
+
+def _open_pairs(postings: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
+    """The open lines with every earlier line that passes the filters, the wide bitmap included."""
+    ways = F.when(is_hot, shuffle_partitions(postings.sparkSession)).otherwise(1).cast("long")
+    pairs = lookup(_as_other(postings), postings.where(F.col("open")), ["token"], "inner", Salt(ways, _OTHER_LINE))
     earlier = F.struct(*(F.col(f"other_{name}").alias(name) for name in _LINE)) < F.struct(*_LINE)
-    return pairs.where(_may_match(share) & earlier).select(*_LINE, *_OTHER_LINE).distinct()
+    wide_distance = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in _WIDE_BITMAP))
+    plausible = _may_match(share) & earlier & _few_enough(wide_distance, share)
+    return pairs.where(plausible).select(*_LINE, *_OTHER_LINE).distinct()
 
 
 def _matched(pairs: DataFrame, line_texts: DataFrame, share: Fraction) -> DataFrame:
