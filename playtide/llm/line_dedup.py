@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtide.functions import as_column, computed_once
 from playtide.llm.frames import helper_name, prompt_shuffle_cleanup, shuffle_partitions
 from playtide.operators.joins import Salt, lookup
 from playtide.session import staged, stored
@@ -46,13 +47,13 @@ def dedup_lines(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
-    rarity_buckets: int = 1 << 21,
+    rarity_bits: int = 21,
 ) -> DataFrame:
     """Remove every line whose set of words has a Jaccard similarity of `threshold` or more with an earlier line's.
 
     Lines end at a line feed, and are ordered by document id and then by position. The earlier line may be in the
     same document and may itself be removed. Words are parted by spaces, tabs and carriage returns, and
-    compared as written. They are counted in `rarity_buckets` hash buckets, which bounds the table that tasks
+    compared as written. They are counted by `rarity_bits` bits of their hash, which bounds the table that tasks
     receive and affects only the speed.
 
     Returns every row of `docs` with its text rewritten, and with `lines_kept` and `lines_removed`, which replace
@@ -69,63 +70,61 @@ def dedup_lines(
         def keep(df: DataFrame) -> DataFrame:
             return tables.enter_context(staged(df))
 
-        lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(_has_word("text"))
-        sets = keep(_first_occurrences(lines, rarity_buckets, share))
+        sets = keep(_first_occurrences(texts, rarity_bits, share))
         is_hot = F.col("token").isin(_hot_tokens(sets))
         suspects = keep(_suspects(_postings(sets), is_hot, share))
         suspect_texts = keep(_line_texts(texts, suspects))
         settled = keep(_matched(_likeliest_pairs(suspects, share), suspect_texts, share))
         sketched = suspects.join(keep(_wide_bitmaps(suspect_texts, settled)).hint("shuffle_hash"), _LINE)
         matched = settled.union(_matched(_open_pairs(sketched, is_hot, share), suspect_texts, share))
-        survivors = sets.join(matched, _LINE, "left_anti")
-        kept = stored(survivors.groupBy("doc").agg(F.collect_set("line").alias("lines")))
+        kept = stored(_kept_lines(sets, matched))
     return _rewrite(docs, kept, id_col, text_col)
 
 
 def _has_word(line: Column | str) -> Column:
-    return F.regexp_like(line, F.lit(r"[^ \t\r]"))
+    return F.octet_length(F.ltrim(line, F.lit(" \t\r"))) > 0
 
 
-def _words(line: str) -> Column:
+def _words(line: Column | str) -> Column:
     """A line's words, with empty strings between adjacent spaces. Splitting at one character needs no matcher."""
-    text = F.col(line)
+    text = as_column(line)
     spaced = F.when(text.contains("\t") | text.contains("\r"), F.translate(text, "\t\r", "  ")).otherwise(text)
     return F.split(spaced, " ")
 
 
-def _bucket(word: Column | str, buckets: int) -> Column:
-    return F.pmod(F.hash(word), buckets)
+def _bucket(word: Column | str, bits: int) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - bits)
 
 
-def _rarity_table(lines: DataFrame, buckets: int) -> Column:
-    """A subquery for an array that has, for each hash bucket, a byte that grows with the logarithm of its count."""
-    words = lines.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(_bucket("word", buckets).alias("bucket")).count()
+def _rarity_table(texts: DataFrame, bits: int) -> Column:
+    """A subquery for an array that has, for each hash bucket, a class that grows with the logarithm of its count."""
+    unbroken = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
+    words = unbroken.select(F.explode(_words("text")).alias("word"))
+    counts = words.groupBy(_bucket("word", bits).alias("bucket")).count()
     entry = (F.col("bucket").cast("long") + 1) * 128 + F.least(F.floor(F.log2("count") * 3), F.lit(127))
-    # The generator keeps Spark from inlining the sort into the function that is applied to each entry.
-    listed = counts.agg(F.explode(F.array(F.sort_array(F.collect_list(entry)))).alias("entries"))
+    listed = counts.agg(computed_once(F.sort_array(F.collect_list(entry))).alias("entries"))
 
     def up_to_bucket(entry: Column, place: Column) -> Column:
         gap = F.shiftright(entry, 7) - F.shiftright(F.coalesce(F.get("entries", place - 1), F.lit(0)), 7)
-        return F.array_repeat((entry % 128).cast("byte"), gap.cast("int"))
+        return F.array_repeat(F.shiftleft(entry % 128, _HASH_BITS), gap.cast("int"))
 
     return listed.select(F.flatten(F.transform("entries", up_to_bucket))).scalar()
 
 
-def _first_occurrences(lines: DataFrame, buckets: int, share: Fraction) -> DataFrame:
+def _first_occurrences(texts: DataFrame, bits: int, share: Fraction) -> DataFrame:
     """The first line with each set of words, and all that the filters need to know of the set."""
 
     def token(word: Column) -> Column:
-        rarity_class = F.shiftleft(F.get("rarity", _bucket(word, buckets)).cast("long"), _HASH_BITS)
-        ranked = rarity_class.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+        ranked = F.get("rarity", _bucket(word, bits)).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
         # Spark sorts an array without boxing only if it knows that no element is null.
         return F.coalesce(ranked, F.lit(0))
 
     def parity(bit: str) -> Column:
         return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))")
 
-    tokens = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words("text"), ""), token)))
-    ordered = lines.withColumn("rarity", _rarity_table(lines, buckets)).select(*_LINE, tokens.alias("tokens"))
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(_has_word("text"))
+    tokens = F.sort_array(F.array_distinct(F.transform(F.array_remove(_words("text"), ""), token))).alias("tokens")
+    ordered = lines.withColumn("rarity", _rarity_table(texts, bits)).select(*_LINE, tokens)
     size = F.size("tokens").cast("long")
     spare = F.floor(size * (share.denominator - share.numerator) / share.denominator)
     return (
@@ -241,11 +240,17 @@ def _matched(pairs: DataFrame, line_texts: DataFrame, share: Fraction) -> DataFr
     return verdicts.where(F.col("similar")).select(*_LINE)
 
 
+def _kept_lines(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Each document's first occurrences without the matched ones, from one shuffle."""
+    marked = firsts.select(*_LINE).unionByName(matched.toDF("doc", "matched"), allowMissingColumns=True)
+    return marked.groupBy("doc").agg(F.array_except(F.collect_list("line"), F.collect_list("matched")).alias("lines"))
+
+
 def _rewrite(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> DataFrame:
     doc, staying, lines, blank = helpers = [helper_name(name) for name in ("doc", "staying", "lines", "blank")]
     joined = docs.join(kept.toDF(doc, staying).hint("shuffle_hash"), F.col(id_col) == F.col(doc), "left")
     blank_positions = F.array_compact(F.transform(lines, lambda line, position: F.when(~_has_word(line), position)))
-    split = joined.withColumn(lines, F.split(text_col, "\n")).withColumn(blank, blank_positions)
+    split = joined.withColumn(lines, F.split(text_col, "\n")).withColumn(blank, computed_once(blank_positions))
     no_id, stay = F.isnull(id_col), F.coalesce(staying, F.array())
     n_lines = F.coalesce(F.array_size(lines) - F.array_size(blank), F.lit(0))
     n_kept = F.when(no_id, n_lines).otherwise(F.least(F.size(stay), n_lines))

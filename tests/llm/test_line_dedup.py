@@ -42,7 +42,7 @@ def test_the_same_lines_go_as_by_brute_force(frame, settings, monkeypatch, thres
 
     monkeypatch.setattr(line_dedup, "_hot_tokens", some_tokens)
     docs = [(doc_id, "\n".join(line() for _ in range(chance.randint(1, 6)))) for doc_id in range(200, 0, -1)]
-    assert rows(dedup_lines(frame(DOCS, docs), float(threshold), rarity_buckets=128)) == brute_force(docs, threshold)
+    assert rows(dedup_lines(frame(DOCS, docs), float(threshold), rarity_bits=7)) == brute_force(docs, threshold)
 
 
 def test_a_large_group_of_near_copies_is_not_paired_up(frame, monkeypatch):
@@ -62,7 +62,7 @@ def test_odd_rows(frame):
     long_line = " ".join(f"w{number}" for number in range(20_000))
     docs = [(1, None), (2, ""), (3, " \n\na b\n\nb a a\r\n"), (None, "a b"), (4, "c d"), (4, "c d"), (5, "a b")]
     docs += [(6, long_line), (7, f"{long_line} more\nend"), (8, "p q r s\np q r s t\np q r u")]
-    result = dedup_lines(with_clashing_columns(frame(DOCS, docs)), rarity_buckets=128)
+    result = dedup_lines(with_clashing_columns(frame(DOCS, docs)), rarity_bits=7)
     assert rows(result) == [
         (*row, *(f"own {name}" for name in CLASHING), *counts)
         for *row, counts in [
