@@ -30,8 +30,9 @@ _MAX_LETTERS = 30
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PIECE = 0
 _CODE_POINTS = 0x110000
-# The share of each language's probability that is spread evenly over all pieces.
-_SMOOTHING = 1e-3
+# Spread evenly over all pieces of a language: so many imagined uses, and at least this share of its probability.
+_IMAGINED_USES = 200
+_LEAST_SPREAD = 1e-3
 _CELLS_PER_LATTICE = 1 << 16
 _BYTES_PER_SLICE = 12_000_000
 
@@ -152,7 +153,8 @@ def fit_language_model(
         for _ in range(iterations):
             uses = _expected_piece_counts(counts, model)
             languages, uses = list(compress(languages, uses.any(axis=0))), uses[:, uses.any(axis=0)]
-            model = LanguageModel(trie, languages, (1 - _SMOOTHING) * uses / uses.sum(axis=0) + _SMOOTHING / trie.size)
+            spread = np.maximum(_IMAGINED_USES / (uses.sum(axis=0) + _IMAGINED_USES), _LEAST_SPREAD)
+            model = LanguageModel(trie, languages, (1 - spread) * uses / uses.sum(axis=0) + spread / trie.size)
     return model
 
 

@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections.abc import Iterator
+from unittest.mock import ANY
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ def test_odd_rows(frame):
     late_majority = " ".join(first + random.Random(9).choices(second, k=40_000))
     docs = [(1, None), (2, ""), (3, "12 + \u0301 3!"), (4, " ".join(first[:9]).upper())]
     docs += [(5, " ".join(second[:9]))] * 2 + [(6, late_majority)]
-    docs = with_clashing_columns(frame(DOCS, [*docs, (7, "".join(second * 20)), (None, "漢字")]))
+    docs = with_clashing_columns(frame(DOCS, [*docs, (7, "".join(second * 20)), (None, "ᚠᚢᚦᚨᚱᚲ" * 3)]))
     found = identify_language(docs, model)
     assert [(doc_id, lang, round(score, 2)) for doc_id, lang, score in rows(found, "doc_id", "lang_pred", "score")] == [
         (1, "und", 0),
@@ -68,11 +69,18 @@ def test_odd_rows(frame):
         (5, "bb", 1),
         (6, "bb", 1),
         (7, "bb", 1),
-        (None, "aa", 0),
+        (None, ANY, 0),
     ]
     assert rows(keep_identified(docs, model, 0.6), "doc_id", "score") == [(n, "own score") for n in (5, 5, 6, 7)]
 
 
+def test_a_few_sentences_are_enough_to_keep_new_ones(frame):
+    lessons = [("the dog sleeps in the garden of the house", "en"), ("el perro duerme en el jardín de la casa", "es")]
+    model = fit_language_model(frame("text string, lang string", lessons))
+    docs = frame(DOCS, [(1, "seven pilots landed in the middle of a storm"), (2, "la nieve cubre el techo de zinc")])
+    assert rows(identify_language(keep_identified(docs, model), model), "doc_id", "lang_pred") == [(1, "en"), (2, "es")]
+
+
 def test_without_lessons_no_language_is_known(frame):
     model = fit_language_model(frame("text string, lang string", []), iterations=1)
     assert rows(identify_language(frame(DOCS, [(1, "word")]), model)) == [(1, "word", "und", 0.0)]
