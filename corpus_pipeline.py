@@ -1,9 +1,11 @@
 """From raw documents to training batches: each stage is stored as Parquet and read again by the next."""
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtide.llm import stages
-from playtide.session import stored
+from playtide.session import build_session, scratch_folder
 from playtide.sources.tables import table_path
 
 STAGES = [
@@ -15,9 +17,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` of a folder and return the plan of the batches."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` of a folder and return the plan of the batches.
+
+    Each stage's result is kept under its name in the new folder `output`, or else in the shared scratch folder.
+    """
+    docs, output = spark.read.parquet(table_path(sf_dir, "documents")), output or scratch_folder(spark)
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for each stage's result")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables, args.output)
