@@ -144,7 +144,7 @@ def start_enriched_activity(
     def update(batch: DataFrame, batch_id: str) -> None:
         first_batch, catalog = not counts.partitions(), load_catalog()
         days = counts.append(windowed_activity(batch, length), batch_id)
-        touched = None if first_batch else counts.appended(batch_id, days).select("window_end").distinct()
+        touched = counts.appended(batch_id, days).select("window_end").distinct()
 
         def in_touched_windows(rows: DataFrame) -> DataFrame:
             return rows if first_batch else rows.join(touched, "window_end", "left_semi")

@@ -183,22 +183,25 @@ def test_a_lagging_feed_loses_nothing_and_every_row_is_published_or_reported(spa
     assert sum(count for (count,) in rows(job.published(), "n_events")) == 5 and job.late_rows() == 1
 
 
-@pytest.mark.parametrize("name", ["windows", "sliding", "enriched", "sessions", "reports", "alerts", "status", "kpis"])
-def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, config, name):
-    def written_for(keys: range) -> int:
+def test_a_small_batch_writes_few_rows_however_much_is_stored(spark, config):
+    def written_by(name: str) -> int:
+        folder = f"{config.output}/{name}"
+        before = data_files(folder)
+        wait_for(start_stream(spark, replace(config, output=f"{folder}/output", state=f"{folder}/state"), name))
+        return sum(pq.read_metadata(file).num_rows for file in data_files(folder).keys() - before)
+
+    def written_for(keys: range) -> dict[str, int]:
         times = {key: f"{key // 12:02d}:{key % 12 * 5:02d}" for key in keys}
         reports = [forum_event(n, n, when, usuario_id=n, tipo_interaccion="reporte") for n, when in times.items()]
         readings = [reading(f"s{n}", f"{when}:0{step}", "degradado") for n, when in times.items() for step in range(3)]
         deliver(config.source, FORUM_EVENTS, reports)
         deliver(config.source, SENSOR_READINGS, readings)
         deliver(config.source, FACTS, [fact(key, key) for key in keys])
-        before = data_files(config.output) | data_files(config.state)
-        wait_for(start_stream(spark, config, name))
-        new_files = (data_files(config.output) | data_files(config.state)).keys() - before
-        return sum(pq.read_metadata(file).num_rows for file in new_files)
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            return dict(zip(STREAMS, pool.map(written_by, STREAMS), strict=True))
 
-    assert written_for(range(250)) >= 250
-    assert 3 <= written_for(range(250, 253)) <= 15
+    large, small = written_for(range(250)), written_for(range(250, 253))
+    assert all(large[name] >= 250 and 3 <= small[name] <= 15 for name in STREAMS), (large, small)
 
 
 def test_an_order_free_stream_obeys_the_bound_on_files(spark, config):
