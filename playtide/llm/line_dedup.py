@@ -4,7 +4,7 @@ The join is PPJoin (Xiao, Wang, Lin and Yu, 2008) with the bitmap filter of Sand
 with DataFrame functions only:
 
 1. All words are counted, and each line's words are ordered from rare to common.
-2. Lines with the same set of words collapse into their first occurrence.
+2. Lines with the same set of words, told by over 128 bits of hashes, collapse into their first occurrence.
 3. Two similar sets share one of their first few words, so only that prefix is posted. The postings that pass the
    length, positional and bitmap filters with some other posting are the suspects.
 4. Each suspect line is verified against its most promising earlier neighbour. One match settles a line, so a large
@@ -26,7 +26,7 @@ from playtide.session import staged, stored
 
 _LINE = ["doc", "line"]
 _OTHER_LINE = ["other_doc", "other_line"]
-_POSTING = [*_LINE, "size", "bits", "more_bits", "position"]
+_POSTING = ["position", *_LINE, "size", "bits", "more_bits"]
 
 # What the columns of a pair's two lines start with.
 Sides = tuple[str, str]
@@ -52,9 +52,9 @@ def dedup_lines(
     """Remove every line whose set of words has a Jaccard similarity of `threshold` or more with an earlier line's.
 
     Lines end at a line feed, and are ordered by document id and then by position. The earlier line may be in the
-    same document and may itself be removed. Words are parted by spaces, tabs and carriage returns, and
-    compared as written. They are counted by `rarity_bits` bits of their hash, which bounds the table that tasks
-    receive and affects only the speed.
+    same document and may itself be removed. Words are parted by spaces, tabs and carriage returns, and compared as
+    written. They are counted by `rarity_bits` bits of their hash, which bounds the table that tasks receive and
+    affects only the speed.
 
     Returns every row of `docs` with its text rewritten, and with `lines_kept` and `lines_removed`, which replace
     columns of those names. Blank lines stay and are counted in neither. A null or empty text stays as it is. A row
@@ -115,9 +115,9 @@ def _first_occurrences(texts: DataFrame, bits: int, share: Fraction) -> DataFram
     """The first line with each set of words, and all that the filters need to know of the set."""
 
     def token(word: Column) -> Column:
-        ranked = F.get("rarity", _bucket(word, bits)).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
         # Spark sorts an array without boxing only if it knows that no element is null.
-        return F.coalesce(ranked, F.lit(0))
+        rarity_class = F.coalesce(F.get("rarity", _bucket(word, bits)), F.lit(0))
+        return rarity_class.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
 
     def parity(bit: str) -> Column:
         return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))")
@@ -199,16 +199,18 @@ def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _likeliest_pairs(suspects: DataFrame, share: Fraction) -> DataFrame:
-    """For each line, the closest by bitmap of the lines that come just before it under its tokens.
+    """For each line, the closest by bitmap of one earlier line per token: that with the fewest rarer words.
 
     A token's n postings are dealt into about sqrt(n) lists, so no list is long and few lines head one.
     """
     lists = suspects.groupBy("token").agg(F.ceil(F.sqrt(F.count("*")) / 3).alias("lists"))
     dealt = Window.partitionBy("token", F.pmod(F.xxhash64("token", *_LINE), F.col("lists"))).orderBy(*_LINE)
-    previous = {f"other_{name}": F.lag(name).over(dealt) for name in _POSTING}
-    neighbours = lookup(suspects, lists, ["token"], "inner").withColumns(previous).where(_may_match(share))
+    ranked = F.struct(*(F.col(name).alias(f"other_{name}") for name in _POSTING))
+    plainest = F.min(ranked).over(dealt.rowsBetween(Window.unboundedPreceding, -1)).alias("plainest")
+    neighbours = lookup(suspects, lists, ["token"], "inner").select(*_POSTING, plainest).select(*_POSTING, "plainest.*")
     closest = F.min(F.struct(_bitmap_distance(), *_OTHER_LINE))
-    return neighbours.groupBy(*_LINE).agg(*(closest[name].alias(name) for name in _OTHER_LINE))
+    near = neighbours.where(_few_enough(_bitmap_distance(), share))
+    return near.groupBy(*_LINE).agg(*(closest[name].alias(name) for name in _OTHER_LINE))
 
 
 def _wide_bitmaps(line_texts: DataFrame, settled: DataFrame) -> DataFrame:
@@ -221,12 +223,17 @@ def _wide_bitmaps(line_texts: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def _open_pairs(postings: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
-    """The open lines with every earlier line that passes the filters, the wide bitmap included."""
+    """The open lines with every earlier line that passes the filters, the wide bitmap included.
+
+    Near copies share a run of tokens. Two postings that follow the same token have met under that one already.
+    """
+    postings = postings.withColumn("after", F.lag("token").over(Window.partitionBy(*_LINE).orderBy("position")))
     ways = F.when(is_hot, shuffle_partitions(postings.sparkSession)).otherwise(1).cast("long")
     pairs = lookup(_as_other(postings), postings.where(F.col("open")), ["token"], "inner", Salt(ways, _OTHER_LINE))
     earlier = F.struct(*(F.col(f"other_{name}").alias(name) for name in _LINE)) < F.struct(*_LINE)
     wide_distance = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in _WIDE_BITMAP))
-    plausible = _may_match(share) & earlier & _few_enough(wide_distance, share)
+    first_meeting = F.coalesce(F.col("after") != F.col("other_after"), F.lit(True))
+    plausible = first_meeting & _may_match(share) & earlier & _few_enough(wide_distance, share)
     return pairs.where(plausible).select(*_LINE, *_OTHER_LINE).distinct()
 
 
