@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from playtide.functions.numbers import decimal_to_double
 from playtide.functions.time import MINUTE, SECOND, ceil_time, utc_day
 from playtide.operators.frames import stack, union_sources
 from playtide.plans.catalog import Catalog, build_catalog
-from playtide.session import staged
+from playtide.session import concurrently, staged
 from playtide.sinks.deltas import DeltaTable
 from playtide.streaming.runner import StreamRun
 
@@ -143,14 +144,16 @@ def start_enriched_activity(
 
     def update(batch: DataFrame, batch_id: str) -> None:
         first_batch, catalog = not counts.partitions(), load_catalog()
-        days = counts.append(windowed_activity(batch, length), batch_id)
+        count = partial(counts.append, windowed_activity(batch, length))
+        compare = partial(_catalog_changed, catalog, f"{run.state}/catalog.json")
+        days, new_catalog = concurrently(table.spark, lambda step: step(batch_id), [count, compare])
         touched = counts.appended(batch_id, days).select("window_end").distinct()
 
         def in_touched_windows(rows: DataFrame) -> DataFrame:
             return rows if first_batch else rows.join(touched, "window_end", "left_semi")
 
         activity = busiest_per_window(counts.read(days, in_touched_windows), k)
-        if _catalog_changed(catalog, f"{run.state}/catalog.json", batch_id):
+        if new_catalog:
             outdated = table.read(before=batch_id)
             activity = activity.union(outdated.join(touched, "window_end", "left_anti").select(*activity.columns))
         else:
