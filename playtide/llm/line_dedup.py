@@ -26,7 +26,8 @@ from playtide.session import staged, stored
 
 _LINE = ["doc", "line"]
 _OTHER_LINE = ["other_doc", "other_line"]
-_POSTING = ["position", *_LINE, "size", "bits", "more_bits"]
+_SET = [*_LINE, "size", "bits", "more_bits"]
+_POSTING = ["position", *_SET]
 
 # What the columns of a pair's two lines start with.
 Sides = tuple[str, str]
@@ -74,9 +75,9 @@ def dedup_lines(
         is_hot = F.col("token").isin(_hot_tokens(sets))
         suspects = keep(_suspects(_postings(sets), is_hot, share))
         suspect_texts = keep(_line_texts(texts, suspects))
-        settled = keep(_matched(_likeliest_pairs(suspects, share), suspect_texts, share))
-        sketched = suspects.join(keep(_wide_bitmaps(suspect_texts, settled)).hint("shuffle_hash"), _LINE)
-        matched = settled.union(_matched(_open_pairs(sketched, is_hot, share), suspect_texts, share))
+        settled = keep(_matched(_likeliest_pairs(_reposted(suspects), share), suspect_texts, share))
+        sketched = keep(suspects.join(_wide_bitmaps(suspect_texts, settled), _LINE))
+        matched = settled.union(_matched(_open_pairs(_reposted(sketched), is_hot, share), suspect_texts, share))
         kept = stored(_kept_lines(sets, matched))
     return _rewrite(docs, kept, id_col, text_col)
 
@@ -181,15 +182,25 @@ def _may_match(share: Fraction, sides: Sides = _RENAMED) -> Column:
 
 
 def _suspects(postings: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
-    """The postings that may match some other line. A semi join stops at the first partner and makes no pairs.
+    """The lines that may match some other line, each with those of its `postings` under which it may.
 
-    Hot tokens skip this screen, which would bring each one's postings together.
+    A semi join stops at the first partner and makes no pairs. Hot tokens skip this screen, which would bring each
+    one's postings together.
     """
     # Only as long as neither side renames or computes a column do the two share one shuffle.
     own, other = (postings.where(~is_hot).alias(side) for side in ("own", "other"))
     another_line = F.expr("own.doc != other.doc OR own.line != other.line")
     partnered = F.expr("own.token = other.token") & _may_match(share, ("own.", "other.")) & another_line
-    return own.join(other.hint("merge"), partnered, "left_semi").union(postings.where(is_hot))
+    passed = own.join(other.hint("merge"), partnered, "left_semi")
+    in_order = F.sort_array(F.collect_set(F.struct("position", "token"))).alias("postings")
+    return passed.unionByName(postings.where(is_hot)).groupBy(*_SET).agg(in_order)
+
+
+def _reposted(suspects: DataFrame) -> DataFrame:
+    """One row per posting of the suspects, with the token of the posting that it comes `after`."""
+    listed = suspects.select("*", F.posexplode("postings").alias("rank", "posting"))
+    after = F.get("postings", F.col("rank") - 1)["token"].alias("after")
+    return listed.select("*", "posting.*", after).drop("postings", "rank", "posting")
 
 
 def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -227,7 +238,6 @@ def _open_pairs(postings: DataFrame, is_hot: Column, share: Fraction) -> DataFra
 
     Near copies share a run of tokens. Two postings that follow the same token have met under that one already.
     """
-    postings = postings.withColumn("after", F.lag("token").over(Window.partitionBy(*_LINE).orderBy("position")))
     ways = F.when(is_hot, shuffle_partitions(postings.sparkSession)).otherwise(1).cast("long")
     pairs = lookup(_as_other(postings), postings.where(F.col("open")), ["token"], "inner", Salt(ways, _OTHER_LINE))
     earlier = F.struct(*(F.col(f"other_{name}").alias(name) for name in _LINE)) < F.struct(*_LINE)
