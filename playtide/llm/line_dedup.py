@@ -5,8 +5,8 @@ with DataFrame functions only:
 
 1. All words are counted, and each line's words are ordered from rare to common.
 2. Lines with the same set of words, told by over 128 bits of hashes, collapse into their first occurrence.
-3. Two similar sets share one of their first few words, so only that prefix is posted. The postings that pass the
-   length, positional and bitmap filters with some other posting are the suspects.
+3. Two similar sets share one of their first few words, so only that prefix is posted, by word and band of lengths.
+   The postings that pass the length, positional and bitmap filters with some other posting are the suspects.
 4. Each suspect line is verified against its most promising earlier neighbour. One match settles a line, so a large
    group of near copies costs one comparison per member.
 5. The lines still open are verified against all their earlier candidates, which makes the result exact. A much
@@ -35,6 +35,8 @@ _RENAMED = ("", "other_")
 
 # A token is a word's rarity class in the top byte and its hash below.
 _HASH_BITS = 56
+# Postings leave this many low bits of a token to a band of lengths. Tokens that become equal only add candidates.
+_BAND_BITS = 6
 # Sets of this size or more get a second word of bitmap.
 _SECOND_BITMAP_FROM = 80
 # The columns of the suspects' wide bitmap, 64 bits each.
@@ -73,7 +75,7 @@ def dedup_lines(
 
         sets = keep(_first_occurrences(texts, rarity_bits, share))
         is_hot = F.col("token").isin(_hot_tokens(sets))
-        suspects = keep(_suspects(_postings(sets), is_hot, share))
+        suspects = keep(_suspects(sets, is_hot, share))
         suspect_texts = keep(_line_texts(texts, suspects))
         settled = keep(_matched(_likeliest_pairs(_reposted(suspects), share), suspect_texts, share))
         sketched = keep(suspects.join(_wide_bitmaps(suspect_texts, settled), _LINE))
@@ -143,7 +145,28 @@ def _first_occurrences(texts: DataFrame, bits: int, share: Fraction) -> DataFram
 
 def _postings(sets: DataFrame) -> DataFrame:
     """One row per prefix `token` and its `position`."""
-    return sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    posted = sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    return posted.withColumn("token", _without_band())
+
+
+def _without_band() -> Column:
+    return F.shiftright("token", _BAND_BITS)
+
+
+def _banded_postings(sets: DataFrame, wanted: Column, share: Fraction) -> DataFrame:
+    """Makes the length filter part of the join key: a posting goes to each band in which a pair's larger size can lie.
+
+    That size is at least the posting's own, and at most what the words from its position on can match. The bands
+    are geometric and wider than this range, so a posting goes to its own band and perhaps to the next.
+    """
+    part, whole, step, size = share.numerator, share.denominator, max(float(share) ** -2, 1.5), F.col("size")
+    band = F.floor(F.log(step, size))
+    # The edge is taken a little too low, so that rounding cannot keep a posting out of the next band.
+    edged = sets.withColumns({"band": band, "edge": F.ceil(F.pow(step, band + 1) - 0.01)})
+    reaches_next = (size - F.col("position")) * (whole + part) >= (size + F.col("edge")) * part
+    postings = _postings(edged).where(wanted).withColumn("up", F.explode(F.lit([0, 1])))
+    key = F.shiftleft("token", _BAND_BITS).bitwiseOR(F.col("band") + F.col("up"))
+    return postings.where((F.col("up") == 0) | reaches_next).select(*_POSTING, key.alias("token"))
 
 
 def _hot_tokens(sets: DataFrame) -> list[int]:
@@ -181,19 +204,19 @@ def _may_match(share: Fraction, sides: Sides = _RENAMED) -> Column:
     return _few_enough(_bitmap_distance(sides), share, sides) & by_length & by_position
 
 
-def _suspects(postings: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
+def _suspects(sets: DataFrame, is_hot: Column, share: Fraction) -> DataFrame:
     """The lines that may match some other line, each with those of its `postings` under which it may.
 
     A semi join stops at the first partner and makes no pairs. Hot tokens skip this screen, which would bring each
     one's postings together.
     """
     # Only as long as neither side renames or computes a column do the two share one shuffle.
-    own, other = (postings.where(~is_hot).alias(side) for side in ("own", "other"))
+    own, other = map(_banded_postings(sets, ~is_hot, share).alias, ("own", "other"))
     another_line = F.expr("own.doc != other.doc OR own.line != other.line")
     partnered = F.expr("own.token = other.token") & _may_match(share, ("own.", "other.")) & another_line
-    passed = own.join(other.hint("merge"), partnered, "left_semi")
+    passed = own.join(other.hint("merge"), partnered, "left_semi").withColumn("token", _without_band())
     in_order = F.sort_array(F.collect_set(F.struct("position", "token"))).alias("postings")
-    return passed.unionByName(postings.where(is_hot)).groupBy(*_SET).agg(in_order)
+    return passed.unionByName(_postings(sets).where(is_hot)).groupBy(*_SET).agg(in_order)
 
 
 def _reposted(suspects: DataFrame) -> DataFrame:

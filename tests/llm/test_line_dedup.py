@@ -45,6 +45,17 @@ def test_the_same_lines_go_as_by_brute_force(frame, settings, monkeypatch, thres
     assert rows(dedup_lines(frame(DOCS, docs), float(threshold), rarity_bits=7)) == brute_force(docs, threshold)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 3)])
+def test_pairs_at_the_threshold_meet_across_all_bands_of_lengths(frame, threshold):
+    docs = []
+    for size in range(1, 150):
+        words = [f"w{size}_{number}" for number in range(int(size / threshold))]
+        pair = [" ".join(words[:size]), " ".join(words)]
+        docs.append((size, "\n".join(pair if size % 2 else pair[::-1])))
+    result = dedup_lines(frame(DOCS, docs), float(threshold), rarity_bits=18)
+    assert rows(result) == [(doc_id, text.split("\n")[0], 1, 1) for doc_id, text in docs]
+
+
 def test_a_large_group_of_near_copies_is_not_paired_up(frame, monkeypatch):
     shared, compared, verify = " ".join(vocabulary(30)), [], line_dedup._matched
 
