@@ -39,8 +39,8 @@ _HASH_BITS = 56
 _BAND_BITS = 6
 # Sets of this size or more get a second word of bitmap.
 _SECOND_BITMAP_FROM = 80
-# The columns of the suspects' wide bitmap, 64 bits each.
-_WIDE_BITMAP = [f"wide_{part}" for part in range(16)]
+# The parts of the suspects' wide bitmap, 64 bits each.
+_WIDE_PARTS = range(16)
 # A token is hot if it has this share of the postings, so there are at most 2,000 hot tokens.
 _HOT_SHARE = 0.0005
 
@@ -248,11 +248,14 @@ def _likeliest_pairs(suspects: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _wide_bitmaps(line_texts: DataFrame, settled: DataFrame) -> DataFrame:
-    """Each line's wide bitmap, and whether the line is still `open`."""
+    """Each line's `wide` bitmap, and whether the line is still `open`.
+
+    A join loads all its columns for every pair that it tests, but an array's elements only when it gets to them.
+    """
     words = line_texts.select(*_LINE, F.explode(F.array_distinct(_words("text"))).alias("word")).where("word != ''")
-    bits = words.withColumn("bit", F.pmod(F.xxhash64(F.lit("wide"), "word"), 64 * len(_WIDE_BITMAP)).cast("int"))
-    flips = (f"bit_xor(shiftleft(bigint(bit >> 6 = {part}), bit)) AS {name}" for part, name in enumerate(_WIDE_BITMAP))
-    bitmaps = bits.groupBy(*_LINE).agg(*map(F.expr, flips))
+    bits = words.withColumn("bit", F.pmod(F.xxhash64(F.lit("wide"), "word"), 64 * len(_WIDE_PARTS)).cast("int"))
+    flips = (F.expr(f"bit_xor(shiftleft(bigint(bit >> 6 = {part}), bit))") for part in _WIDE_PARTS)
+    bitmaps = bits.groupBy(*_LINE).agg(F.array(*flips).alias("wide"))
     return bitmaps.join(settled.withColumn("open", F.lit(False)), _LINE, "left").fillna(True, ["open"])
 
 
@@ -264,7 +267,7 @@ def _open_pairs(postings: DataFrame, is_hot: Column, share: Fraction) -> DataFra
     ways = F.when(is_hot, shuffle_partitions(postings.sparkSession)).otherwise(1).cast("long")
     pairs = lookup(_as_other(postings), postings.where(F.col("open")), ["token"], "inner", Salt(ways, _OTHER_LINE))
     earlier = F.struct(*(F.col(f"other_{name}").alias(name) for name in _LINE)) < F.struct(*_LINE)
-    wide_distance = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in _WIDE_BITMAP))
+    wide_distance = F.expr(" + ".join(f"bit_count(wide[{part}] ^ other_wide[{part}])" for part in _WIDE_PARTS))
     first_meeting = F.coalesce(F.col("after") != F.col("other_after"), F.lit(True))
     plausible = first_meeting & _may_match(share) & earlier & _few_enough(wide_distance, share)
     return pairs.where(plausible).select(*_LINE, *_OTHER_LINE).distinct()
