@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.operators.communities import bipartite_communities, seeded_communities
-from playtide.operators.joins import lookup
+from playtide.operators.joins import lookup, never_broadcast
 from playtide.operators.ranking import number_rows, top_k
 from playtide.plans.catalog import Catalog
 from playtide.plans.feeds import REPORT
@@ -17,6 +17,9 @@ SEGMENTS = 32
 
 _EVERYONE = "everyone"
 
+# About this many rows from the tops of all rankings together are broadcast, whatever the number of users and games.
+_TOP_ROWS = 10_000
+
 
 def interactions(forum_events: DataFrame) -> DataFrame:
     """The distinct pairs of user and game, so that a robot's many posts on one game weigh as much as one."""
@@ -66,21 +69,35 @@ def recommend_games(forum_events: DataFrame, before: datetime, n: int = 10, k: i
     users = users.withColumn("ranking", F.col("community").cast("string"))
     overall = games.select("appid", (F.col("degree") / k).alias("score"))
     in_community = (
-        lookup(known, users.where(F.isnotnull("ranking")), ["usuario_id"], "inner")
+        lookup(known, never_broadcast(users.where(F.isnotnull("ranking"))), ["usuario_id"], "inner")
         .groupBy("ranking", "appid")
         .count()
-        .join(overall, "appid")
+        .join(never_broadcast(overall), "appid")
         .select("ranking", "appid", (F.col("count") + F.col("score")).alias("score"))
     )
     best_first = [F.desc("score"), "appid"]
     scores = in_community.unionByName(overall.withColumn("ranking", F.lit(_EVERYONE)))
     rankings = number_rows(scores, best_first, "position", groups=["ranking"])
-    wanted = users.select("usuario_id", "degree", F.explode(F.array("ranking", F.lit(_EVERYONE))).alias("ranking"))
-    wanted = wanted.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("degree") + n)))
+    depth = (F.col("degree") + n).alias("depth")
+    wanted = users.select("usuario_id", depth, F.explode(F.array("ranking", F.lit(_EVERYONE))).alias("ranking"))
     candidates = (
-        lookup(wanted, rankings, ["ranking", "position"], "inner")
+        _down_to_depth(wanted, rankings, top=_TOP_ROWS // (k + 1) + 1)
         .groupBy("usuario_id", "appid")
         .agg(F.max("score").alias("score"))
-        .join(known, ["usuario_id", "appid"], "left_anti")
+        .join(never_broadcast(known), ["usuario_id", "appid"], "left_anti")
     )
     return top_k(candidates, ["usuario_id"], best_first, n).select("usuario_id", "place", "appid", "score")
+
+
+def _down_to_depth(wanted: DataFrame, rankings: DataFrame, top: int) -> DataFrame:
+    """Pair each wanted row with the first `depth` positions of its `ranking`.
+
+    Everyone needs the first positions, which would be hot keys, so those down to `top` are broadcast. The users who
+    need more get the rest through a shuffle.
+    """
+    key, in_top = ["ranking", "position"], F.col("position") <= top
+    first = wanted.withColumn("position", F.explode(F.sequence(F.lit(1), F.least("depth", F.lit(top)))))
+    rest = wanted.where(F.col("depth") > top).withColumn("position", F.explode(F.sequence(F.lit(top + 1), "depth")))
+    return first.join(F.broadcast(rankings.where(in_top)), key).unionByName(
+        lookup(rest, never_broadcast(rankings.where(~in_top)), key, "inner")
+    )

@@ -4,13 +4,17 @@ A node belongs with the community to which it has the most edges beyond what cha
 keeps one very popular item from swallowing the rest. Items are never paired with each other.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import broadcast_if_small, broadcast_or_salt, is_small, lookup, salt_hot_keys
-from playtide.session import materialize, materialize_with, stored
+from playtide.operators.joins import broadcast_if_small, is_small, lookup, never_broadcast, salt_hot_keys
+from playtide.session import cached, materialize, materialize_with, stored
+
+_EDGES_PER_TASK = 200_000
 
 
 class Communities(NamedTuple):
@@ -54,20 +58,48 @@ def seeded_communities(edges: DataFrame, member: str, item: str, k: int, iterati
     This suits models that need a fixed number of large groups. `edges` must be distinct and is read in every turn.
     """
     degrees, n_edges = materialize_with(edges.groupBy(item).agg(F.count("*").alias("degree")), F.sum("degree"))
-
-    def choose(node: str, other: str, other_side: DataFrame) -> DataFrame:
-        reached = other_side.where(F.isnotnull("community"))
-        labelled = broadcast_or_salt(edges, reached.drop("degree"), [other], by=[node], how="left")
-        return stored(_choose(labelled, node, reached, n_edges))
-
     seeds = materialize(degrees.orderBy(F.desc("degree"), item).limit(k))
     members, items = None, seeds.withColumn("community", F.col(item))
-    for _ in range(iterations):
-        members = choose(member, item, items)
-        items = choose(item, member, members)
+    with _ties(edges, member, item, n_edges) as member_ties, _ties(edges, item, member, n_edges) as item_ties:
+        for _ in range(iterations):
+            members = stored(_chosen(member_ties(items), member))
+            items = stored(_chosen(item_ties(members), item))
     return Communities(members, items)
 
 
+@contextmanager
+def _ties(edges: DataFrame, node: str, other: str, n_edges: int | None) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function from the other side's nodes to each node's `count` of edges per `community`.
+
+    Its rows also hold the node's `degree` and `best` community. The edges are laid out once, and each turn's labels
+    are shuffled to them: labels grow with the graph, and their broadcasts would pile up over the turns.
+    """
+    n_edges = n_edges or 1
+    salt, key, by_node = salt_hot_keys(edges, [other], by=[node]), [other, "_salt"], Window.partitionBy(node)
+    laid_out = salt.spread(edges).repartition(n_edges // _EDGES_PER_TASK + 1, *key).sortWithinPartitions(*key)
+    gain = F.col("count") - F.col("degree") * (F.col("volume") / n_edges)
+
+    def ties(other_side: DataFrame) -> DataFrame:
+        reached = other_side.where(F.isnotnull("community"))
+        volumes = reached.groupBy("community").agg(F.sum("degree").alias("volume"))
+        labels = lookup(reached.select(other, "community"), never_broadcast(volumes), ["community"])
+        return (
+            laid_out.join(never_broadcast(salt.replicate(labels)), key, "left")
+            .groupBy(node, "community", "volume")
+            .count()
+            .withColumn("degree", F.sum("count").over(by_node))
+            .withColumn("best", F.max(F.struct(gain, "community")).over(by_node)["community"])
+        )
+
+    with cached(laid_out):
+        yield ties
+
+
+def _chosen(ties: DataFrame, node: str) -> DataFrame:
+    """Each node with its `degree` and its best `community`."""
+    return ties.where(F.col("community").eqNullSafe(F.col("best"))).select(node, "degree", "community")
+
+
 def _choose(labelled: DataFrame, node: str, other_side: DataFrame, n_edges: int | None) -> DataFrame:
     """Each node's degree and best community, from its edges with the `community` at their other end."""
     volumes = other_side.groupBy("community").agg(F.sum("degree").alias("volume"))

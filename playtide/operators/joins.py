@@ -34,6 +34,14 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Make the next join with `df` shuffle both of its sides.
+
+    Spark judges a side by the compressed size of its files, and overlooks the rows that `explode` adds to it.
+    """
+    return df.hint("merge")
+
+
 class Salt(NamedTuple):
     """Into how many `ways` a row's key is split, and the columns `by` which a row picks one of them."""
 

@@ -152,6 +152,14 @@ def test_recommendations_equal_scoring_every_pair(frame):
     assert rows(communities.recommend_games(events, at("12:00"), k=4)) == expected
 
 
+def test_recommendations_reach_as_deep_into_the_rankings_as_a_user_needs(frame):
+    known = [(user, appid) for user in (1, 2) for appid in range(500)] + [(3, appid) for appid in range(500, 520)]
+    schema = "usuario_id bigint, appid bigint, tipo_interaccion string, event_ts timestamp"
+    found = communities.recommend_games(frame(schema, [(*pair, None, at("01:00")) for pair in known]), at("12:00"))
+    expected = [(user, place + 1, first + place) for user, first in ((1, 500), (2, 500), (3, 0)) for place in range(10)]
+    assert rows(found, "usuario_id", "place", "appid") == expected
+
+
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives = outcomes.sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (~outcomes).sum()

@@ -3,16 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtide.activity import merge
+from playtide.audience.communities import recommend_games
 from playtide.definitions import ready_made_queries, sql_definition
+from playtide.operators import communities
 from playtide.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup, salt_hot_keys
 from playtide.plans.catalog import read_catalog
 from playtide.schemas import GAME_EVENTS
-from playtide.session import materialize
+from playtide.session import materialize, stored
 from playtide.sources.tables import read_incremental
 from tests.comparing import assert_same_rows, final_plan, rows, run_sql
+from tests.tables import at
 
 # How many table scans each query's final plan may hold. All further uses must share a shuffle.
 SCANS = {
@@ -130,3 +134,24 @@ def test_the_catalog_splits_a_hot_game(spark, data_root, large_tables):
     catalog = read_catalog(spark, str(data_root / "sf0.01"))
     keys = {"fact_id": F.col("id"), "juego_key": F.expr("if(id % 2 = 0, 1, id % 1000)"), "genero_key": F.lit(1)}
     assert "skew=true" in final_plan(catalog._replace(facts=spark.range(100_000).withColumns(keys)).current("genero"))
+
+
+@pytest.fixture
+def visits(frame) -> DataFrame:
+    schema = "usuario_id bigint, appid bigint, tipo_interaccion string, event_ts timestamp"
+    return frame(schema, [(user, user % 3 * 10 + game, None, at("01:00")) for user in range(30) for game in range(2)])
+
+
+@pytest.fixture
+def turn_plans(monkeypatch) -> list[str]:
+    """The plans of all that a search for communities stores from turn to turn."""
+    plans = []
+    monkeypatch.setattr(communities, "stored", lambda df: plans.append(final_plan(df)) or stored(df))
+    return plans
+
+
+def test_recommendations_broadcast_nothing_that_grows_with_users_or_games(visits, turn_plans):
+    plan = final_plan(recommend_games(visits, at("12:00"), k=3))
+    assert turn_plans and "Broadcast" not in "".join(turn_plans)
+    joins = re.findall("BroadcastHashJoin.*", plan)
+    assert joins and all(re.search(r"_part#|position#.*BuildRight", join) for join in joins)
