@@ -12,7 +12,7 @@ from playtide.ingest.tap import own_fields
 from playtide.operators.frames import empty_frame
 from playtide.plans.feeds import ROUTED_FEEDS
 from playtide.schemas import DATASETS, ENRICHED_ACTIVITY, FEED_NAMES, SENSOR_INDEX, SENSOR_READINGS, column_names
-from playtide.sinks.documents import to_documents
+from playtide.sinks.documents import text_file_options, to_documents
 from playtide.sources.daily import read_daily
 
 log = logging.getLogger(__name__)
@@ -31,11 +31,13 @@ def indexed_documents(events: DataFrame, dataset: str) -> DataFrame:
     return to_documents(events.withColumns(finite), prefix, *fields).select("indice", "document")
 
 
-def export_indices(spark: SparkSession, root: str, target: str, datasets: Sequence[str] = INDEXED) -> dict[str, int]:
+def export_indices(
+    spark: SparkSession, root: str, target: str, datasets: Sequence[str] = INDEXED, compression: str = "none"
+) -> dict[str, int]:
     """Write text files per index under `target`, and return each index's number of documents.
 
     Every document follows a line that names its index. The exported indices are replaced and all others stay; an
-    empty dataset writes nothing.
+    empty dataset writes nothing. `compression` is `none` or, for a fraction of the space, `gzip`.
     """
 
     def export(dataset: str) -> dict[str, int]:
@@ -44,7 +46,8 @@ def export_indices(spark: SparkSession, root: str, target: str, datasets: Sequen
         if counts:
             action = json_document(F.struct(F.col("indice").alias("_index")).alias("index"))
             lines = documents.select("indice", F.concat(action, F.lit("\n"), "document").alias("value"))
-            lines.write.partitionBy("indice").option("partitionOverwriteMode", "dynamic").mode("overwrite").text(target)
+            writer = lines.write.partitionBy("indice").options(**text_file_options(compression))
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(target)
         return counts
 
     # One after the other, because writers to one folder would share its temporary subfolder.

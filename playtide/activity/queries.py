@@ -65,7 +65,7 @@ def export_search_indices(spark: SparkSession, data_dir: str, as_of: datetime =
     run_ingest(spark, config, FEED_NAMES)
     storage.make_folder(spark, f"{config.output}/{ENRICHED_ACTIVITY}")
     merge.run_activity_merge(spark, config, as_of)
-    indices.export_indices(spark, config.output, target)
+    indices.export_indices(spark, config.output, target, compression="gzip")
     return indices.indexed_contents(spark, target)
 
 

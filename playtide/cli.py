@@ -69,6 +69,7 @@ def build_parser() -> ArgumentParser:
     export = command("export-indices", "write stored datasets as bulk files, one folder per daily index")
     export.add_argument("path")
     export.add_argument("--datasets", nargs="+", choices=INDEXED, default=INDEXED)
+    export.add_argument("--compression", choices=("gzip", "none"), default="gzip")
     command("catalog", "refresh the lookup table of games")
     stage = command("stage-delivery", "read a catalog delivery's CSV and JSON files into the source folder")
     stage.add_argument("csv")
@@ -134,7 +135,7 @@ def run(spark: SparkSession, config: Config, args: Namespace) -> bool:
             game_events = read_daily(spark, config.output, GAME_EVENTS)
             export_events(game_events, read_catalog(spark, config.warehouse), config.output)
         case "export-indices":
-            export_indices(spark, config.output, args.path, args.datasets)
+            export_indices(spark, config.output, args.path, args.datasets, args.compression)
         case "catalog":
             refresh_game_catalog(spark, config)
         case "stage-delivery":

@@ -9,6 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from playtide.functions.text import json_document
 from playtide.functions.time import daily_name
 
+# A gzip file cannot be split among readers, so a task starts a new file after this many documents.
+DOCUMENTS_PER_FILE = 500_000
+
+
+def text_file_options(compression: str) -> dict[str, str | int]:
+    """Writer options for files of JSON documents, which repeat their member names and so compress well."""
+    return {"compression": compression, "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": DOCUMENTS_PER_FILE}
+
 
 def to_documents(df: DataFrame, prefix: str, *fields: str) -> DataFrame:
     """Add `indice`, the daily index name, and `document`: the non-null `fields` and `@timestamp` as JSON."""

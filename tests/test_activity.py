@@ -1,3 +1,4 @@
+import gzip
 import json
 import math
 from collections import Counter
@@ -187,3 +188,13 @@ def test_an_index_export_replaces_only_its_own_indices(spark, config, feeds, tmp
     assert counts == {"eventos_foro-2026.09.10": 2} and indices.indexed_contents(spark, str(target)).count() == 7
     (file,) = data_files(target / "indice=eventos_foro-2026.09.10")
     assert file.read_text().splitlines()[::2] == ['{"index":{"_index":"eventos_foro-2026.09.10"}}'] * 2
+
+
+def test_published_indices_take_a_fraction_of_the_size_of_their_text(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda _: str(tmp_path))
+    published = rows(queries.export_search_indices(spark, awkward_dir), "indice", "document")
+    packed = [file.read_bytes() for file in data_files(tmp_path)]
+    lines = b"".join(map(gzip.decompress, packed)).splitlines()
+    named = [json.loads(line)["index"]["_index"] for line in lines[::2]]
+    assert Counter(zip(named, map(bytes.decode, lines[1::2]), strict=True)) == Counter(published)
+    assert 3 * sum(map(len, packed)) < sum(map(len, lines))
