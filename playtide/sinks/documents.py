@@ -41,6 +41,9 @@ def as_json(events: DataFrame) -> DataFrame:
     return events.select(json_document("*").alias("document"))
 
 
-def debug_tap(events: DataFrame, path: str) -> DataStreamWriter:
-    """A writer whose tasks echo every event, exactly once, as JSON lines into the folder `path`. Call `start` on it."""
-    return as_json(events).writeStream.format("text").option("path", path)
+def debug_tap(events: DataFrame, path: str, compression: str = "gzip") -> DataStreamWriter:
+    """A writer whose tasks echo every event, exactly once, as JSON lines into the folder `path`. Call `start` on it.
+
+    Spark and `zcat` read the gzip files as they are; with `compression="none"` they are plain text.
+    """
+    return as_json(events).writeStream.format("text").options(path=path, **text_file_options(compression))

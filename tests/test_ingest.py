@@ -1,3 +1,4 @@
+import gzip
 import json
 import shutil
 from collections import Counter
@@ -278,6 +279,15 @@ def test_the_tap_echoes_every_event_once_over_restarts(spark, config):
     assert rows(spark.read.json(config.output), "id") == [(id,) for id in range(100)]
 
 
+def test_the_tap_takes_a_fraction_of_the_size_of_its_text(spark, config):
+    deliver(config.source, GAME_EVENTS, [game_event(id, 1, "10:00") for id in range(200)])
+    wait_for(StreamRun(config.state).start(debug_tap(stream_feed(spark, config.source, GAME_EVENTS), config.output)))
+    packed = [file.read_bytes() for file in data_files(config.output)]
+    text = b"".join(map(gzip.decompress, packed))
+    assert sorted(json.loads(line)["id"] for line in text.splitlines()) == list(range(200))
+    assert 3 * sum(map(len, packed)) < len(text)
+
+
 def test_echoed_documents_parse_back_to_their_events(spark, awkward_dir):
     def identity(event: dict, event_ts: datetime) -> tuple:
         names = ("type", "appid", "id", "object_id", "comentario", "num_linea", "ping_ms", "servidor_id")
