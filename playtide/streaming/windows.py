@@ -1,6 +1,8 @@
 """Activity per game in time windows that late events correct."""
 
+import math
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from datetime import timedelta
 from functools import partial
 
@@ -19,15 +21,17 @@ from playtide.activity.merge import (
 )
 from playtide.functions import computed_once
 from playtide.functions.numbers import decimal_to_double
-from playtide.functions.time import MINUTE, SECOND, ceil_time, utc_day
+from playtide.functions.time import MINUTE, SECOND, ceil_time, shifted, slot_start, time_slot, utc_day
 from playtide.operators.frames import stack, union_sources
 from playtide.plans.catalog import Catalog, build_catalog
-from playtide.session import concurrently, staged
+from playtide.session import concurrently, staged, stored
 from playtide.sinks.deltas import DeltaTable
 from playtide.streaming.runner import StreamRun
 
 WINDOW = 5 * MINUTE
 
+_WINDOW_ROWS_PER_TASK = 500_000
+
 COUNT_COLUMNS = "window_start timestamp, window_end timestamp, dataset string, appid bigint, n_events bigint"
 ENRICHED_COLUMNS = (
     "window_end timestamp, appid bigint, eventos_mysql_ultimos_min bigint, eventos_foro_ultimos_min bigint, "
@@ -69,10 +73,34 @@ def windowed_activity(mentions: DataFrame, length: timedelta = WINDOW, slide: ti
     return _with_bounds(by_window.agg(F.count("*").alias("n_events")))
 
 
-def sliding_activity(mentions: DataFrame, length: timedelta = 3 * WINDOW, slide: timedelta = WINDOW) -> DataFrame:
-    """Both feeds' counts and the last event time per sliding window and appid."""
-    by_window = mentions.groupBy(_windows(length, slide), "appid")
-    return _with_bounds(by_window.agg(*rows_per_feed(FEED_COUNTERS), F.max("event_ts").alias("last_ts")))
+def sliding_activity(
+    mentions: DataFrame,
+    length: timedelta = 3 * WINDOW,
+    slide: timedelta = WINDOW,
+    store: Callable[[DataFrame], DataFrame] = stored,
+) -> DataFrame:
+    """Both feeds' counts and the last event time per sliding window and appid.
+
+    Each event is counted once, in a slice of time that no window's bound cuts, and windows are sums of slices. The
+    slices pass through `store`, so that their number can set the number of tasks. However busy a game is, it has
+    one row per slice.
+    """
+    if slide > length:
+        raise ValueError(f"windows of {length} that start every {slide} would miss events")
+    step = math.gcd(length // SECOND, slide // SECOND) * SECOND
+    by_slice = mentions.where(F.isnotnull("event_ts")).groupBy(time_slot("event_ts", step).alias("slice"), "appid")
+    slices = store(by_slice.agg(*rows_per_feed(FEED_COUNTERS), F.max("event_ts").alias("last_ts")).drop("slice"))
+    tasks = slices.count() * math.ceil(length / slide) // _WINDOW_ROWS_PER_TASK + 1
+    slots = F.sequence(time_slot(shifted("last_ts", -length), slide) + 1, time_slot("last_ts", slide))
+    start, counters = slot_start("slot", slide), FEED_COUNTERS.values()
+    window = F.struct(start.alias("start"), shifted(start, length).alias("end")).alias("window")
+    return _with_bounds(
+        slices.repartition(tasks, "appid")
+        .withColumn("slot", F.explode(slots))
+        .groupBy("slot", "appid")
+        .agg(*(F.sum(name).alias(name) for name in counters), F.max("last_ts").alias("last_ts"))
+        .select(window, "appid", *counters, "last_ts")
+    )
 
 
 def start_windowed_activity(
@@ -96,7 +124,9 @@ def start_sliding_activity(
     """Keep each game's events in overlapping windows up to date in a table of `SLIDING_SCHEMA` and `SLIDING_TOTALS`."""
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        table.append(sliding_activity(batch, length, slide), batch_id)
+        with ExitStack() as copies:
+            counts = sliding_activity(batch, length, slide, lambda slices: copies.enter_context(staged(slices)))
+            table.append(counts, batch_id)
 
     return run.maintain([table], game_mentions(streams), update)
 

@@ -8,17 +8,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playtide import storage
 from playtide.config import Config
 from playtide.definitions import sql_definition
-from playtide.functions.time import SECOND
+from playtide.functions.time import MINUTE, SECOND
 from playtide.plans.catalog import read_catalog
 from playtide.plans.feeds import FEEDS
 from playtide.schemas import FACTS, FORUM_EVENTS, GAME_EVENTS, GAMES, GENRES, SENSOR_READINGS, SERVER_LOGS, TABLES
 from playtide.sinks.deltas import DeltaTable
 from playtide.sources.events import stream_feeds
-from playtide.streaming import final_windows, queries
+from playtide.streaming import final_windows, queries, windows
 from playtide.streaming.launch import NEED_ARRIVAL_ORDER, STREAMS, publisher, start_stream, stream_output, stream_run
 from playtide.streaming.runner import StreamRun, wait_for
 from tests.comparing import assert_same_rows, data_files, rows, run_sql
@@ -113,6 +114,29 @@ def test_a_late_event_corrects_its_window_and_no_other_day(step, config):
     assert data_files(f"{config.output}/windowed_activity/day=2026-09-10") == today
 
 
+def test_a_large_batch_of_sliding_windows_is_spread_over_more_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    mentions = spark.range(400_000).select(
+        F.lit(GAME_EVENTS).alias("dataset"), F.col("id").alias("appid"), F.timestamp_seconds("id").alias("event_ts")
+    )
+    sizes = [size for _, size in rows(windows.sliding_activity(mentions).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 500_000
+
+
+@pytest.mark.parametrize(("length", "slide"), [(15, 5), (10, 4), (5, 5)])
+def test_sums_of_slices_equal_counting_each_event_in_each_window(spark, length, slide):
+    mentions = spark.range(-2000, 2000).select(
+        F.when(F.col("id") % 3 == 0, GAME_EVENTS).otherwise(FORUM_EVENTS).alias("dataset"),
+        (F.col("id") % 7).alias("appid"),
+        F.timestamp_millis(F.nullif("id", F.lit(5)) * 2500).alias("event_ts"),
+    )
+    counters = [F.count_if(F.col("dataset") == feed) for feed in (GAME_EVENTS, FORUM_EVENTS)]
+    by_window = mentions.groupBy(F.window("event_ts", f"{length} minutes", f"{slide} minutes"), "appid")
+    expected = by_window.agg(*counters, F.max("event_ts")).select("window.*", "*").drop("window")
+    found = windows.sliding_activity(mentions, length * MINUTE, slide * MINUTE).drop("day")
+    assert_same_rows(found, expected.toDF(*found.columns))
+
+
 def test_a_stream_that_lost_its_state_does_not_count_again(spark, step, config):
     step("windows", GAME_EVENTS, [game_event(1, 1, "10:00")])
     with pytest.raises(Exception, match="another stream"):
