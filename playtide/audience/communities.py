@@ -37,9 +37,9 @@ def game_communities(forum_events: DataFrame, catalog: Catalog) -> DataFrame:
         forum_events.select("appid")
         .dropna()
         .distinct()
-        .join(linked, "appid", "left")
+        .join(never_broadcast(linked), "appid", "left")
         .select("appid", F.zeroifnull("degree").alias("n_users"), F.coalesce("community", "appid").alias("community"))
-        .join(catalog.current("genero"), "appid", "left")
+        .join(never_broadcast(catalog.current("genero")), "appid", "left")
     )
     weight = F.when(F.isnotnull("genero"), F.col("n_users"))
     main = F.min(F.when(F.isnotnull("genero"), F.struct(-F.col("n_users"), "genero")))
@@ -53,7 +53,7 @@ def game_communities(forum_events: DataFrame, catalog: Catalog) -> DataFrame:
             F.try_divide(F.max(weight), F.sum(weight)).alias("main_genre_share"),
         )
     )
-    return lookup(games, summary, ["community"])
+    return lookup(games, never_broadcast(summary), ["community"])
 
 
 def recommend_games(forum_events: DataFrame, before: datetime, n: int = 10, k: int = SEGMENTS) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtide.operators.joins import broadcast_if_small, is_small, lookup, never_broadcast, salt_hot_keys
+from playtide.operators.joins import lookup, never_broadcast, salt_hot_keys
 from playtide.session import cached, materialize, materialize_with, stored
 
 _EDGES_PER_TASK = 200_000
@@ -32,24 +32,16 @@ def bipartite_communities(edges: DataFrame, member: str, item: str) -> Communiti
     number of labels, so that point is reached. `edges` must be distinct and is read in every turn.
     """
     degrees, n_edges = materialize_with(edges.groupBy(item).agg(F.count("*").alias("degree")), F.sum("degree"))
-    few = {item: is_small(degrees), member: is_small(edges.select(member).distinct())}
-    sides = {member: item, item: member}
-    salts = {side: None if few[side] else salt_hot_keys(edges, [side], by=[other]) for side, other in sides.items()}
-
-    def labelled(rows: DataFrame, side: str, nodes: DataFrame, name: str = "community") -> DataFrame:
-        labels = nodes.select(side, F.col("community").alias(name))
-        return lookup(rows, F.broadcast(labels) if few[side] else labels, [side], salt=salts[side])
-
     items = degrees.withColumn("community", F.col(item))
-    while True:
-        members = stored(_choose(labelled(edges, item, items), member, items, n_edges))
-        by_member = labelled(edges, member, members)
-        chosen = stored(_choose(by_member, item, members, n_edges))
-        mergers = _mergers(labelled(by_member, item, chosen, "other"), n_edges)
-        merged = lookup(chosen, mergers, ["community"]).withColumn("community", F.coalesce("other", "community"))
-        earlier, items = items, stored(merged.drop("other"))
-        if items.join(earlier, [item, "community"], "left_anti").isEmpty():
-            return Communities(members, items)
+    with _ties(edges, member, item, n_edges) as member_ties, _ties(edges, item, member, n_edges) as item_ties:
+        while True:
+            members = stored(_chosen(member_ties(items), member))
+            ties = stored(item_ties(members).drop("volume"))
+            merged = lookup(_chosen(ties, item), never_broadcast(_mergers(ties, n_edges)), ["community"])
+            community = F.coalesce("other", "community").alias("community")
+            earlier, items = items, stored(merged.select(item, "degree", community))
+            if items.join(never_broadcast(earlier), [item, "community"], "left_anti").isEmpty():
+                return Communities(members, items)
 
 
 def seeded_communities(edges: DataFrame, member: str, item: str, k: int, iterations: int = 3) -> Communities:
@@ -100,31 +92,19 @@ def _chosen(ties: DataFrame, node: str) -> DataFrame:
     return ties.where(F.col("community").eqNullSafe(F.col("best"))).select(node, "degree", "community")
 
 
-def _choose(labelled: DataFrame, node: str, other_side: DataFrame, n_edges: int | None) -> DataFrame:
-    """Each node's degree and best community, from its edges with the `community` at their other end."""
-    volumes = other_side.groupBy("community").agg(F.sum("degree").alias("volume"))
-    counts = labelled.groupBy(node, "community").count()
-    with_degrees = counts.withColumn("degree", F.sum("count").over(Window.partitionBy(node)))
-    gain = F.col("count") - F.col("degree") * (F.col("volume") / (n_edges or 1))
-    return (
-        lookup(with_degrees, broadcast_if_small(volumes), ["community"])
-        .groupBy(node, "degree")
-        .agg(F.max(F.struct(gain, "community"))["community"].alias("community"))
-    )
-
-
-def _mergers(labelled: DataFrame, n_edges: int | None) -> DataFrame:
+def _mergers(item_ties: DataFrame, n_edges: int | None) -> DataFrame:
     """Each `community` that joins an `other`: its best partner, if that one is larger and stays where it is."""
     both_ways = F.expr("stack(2, community, other, count, 0L, other, community, 0L, count)")
-    counts = labelled.groupBy("community", "other").count()
+    counts = item_ties.groupBy("community", F.col("best").alias("other")).agg(F.sum("count").alias("count"))
     links = stored(counts.select(both_ways.alias("community", "other", "sent", "received")))
     sums = [F.sum(name).cast("double").alias(name) for name in ("sent", "received")]
     volumes = links.groupBy("community").agg(*sums)
     ties = links.groupBy("community", "other").agg(F.sum(F.col("sent") + F.col("received")).alias("edges"))
-    other_volumes = volumes.toDF("other", "other_sent", "other_received")
-    pairs = lookup(lookup(ties, volumes, ["community"]), other_volumes, ["other"]).where("community != other")
+    other_volumes = never_broadcast(volumes.toDF("other", "other_sent", "other_received"))
+    with_volumes = lookup(ties.where("community != other"), never_broadcast(volumes), ["community"])
+    pairs = lookup(with_volumes, other_volumes, ["other"])
     gain = F.col("edges") - F.expr("sent * other_received + other_sent * received") / (n_edges or 1)
     larger = F.expr("(other_sent + other_received, other) > (sent + received, community)").alias("larger")
     best = pairs.where(gain > 0).groupBy("community").agg(F.max(F.struct(gain, "other", larger)).alias("best"))
     moving = best.where("best.larger").select("community", "best.other")
-    return moving.join(moving.select(F.col("community").alias("other")), "other", "left_anti")
+    return moving.join(never_broadcast(moving.select(F.col("community").alias("other"))), "other", "left_anti")

@@ -155,3 +155,9 @@ def test_recommendations_broadcast_nothing_that_grows_with_users_or_games(visits
     assert turn_plans and "Broadcast" not in "".join(turn_plans)
     joins = re.findall("BroadcastHashJoin.*", plan)
     assert joins and all(re.search(r"_part#|position#.*BuildRight", join) for join in joins)
+
+
+def test_no_turn_of_the_search_for_communities_broadcasts_labels(visits, turn_plans):
+    found = communities.bipartite_communities(visits.select("usuario_id", "appid"), "usuario_id", "appid")
+    assert rows(found.items, "appid", "community") == [(0, 1), (1, 1), (10, 11), (11, 11), (20, 21), (21, 21)]
+    assert turn_plans and "Broadcast" not in "".join(turn_plans)
